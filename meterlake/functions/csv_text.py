@@ -25,11 +25,10 @@ def split_fields(line: str) -> str:
 
 
 def field_value(field: str, sql_type: str) -> str:
-    """A field as a value of its type; null if it is empty or is no such value."""
-    text = f"nullif({field}, '')"
+    """A field as a value of its type; null if it is no such value. In text, a doubled quote stands for one."""
     if sql_type == "string":
-        return f"replace({text}, '\"\"', '\"')"
-    return f"try_cast({text} AS {sql_type})"
+        return f"replace({field}, '\"\"', '\"')"
+    return f"try_cast({field} AS {sql_type})"
 
 
 def line_pattern(sql_types: Iterable[str]) -> str:

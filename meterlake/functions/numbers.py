@@ -6,7 +6,7 @@ first, which triples the time of a scan. These expressions stay in machine arith
 and use decimals only per group.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from meterlake.functions.sql_text import literal
 
@@ -61,10 +61,14 @@ def percentage(part: str, whole: str, places: int = 2) -> str:
 
 def linear(columns: Iterable[str], weights: Iterable[float], constant: float) -> str:
     """A constant plus the weighted sum of some columns."""
-    terms = (f"{literal(weight)} * {name}" for name, weight in zip(columns, weights))
-    return f"({' + '.join([literal(constant), *terms])})"
+    return f"({literal(constant)} + {dot(columns, map(literal, weights))})"
 
 
-def squared_norm(values: Iterable[str]) -> str:
+def dot(left: Iterable[str], right: Iterable[str]) -> str:
+    """The sum of the products of two lists of values."""
+    return f"({' + '.join(f'({a}) * ({b})' for a, b in zip(left, right, strict=True))})"
+
+
+def squared_norm(values: Sequence[str]) -> str:
     """The sum of the squares of some values."""
-    return f"({' + '.join(f'({value}) * ({value})' for value in values)})"
+    return dot(values, values)

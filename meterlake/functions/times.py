@@ -45,6 +45,6 @@ def clock_reading(column: str, sql_type: str) -> str:
 def whole_seconds(clock: str) -> str:
     """Seconds since 1970 with the reading's fraction cut off.
 
-    ``unix_timestamp`` is far cheaper, but it rounds fractions up before 1970.
+    ``unix_timestamp`` is far cheaper, but before 1970 it would take a fraction up to the next second.
     """
     return f"IF({clock} >= {_EPOCH}, unix_timestamp({clock}), unix_seconds({as_utc(clock)}))"

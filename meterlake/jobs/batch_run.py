@@ -81,8 +81,8 @@ def list_outputs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _log_cleaning(delivery: Delivery, bounds: Bounds) -> None:
-    raw, kept, removed, removed_pct = cleaning_summary(delivery.trips, bounds=bounds).first()
-    logger.info("Read %d trips from %s: kept %d, removed %d (%s%%)", raw, delivery.file_format, kept, removed, removed_pct)
+    counts = cleaning_summary(delivery.trips, bounds=bounds).first()
+    logger.info("The %s delivery has %d trips: kept %d, removed %d (%s%%)", delivery.file_format, *counts)
 
 
 def _save_models(trips: DataFrame, output: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.numbers import linear, squared_norm
 from meterlake.functions.sql_text import literal
-from meterlake.operators.frames import aggregate, project, with_columns
+from meterlake.operators.frames import aggregate, evaluate_once, project, with_columns
 
 # Mean distances below this are rounding noise around 0.
 _NO_DISTANCE = 1e-12
@@ -48,16 +48,10 @@ def silhouettes(points: DataFrame, columns: Sequence[str], classes: Mapping[str,
     scored = {name: found for name, found in classes.items() if len(found.labels) > 1}
     if not scored:
         return dict.fromkeys(classes)
-    distances, sides, scores = {}, {}, {}
+    points = project(points, *columns, *scored)
     for name, found in scored.items():
-        to_class = _mean_distances(name, columns, found)
-        own, other = f"{name}_own", f"{name}_other"
-        distances |= to_class
-        sides[own], sides[other] = _own_and_nearest_other(name, list(to_class), found)
-        greater = f"greatest({own}, {other})"
-        scores[name] = f"avg(coalesce(IF({greater} > {literal(_NO_DISTANCE)}, ({other} - {own}) / {greater}, 0D), 0D))"
-    measured = project(with_columns(points, norm=squared_norm(columns)), *scored, **distances)
-    return dict.fromkeys(classes) | aggregate(project(measured, **sides), **scores).first().asDict()
+        points = evaluate_once(_with_scores(points, columns, name, found))
+    return dict.fromkeys(classes) | aggregate(points, **{name: f"avg({name})" for name in scored}).first().asDict()
 
 
 def _classes(row_labels: list, sums: np.ndarray) -> Classes:
@@ -71,19 +65,23 @@ def _classes(row_labels: list, sums: np.ndarray) -> Classes:
     return Classes(labels, sizes, means, np.where(scatter > _NO_DISTANCE * squares, scatter, 0.0))
 
 
-def _mean_distances(labelling: str, columns: Sequence[str], found: Classes) -> dict[str, str]:
-    return {
-        f"{labelling}_to_{number}": "norm + " + linear(columns, -2 * mean, mean @ mean + scatter / size)
+def _with_scores(points: DataFrame, columns: Sequence[str], labelling: str, found: Classes) -> DataFrame:
+    """Replace each point's label by its silhouette score, which is 0 for a point alone in its class."""
+    distances = {
+        f"to_class_{number}": "norm + " + linear(columns, -2 * mean, mean @ mean + scatter / size)
         for number, (size, mean, scatter) in enumerate(zip(found.sizes, found.means, found.scatter))
     }
-
-
-def _own_and_nearest_other(labelling: str, distances: list[str], found: Classes) -> tuple[str, str]:
-    """The mean distance to the rest of a point's class (null if it is alone) and to the next class."""
     own, other = [], []
     for label, size, distance in zip(found.labels, found.sizes, distances):
         without_itself = size / (size - 1) if size > 1 else None
         rivals = ", ".join(rival for rival in distances if rival != distance)
         own.append(f"WHEN {literal(label)} THEN {distance} * {literal(without_itself)}")
         other.append(f"WHEN {literal(label)} THEN least({rivals}, double('inf'))")
-    return f"CASE {labelling} {' '.join(own)} END", f"CASE {labelling} {' '.join(other)} END"
+    measured = project(
+        with_columns(with_columns(points, norm=squared_norm(columns)), **distances),
+        *points.columns,
+        own=f"CASE {labelling} {' '.join(own)} END",
+        other=f"CASE {labelling} {' '.join(other)} END",
+    )
+    score = f"IF(own + other > {literal(_NO_DISTANCE)}, (other - own) / greatest(own, other), 0D)"
+    return with_columns(measured, **{labelling: score}).drop("own", "other")

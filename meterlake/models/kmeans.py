@@ -14,13 +14,17 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from meterlake.functions.numbers import linear
-from meterlake.functions.sql_text import first_label, literal
+from meterlake.functions.numbers import dot
+from meterlake.functions.sql_text import first_label, literal, quoted
 from meterlake.models.cells import WEIGHT, weighted_cells
 from meterlake.models.classes import Classes, summarise
-from meterlake.operators.frames import with_columns
+from meterlake.operators.frames import evaluate_once, project, with_columns, with_parameters
 from meterlake.session import run_concurrently
 
+# Tolerances for ``settle``. At the second, centres move by rounding noise alone, so no point changes sides.
+NEARLY_STABLE = 1e-3
+STABLE = 1e-26
+
 # The edge of a grid cell, in standard deviations.
 _CELL_WIDTH = 0.5
 
@@ -56,60 +60,51 @@ class Clustering:
 
 
 def with_nearest(points: DataFrame, columns: Sequence[str], centres: Mapping[str, np.ndarray]) -> DataFrame:
-    """For each named set of centres, add the number of the nearest one. The lower number wins a tie.
-
-    A point's own squared norm is part of its distance to every centre, so only the rest, which is
-    linear in the point, is computed.
-    """
-    scores, labels = {}, {}
+    """For each named set of centres, add the number of the nearest one. The lower number wins a tie."""
     for name, candidates in centres.items():
-        names = [f"{name}_score_{number}" for number in range(len(candidates))]
-        scores |= {score: linear(columns, -2 * centre, centre @ centre) for score, centre in zip(names, candidates)}
-        beats_later = {
-            number: " AND ".join(f"{score} <= {later}" for later in names[number + 1 :])
-            for number, score in enumerate(names[:-1])
-        }
-        labels[name] = first_label(beats_later, otherwise=len(names) - 1)
-    return with_columns(with_columns(points, **scores), **labels).drop(*scores)
+        points = evaluate_once(_with_label(points, columns, name, candidates))
+    return points
 
 
 def fit_kmeans(
-    points: DataFrame,
-    columns: Sequence[str],
-    cluster_counts: Iterable[int],
-    seed: int,
-    max_iterations: int,
-    tolerance: float = 1e-3,
+    points: DataFrame, columns: Sequence[str], cluster_counts: Iterable[int], seed: int, max_iterations: int
 ) -> dict[int, Clustering]:
-    """Cluster standardised points for each k.
+    """Cluster standardised points for each k."""
+    starts = _starting_centres(points, columns, list(cluster_counts), seed, max_iterations)
+    return dict(zip(starts, settle(points, columns, list(starts.values()), max_iterations, NEARLY_STABLE)))
+
 
-    A fit ends when moving its centres would lower its cost by less than the share ``tolerance``.
+def settle(
+    points: DataFrame, columns: Sequence[str], starts: Sequence[np.ndarray], max_iterations: int, tolerance: float
+) -> list[Clustering]:
+    """Run k-means over all points from each set of starting centres, and return each one's last iteration.
+
+    A run ends early once moving its centres would lower its cost by at most the share ``tolerance``.
     """
-    unsettled = _starting_centres(points, columns, list(cluster_counts), seed, max_iterations)
+    moving = {f"run_{number}": centres for number, centres in enumerate(starts)}
     fits = {}
     for _ in range(max_iterations):
-        named = {f"cluster_{k}": centres for k, centres in unsettled.items()}
-        classes = summarise(with_nearest(points, columns, named), columns, named)
-        fits |= {k: Clustering(centres, classes[f"cluster_{k}"]) for k, centres in unsettled.items()}
-        unsettled = {k: fit.moved_centres for k, fit in fits.items() if fit.gain_from_moving > tolerance * fit.cost}
-        if not unsettled:
-            break
-    return fits
-
-
-def iterate_until_stable(
-    points: DataFrame, columns: Sequence[str], centres: np.ndarray, max_iterations: int
-) -> Clustering:
-    """Run k-means from given centres until no point changes its cluster; the last iteration's result."""
-    previous = centres
-    for iteration in range(max_iterations):
-        labelled = with_nearest(points, columns, {"cluster": centres, "before": previous})
-        classes = summarise(with_columns(labelled, changed="cluster != before"), columns, ["cluster", "changed"])
-        fit = Clustering(centres, classes["cluster"])
-        if iteration > 0 and True not in classes["changed"].labels:
+        classes = summarise(with_nearest(points, columns, moving), columns, moving)
+        fits |= {run: Clustering(centres, classes[run]) for run, centres in moving.items()}
+        moving = {run: fit.moved_centres for run, fit in fits.items() if fit.gain_from_moving > tolerance * fit.cost}
+        if not moving:
             break
-        previous, centres = centres, fit.moved_centres
-    return fit
+    return list(fits.values())
+
+
+def _with_label(points: DataFrame, columns: Sequence[str], name: str, centres: np.ndarray) -> DataFrame:
+    """A point's squared norm is part of its distance to every centre, so only the linear rest is compared."""
+    parameters, scores = {}, {}
+    for number, centre in enumerate(centres):
+        slopes = {f"slope_{number}_{axis}": -2 * value for axis, value in enumerate(centre)}
+        parameters |= {**slopes, f"offset_{number}": centre @ centre}
+        scores[f"score_{number}"] = f"offset_{number} + {dot(slopes, columns)}"
+    beats_later = {
+        number: " AND ".join(f"score_{number} <= score_{later}" for later in range(number + 1, len(centres)))
+        for number in range(len(centres) - 1)
+    }
+    scored = with_columns(with_parameters(points, **parameters), **scores)
+    return project(scored, *map(quoted, points.columns), **{name: first_label(beats_later, len(centres) - 1)})
 
 
 def _starting_centres(
@@ -120,7 +115,8 @@ def _starting_centres(
         vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(cells)
 
         def centres_for(k: int) -> np.ndarray:
-            model = KMeans(k=k, seed=seed, maxIter=max_iterations, weightCol=WEIGHT).fit(vectors)
+            # The block solver fails where there are fewer cells than clusters.
+            model = KMeans(k=k, seed=seed, maxIter=max_iterations, weightCol=WEIGHT, solver="row").fit(vectors)
             return np.array(model.clusterCenters())
 
         found = run_concurrently(points.sparkSession, [partial(centres_for, k) for k in cluster_counts])

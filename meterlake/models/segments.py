@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.errors import MissingInputError
 from meterlake.functions.labels import TRIP_TYPES
 from meterlake.functions.numbers import squared_norm
-from meterlake.functions.sql_text import literal, quoted
+from meterlake.functions.sql_text import first_label, literal, quoted
 from meterlake.models.classes import Classes, silhouettes, summarise
-from meterlake.models.kmeans import fit_kmeans, iterate_until_stable, with_nearest
+from meterlake.models.kmeans import STABLE, fit_kmeans, settle, with_nearest
 from meterlake.models.scaling import Scaling
 from meterlake.operators.frames import evaluate_once, project, small_table, with_columns
 from meterlake.sources.files import Location
@@ -57,7 +57,7 @@ class SegmentModel:
     def assign(self, cohort: DataFrame) -> DataFrame:
         """Add each trip's nearest ``cluster`` and its scaled ``squared_distance`` to that centre."""
         distances = (
-            squared_norm(f"{name} - {literal(value)}" for name, value in zip(SCALED, centre))
+            squared_norm([f"{name} - {literal(value)}" for name, value in zip(SCALED, centre)])
             for centre in self.centres
         )
         branches = " ".join(f"WHEN {number} THEN {distance}" for number, distance in enumerate(distances))
@@ -144,19 +144,18 @@ def refine_trip_types(trips: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     One row per starting type: the segment's size, unscaled means and sum of squares about its mean.
     """
     schema = f"start_type string, size bigint, {MEANS_SCHEMA}, wssse double"
-    with _scaled_cohort(trips, "trip_type") as (points, scaling):
+    type_no = first_label({number: f"trip_type = {literal(name)}" for number, name in enumerate(TRIP_TYPES)})
+    with _scaled_cohort(with_columns(trips, type_no=type_no), "type_no") as (points, scaling):
         if scaling.rows == 0:
             return small_table(trips.sparkSession, [], schema)
-        types = summarise(points, SCALED, ["trip_type"])["trip_type"]
-        start_types = [name for name in TRIP_TYPES if name in types.labels]
-        centres = types.means[[types.labels.index(name) for name in start_types]]
-        grown = iterate_until_stable(points, SCALED, centres, max_iterations).classes
+        types = summarise(points, SCALED, ["type_no"])["type_no"]
+        grown = settle(points.drop("type_no"), SCALED, [types.means], max_iterations, STABLE)[0].classes
     figures = {
         cluster: (size, *scaling.undo(mean), scatter)
         for cluster, size, mean, scatter in zip(grown.labels, grown.sizes, grown.means, grown.scatter)
     }
     empty = (0, *[None] * len(MEANS), None)
-    rows = [(name, *figures.get(cluster, empty)) for cluster, name in enumerate(start_types)]
+    rows = [(TRIP_TYPES[number], *figures.get(cluster, empty)) for cluster, number in enumerate(types.labels)]
     return small_table(trips.sparkSession, rows, schema)
 
 
@@ -175,4 +174,4 @@ def score_labellings(
 def _scaled_cohort(trips: DataFrame, *kept: str) -> Iterator[tuple[DataFrame, Scaling]]:
     with cached(segment_cohort(trips, *kept)) as cohort:
         scaling = Scaling.fit(cohort, FEATURES)
-        yield with_scaled(cohort, scaling), scaling
+        yield with_scaled(cohort, scaling).drop(*FEATURES), scaling

@@ -30,15 +30,26 @@ def aggregate(frame: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
 
 
 def evaluate_once(frame: DataFrame) -> DataFrame:
-    """Return the same rows, such that later filters test the computed values.
+    """Return the same rows, such that later steps see computed values and not their formulas.
 
     Spark pushes a filter below a projection by pasting in the formula of each column it names,
-    once per mention. For costly columns that multiplies the work. No filter moves past a
-    generator, so each row is passed through one. Select the needed columns first.
+    once per mention. It also fuses projections into one Java method, which the JVM stops compiling
+    beyond 8,000 bytes. Both end at a generator, so each row is passed through one. Column pruning
+    ends there too: select the needed columns first.
     """
     return frame.selectExpr("inline(array(struct(*)))")
 
 
+def with_parameters(frame: DataFrame, /, **values: float) -> DataFrame:
+    """Add constant columns whose values stay out of the generated code.
+
+    An iterative job that wrote its parameters as literals would compile and warm up new code in
+    every iteration.
+    """
+    fields = ", ".join(_aliased({name: literal(value) for name, value in values.items()}))
+    return frame.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -12,7 +12,7 @@ from meterlake.operators.enrichment import PLAUSIBLE_SPEED
 from meterlake.operators.frames import aggregate, project, with_columns
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.percentiles import exact_percentiles
-from meterlake.operators.totals import MEAN_DISTANCE, REVENUE, trip_totals
+from meterlake.operators.totals import MEAN_DISTANCE, MEAN_DURATION, REVENUE, roll_up, trip_totals
 from meterlake.schema import DROPOFF, HAS_ROUTE, PICKUP, ROUTE
 from meterlake.workspace import materialize
 
@@ -58,6 +58,28 @@ def top_routes_by_time_of_day(trips: DataFrame, zones: DataFrame, routes: int =
     )
 
 
+def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips from each borough to each other, and their surplus over the trips in the opposite direction.
+
+    A lasting surplus means cabs that return empty. Null and unlisted zones share the null borough.
+    """
+    located = (
+        trip_totals(trips, *ROUTE)
+        .join(project(zones, pulocationid="locationid", from_borough="borough"), "pulocationid", "left")
+        .join(project(zones, dolocationid="locationid", to_borough="borough"), "dolocationid", "left")
+    )
+    both_ways = "sum(trip_count) OVER (PARTITION BY sort_array(array(from_borough, to_borough)))"
+    return project(
+        roll_up(located, "from_borough", "to_borough"),
+        "from_borough",
+        "to_borough",
+        "trip_count",
+        surplus_trips=f"IF(from_borough <=> to_borough, 0, 2 * trip_count - {both_ways})",
+        total_revenue=REVENUE,
+        avg_duration=MEAN_DURATION,
+    )
+
+
 def zone_rush_hour_slowdown(trips: DataFrame) -> DataFrame:
     """Mean plausible speed per pickup zone in and outside the rush hours, and the ratio of the two."""
     speeds = project(

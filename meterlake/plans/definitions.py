@@ -15,6 +15,11 @@ def number(value: str) -> str:
     return f"if(isnan({value}), NULL, {value})"
 
 
+def charge(column: str) -> str:
+    """An itemised charge, or 0 if it is blank or absurd."""
+    return f"if(abs({number(column)}) <= 10000, {column}, 0)"
+
+
 def decimal(value: str) -> str:
     """A double as the decimal it prints as."""
     return f"({value})::VARCHAR::DECIMAL(38, 20)"

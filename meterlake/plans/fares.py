@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.jobs.modelling import save_summary, train_and_save_fare_model, train_models
-from meterlake.models import baselines, fares
+from meterlake.models import baselines, drift, fares
 from meterlake.operators.frames import small_table, union_all
 from meterlake.plans.definitions import ENRICHED_FEED, ENRICHED_TRIPS, VALID_TRIPS, number
 from meterlake.sources.report_files import ReportFolder
@@ -87,11 +87,32 @@ def fare_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.feature_correlations(enriched_trips(spark, data_dir))
 
 
-FARE_FEATURE_CORRELATIONS_SQL = f"""
-WITH cohort AS (SELECT * FROM {ENRICHED_TRIPS}
-                WHERE trip_duration_min > 0 AND total_amount BETWEEN 2 AND 200 AND payment_type IS NOT NULL)
-""" + " UNION ALL ".join(
+_IN_COHORT = "trip_duration_min > 0 AND total_amount BETWEEN 2 AND 200 AND payment_type IS NOT NULL"
+
+FARE_FEATURE_CORRELATIONS_SQL = f"WITH cohort AS (FROM {ENRICHED_TRIPS} WHERE {_IN_COHORT}) " + " UNION ALL ".join(
     f"""SELECT '{a}' AS variable_a, '{b}' AS variable_b, count(*) AS cohort_rows,
                {number(f"corr({a}, {b})")} AS correlation FROM cohort"""
     for a, b in combinations(baselines.VARIABLES, 2)
 )
+
+
+def fare_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fare feature's distribution in the feed has moved from that in the training trips."""
+    return drift.feature_drift(enriched_trips(spark, data_dir), enriched_trips(spark, data_dir, "trip_feed"))
+
+
+FARE_FEATURE_DRIFT_SQL = f"""
+WITH binned AS (
+         SELECT message_id, floor(ln(COLUMNS(['trip_distance', 'trip_duration_min', 'total_amount'])) / 0.4),
+                ceil(passenger_count) AS passenger_count, pickup_hour, pickup_weekday,
+                least(greatest(payment_type, 0), 7) AS payment_type
+         FROM (FROM {ENRICHED_TRIPS} UNION ALL BY NAME FROM {ENRICHED_FEED}) WHERE {_IN_COHORT}),
+     shares AS (
+         SELECT variable, count(*) - count(message_id) AS earlier, count(message_id) AS later,
+                (earlier + 0.5) / sum(earlier + 0.5) OVER (PARTITION BY variable) AS p,
+                (later + 0.5) / sum(later + 0.5) OVER (PARTITION BY variable) AS q
+         FROM (UNPIVOT binned ON COLUMNS(* EXCLUDE (message_id)) INTO NAME variable VALUE bin) GROUP BY variable, bin)
+SELECT variable, sum(earlier)::BIGINT AS earlier_rows, sum(later)::BIGINT AS later_rows,
+       sum((q - p) * ln(q / p)) AS stability_index
+FROM shares GROUP BY variable
+"""

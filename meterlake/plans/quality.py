@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import quality
+from meterlake.operators.charges import CHARGES
 from meterlake.operators.frames import project
-from meterlake.plans.definitions import IS_VALID, number, ratio
+from meterlake.plans.definitions import ENRICHED_TRIPS, IS_VALID, charge, number, ratio, total
 from meterlake.schema import DROPOFF, PICKUP
-from meterlake.sources.tables import raw_trips
+from meterlake.sources.tables import enriched_trips, raw_trips
 from meterlake.workspace import materialize
 
 
@@ -94,3 +95,38 @@ SELECT vendorid, pickup_date, count(*) AS raw_count, count(*) FILTER (kept) AS c
 FROM (SELECT *, tpep_pickup_datetime::DATE AS pickup_date, {IS_VALID} AS kept FROM trips)
 GROUP BY vendorid, pickup_date
 """
+
+
+def suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each provider's valid trips still look wrong, and in which way."""
+    return quality.suspect_trips(enriched_trips(spark, data_dir))
+
+
+SUSPECT_TRIPS_SQL = " UNION ALL ".join(
+    f"""SELECT vendorid, '{suspicion}' AS suspicion, count(*) FILTER ({test}) AS trip_count,
+               {ratio("100 * trip_count", "count(*)")} AS percentage,
+               {total(f"if({test}, total_amount, 0)")} AS total_revenue
+        FROM {ENRICHED_TRIPS} GROUP BY vendorid"""
+    for suspicion, test in [
+        ("too_fast", "avg_speed_mph >= 100"),
+        ("under_a_minute", "trip_duration_min < 1"),
+        ("over_six_hours", "trip_duration_min > 6 * 60"),
+        ("fractional_passengers", "passenger_count != passenger_count::INT"),
+        ("unlisted_payment", "coalesce(payment_type, 0) NOT BETWEEN 1 AND 6"),
+        ("charges_differ", f"abs(total_amount - {' - '.join(map(charge, CHARGES))}) > 0.009"),
+    ]
+)
+
+
+def feed_receipt_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each provider's trips take from pickup to reach the feed."""
+    return quality.receipt_delays(enriched_trips(spark, data_dir, "trip_feed"))
+
+
+FEED_RECEIPT_DELAYS_SQL = f"""
+SELECT vendorid, count(*) AS message_count, quantile_cont(delay, 0.5) AS delay_p50,
+       quantile_cont(delay, 0.9) AS delay_p90, quantile_cont(delay, 0.99) AS delay_p99, max(delay) AS delay_max
+FROM (SELECT vendorid, floor(epoch_us(received_at) / 1e6) - floor(epoch_us(tpep_pickup_datetime) / 1e6) AS delay
+      FROM trip_feed WHERE {IS_VALID})
+GROUP BY vendorid
+"""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.jobs.reporting import chart_data, save_reports
-from meterlake.operators import explore, reports
+from meterlake.operators import charges, explore, reports
 from meterlake.operators.charts import CHARTED_REPORTS
-from meterlake.plans.definitions import ENRICHED_TRIPS, mean, ratio, total
+from meterlake.plans.definitions import ENRICHED_TRIPS, charge, decimal, mean, ratio, total
 from meterlake.sources.report_files import ReportFolder
 from meterlake.sources.tables import enriched_trips
 from meterlake.workspace import new_folder
@@ -127,6 +127,33 @@ FROM {ENRICHED_TRIPS} GROUP BY trip_type, payment_description
 """
 
 
+def charge_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment method's revenue as fares, tips, tolls, surcharges and an unexplained rest."""
+    return charges.charge_breakdown(enriched_trips(spark, data_dir))
+
+
+CHARGE_BREAKDOWN_SQL = f"""
+SELECT payment_description, count(*) AS trip_count, {total("total_amount")} AS total_revenue,
+       {", ".join(f"{total(charge(name))} AS {heading}" for name, heading in charges.CHARGES.items())},
+       round(sum({" - ".join(decimal(charge(name)) for name in ["total_amount", *charges.CHARGES])}), 2)::DOUBLE
+           AS unexplained
+FROM {ENRICHED_TRIPS} GROUP BY payment_description
+"""
+
+
+def card_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much card payers tip, by trip type and time of day."""
+    return charges.card_tips(enriched_trips(spark, data_dir))
+
+
+CARD_TIPS_SQL = f"""
+SELECT trip_type, time_of_day, count(*) AS card_trips, {ratio("100 * count(tip)", "count(*)")} AS tipped_pct,
+       coalesce({total("tip")}, 0) AS total_tips, {ratio(f"sum({decimal('tip')})", "count(tip)")} AS avg_tip
+FROM (SELECT *, if({charge("tip_amount")} > 0, tip_amount, NULL) AS tip FROM {ENRICHED_TRIPS} WHERE payment_type = 1)
+GROUP BY trip_type, time_of_day
+"""
+
+
 def trip_report_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report figures by payment method, trip type, time of day and day type, with all subtotals."""
     return reports.report_cube(enriched_trips(spark, data_dir))

@@ -37,6 +37,25 @@ GROUP BY time_of_day, pulocationid, dolocationid, pickup_zone, dropoff_zone QUAL
 """
 
 
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between boroughs, and where more cabs go than come back."""
+    return zones.borough_flows(enriched_trips(spark, data_dir), read_table(spark, data_dir, "zones"))
+
+
+BOROUGH_FLOWS_SQL = f"""
+WITH flows AS (
+    SELECT p.borough AS from_borough, d.borough AS to_borough, count(*) AS trip_count,
+           {total("total_amount")} AS total_revenue, {mean("trip_duration_min")} AS avg_duration
+    FROM {ENRICHED_TRIPS}
+         LEFT JOIN zones p ON pulocationid = p.locationid LEFT JOIN zones d ON dolocationid = d.locationid
+    GROUP BY from_borough, to_borough)
+SELECT f.from_borough, f.to_borough, f.trip_count, f.trip_count - coalesce(back.trip_count, 0) AS surplus_trips,
+       f.total_revenue, f.avg_duration
+FROM flows f LEFT JOIN flows back
+     ON f.from_borough IS NOT DISTINCT FROM back.to_borough AND f.to_borough IS NOT DISTINCT FROM back.from_borough
+"""
+
+
 def zone_rush_hour_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much slower each pickup zone's trips are in the rush hours."""
     return zones.zone_rush_hour_slowdown(enriched_trips(spark, data_dir))

@@ -6,13 +6,17 @@ from pyspark.sql.types import StructType
 from meterlake.errors import MissingInputError
 from meterlake.sources.files import Location
 
-# Standard quoting, and nothing trimmed or cut short, so that every value survives a round trip.
+# Standard quoting, and nothing trimmed, so that every value survives a round trip.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+}
+
+# Writing would stop at milliseconds by default. Reading takes these forms untold, and faster so.
+_TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
@@ -20,7 +24,7 @@ _CSV_OPTIONS = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by the rows as headered CSV."""
-    rows.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite", compression="none")
+    rows.write.options(**_CSV_OPTIONS, **_TIME_FORMATS).csv(path, mode="overwrite", compression="none")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -24,6 +24,8 @@ from meterlake.errors import LayoutError, MissingInputError
 from meterlake.functions.sql_text import literal, quoted
 from meterlake.operators.frames import aggregate, project, with_columns
 from meterlake.operators.joins import broadcast_if_small
+from meterlake.schema import DROPOFF, PICKUP
+from meterlake.session import session_settings
 from meterlake.sources.files import Ledger, Location, StagingFolder
 from meterlake.workspace import materialize
 
@@ -32,6 +34,16 @@ logger = logging.getLogger(__name__)
 ROWS_PER_FILE = 1_000_000
 
 _DAY_PREFIX = "pickup_date="
+_WRITERS_PER_DAY = 8
+
+# Nearly all values of these columns differ, so trying a dictionary on them costs time and space.
+_ENCODING = {
+    f"parquet.enable.dictionary#{name}": False
+    for name in ("trip_id", PICKUP, DROPOFF, "pickup_datetime", "dropoff_datetime")
+}
+
+# Spark's default for instants, INT96, has no statistics and takes twice as long to read.
+_PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def pickup_days(trips: DataFrame) -> set[str]:
@@ -73,8 +85,8 @@ class TripStore:
         trips = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return trips.selectExpr(*map(quoted, schema.names))
 
-    def read_range(self, first: date, last: date) -> DataFrame:
-        """The trips picked up from ``first`` to ``last``, both included."""
+    def read_range(self, first: date | None, last: date | None) -> DataFrame:
+        """The trips picked up from ``first`` to ``last``, both included. None leaves that end open."""
         return self.read(self.days(first, last))
 
     def file_counts(self) -> DataFrame:
@@ -182,8 +194,10 @@ class TripStore:
         return numbered.repartition("pickup_date", "_new_file").selectExpr(*map(quoted, trips.columns))
 
     def _write(self, trips: DataFrame, folder: Location, overwrite: str = "static") -> None:
-        writer = trips.write.options(partitionOverwriteMode=overwrite, maxRecordsPerFile=self.rows_per_file)
-        writer.parquet(folder.path, mode="overwrite", partitionBy="pickup_date", compression="snappy")
+        options = {"partitionOverwriteMode": overwrite, "maxRecordsPerFile": self.rows_per_file, **_ENCODING}
+        writer = trips.write.options(**options)
+        with session_settings(trips.sparkSession, _PLAIN_TIMESTAMPS):
+            writer.parquet(folder.path, mode="overwrite", partitionBy="pickup_date", compression="snappy")
 
     def _day_folder(self, day: str) -> Location:
         return self._root / f"{_DAY_PREFIX}{day}"
@@ -212,11 +226,13 @@ class TripStore:
 
 
 def _by_day(trips: DataFrame) -> DataFrame:
-    """Gather each day's trips, so that not every task writes a sliver of every day.
+    """Gather each day's trips in a few tasks, so that not every task writes a sliver of every day.
 
-    Unlike a repartition, a rebalance splits a large day over several tasks.
+    The salt spreads a day that dominates the input. A rebalance, unlike a repartition, goes on to
+    split whatever is still too large and to merge what is small.
     """
-    return trips.hint("rebalance", "pickup_date")
+    salted = with_columns(trips, _salt=f"pmod(spark_partition_id(), {_WRITERS_PER_DAY})")
+    return salted.hint("rebalance", "pickup_date", "_salt").drop("_salt")
 
 
 def _days_in(folder: Location) -> list[str]:

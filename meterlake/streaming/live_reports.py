@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.functions.times import as_utc, utc_clock
+from meterlake.functions.times import as_utc
 from meterlake.operators.enrichment import PLAUSIBLE_SPEED, prepare
 from meterlake.operators.frames import aggregate, evaluate_once, project, with_columns
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.quality import cleaning_summary
 from meterlake.operators.reports import Report
 from meterlake.operators.totals import MEAN_DISTANCE, REVENUE, trip_totals
+from meterlake.schema import PICKUP
 from meterlake.sources.report_files import ReportFolder
 from meterlake.streaming.runner import SMALL_STATE, StreamJob
-from meterlake.streaming.sinks import read_output, report_sink, table_sink, window_sink
+from meterlake.streaming.sinks import read_windows, report_sink, table_sink, window_sink
 
 ZONE_DEMAND = "zone_demand"
 LATE_TRIPS = "late_trips"
@@ -20,12 +21,9 @@ BOROUGH_SPEED = "borough_speed"
 CLEANING_MONITOR = "cleaning_monitor"
 
 # A trip is on time if it is received within this long of its pickup. That is a fact about the
-# message alone, so batching cannot change it. The watermark only frees state: it sees no pickups
-# dated in the future, and as long as messages come in order of receipt it never passes an on-time one.
-MAX_DELAY = "2 hours"
-ON_TIME = f"received_at BETWEEN tpep_pickup_datetime AND tpep_pickup_datetime + INTERVAL {MAX_DELAY}"
-
-_WINDOW_START = utc_clock("window.start")
+# message alone, so neither batching nor other messages can change it.
+MAX_DELAY_MINUTES = 120
+ON_TIME = f"received_at BETWEEN {PICKUP} AND {PICKUP} + INTERVAL {MAX_DELAY_MINUTES} MINUTES"
 
 
 def start_report(messages: DataFrame, job: StreamJob, report: Report) -> StreamingQuery:
@@ -41,12 +39,12 @@ def current_report(job: StreamJob, report: Report) -> DataFrame:
 
 def start_zone_demand(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     """Count on-time trips, their revenue and mean distance per pickup zone and clock hour."""
-    on_time = prepare(messages.where(ON_TIME)).withWatermark("pickup_datetime", MAX_DELAY)
+    hourly = _in_windows(prepare(messages.where(ON_TIME)), minutes=60, every=60)
     demand = project(
-        trip_totals(on_time, "window(pickup_datetime, '1 hour') AS window", "pulocationid"),
+        trip_totals(hourly, "window_start", "window_end", "pulocationid"),
+        "window_start",
         "pulocationid",
         "trip_count",
-        window_start=_WINDOW_START,
         total_revenue=REVENUE,
         avg_distance=MEAN_DISTANCE,
     )
@@ -55,8 +53,8 @@ def start_zone_demand(messages: DataFrame, job: StreamJob) -> StreamingQuery:
 
 def zone_demand(job: StreamJob) -> DataFrame:
     """The demand per zone and hour so far, the newest hours included."""
-    schema = "window_start timestamp_ntz, pulocationid bigint, trip_count bigint, total_revenue double, avg_distance double"
-    return read_output(job, ZONE_DEMAND, schema)
+    columns = "pulocationid bigint, trip_count bigint, total_revenue double, avg_distance double"
+    return read_windows(job, ZONE_DEMAND, columns)
 
 
 def start_late_trips(messages: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -70,20 +68,20 @@ def start_borough_speed(messages: DataFrame, job: StreamJob, zones: DataFrame) -
     speeds = project(prepare(messages.where(ON_TIME)), "pickup_datetime", "pulocationid", "avg_speed_mph")
     located = evaluate_once(speeds).where(PLAUSIBLE_SPEED).join(boroughs, "pulocationid", "left")
     windows = aggregate(
-        located.withWatermark("pickup_datetime", MAX_DELAY),
-        "window(pickup_datetime, '30 minutes', '10 minutes') AS window",
+        _in_windows(located, minutes=30, every=10),
+        "window_start",
+        "window_end",
         "borough",
         trip_count="count(*)",
         avg_speed="avg(avg_speed_mph)",
     )
-    rows = with_columns(windows, window_start=_WINDOW_START).drop("window")
-    return job.start(BOROUGH_SPEED, window_sink(rows, job.path(BOROUGH_SPEED), ["borough"]), SMALL_STATE)
+    sink = window_sink(windows.drop("window_end"), job.path(BOROUGH_SPEED), ["borough"])
+    return job.start(BOROUGH_SPEED, sink, SMALL_STATE)
 
 
 def borough_speed(job: StreamJob) -> DataFrame:
     """The speed per borough and window so far, the newest windows included."""
-    schema = "window_start timestamp_ntz, borough string, trip_count bigint, avg_speed double"
-    return read_output(job, BOROUGH_SPEED, schema)
+    return read_windows(job, BOROUGH_SPEED, "borough string, trip_count bigint, avg_speed double")
 
 
 def start_cleaning_monitor(messages: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -93,11 +91,26 @@ def start_cleaning_monitor(messages: DataFrame, job: StreamJob) -> StreamingQuer
     """
     received = with_columns(messages, received=as_utc("received_at"))
     hours = cleaning_summary(received, "window(received, '1 hour') AS window")
-    rows = with_columns(hours, window_start=_WINDOW_START).drop("window")
+    rows = with_columns(hours, window_start="window.start").drop("window")
     return job.start(CLEANING_MONITOR, window_sink(rows, job.path(CLEANING_MONITOR)), SMALL_STATE)
 
 
 def cleaning_monitor(job: StreamJob) -> DataFrame:
     """The hourly cleaning counts so far."""
-    schema = "window_start timestamp_ntz, raw_count bigint, clean_count bigint, removed_count bigint, removed_pct double"
-    return read_output(job, CLEANING_MONITOR, schema)
+    columns = "raw_count bigint, clean_count bigint, removed_count bigint, removed_pct double"
+    return read_windows(job, CLEANING_MONITOR, columns)
+
+
+def _in_windows(on_time: DataFrame, minutes: int, every: int) -> DataFrame:
+    """One row per trip and window of its pickup, with a watermark that frees the state of finished windows.
+
+    The watermark drops no trip. It never sees a pickup dated in the future, and while messages
+    come in order of receipt it stays behind every window that an on-time trip can still fall in.
+    It starts at 1970, so earlier windows count as ending just after.
+    """
+    windowed = with_columns(
+        with_columns(on_time, window=f"window(pickup_datetime, '{minutes} minutes', '{every} minutes')"),
+        window_start="window.start",
+        window_end="greatest(window.end, timestamp_seconds(1))",
+    )
+    return windowed.drop("window").withWatermark("window_end", f"{MAX_DELAY_MINUTES + minutes} minutes")

@@ -71,8 +71,8 @@ def read_feed(
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the queries end. If one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
     finally:
         for query in queries:
             query.stop()

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterlake.functions.times import utc_clock
 from meterlake.operators.frames import project, with_columns
 from meterlake.sources.files import Location
 from meterlake.sources.report_files import write_csv
@@ -42,7 +43,7 @@ def report_sink(totals: DataFrame, path: str, layout: Callable[[DataFrame], Data
 
 
 def window_sink(windows: DataFrame, path: str, keys: Sequence[str] = ()) -> DataStreamWriter:
-    """Keep a Parquet table at one current row per ``window_start`` and keys.
+    """Keep a Parquet table at one current row per keys and ``window_start``, which is saved as a clock reading.
 
     Append mode would withhold the newest windows until later messages close them. So changed rows
     go to a log, and each day they touch is written anew from that day's log.
@@ -61,7 +62,13 @@ def window_sink(windows: DataFrame, path: str, keys: Sequence[str] = ()) -> Data
         current = with_columns(log, recency=f"row_number() OVER ({newest_first})").where("recency = 1")
         _overwrite_partitions(current.drop("recency", "batch"), path, "window_date")
 
-    return windows.writeStream.outputMode("update").foreachBatch(publish)
+    by_clock = with_columns(windows, window_start=utc_clock("window_start"))
+    return by_clock.writeStream.outputMode("update").foreachBatch(publish)
+
+
+def read_windows(job: StreamJob, name: str, columns: str) -> DataFrame:
+    """``window_start`` and the given further columns of a table that ``window_sink`` keeps."""
+    return read_output(job, name, f"window_start timestamp_ntz, {columns}")
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
