@@ -21,11 +21,11 @@ from meterlake.operators.explore import sql_over_trips
 from meterlake.operators.reports import REVENUE_BY_PAYMENT
 from meterlake.plans import batch, estimates, fares, ingestion, quality, reports, segments, streams, trends, zones
 from meterlake.session import build_session
-from meterlake.sources.deliveries import csv_lines, load_delivery, numbered_csv_lines, read_parquet_trips
+from meterlake.sources.deliveries import load_delivery, numbered_csv_lines, read_parquet_trips
 from meterlake.sources.report_files import ReportFolder
 from meterlake.sources.store import ROWS_PER_FILE, TripStore
 from meterlake.streaming import corrected_revenue, live_reports, loading, scoring
-from meterlake.streaming.runner import StreamJob, finish, read_feed
+from meterlake.streaming.runner import StreamJob, finish, read_feed, watch_csv
 
 Arguments = argparse.Namespace
 
@@ -192,7 +192,7 @@ def _start_stream(job: StreamJob, args: Arguments) -> list[StreamingQuery]:
     if needed and not getattr(args, needed):
         raise MissingInputError(f"The job {args.job} needs --{needed}")
     if args.job == "csv-files":
-        return [loading.start_csv_loader(csv_lines(spark.readStream, args.source), job, TripStore(spark, args.store))]
+        return [loading.start_csv_loader(watch_csv(spark, args.source), job, TripStore(spark, args.store))]
     feed = read_feed(spark, args.source)
     starts = {
         "store": lambda: [loading.start_store_loader(feed, job, TripStore(spark, args.store))],

@@ -20,7 +20,7 @@ from meterlake.jobs import modelling
 from meterlake.jobs.reporting import save_reports
 from meterlake.operators.cleaning import Bounds
 from meterlake.operators.enrichment import prepare
-from meterlake.operators.frames import project, small_table, union_all
+from meterlake.operators.frames import aggregate, project, small_table, union_all
 from meterlake.operators.quality import cleaning_summary
 from meterlake.operators.reports import REPORTS
 from meterlake.session import run_concurrently
@@ -68,15 +68,15 @@ def list_outputs(spark: SparkSession, output: str) -> DataFrame:
         (modelling.PROFILES, "csv", folder.read(modelling.PROFILES, modelling.PROFILES_SCHEMA), "size"),
         (modelling.SUMMARY, "csv", folder.read(modelling.SUMMARY, modelling.SUMMARY_SCHEMA), None),
     ]
-    return union_all(
-        project(
-            rows,
-            output_name=literal(name),
-            file_format=literal(file_format),
-            row_count="count(*)",
-            trips_covered=f"coalesce(sum({trips_per_row}), 0)" if trips_per_row else "bigint(NULL)",
-        )
-        for name, file_format, rows, trips_per_row in tables
+    counted = [
+        project(rows, output_name=literal(name), file_format=literal(kind), lines="1", trips=trips or "NULL")
+        for name, kind, rows, trips in tables
+    ]
+    # A table without rows is listed too.
+    blanks = [(name, kind, 0, 0 if trips else None) for name, kind, _, trips in tables]
+    counted.append(small_table(spark, blanks, "output_name string, file_format string, lines int, trips bigint"))
+    return aggregate(
+        union_all(counted), "output_name", "file_format", row_count="sum(lines)", trips_covered="sum(trips)"
     )
 
 

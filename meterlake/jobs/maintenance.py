@@ -12,10 +12,10 @@ from meterlake.operators.joins import broadcast_if_small
 from meterlake.operators.revenue import daily_revenue
 from meterlake.operators.versions import latest_versions
 from meterlake.sources.store import TripStore, pickup_days
-from meterlake.workspace import materialize
+from meterlake.workspace import temporary_table
 
 
-def merge_corrections(store: TripStore, messages: DataFrame, quarantine_path: str) -> None:
+def merge_corrections(store: TripStore, messages: DataFrame, quarantine_path: str, bounds: Bounds = Bounds()) -> None:
     """Insert, replace, move and void stored trips by the latest message about each trip id.
 
     All stored rows of such an id go, and its latest message is stored if it is a valid trip. Only
@@ -25,13 +25,13 @@ def merge_corrections(store: TripStore, messages: DataFrame, quarantine_path: st
     """
     store.recover()
     messages.where("trip_id IS NULL").write.parquet(quarantine_path, mode="overwrite")
-    latest = materialize(latest_versions(messages), "latest-versions")
-    trip_ids = broadcast_if_small(latest.select("trip_id"))
-    incoming = prepare(latest)
-    superseded = store.read().join(trip_ids, "trip_id", "left_semi")
-    days = pickup_days(union_all([superseded, incoming]))
-    untouched = store.read(days).join(trip_ids, "trip_id", "left_anti")
-    store.rewrite_days(union_all([untouched, incoming]), days)
+    with temporary_table(latest_versions(messages)) as latest:
+        trip_ids = broadcast_if_small(latest.select("trip_id"))
+        incoming = prepare(latest, bounds)
+        superseded = store.read().join(trip_ids, "trip_id", "left_semi")
+        days = pickup_days(union_all([superseded, incoming]))
+        untouched = store.read(days).join(trip_ids, "trip_id", "left_anti")
+        store.rewrite_days(union_all([untouched, incoming]), days)
 
 
 def reload_days(store: TripStore, raw: DataFrame, first: date, last: date, bounds: Bounds = Bounds()) -> None:

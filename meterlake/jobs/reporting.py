@@ -11,17 +11,17 @@ from meterlake.operators.totals import trip_totals
 from meterlake.session import run_concurrently
 from meterlake.sources.files import Ledger, Location, entry_name
 from meterlake.sources.report_files import ReportFolder
-from meterlake.workspace import materialize
+from meterlake.workspace import temporary_table
 
 
 def save_reports(trips: DataFrame, folder: ReportFolder, reports: Sequence[Report] = REPORTS) -> None:
     """Save several reports over enriched trips, which are read once for all of them."""
-    totals = materialize(shared_totals(trips), "report-totals")
+    with temporary_table(shared_totals(trips)) as totals:
 
-    def save(report: Report) -> None:
-        folder.save(report.name, report.of_totals(totals))
+        def save(report: Report) -> None:
+            folder.save(report.name, report.of_totals(totals))
 
-    run_concurrently(trips.sparkSession, [partial(save, report) for report in reports])
+        run_concurrently(trips.sparkSession, [partial(save, report) for report in reports])
 
 
 def chart_data(folder: ReportFolder) -> DataFrame:

@@ -50,7 +50,7 @@ def silhouettes(points: DataFrame, columns: Sequence[str], classes: Mapping[str,
         return dict.fromkeys(classes)
     points = project(points, *columns, *scored)
     for name, found in scored.items():
-        points = evaluate_once(_with_scores(points, columns, name, found))
+        points = _with_scores(evaluate_once(points), columns, name, found)
     return dict.fromkeys(classes) | aggregate(points, **{name: f"avg({name})" for name in scored}).first().asDict()
 
 

@@ -24,7 +24,7 @@ from meterlake.models.cells import WEIGHT, weighted_cells
 from meterlake.operators.frames import aggregate, project, small_table, with_columns
 from meterlake.session import run_concurrently
 from meterlake.sources.files import Location
-from meterlake.workspace import materialize
+from meterlake.workspace import materialize, temporary_table
 
 logger = logging.getLogger(__name__)
 
@@ -169,16 +169,11 @@ def tune_depth(trips: DataFrame, depths: Sequence[int] = (4, 8, 10), folds: int
     """Cross-validate each tree depth on the same folds, and mark the one with the least mean error."""
     spark = trips.sparkSession
     draw = f"int(rand({literal(seed)}) * {literal(folds)})"
-    cohort = materialize(with_columns(fare_cohort(trips), fold=draw), "fare-folds")
-    fold_sizes = dict(cohort.groupBy("fold").count().collect())
-    if len(fold_sizes) < folds:
-        raise NotEnoughTripsError(f"Too few trips to fill {folds} folds")
-
-    def errors_on(fold: int) -> list[float]:
-        models = _fit_forests(cohort.where(f"fold != {fold}"), depths, TREES, seed)
-        return [model.score(cohort.where(f"fold = {fold}")).rmse for model in models]
-
-    by_fold = run_concurrently(spark, [partial(errors_on, fold) for fold in range(folds)])
+    with temporary_table(with_columns(fare_cohort(trips), fold=draw)) as cohort:
+        fold_sizes = dict(cohort.groupBy("fold").count().collect())
+        if len(fold_sizes) < folds:
+            raise NotEnoughTripsError(f"Too few trips to fill {folds} folds")
+        by_fold = run_concurrently(spark, [partial(_fold_errors, cohort, fold, depths, seed) for fold in range(folds)])
     errors = dict(zip(depths, zip(*by_fold)))
     best = min(depths, key=lambda depth: (fmean(errors[depth]), depth))
     rows = [
@@ -193,6 +188,11 @@ def _candidates(trips: DataFrame, *kept: str) -> DataFrame:
     return project(trips.where(f"{ORDINARY_FARE} AND trip_duration_min > 0"), *map(quoted, kept), *FEATURES, LABEL)
 
 
+def _fold_errors(cohort: DataFrame, fold: int, depths: Sequence[int], seed: int) -> list[float]:
+    models = _fit_forests(cohort.where(f"fold != {fold}"), depths, TREES, seed)
+    return [model.score(cohort.where(f"fold = {fold}")).rmse for model in models]
+
+
 def _fit_forests(train: DataFrame, depths: Sequence[int], trees: int, seed: int) -> list[FareModel]:
     with weighted_cells(train, _GRID, [*FEATURES, LABEL]) as cells:
 

@@ -6,8 +6,9 @@ over all points then settle them, and every k shares each of those passes.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -18,7 +19,7 @@ from meterlake.functions.numbers import dot
 from meterlake.functions.sql_text import first_label, literal, quoted
 from meterlake.models.cells import WEIGHT, weighted_cells
 from meterlake.models.classes import Classes, summarise
-from meterlake.operators.frames import evaluate_once, project, with_columns, with_parameters
+from meterlake.operators.frames import project, with_columns, with_constants
 from meterlake.session import run_concurrently
 
 # Tolerances for ``settle``. At the second, centres move by rounding noise alone, so no point changes sides.
@@ -36,10 +37,10 @@ class Clustering:
     centres: np.ndarray
     classes: Classes
 
-    @property
-    def sizes(self) -> np.ndarray:
-        """The number of points of each centre, 0 included."""
-        return np.bincount(self.classes.labels, self.classes.sizes, minlength=len(self.centres))
+    def without_empty(self) -> "Clustering":
+        """Only the centres that have points, numbered from 0."""
+        used = self.classes.labels
+        return Clustering(self.centres[used], replace(self.classes, labels=list(range(len(used)))))
 
     @property
     def moved_centres(self) -> np.ndarray:
@@ -60,18 +61,28 @@ class Clustering:
 
 
 def with_nearest(points: DataFrame, columns: Sequence[str], centres: Mapping[str, np.ndarray]) -> DataFrame:
-    """For each named set of centres, add the number of the nearest one. The lower number wins a tie."""
+    """For each named set of centres, add the number of the nearest one. The lower number wins a tie.
+
+    A point's squared norm is part of its distance to every centre, so only the linear rest is compared.
+    """
+    weights = [[centre @ centre, *(-2 * centre)] for candidates in centres.values() for centre in candidates]
+    weighted, terms = with_constants(points, np.ravel(weights))
+    formulas = (dot(row, ["1D", *columns]) for row in batched(terms, 1 + len(columns)))
+    scores, labels = {}, {}
     for name, candidates in centres.items():
-        points = evaluate_once(_with_label(points, columns, name, candidates))
-    return points
+        own = [f"{name}_score_{number}" for number in range(len(candidates))]
+        scores |= zip(own, formulas)
+        labels[name] = _position_of_least(own)
+    return project(with_columns(weighted, **scores), *map(quoted, points.columns), **labels)
 
 
 def fit_kmeans(
     points: DataFrame, columns: Sequence[str], cluster_counts: Iterable[int], seed: int, max_iterations: int
 ) -> dict[int, Clustering]:
-    """Cluster standardised points for each k."""
+    """Cluster standardised points for each k. Points with little variety may give fewer than k clusters."""
     starts = _starting_centres(points, columns, list(cluster_counts), seed, max_iterations)
-    return dict(zip(starts, settle(points, columns, list(starts.values()), max_iterations, NEARLY_STABLE)))
+    fits = settle(points, columns, list(starts.values()), max_iterations, NEARLY_STABLE)
+    return {k: fit.without_empty() for k, fit in zip(starts, fits)}
 
 
 def settle(
@@ -92,19 +103,12 @@ def settle(
     return list(fits.values())
 
 
-def _with_label(points: DataFrame, columns: Sequence[str], name: str, centres: np.ndarray) -> DataFrame:
-    """A point's squared norm is part of its distance to every centre, so only the linear rest is compared."""
-    parameters, scores = {}, {}
-    for number, centre in enumerate(centres):
-        slopes = {f"slope_{number}_{axis}": -2 * value for axis, value in enumerate(centre)}
-        parameters |= {**slopes, f"offset_{number}": centre @ centre}
-        scores[f"score_{number}"] = f"offset_{number} + {dot(slopes, columns)}"
+def _position_of_least(values: list[str]) -> str:
     beats_later = {
-        number: " AND ".join(f"score_{number} <= score_{later}" for later in range(number + 1, len(centres)))
-        for number in range(len(centres) - 1)
+        position: " AND ".join(f"{value} <= {later}" for later in values[position + 1 :])
+        for position, value in enumerate(values[:-1])
     }
-    scored = with_columns(with_parameters(points, **parameters), **scores)
-    return project(scored, *map(quoted, points.columns), **{name: first_label(beats_later, len(centres) - 1)})
+    return first_label(beats_later, otherwise=len(values) - 1)
 
 
 def _starting_centres(

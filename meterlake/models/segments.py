@@ -98,7 +98,7 @@ def fit_segments(trips: DataFrame, k: int = DEFAULT_SEGMENT_COUNT, seed: int = S
     """Fit ``k`` segments to the whole cohort."""
     with _scaled_cohort(trips) as (points, scaling):
         fit = fit_kmeans(points, SCALED, [k], seed, MAX_ITERATIONS)[k]
-    return SegmentModel(scaling, fit.centres, fit.sizes)
+    return SegmentModel(scaling, fit.centres, fit.classes.sizes)
 
 
 def sweep_segments(trips: DataFrame, counts: Iterable[int] = SEGMENT_COUNTS, seed: int = SEED) -> list[Segmentation]:
@@ -108,7 +108,7 @@ def sweep_segments(trips: DataFrame, counts: Iterable[int] = SEGMENT_COUNTS, see
         labelled = with_nearest(points, SCALED, {f"k{k}": fit.centres for k, fit in fits.items()})
         scores = silhouettes(labelled, SCALED, {f"k{k}": fit.classes for k, fit in fits.items()})
     sweep = [
-        Segmentation(k, SegmentModel(scaling, fit.centres, fit.sizes), fit.classes, scores[f"k{k}"], fit.cost)
+        Segmentation(k, SegmentModel(scaling, fit.centres, fit.classes.sizes), fit.classes, scores[f"k{k}"], fit.cost)
         for k, fit in fits.items()
     ]
     for fit in sweep:

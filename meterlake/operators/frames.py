@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.sql_text import literal, quoted
 
+_MAX_CONSTANT_COLUMNS = 50
+
 
 def project(frame: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:
     """Select the ``kept`` columns and then one column per named expression."""
@@ -40,14 +42,17 @@ def evaluate_once(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("inline(array(struct(*)))")
 
 
-def with_parameters(frame: DataFrame, /, **values: float) -> DataFrame:
-    """Add constant columns whose values stay out of the generated code.
+def with_constants(frame: DataFrame, values: Sequence[float]) -> tuple[DataFrame, list[str]]:
+    """Make numbers available to the formulas of an iterative job; returns the SQL that stands for each.
 
-    An iterative job that wrote its parameters as literals would compile and warm up new code in
-    every iteration.
+    Literals become part of the generated code, which then has to be compiled and warmed up anew
+    in every iteration. A few values are therefore added as columns. Many would cost more per row
+    than that saves.
     """
-    fields = ", ".join(_aliased({name: literal(value) for name, value in values.items()}))
-    return frame.selectExpr("*", f"inline(array(struct({fields})))")
+    if len(values) > _MAX_CONSTANT_COLUMNS:
+        return frame, [literal(value) for value in values]
+    columns = {f"constant_{number}": literal(value) for number, value in enumerate(values)}
+    return frame.selectExpr("*", f"inline(array(struct({', '.join(_aliased(columns))})))"), list(columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Exact percentiles per group, for groups of any size.
 
 Spark's ``percentile`` gathers a group's values in one task's memory. Here equal values are
-counted first, and their positions come from two running sums: one inside each narrow band of
-values and one over the bands' totals. No task sees more than a band or the list of bands.
+counted first, and the counts are added up in narrow bands of values. The running total over a
+group's bands shows which band holds a wanted place, and only such bands are sorted. No task sees
+more of a group than one band, or the list of its bands.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,35 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from meterlake.functions.sql_text import literal
-from meterlake.operators.frames import aggregate, project, with_columns
-
-
-def value_positions(rows: DataFrame, keys: Sequence[str], column: str, band_width: float) -> DataFrame:
-    """One row per group and distinct value, with the places it takes among the group's values.
-
-    In ascending order from 0, ``value`` fills ``copies`` places from ``first_place`` on, out of
-    ``group_size``. Null keys form groups; null values are left out. Values must be finite.
-    """
-    counts = aggregate(rows.where(f"{column} IS NOT NULL"), *keys, f"{column} AS value", copies="count(*)")
-    group = ", ".join(keys)
-    # As one struct, null keys join like any others.
-    banded = with_columns(counts, band=f"struct({group}, floor(value / {literal(band_width)}) AS band_no)")
-    in_group = "PARTITION BY " + ", ".join(f"band.{key}" for key in keys)
-    bands = project(
-        aggregate(banded, "band", band_size="sum(copies)"),
-        "band",
-        band_start=f"sum(band_size) OVER ({in_group} ORDER BY band.band_no) - band_size",
-        group_size=f"sum(band_size) OVER ({in_group})",
-    )
-    placed = with_columns(banded, place_in_band="sum(copies) OVER (PARTITION BY band ORDER BY value) - copies")
-    return project(
-        placed.join(bands, "band"),
-        *keys,
-        "value",
-        "copies",
-        "group_size",
-        first_place="band_start + place_in_band",
-    )
+from meterlake.operators.frames import aggregate, with_columns
 
 
 def exact_percentiles(
@@ -51,16 +24,38 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, ``group_size`` and one column per named fraction p.
 
-    The percentile stands at place p * (group_size - 1). Between two places it is interpolated
-    linearly, or else taken from the lower one.
+    With the values ascending from place 0, the percentile stands at p * (group_size - 1). Between
+    two places it is interpolated linearly, or else taken from the lower one. Null keys form
+    groups, null values are left out, and all other values must be finite.
     """
+    places = {name: f"{literal(float(fraction))} * (group_size - 1)" for name, fraction in fractions.items()}
+    neighbours = [f"{side}({place})" for place in places.values() for side in ("floor", "ceil")]
     measures = {"group_size": "max(group_size)"}
-    for name, fraction in fractions.items():
-        place = f"{literal(float(fraction))} * (group_size - 1)"
+    for name, place in places.items():
         lower, upper = _value_at(f"floor({place})"), _value_at(f"ceil({place})")
         between = f"{lower} + ({upper} - {lower}) * max({place} - floor({place}))"
         measures[name] = between if interpolate else lower
-    return aggregate(value_positions(rows, keys, column, band_width), *keys, **measures)
+    return aggregate(_values_near(rows, keys, column, neighbours, band_width), *keys, **measures)
+
+
+def _values_near(rows: DataFrame, keys: Sequence[str], column: str, places: list[str], band_width: float) -> DataFrame:
+    """The distinct values of the bands that hold one of the places, each with the ``first_place`` it takes."""
+    counts = with_columns(
+        aggregate(rows.where(f"{column} IS NOT NULL"), *keys, f"{column} AS value", copies="count(*)"),
+        band=f"floor(value / {literal(band_width)})",
+    )
+    group = ", ".join(keys)
+    bands = with_columns(
+        aggregate(counts, *keys, "band", band_size="sum(copies)"),
+        band_start=f"sum(band_size) OVER (PARTITION BY {group} ORDER BY band) - band_size",
+        group_size=f"sum(band_size) OVER (PARTITION BY {group})",
+    )
+    wanted = bands.where(" OR ".join(f"{place} - band_start BETWEEN 0 AND band_size - 1" for place in places))
+    # Inside a struct, null keys join like any others.
+    band_id = f"struct({group}, band) AS band_id"
+    near = counts.selectExpr("*", band_id).join(wanted.selectExpr(band_id, "band_start", "group_size"), "band_id")
+    smaller_in_band = "sum(copies) OVER (PARTITION BY band_id ORDER BY value) - copies"
+    return with_columns(near, first_place=f"band_start + {smaller_in_band}")
 
 
 def _value_at(place: str) -> str:

@@ -5,6 +5,7 @@ trips by zone or route. They aggregate first, and look up names afterwards.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions.labels import rush_period
 from meterlake.functions.sql_text import literal
@@ -128,34 +129,48 @@ def route_fare_outliers(trips: DataFrame, factor: float = 2.0, min_route_trips:
     )
 
 
-def zone_peak_load(trips: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+def zone_peak_load(trips: DataFrame, slice_seconds: int = 600) -> DataFrame:
     """The most trips from each pickup zone that are under way at once, and when that first happens.
 
     The load is a running sum of +1 at each pickup and -1 at each dropoff. Changes at one instant
-    are netted, so a trip that ends as another starts does not overlap it. The sum runs within
-    slices of time, which spreads a busy zone over many tasks; each slice then adds the load that
-    the earlier slices leave behind.
+    are netted, so a trip that ends as another starts does not overlap it. Sorting a zone's events
+    would fall to one task. So a first pass counts them in slices of time, and a second follows the
+    load through only those slices that could hold the peak.
     """
-    events = trips.selectExpr("pulocationid", f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (moment, step)")
-    changes = aggregate(events, "pulocationid", "moment", change="sum(step)", pickups="count_if(step > 0)")
-    running = with_columns(
-        with_columns(changes, slice=f"floor(unix_timestamp(moment) / {literal(slice_seconds)})"),
-        rise="sum(change) OVER (PARTITION BY pulocationid, slice ORDER BY moment ROWS UNBOUNDED PRECEDING)",
+    events = with_columns(
+        trips.selectExpr("pulocationid", f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (moment, step)"),
+        slice=f"floor(unix_timestamp(moment) / {literal(slice_seconds)})",
     )
-    slices = aggregate(
-        running,
+    slices = broadcast_if_small(materialize(_slices_near_peak(events), "peak-slices"))
+    changes = aggregate(
+        events.join(slices, F.expr("pulocationid <=> peak_zone AND slice = peak_slice")),
         "pulocationid",
+        "trip_count",
         "slice",
-        pickups="sum(pickups)",
-        net_change="sum(change)",
-        top_rise="max(rise)",
-        top_moment="min_by(moment, struct(-rise, moment))",
+        "opening_load",
+        "moment",
+        change="sum(step)",
     )
-    carried_in = "sum(net_change) OVER (PARTITION BY pulocationid ORDER BY slice) - net_change"
+    rise = "sum(change) OVER (PARTITION BY pulocationid, slice ORDER BY moment)"
     return aggregate(
-        with_columns(slices, top_load=f"top_rise + {carried_in}"),
+        with_columns(changes, under_way=f"opening_load + {rise}"),
         "pulocationid",
-        trip_count="sum(pickups)",
-        peak_trips="max(top_load)",
-        peak_at="min_by(top_moment, struct(-top_load, top_moment))",
+        "trip_count",
+        peak_trips="max(under_way)",
+        peak_at="min_by(moment, struct(-under_way, moment))",
+    )
+
+
+def _slices_near_peak(events: DataFrame) -> DataFrame:
+    """The slices whose opening load plus all their pickups reaches the zone's highest opening load."""
+    slices = with_columns(
+        aggregate(events, "pulocationid", "slice", pickups="count_if(step > 0)", change="sum(step)"),
+        opening_load="sum(change) OVER (PARTITION BY pulocationid ORDER BY slice) - change",
+    )
+    compared = with_columns(
+        slices,
+        trip_count="sum(pickups) OVER (PARTITION BY pulocationid)",
+        highest_opening="max(opening_load) OVER (PARTITION BY pulocationid)",
     )
+    candidates = compared.where("pickups > 0 AND opening_load + pickups >= highest_opening")
+    return project(candidates, "trip_count", "opening_load", peak_zone="pulocationid", peak_slice="slice")

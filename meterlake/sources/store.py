@@ -14,7 +14,8 @@ stopped one left. There must be one writer at a time.
 
 import json
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from meterlake.operators.joins import broadcast_if_small
 from meterlake.schema import DROPOFF, PICKUP
 from meterlake.session import session_settings
 from meterlake.sources.files import Ledger, Location, StagingFolder
-from meterlake.workspace import materialize
+from meterlake.workspace import materialize, temporary_table
 
 logger = logging.getLogger(__name__)
 
@@ -158,7 +159,8 @@ class TripStore:
             self._deliveries.add(change["delivery"])
         else:
             trips = self.spark.read.schema(self._schema()).parquet(rows.path)
-            self._overwrite_days(self._in_full_files(trips), set(change["days"]) - set(_days_in(rows)))
+            with _in_full_files(trips, self.rows_per_file) as packed:
+                self._overwrite_days(packed, set(change["days"]) - set(_days_in(rows)))
         self._applied.add(name)
 
     def _move_in(self, rows: Location) -> None:
@@ -175,24 +177,6 @@ class TripStore:
         for day in emptied_days:
             trips.drop("pickup_date").limit(0).write.parquet(self._day_folder(day).path, mode="overwrite")
 
-    def _in_full_files(self, trips: DataFrame) -> DataFrame:
-        """Partition trips that come straight from Parquet so that all files of a day but one are full.
-
-        That takes a running number within the day. It comes from each row's place in its file and
-        the sizes of the files before, so a large day is never sorted or written by a single task.
-        """
-        starts = project(
-            _rows_per_file(trips),
-            "_file",
-            _start="sum(_file_rows) OVER (PARTITION BY pickup_date ORDER BY _file) - _file_rows",
-        )
-        placed = with_columns(trips, _file="_metadata.file_path", _row="_metadata.row_index")
-        numbered = with_columns(
-            placed.join(broadcast_if_small(materialize(starts, "file-starts")), "_file"),
-            _new_file=f"(_start + _row) DIV {literal(self.rows_per_file)}",
-        )
-        return numbered.repartition("pickup_date", "_new_file").selectExpr(*map(quoted, trips.columns))
-
     def _write(self, trips: DataFrame, folder: Location, overwrite: str = "static") -> None:
         options = {"partitionOverwriteMode": overwrite, "maxRecordsPerFile": self.rows_per_file, **_ENCODING}
         writer = trips.write.options(**options)
@@ -235,6 +219,22 @@ def _by_day(trips: DataFrame) -> DataFrame:
     return salted.hint("rebalance", "pickup_date", "_salt").drop("_salt")
 
 
+@contextmanager
+def _in_full_files(trips: DataFrame, rows_per_file: int) -> Iterator[DataFrame]:
+    """Partition trips that come straight from Parquet so that all files of a day but one will be full.
+
+    That takes a running number within the day. It comes from each row's place in its file and the
+    sizes of the files before, so a large day is never sorted or written by a single task.
+    """
+    rows_before = "sum(_file_rows) OVER (PARTITION BY pickup_date ORDER BY _file) - _file_rows"
+    with temporary_table(project(_rows_per_file(trips), "_file", _start=rows_before)) as starts:
+        placed = with_columns(trips, _file="_metadata.file_path", _row="_metadata.row_index")
+        numbered = with_columns(
+            placed.join(broadcast_if_small(starts), "_file"), _new_file=f"(_start + _row) DIV {literal(rows_per_file)}"
+        )
+        yield numbered.repartition("pickup_date", "_new_file").selectExpr(*map(quoted, trips.columns))
+
+
 def _days_in(folder: Location) -> list[str]:
     return [name.removeprefix(_DAY_PREFIX) for name in folder.names() if name.startswith(_DAY_PREFIX)]
 

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterlake.session import session_settings
-from meterlake.sources.deliveries import conform
+from meterlake.sources.deliveries import conform, csv_lines
 from meterlake.sources.files import Location
 
 # For aggregations with few groups. Tasks add up their own rows first, so however many messages
@@ -58,9 +58,7 @@ def read_feed(
     The schema defaults to that of the files which are there. Unless ``files_per_batch`` is set, all
     waiting files form one micro-batch, so the order of the files in a backlog does not matter.
     """
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = _file_stream(spark, files_per_batch).schema(schema or spark.read.parquet(path).schema)
     if not Location(spark, path).is_folder():
         # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
@@ -68,6 +66,11 @@ def read_feed(
     return conform(reader.parquet(path))
 
 
+def watch_csv(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder of CSV files as a stream of ``file_name`` and ``line_text``."""
+    return csv_lines(_file_stream(spark, files_per_batch), path)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the queries end. If one fails, stop the others and raise its error."""
     try:
@@ -76,3 +79,9 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark passes over a file that arrives with a modification time more than a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

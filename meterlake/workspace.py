@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import MeterlakeError
+from meterlake.sources.files import Location, StagingFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise MeterlakeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlake-"))
     return context.getCheckpointDir()
@@ -32,10 +33,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into a table in the shared folder, which outlives any executor."""
-    path = new_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Compute ``frame`` once into a table in the shared folder, which outlives any executor.
+
+    The table stays, since the caller's result may be read at any later time.
+    """
+    return _written(frame, new_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that is needed only inside a ``with`` block."""
+    folder = StagingFolder(Location(frame.sparkSession, shared_folder(frame.sparkSession)))
+    try:
+        yield _written(frame, folder.path)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -46,3 +58,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -9,7 +9,8 @@ import pytest
 from meterlake import prepare
 from meterlake.errors import MeterlakeError
 from meterlake.models.kmeans import with_nearest
-from meterlake.models.segments import FEATURES, segment_cohort
+from meterlake.models.scaling import Scaling
+from meterlake.models.segments import FEATURES, SCALED, segment_cohort, with_scaled
 from meterlake.operators import reports
 from meterlake.operators.csv_lines import good_records, parse_trip_lines
 from meterlake.operators.joins import broadcast_if_small
@@ -73,12 +74,13 @@ def test_only_a_lookup_that_is_measured_as_small_is_broadcast(spark, small_table
 
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_tables, explained):
     trips = enriched_trips(spark, small_tables)
+    points = with_scaled(segment_cohort(trips), Scaling(list(FEATURES), 2, [1.0] * 6, [2.0] * 6))
     widest = [
         trips,
         reports.shared_totals(trips),
         prepare(good_records(parse_trip_lines(read_table(spark, small_tables, "trip_csv_lines")))),
         enriched_trips(spark, small_tables, "trips_archive"),
-        with_nearest(segment_cohort(trips), FEATURES, {f"k{k}": np.ones((k, 6)) for k in range(2, 7)}),
+        with_nearest(points, SCALED, {f"k{k}": np.random.default_rng(k).random((k, 6)) for k in range(2, 7)}),
     ]
     for rows in widest:
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen")))) < 8000

@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +14,9 @@ from meterlake.models.scaling import Scaling
 from meterlake.models.segments import FEATURES, SegmentModel
 from meterlake.operators.reports import REVENUE_BY_PAYMENT
 from meterlake.plans import streams
-from meterlake.sources.deliveries import csv_lines
 from meterlake.sources.tables import read_table, table_path
 from meterlake.streaming import corrected_revenue, live_reports, loading, scoring
-from meterlake.streaming.runner import StreamJob, finish, read_feed
+from meterlake.streaming.runner import StreamJob, finish, read_feed, watch_csv
 from tests.comparison import assert_same_rows, run_sql
 from tests.records import FEED_COLUMNS, HEADER, arrow_table, csv_line, message, values
 
@@ -133,12 +132,13 @@ def test_corrected_revenue(job, shuffled, odd_tables):
     assert_result(corrected_revenue.corrected_revenue(job), streams.STREAM_CORRECTED_DAILY_REVENUE_SQL, odd_tables)
 
 
-def test_each_csv_file_is_loaded_once(spark, job):
+def test_each_csv_file_is_loaded_once_however_old_it_is(spark, job):
     store = TripStore(spark, job.path("trips"))
     files = {"a.csv": [csv_line(), csv_line()], "b +.csv": [csv_line(seconds=0), "cut sho"], "c.csv": [csv_line()]}
-    for name, lines in files.items():
+    for years_old, (name, lines) in enumerate(files.items()):
         Path(job.path(f"landing/{name}")).write_text("\n".join([HEADER, *lines]))
-        finish(loading.start_csv_loader(csv_lines(spark.readStream, job.path("landing")), job, store))
+        os.utime(job.path(f"landing/{name}"), (0, datetime(2023 - years_old, 1, 1).timestamp()))
+        finish(loading.start_csv_loader(watch_csv(spark, job.path("landing")), job, store))
         forget_last_commit(job)
     report = loading.loaded_files(job)
     expected = [("a.csv", 0, 0, 2, 30.0), ("b +.csv", 1, 1, 0, 0.0), ("c.csv", 0, 0, 1, 15.0)]
