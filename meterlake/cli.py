@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.errors import MeterlakeError, MissingInputError
-from meterlake.jobs import batch_run, maintenance, reporting
-from meterlake.jobs.ingestion import ingest_csv_lines
-from meterlake.models.fares import FareModel
-from meterlake.models.segments import SegmentModel
+from meterlake.jobs import batch_run, maintenance, modelling, reporting
+from meterlake.jobs.ingestion import ingest_csv_lines, quarantine_rejects
+from meterlake.models.fares import FareModel, daily_error
+from meterlake.models.segments import SegmentModel, segment_cohort
 from meterlake.operators.cleaning import Bounds
 from meterlake.operators.enrichment import prepare
 from meterlake.operators.explore import sql_over_trips
+from meterlake.operators.quality import cleaning_funnel
 from meterlake.operators.reports import REVENUE_BY_PAYMENT
 from meterlake.plans import batch, estimates, fares, ingestion, quality, reports, segments, streams, trends, zones
 from meterlake.session import build_session
@@ -39,6 +40,7 @@ QUERIES = {
 # The streaming jobs, each with the further option that it needs.
 STREAM_JOBS = {
     "store": "store",
+    "corrections": "store",
     "csv-files": "store",
     "distinct-trips": None,
     "revenue": None,
@@ -56,10 +58,16 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     return batch_run.run_batch(spark, args.parquet, args.csv, args.output, _bounds(args))
 
 
+def check(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Quarantine the trips that cleaning would remove from a delivery, and count them by rule."""
+    raw = load_delivery(spark, args.parquet, args.csv).trips
+    quarantine_rejects(raw, args.quarantine, _bounds(args))
+    return cleaning_funnel(raw, _bounds(args))
+
+
 def append(spark: SparkSession, args: Arguments) -> None:
     """Add a delivery to the store, unless one of that name is already there."""
-    delivery = load_delivery(spark, args.parquet, args.csv)
-    TripStore(spark, args.store).append(prepare(delivery.trips, _bounds(args)), args.name)
+    TripStore(spark, args.store).append(_delivered_trips(spark, args), args.name)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -86,7 +94,18 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def charts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Reshape saved reports into the series that the charts plot."""
-    return reporting.chart_data(ReportFolder(spark, args.reports))
+    folder = ReportFolder(spark, args.reports)
+    return modelling.segment_chart_data(folder) if args.segments else reporting.chart_data(folder)
+
+
+def score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Track a saved fare model's daily error on a later delivery."""
+    return daily_error(FareModel.load(spark, args.model), _delivered_trips(spark, args)).sort("pickup_date")
+
+
+def segment(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Assign a later delivery's trips to saved segments."""
+    return SegmentModel.load(spark, args.model).assign(segment_cohort(_delivered_trips(spark, args), "trip_id"))
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -125,12 +144,15 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     _with_delivery(command(run, "output"))
+    _with_delivery(command(check, "quarantine"))
     _with_delivery(command(append, "store")).add_argument("--name", required=True, help="identifies the delivery")
     command(merge, "store", "messages", "quarantine")
     _with_days(_with_delivery(command(reload, "store")), required=True)
     command(compact, "store").add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     _with_days(command(report, "store", "output"))
-    command(charts, "reports")
+    command(charts, "reports").add_argument("--segments", action="store_true", help="the segment chart instead")
+    _with_delivery(command(score, "model"))
+    _with_delivery(command(segment, "model"))
     _with_days(command(sql, "store")).add_argument("statement")
     command(ingest, "csv", "output")
 
@@ -183,6 +205,10 @@ def _bounds(args: Arguments) -> Bounds:
     return Bounds(args.max_distance, args.max_amount, args.max_passengers)
 
 
+def _delivered_trips(spark: SparkSession, args: Arguments) -> DataFrame:
+    return prepare(load_delivery(spark, args.parquet, args.csv).trips, _bounds(args))
+
+
 def _stored_trips(spark: SparkSession, args: Arguments) -> DataFrame:
     return TripStore(spark, args.store).read_range(args.first, args.last)
 
@@ -196,6 +222,7 @@ def _start_stream(job: StreamJob, args: Arguments) -> list[StreamingQuery]:
     feed = read_feed(spark, args.source)
     starts = {
         "store": lambda: [loading.start_store_loader(feed, job, TripStore(spark, args.store))],
+        "corrections": lambda: [loading.start_store_merger(feed, job, TripStore(spark, args.store))],
         "distinct-trips": lambda: [loading.start_distinct_trips(feed, job)],
         "revenue": lambda: [live_reports.start_report(feed, job, REVENUE_BY_PAYMENT)],
         "corrected-revenue": lambda: [corrected_revenue.start_corrected_revenue(feed, job)],

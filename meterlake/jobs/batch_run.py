@@ -18,6 +18,8 @@ from meterlake.errors import NotEnoughTripsError
 from meterlake.functions.sql_text import literal
 from meterlake.jobs import modelling
 from meterlake.jobs.reporting import save_reports
+from meterlake.models.fares import Scores, evaluate_fare_model
+from meterlake.models.segments import Segmentation, best_segmentation, sweep_segments
 from meterlake.operators.cleaning import Bounds
 from meterlake.operators.enrichment import prepare
 from meterlake.operators.frames import aggregate, project, small_table, union_all
@@ -40,15 +42,11 @@ def run_batch(
 ) -> DataFrame:
     """Run the job on the Parquet delivery, or else the CSV one, and list what it saved."""
     delivery = load_delivery(spark, parquet_path, csv_path)
-    trips = store_delivery(delivery, f"{output}/{STORE}", bounds).read()
-    run_concurrently(
-        spark,
-        [
-            lambda: _save_models(trips, output),
-            lambda: save_reports(trips, ReportFolder(spark, output)),
-            lambda: _log_cleaning(delivery, bounds),
-        ],
+    store, _ = run_concurrently(
+        spark, [lambda: store_delivery(delivery, f"{output}/{STORE}", bounds), lambda: _log_cleaning(delivery, bounds)]
     )
+    trips, folder = store.read(), ReportFolder(spark, output)
+    run_concurrently(spark, [lambda: _save_models(trips, output), lambda: save_reports(trips, folder)])
     return list_outputs(spark, output)
 
 
@@ -88,19 +86,23 @@ def _log_cleaning(delivery: Delivery, bounds: Bounds) -> None:
 def _save_models(trips: DataFrame, output: str) -> None:
     spark = trips.sparkSession
     folder = ReportFolder(spark, output)
+
+    def segment_trips() -> Segmentation:
+        best = best_segmentation(sweep_segments(trips))
+        best.model.save(spark, f"{output}/{SEGMENT_MODEL}")
+        modelling.save_profiles(spark, best, folder)
+        return best
+
+    def model_fares() -> Scores:
+        evaluation = evaluate_fare_model(trips)
+        evaluation.model.save(f"{output}/{FARE_MODEL}")
+        return evaluation.scores
+
     try:
-        segmentation, fares = modelling.train_models(trips)
+        segmentation, scores = run_concurrently(spark, [segment_trips, model_fares])
     except NotEnoughTripsError:
         # An earlier run's findings must not pass for this one's.
         folder.save(modelling.PROFILES, small_table(spark, [], modelling.PROFILES_SCHEMA))
         folder.save(modelling.SUMMARY, small_table(spark, [], modelling.SUMMARY_SCHEMA))
         raise
-    run_concurrently(
-        spark,
-        [
-            lambda: fares.model.save(f"{output}/{FARE_MODEL}"),
-            lambda: segmentation.model.save(spark, f"{output}/{SEGMENT_MODEL}"),
-            lambda: modelling.save_profiles(spark, segmentation, folder),
-            lambda: modelling.save_summary(spark, segmentation, fares.scores, folder),
-        ],
-    )
+    modelling.save_summary(spark, segmentation, scores, folder)

@@ -25,12 +25,13 @@ def merge_corrections(store: TripStore, messages: DataFrame, quarantine_path: st
     """
     store.recover()
     messages.where("trip_id IS NULL").write.parquet(quarantine_path, mode="overwrite")
-    with temporary_table(latest_versions(messages)) as latest:
-        trip_ids = broadcast_if_small(latest.select("trip_id"))
+    with (
+        temporary_table(latest_versions(messages)) as latest,
+        temporary_table(_superseded(store, latest)) as superseded,
+    ):
         incoming = prepare(latest, bounds)
-        superseded = store.read().join(trip_ids, "trip_id", "left_semi")
         days = pickup_days(union_all([superseded, incoming]))
-        untouched = store.read(days).join(trip_ids, "trip_id", "left_anti")
+        untouched = store.read(days).join(broadcast_if_small(superseded.select("trip_id")), "trip_id", "left_anti")
         store.rewrite_days(union_all([untouched, incoming]), days)
 
 
@@ -50,3 +51,13 @@ def compact_store(store: TripStore) -> DataFrame:
     before = project(store.compact(), "pickup_date", files_before="files")
     after = project(store.file_counts(), "pickup_date", files_after="files")
     return before.join(after, "pickup_date").join(daily_revenue(store.read()), "pickup_date")
+
+
+def _superseded(store: TripStore, latest: DataFrame) -> DataFrame:
+    """The ids and dates of the stored trips that have a newer message.
+
+    Most messages bring new trips. Finding the few others on two columns usually leaves so little
+    to join that the full stored rows need no shuffle.
+    """
+    stored = store.read().select("trip_id", "pickup_date")
+    return stored.join(broadcast_if_small(latest.select("trip_id")), "trip_id", "left_semi").distinct()

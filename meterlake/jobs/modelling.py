@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models.fares import Evaluation, Scores, evaluate_fare_model, fit_fare_model, split_cohort
 from meterlake.models.segments import MEANS_SCHEMA, Segmentation, best_segmentation, profile_table, sweep_segments
+from meterlake.operators.charts import segment_series
 from meterlake.operators.frames import small_table
 from meterlake.session import run_concurrently
 from meterlake.sources.report_files import ReportFolder
@@ -42,6 +43,11 @@ def save_profiles(spark: SparkSession, segmentation: Segmentation, folder: Repor
     return folder.save(PROFILES, profiles).withColumnRenamed(_FARE_HEADING, _FARE_COLUMN)
 
 
+def segment_chart_data(folder: ReportFolder) -> DataFrame:
+    """The series of the segment chart, from the saved profiles alone."""
+    return segment_series(folder.read(PROFILES, PROFILES_SCHEMA))
+
+
 def save_summary(spark: SparkSession, segmentation: Segmentation, scores: Scores, folder: ReportFolder) -> DataFrame:
     """Save one line per model with its setting and scores, and return the two as read back."""
     errors = f"RMSE=${_fixed(scores.rmse, 2)}, MAE=${_fixed(scores.mae, 2)}, R²={_fixed(scores.r2, 4)}"

@@ -69,6 +69,14 @@ def keep_valid(raw: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     return raw.where(is_valid(raw, bounds))
 
 
+def apply_rules(raw: DataFrame, *rules: str, bounds: Bounds = Bounds()) -> DataFrame:
+    """Remove only the trips that break one of the named rules, for analyses that need no others."""
+    broken = broken_rules(raw, bounds)
+    for rule in rules:
+        raw = raw.where(f"({broken[rule]}) IS NOT TRUE")
+    return raw
+
+
 def parse_timestamps(raw: DataFrame) -> DataFrame:
     """Add ``pickup_datetime`` and ``dropoff_datetime``, the meter times as UTC instants."""
     pickup, dropoff = meter_times(raw)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.jobs.ingestion import quarantine_rejects
 from meterlake.operators import quality
 from meterlake.operators.charges import CHARGES
 from meterlake.operators.frames import project
 from meterlake.plans.definitions import ENRICHED_TRIPS, IS_VALID, charge, number, ratio, total
 from meterlake.schema import DROPOFF, PICKUP
 from meterlake.sources.tables import enriched_trips, raw_trips
-from meterlake.workspace import materialize
+from meterlake.workspace import new_folder
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ FROM trips
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the trips that cleaning removes, with all their columns, and list the rules each breaks."""
-    quarantine = materialize(quality.rejected_trips(raw_trips(spark, data_dir)), "rejected-trips")
+    quarantine = quarantine_rejects(raw_trips(spark, data_dir), new_folder(spark, "rejected-trips"))
     return project(
         quarantine, "trip_id", PICKUP, DROPOFF, "trip_distance", "total_amount", "passenger_count", "failed_rules"
     )

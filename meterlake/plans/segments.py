@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.jobs.modelling import PROFILES, PROFILES_SCHEMA, save_profiles
+from meterlake.jobs.modelling import save_profiles, segment_chart_data
 from meterlake.models import segments
 from meterlake.models.scaling import Scaling
-from meterlake.operators.charts import segment_series
 from meterlake.plans.definitions import ENRICHED_TRIPS
 from meterlake.sources.report_files import ReportFolder
 from meterlake.sources.tables import enriched_trips
@@ -43,7 +42,7 @@ def cluster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the segment profiles, and reshape the saved files into the series of the segment chart."""
     folder = ReportFolder(spark, new_folder(spark, "reports"))
     _save_best_profiles(spark, data_dir, folder)
-    return segment_series(folder.read(PROFILES, PROFILES_SCHEMA))
+    return segment_chart_data(folder)
 
 
 def trip_segment_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

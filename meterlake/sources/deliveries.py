@@ -27,10 +27,10 @@ class Delivery(NamedTuple):
 
 
 def load_delivery(spark: SparkSession, parquet_path: str | None, csv_path: str | None = None) -> Delivery:
-    """Read the Parquet delivery if it exists, else the CSV one. The two are never mixed."""
-    if parquet_path and Location(spark, parquet_path).exists():
+    """Read the Parquet delivery if it exists, else the CSV one. The two are never mixed. Paths may hold wildcards."""
+    if parquet_path and Location(spark, parquet_path).matches_any():
         return Delivery("parquet", read_parquet_trips(spark, parquet_path))
-    if csv_path and Location(spark, csv_path).exists():
+    if csv_path and Location(spark, csv_path).matches_any():
         return Delivery("csv", read_csv_trips(spark, csv_path))
     raise MissingInputError(f"Found no trips, neither as Parquet at {parquet_path} nor as CSV at {csv_path}")
 

@@ -24,6 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def matches_any(self) -> bool:
+        """Like ``exists``, for a path that may hold wildcards."""
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 

@@ -17,7 +17,7 @@ from meterlake.operators.joins import broadcast_if_small
 from meterlake.schema import PICKUP
 from meterlake.sources.report_files import ReportFolder
 from meterlake.streaming.runner import StreamJob
-from meterlake.streaming.sinks import read_output, write_batch
+from meterlake.streaming.sinks import batch_folder, read_output, write_batch
 
 REPORT = "corrected_daily_revenue"
 
@@ -56,7 +56,7 @@ def _take_in(job: StreamJob, versions: DataFrame, batch_id: int) -> None:
     arrived = log.where(f"batch = {batch_id}")
     earlier = log.where(f"batch < {batch_id}").join(broadcast_if_small(arrived.select("trip_id")), "trip_id", "semi")
     parts = [
-        read_output(job, f"{_TOTALS}/batch={batch_id - 1}", _TOTALS_SCHEMA),
+        read_output(job, batch_folder(_TOTALS, batch_id - 1), _TOTALS_SCHEMA),
         _daily_totals(_current(earlier), sign=-1),
         _daily_totals(_current(union_all([earlier, arrived])), sign=1),
     ]
@@ -68,7 +68,7 @@ def _take_in(job: StreamJob, versions: DataFrame, batch_id: int) -> None:
         amount_sum=f"CAST(sum(amount_sum) AS {EXACT_TYPE})",
     )
     write_batch(totals.where("trip_count > 0"), job.path(_TOTALS), batch_id)
-    saved = read_output(job, f"{_TOTALS}/batch={batch_id}", _TOTALS_SCHEMA)
+    saved = read_output(job, batch_folder(_TOTALS, batch_id), _TOTALS_SCHEMA)
     report = project(saved, "pickup_date", "trip_count", "resent_trips", daily_revenue=rounded("amount_sum"))
     ReportFolder(job.spark, job.folder).save(REPORT, report)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.numbers import EXACT_TYPE, exact_sum, rounded
+from meterlake.jobs.maintenance import merge_corrections
 from meterlake.operators.cleaning import is_valid
 from meterlake.operators.csv_lines import IS_OK, damaged_lines, good_records, parse_trip_lines
 from meterlake.operators.enrichment import prepare
@@ -12,10 +13,11 @@ from meterlake.operators.versions import distinct_records
 from meterlake.schema import TRIP_COLUMNS
 from meterlake.sources.store import TripStore
 from meterlake.streaming.runner import LARGE_STATE, StreamJob
-from meterlake.streaming.sinks import batch_name, read_output, table_sink, write_batch
+from meterlake.streaming.sinks import batch_folder, batch_name, read_output, table_sink, write_batch
 from meterlake.workspace import cached
 
 QUARANTINE = "damaged_lines"
+WITHOUT_ID = "messages_without_id"
 FILE_TOTALS = "file_totals"
 DISTINCT_TRIPS = "distinct_trips"
 
@@ -34,6 +36,18 @@ def start_store_loader(messages: DataFrame, job: StreamJob, store: TripStore) ->
     return job.start("store_loader", prepare(messages).writeStream.foreachBatch(load))
 
 
+def start_store_merger(messages: DataFrame, job: StreamJob, store: TripStore) -> StreamingQuery:
+    """Merge new, corrected and voided trips into an existing store. Messages must come in order of receipt.
+
+    Each micro-batch rewrites the days it touches, so this suits a slow pace such as once an hour.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_corrections(store, batch, batch_folder(job.path(WITHOUT_ID), batch_id))
+
+    return job.start("store_merger", messages.writeStream.foreachBatch(merge))
+
+
 def start_csv_loader(lines: DataFrame, job: StreamJob, store: TripStore) -> StreamingQuery:
     """Load the lines of new CSV files into the store, quarantine the damaged ones and count each file's fate."""
 

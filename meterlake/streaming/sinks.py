@@ -19,9 +19,14 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
     return f"stream-{query_id}-{batch_id}"
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """The part of a table that belongs to one micro-batch."""
+    return f"{path}/batch={batch_id}"
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch's rows to a table, in a folder of its own that a repeat overwrites."""
-    rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
+    rows.write.parquet(batch_folder(path, batch_id), mode="overwrite")
 
 
 def read_output(job: StreamJob, name: str, schema: str) -> DataFrame:

@@ -62,6 +62,8 @@ def meterlake(spark, monkeypatch, capsys):
 def test_keeping_a_store_from_the_command_line(meterlake, tmp_path):
     delivery, store = tmp_path / "trips.csv", ("--store", tmp_path / "store")
     delivery.write_text("\n".join([HEADER, csv_line(), csv_line(pickup="2023-01-11 08:00:00", total_amount=70)]))
+    funnel = meterlake("check", "--csv", delivery, "--quarantine", tmp_path / "rejects", "--max-amount", 50)
+    assert re.search(r"amount *\|2 *\|1 *\|1", funnel)
     for name in ("first", "first", "second"):
         meterlake("append", *store, "--csv", delivery, "--name", name)
     assert re.search(r"2023-01-11 *\|2 *\|1 *\|2 *\|140.0", meterlake("compact", *store))

@@ -6,6 +6,7 @@ from meterlake import Bounds, clean, prepare
 from meterlake.errors import LayoutError
 from meterlake.functions.times import as_utc
 from meterlake.operators import explore, quality, reports
+from meterlake.operators.cleaning import apply_rules
 from meterlake.operators.enrichment import label_payment, payment_dimension
 from meterlake.operators.frames import with_columns
 from meterlake.schema import DROPOFF, PICKUP
@@ -36,6 +37,13 @@ def test_each_fault_is_rejected_for_its_own_reasons(spark):
     assert [step.rows_removed for step in quality.cleaning_funnel(raw).collect()] == [5, 2, 2, 3, 1]
 
 
+@pytest.mark.parametrize("rules", [["incomplete"], ["distance", "amount", "passengers"], ["time_order"]], ids=str)
+def test_rules_can_be_applied_on_their_own(spark, rules):
+    raw = frame(spark, [trip(trip_id=n, **fault) for n, (fault, _) in enumerate(FAULTS)])
+    spared = [n for n, (_, why) in enumerate(FAULTS) if set(rules).isdisjoint(why.split(","))]
+    assert values(apply_rules(raw, *rules), "trip_id") == spared
+
+
 def test_trips_on_the_limits(spark):
     raw = [
         trip("2023-01-01 06:00:00", 600, trip_distance=2.0, total_amount=15.0),

@@ -1,5 +1,8 @@
 """Every query that has a statement in SQL must give exactly that result."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterlake.plans import batch, estimates, fares, ingestion, quality, reports, segments, streams, trends, zones
@@ -63,8 +66,29 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
+@pytest.fixture(scope="module", params=["small_tables", "odd_tables", "empty_tables"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """Start the selected comparisons side by side, each in its own session. One small query keeps one core busy."""
+
+    def compare(query):
+        assert_same_rows(query(spark.newSession(), data_dir), run_sql(STATED[query], data_dir))
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir), run_sql(STATED[query], data_dir))
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
+
+
+def test_no_statement_is_left_out():
+    for module in {inspect.getmodule(query) for query in STATED}:
+        assert {text for name, text in vars(module).items() if name.endswith("_SQL")} <= set(STATED.values())

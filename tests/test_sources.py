@@ -41,7 +41,7 @@ def test_csv_with_other_columns_is_read_by_its_header(spark, tmp_path):
         "Total_Amount,cab,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,payment_type\n"
         "15.5,K7,2023-01-10 08:00:00,2023-01-10 08:10:00,one,2,2.0\n"
     )
-    trips = load_delivery(spark, None, str(csv)).trips
+    trips = load_delivery(spark, str(tmp_path / "*.parquet"), str(tmp_path / "*.csv")).trips
     columns = ("trip_id", PICKUP, "passenger_count", "payment_type", "total_amount", "cab")
     assert values(trips, *columns) == [(None, datetime(2023, 1, 10, 8), None, 2, 15.5, "K7")]
 

@@ -13,8 +13,8 @@ from meterlake import TripStore, clean
 from meterlake.models.scaling import Scaling
 from meterlake.models.segments import FEATURES, SegmentModel
 from meterlake.operators.reports import REVENUE_BY_PAYMENT
-from meterlake.plans import streams
-from meterlake.sources.tables import read_table, table_path
+from meterlake.plans import batch, streams
+from meterlake.sources.tables import enriched_trips, read_table, table_path
 from meterlake.streaming import corrected_revenue, live_reports, loading, scoring
 from meterlake.streaming.runner import StreamJob, finish, read_feed, watch_csv
 from tests.comparison import assert_same_rows, run_sql
@@ -71,6 +71,13 @@ def test_store_loader(spark, job, shuffled, odd_tables):
     assert_result(store.read(), streams.STREAM_ENRICHED_STORE_SQL, odd_tables)
 
 
+def test_store_merger(spark, job, in_order, odd_tables):
+    store = TripStore(spark, job.path("trips"))
+    store.replace(enriched_trips(spark, odd_tables))
+    deliver(job, in_order, lambda feed, job: loading.start_store_merger(feed, job, store))
+    assert_result(store.read(), batch.STORE_UPSERT_CORRECTIONS_SQL, odd_tables)
+
+
 def test_two_streams_do_not_mistake_each_others_batches(spark, job):
     store = TripStore(spark, job.path("trips"))
     pq.write_table(arrow_table([message(1, "2023-02-01")], FEED_COLUMNS), job.path("landing/0.parquet"))
