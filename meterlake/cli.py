@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -171,13 +172,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "first", None) and args.last and args.first > args.last:
+        parser.error("--first must not lie after --last")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
     try:
         result = args.action(build_session(args.master), args)
-    except MeterlakeError as error:
-        print(f"meterlake: {error}", file=sys.stderr)
+    except (MeterlakeError, AnalysisException) as error:
+        print(f"meterlake: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     if result is not None and args.save:
         result.write.parquet(args.save)

@@ -1,6 +1,7 @@
 """Writing Python names and values safely into Spark SQL."""
 
 import math
+import re
 from collections.abc import Mapping
 from datetime import date, datetime
 from numbers import Integral, Real
@@ -24,7 +25,8 @@ def literal(value: object) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An unescaped brace could start a ${variable}, which Spark substitutes even inside quotes.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     raise TypeError(f"No SQL literal for {type(value).__name__}")
 
 

@@ -57,7 +57,7 @@ def _superseded(store: TripStore, latest: DataFrame) -> DataFrame:
     """The ids and dates of the stored trips that have a newer message.
 
     Most messages bring new trips. Finding the few others on two columns usually leaves so little
-    to join that the full stored rows need no shuffle.
+    to join that the full stored rows need no shuffle. Repeated ids are folded before they are joined.
     """
-    stored = store.read().select("trip_id", "pickup_date")
-    return stored.join(broadcast_if_small(latest.select("trip_id")), "trip_id", "left_semi").distinct()
+    stored = store.read().select("trip_id", "pickup_date").distinct()
+    return stored.join(broadcast_if_small(latest.select("trip_id")), "trip_id", "left_semi")

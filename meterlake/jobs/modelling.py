@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.models.fares import Evaluation, Scores, evaluate_fare_model, fit_fare_model, split_cohort
+from meterlake.models.fares import Evaluation, Scores, evaluate_fare_model
 from meterlake.models.segments import MEANS_SCHEMA, Segmentation, best_segmentation, profile_table, sweep_segments
 from meterlake.operators.charts import segment_series
 from meterlake.operators.frames import small_table
@@ -32,11 +32,6 @@ def train_models(trips: DataFrame) -> TrainedModels:
     return TrainedModels(*run_concurrently(trips.sparkSession, trainings))
 
 
-def train_and_save_fare_model(trips: DataFrame, path: str) -> None:
-    """Train the fare model on the training side of the split, and save it for scoring later trips."""
-    fit_fare_model(split_cohort(trips).train).save(path)
-
-
 def save_profiles(spark: SparkSession, segmentation: Segmentation, folder: ReportFolder) -> DataFrame:
     """Save the segment profiles in cluster order, and return them."""
     profiles = profile_table(spark, segmentation).withColumnRenamed(_FARE_COLUMN, _FARE_HEADING)

@@ -1,6 +1,6 @@
 """Simple, repeatable accounts of fares, against which the forest can be measured."""
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -79,13 +79,24 @@ def route_baseline(history: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _correlation_matrix(cohort: DataFrame) -> tuple[Scaling, np.ndarray]:
-    """The variables' scaling and correlations; a constant variable's row and column are 0.
+    """The variables' scaling and correlations from one pass; a constant variable's row and column are 0.
 
-    Centring in a first pass keeps the sums of products accurate over any number of rows.
+    All rows are measured from one of them. That keeps the sums of products from cancelling, and
+    makes those of a constant variable exactly 0.
     """
-    scaling = Scaling.fit(cohort, VARIABLES)
-    scaled = project(cohort, **dict(zip(VARIABLES, scaling.expressions())))
-    products = scaled.selectExpr(*(f"coalesce(sum({a} * {b}), 0D)" for a, b in combinations(VARIABLES, 2))).first()
-    upper = np.zeros((len(VARIABLES), len(VARIABLES)))
-    upper[np.triu_indices(len(VARIABLES), 1)] = np.clip(np.array(products) / max(scaling.rows - 1, 1), -1, 1)
-    return scaling, upper + upper.T + np.diag(np.sign(scaling.deviations))
+    origin = cohort.first() or dict.fromkeys(VARIABLES, 0)
+    terms = {"one": "1D", **{name: f"{name} - {literal(float(origin[name]))}" for name in VARIABLES}}
+    pairs = combinations_with_replacement(terms, 2)
+    sums = project(cohort, **terms).selectExpr(*(f"coalesce(sum({a} * {b}), 0D)" for a, b in pairs)).first()
+    products = np.zeros((len(terms), len(terms)))
+    products[np.triu_indices(len(terms))] = sums
+    products += np.triu(products, 1).T
+
+    rows = int(products[0, 0])
+    offsets = products[0, 1:] / max(rows, 1)
+    covariances = (products[1:, 1:] - rows * np.outer(offsets, offsets)) / max(rows - 1, 1)
+    deviations = np.sqrt(np.diag(covariances))
+    divisors = np.where(deviations > 0, deviations, 1)
+    means = [origin[name] + offset for name, offset in zip(VARIABLES, offsets)]
+    scaling = Scaling(list(VARIABLES), rows, means, deviations.tolist())
+    return scaling, np.clip(covariances / np.outer(divisors, divisors), -1, 1)

@@ -28,6 +28,7 @@ from meterlake.workspace import materialize, temporary_table
 
 logger = logging.getLogger(__name__)
 
+# The settings of the forest and of the split.
 SEED = 42
 TREES = 30
 MAX_DEPTH = 8
@@ -65,14 +66,20 @@ class Scores(NamedTuple):
     r2: float | None
 
 
+class SplitSizes(NamedTuple):
+    """The sizes of both sets, and how many trips would qualify but for a null payment code."""
+
+    train: int = 0
+    test: int = 0
+    skipped: int = 0
+
+
 @dataclass(frozen=True)
 class FareSplit:
-    """The cohort with a ``split_name`` column. Skipped rows qualify but for a null payment code."""
+    """The cohort with a ``split_name`` column."""
 
     rows: DataFrame
-    train_rows: int
-    test_rows: int
-    skipped_rows: int
+    sizes: SplitSizes
 
     @property
     def train(self) -> DataFrame:
@@ -113,9 +120,9 @@ class FareModel:
 
 
 class Evaluation(NamedTuple):
-    """A model, the split it was trained on, and its scores on the test set."""
+    """A model, the sizes of the split it was trained on, and its scores on the test set."""
 
-    split: FareSplit
+    sizes: SplitSizes
     model: FareModel
     scores: Scores
 
@@ -131,11 +138,7 @@ def split_cohort(trips: DataFrame, *kept: str, train_share: float = TRAIN_SHARE,
     The draw is written to a table. If it were repeated for each use, a lost executor or another
     division of the input could put a trip into both sets.
     """
-    sides = {"skipped": "payment_type IS NULL", "train": f"rand({literal(seed)}) < {literal(train_share)}"}
-    drawn = materialize(with_columns(_candidates(trips, *kept), split_name=first_label(sides, "test")), "fare-split")
-    sizes = {"train": 0, "test": 0, "skipped": 0} | dict(drawn.groupBy("split_name").count().collect())
-    logger.info("Fare cohort: %(train)d training trips, %(test)d test trips, %(skipped)d without payment code", sizes)
-    return FareSplit(drawn.where("split_name != 'skipped'"), sizes["train"], sizes["test"], sizes["skipped"])
+    return _measured(materialize(_drawn(trips, kept, train_share, seed), "fare-split"))
 
 
 def fit_fare_model(train: DataFrame, max_depth: int = MAX_DEPTH, trees: int = TREES, seed: int = SEED) -> FareModel:
@@ -143,13 +146,19 @@ def fit_fare_model(train: DataFrame, max_depth: int = MAX_DEPTH, trees: int = TR
     return _fit_forests(train, [max_depth], trees, seed)[0]
 
 
+def train_fare_model(trips: DataFrame) -> FareModel:
+    """Train on the same side of the cohort as ``evaluate_fare_model``, without scoring on the other."""
+    return fit_fare_model(_drawn(trips).where("split_name = 'train'"))
+
+
 def evaluate_fare_model(trips: DataFrame) -> Evaluation:
     """Split the cohort, train on one side and score on the other."""
-    split = split_cohort(trips)
-    model = fit_fare_model(split.train)
-    scores = model.score(split.test)
+    with temporary_table(_drawn(trips)) as drawn:
+        split = _measured(drawn)
+        model = fit_fare_model(split.train)
+        scores = model.score(split.test)
     logger.info("Fare model: %s, feature importances %s", scores, model.importances())
-    return Evaluation(split, model, scores)
+    return Evaluation(split.sizes, model, scores)
 
 
 def daily_error(model: FareModel, trips: DataFrame) -> DataFrame:
@@ -188,6 +197,17 @@ def _candidates(trips: DataFrame, *kept: str) -> DataFrame:
     return project(trips.where(f"{ORDINARY_FARE} AND trip_duration_min > 0"), *map(quoted, kept), *FEATURES, LABEL)
 
 
+def _drawn(trips: DataFrame, kept: Sequence[str] = (), train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    sides = {"skipped": "payment_type IS NULL", "train": f"rand({literal(seed)}) < {literal(train_share)}"}
+    return with_columns(_candidates(trips, *kept), split_name=first_label(sides, otherwise="test"))
+
+
+def _measured(drawn: DataFrame) -> FareSplit:
+    sizes = SplitSizes(**dict(drawn.groupBy("split_name").count().collect()))
+    logger.info("Fare cohort: %d training trips, %d test trips, %d skipped for lack of a payment code", *sizes)
+    return FareSplit(drawn.where("split_name != 'skipped'"), sizes)
+
+
 def _fold_errors(cohort: DataFrame, fold: int, depths: Sequence[int], seed: int) -> list[float]:
     models = _fit_forests(cohort.where(f"fold != {fold}"), depths, TREES, seed)
     return [model.score(cohort.where(f"fold = {fold}")).rmse for model in models]

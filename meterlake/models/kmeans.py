@@ -8,7 +8,7 @@ over all points then settle them, and every k shares each of those passes.
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -26,8 +26,9 @@ from meterlake.session import run_concurrently
 NEARLY_STABLE = 1e-3
 STABLE = 1e-26
 
-# The edge of a grid cell, in standard deviations.
+# In standard deviations: the edge of a grid cell, and the move below which centres are settled on the cells.
 _CELL_WIDTH = 0.5
+_CELL_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -65,23 +66,25 @@ def with_nearest(points: DataFrame, columns: Sequence[str], centres: Mapping[str
 
     A point's squared norm is part of its distance to every centre, so only the linear rest is compared.
     """
-    weights = [[centre @ centre, *(-2 * centre)] for candidates in centres.values() for centre in candidates]
-    weighted, terms = with_constants(points, np.ravel(weights))
-    formulas = (dot(row, ["1D", *columns]) for row in batched(terms, 1 + len(columns)))
-    scores, labels = {}, {}
-    for name, candidates in centres.items():
-        own = [f"{name}_score_{number}" for number in range(len(candidates))]
-        scores |= zip(own, formulas)
-        labels[name] = _position_of_least(own)
-    return project(with_columns(weighted, **scores), *map(quoted, points.columns), **labels)
+    scores = {name: [f"{name}_score_{number}" for number in range(len(centres[name]))] for name in centres}
+    stacked = np.vstack(list(centres.values()))
+    weights = np.column_stack([(stacked**2).sum(axis=1), -2 * stacked])
+    weighted, terms = with_constants(points, weights.ravel())
+    formulas = [dot(row, ["1D", *columns]) for row in batched(terms, weights.shape[1])]
+    scored = with_columns(weighted, **dict(zip(chain(*scores.values()), formulas)))
+    return project(scored, *map(quoted, points.columns), **{name: _position_of_least(scores[name]) for name in scores})
 
 
 def fit_kmeans(
     points: DataFrame, columns: Sequence[str], cluster_counts: Iterable[int], seed: int, max_iterations: int
 ) -> dict[int, Clustering]:
-    """Cluster standardised points for each k. Points with little variety may give fewer than k clusters."""
-    starts = _starting_centres(points, columns, list(cluster_counts), seed, max_iterations)
-    fits = settle(points, columns, list(starts.values()), max_iterations, NEARLY_STABLE)
+    """Cluster standardised points for each k. Points with little variety may give fewer than k clusters.
+
+    A fifth of ``max_iterations`` is kept for the passes over all points; two or three are usually enough.
+    """
+    full_passes = max(1, max_iterations // 5)
+    starts = _starting_centres(points, columns, list(cluster_counts), seed, max_iterations - full_passes)
+    fits = settle(points, columns, list(starts.values()), full_passes, NEARLY_STABLE)
     return {k: fit.without_empty() for k, fit in zip(starts, fits)}
 
 
@@ -120,8 +123,8 @@ def _starting_centres(
 
         def centres_for(k: int) -> np.ndarray:
             # The block solver fails where there are fewer cells than clusters.
-            model = KMeans(k=k, seed=seed, maxIter=max_iterations, weightCol=WEIGHT, solver="row").fit(vectors)
-            return np.array(model.clusterCenters())
+            kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=_CELL_TOLERANCE, weightCol=WEIGHT, solver="row")
+            return np.array(kmeans.fit(vectors).clusterCenters())
 
         found = run_concurrently(points.sparkSession, [partial(centres_for, k) for k in cluster_counts])
     return dict(zip(cluster_counts, found))

@@ -22,6 +22,7 @@ from meterlake.workspace import cached
 
 logger = logging.getLogger(__name__)
 
+# The settings of k-means, and the numbers of segments that are tried or taken for granted.
 SEED = 42
 MAX_ITERATIONS = 50
 SEGMENT_COUNTS = range(2, 7)
@@ -46,6 +47,11 @@ def with_scaled(cohort: DataFrame, scaling: Scaling) -> DataFrame:
     return with_columns(cohort, **dict(zip(SCALED, scaling.expressions())))
 
 
+def feature_table(trips: DataFrame, *kept: str) -> DataFrame:
+    """The cohort with its features in plain units and standardised over the whole cohort."""
+    return with_scaled(segment_cohort(trips, *kept), Scaling.fit(segment_cohort(trips), FEATURES))
+
+
 @dataclass(frozen=True)
 class SegmentModel:
     """The scaling, the centres in scaled units, and how many trips stand behind each centre."""
@@ -163,9 +169,9 @@ def score_labellings(
     trips: DataFrame, labellings: Sequence[str] = ("trip_type", "time_of_day", "day_type")
 ) -> DataFrame:
     """Silhouette and within-class sum of squares of rule-based classes, as a yardstick for learned ones."""
-    with _scaled_cohort(trips, *labellings) as (points, _):
-        classes = summarise(points, SCALED, labellings)
-        scores = silhouettes(points, SCALED, classes)
+    points = feature_table(trips, *labellings)
+    classes = summarise(points, SCALED, labellings)
+    scores = silhouettes(points, SCALED, classes)
     rows = [(name, len(found.labels), scores[name], found.scatter.sum()) for name, found in classes.items()]
     return small_table(trips.sparkSession, rows, "labelling string, class_count int, silhouette double, wssse double")
 

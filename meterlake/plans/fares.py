@@ -4,7 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.jobs.modelling import save_summary, train_and_save_fare_model, train_models
+from meterlake.jobs.modelling import save_summary, train_models
 from meterlake.models import baselines, drift, fares
 from meterlake.operators.frames import small_table, union_all
 from meterlake.plans.definitions import ENRICHED_FEED, ENRICHED_TRIPS, VALID_TRIPS, number
@@ -20,13 +20,12 @@ def fare_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the fare forest and measure its errors on held-out trips."""
-    split, _, scores = fares.evaluate_fare_model(enriched_trips(spark, data_dir))
-    sizes = (split.train_rows + split.test_rows, split.skipped_rows, split.train_rows, split.test_rows)
+    sizes, _, scores = fares.evaluate_fare_model(enriched_trips(spark, data_dir))
     schema = (
         "cohort_rows bigint, skipped_rows bigint, train_rows bigint, test_rows bigint,"
         " rmse double, mae double, r2 double"
     )
-    return small_table(spark, [(*sizes, *scores)], schema)
+    return small_table(spark, [(sizes.train + sizes.test, sizes.skipped, sizes.train, sizes.test, *scores)], schema)
 
 
 def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the fare forest relies on each feature."""
-    model = fares.fit_fare_model(fares.split_cohort(enriched_trips(spark, data_dir)).train)
+    model = fares.train_fare_model(enriched_trips(spark, data_dir))
     rows = [(feature, number, share) for number, (feature, share) in enumerate(model.importances().items(), 1)]
     return small_table(spark, rows, "feature string, feature_no int, importance double")
 
@@ -50,7 +49,7 @@ def fare_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_model_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the fare model, then load it and track its error on the feed by day."""
     path = new_folder(spark, "fare-model")
-    train_and_save_fare_model(enriched_trips(spark, data_dir), path)
+    fares.train_fare_model(enriched_trips(spark, data_dir)).save(path)
     return fares.daily_error(fares.FareModel.load(spark, path), enriched_trips(spark, data_dir, "trip_feed"))
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.jobs.modelling import save_profiles, segment_chart_data
 from meterlake.models import segments
-from meterlake.models.scaling import Scaling
 from meterlake.plans.definitions import ENRICHED_TRIPS
 from meterlake.sources.report_files import ReportFolder
 from meterlake.sources.tables import enriched_trips
@@ -13,8 +12,7 @@ from meterlake.workspace import new_folder
 
 def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that segmentation works on, in plain and in standardised units."""
-    cohort = segments.segment_cohort(enriched_trips(spark, data_dir), "trip_id")
-    return segments.with_scaled(cohort, Scaling.fit(cohort, segments.FEATURES))
+    return segments.feature_table(enriched_trips(spark, data_dir), "trip_id")
 
 
 _Z_SCORES = ", ".join(

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.jobs.modelling import train_and_save_fare_model
-from meterlake.models.fares import FareModel
+from meterlake.models.fares import FareModel, train_fare_model
 from meterlake.models.segments import fit_segments
 from meterlake.operators.frames import project
 from meterlake.operators.reports import REVENUE_BY_PAYMENT
@@ -134,7 +133,7 @@ FROM {valid(LATEST_MESSAGES)} GROUP BY pickup_date
 def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the fare model, then load it to predict each arriving trip's total amount."""
     feed, job = _feed_and_job(spark, data_dir)
-    train_and_save_fare_model(enriched_trips(spark, data_dir), job.path("fare_model"))
+    train_fare_model(enriched_trips(spark, data_dir)).save(job.path("fare_model"))
     finish(scoring.start_fare_scoring(feed, job, FareModel.load(spark, job.path("fare_model"))))
     return scoring.scored_trips(job)
 

@@ -1,5 +1,7 @@
 """The standard layout of a raw trip record."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from meterlake.errors import LayoutError
@@ -31,6 +33,9 @@ TRIP_COLUMNS = {
     "airport_fee": "double",
 }
 
+# A feed message: what the receiver adds, and then the record.
+FEED_COLUMNS = {"message_id": "bigint", "received_at": "timestamp_ntz", **TRIP_COLUMNS}
+
 # Trips can be neither checked nor reported without these. All other columns are optional.
 REQUIRED_COLUMNS = (PICKUP, DROPOFF, "passenger_count", "trip_distance", "payment_type", "total_amount")
 
@@ -38,6 +43,11 @@ ROUTE = ("pulocationid", "dolocationid")
 HAS_ROUTE = "pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
 
 
+def as_schema(columns: Mapping[str, str]) -> str:
+    """Column names and SQL types as the text that Spark's readers take for a schema."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+
+
 def column_types(frame: DataFrame) -> dict[str, str]:
     """SQL type by lower-case column name, since senders spell the names in any case."""
     return {name.lower(): sql_type for name, sql_type in frame.dtypes}

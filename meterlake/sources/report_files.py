@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.errors import MissingInputError
+from meterlake.functions.sql_text import quoted
+from meterlake.operators.frames import with_columns
 from meterlake.sources.files import Location
 
 # Standard quoting, and nothing trimmed, so that every value survives a round trip.
@@ -44,7 +46,8 @@ class ReportFolder:
 
     def save(self, name: str, report: DataFrame) -> DataFrame:
         """Replace a report, keeping its row order, and return it as read back."""
-        write_csv(report, (self._root / name).path)
+        figures = {column: _in_plain_digits(quoted(column)) for column, kind in report.dtypes if kind == "double"}
+        write_csv(with_columns(report, **figures), (self._root / name).path)
         return self.read(name, report.schema)
 
     def read(self, name: str, schema: str | StructType) -> DataFrame:
@@ -53,3 +56,9 @@ class ReportFolder:
         if not folder.names():
             raise MissingInputError(f"The report {name} has not been saved in {self._root.path} yet")
         return read_csv(folder.spark, folder.path, schema)
+
+
+def _in_plain_digits(figure: str) -> str:
+    """A double as text. An amount in whole cents gets no exponent, which Spark would write from ten million on."""
+    cents = f"try_cast({figure} AS decimal(18,2))"
+    return f"IF(abs({figure}) >= 1e7 AND double({cents}) = {figure}, string({cents}), string({figure}))"

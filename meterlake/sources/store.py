@@ -17,6 +17,7 @@ import logging
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,7 +27,7 @@ from meterlake.functions.sql_text import literal, quoted
 from meterlake.operators.frames import aggregate, project, with_columns
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.schema import DROPOFF, PICKUP
-from meterlake.session import session_settings
+from meterlake.session import run_concurrently, session_settings
 from meterlake.sources.files import Ledger, Location, StagingFolder
 from meterlake.workspace import materialize, temporary_table
 
@@ -43,8 +44,12 @@ _ENCODING = {
     for name in ("trip_id", PICKUP, DROPOFF, "pickup_datetime", "dropoff_datetime")
 }
 
-# Spark's default for instants, INT96, has no statistics and takes twice as long to read.
-_PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # The default for instants, INT96, has no statistics and takes twice as long to read.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # At the default of 4 MB, small input files claim most tasks and the large ones share the rest.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def pickup_days(trips: DataFrame) -> set[str]:
@@ -146,6 +151,9 @@ class TripStore:
         self._admit_columns(trips.schema)
         staging = StagingFolder(self._root / "_pending")
         self._write(trips, staging / "rows")
+        if "days" in change and (strays := set(_days_in(staging / "rows")) - set(change["days"])):
+            staging.remove()
+            raise ValueError(f"The rows would also replace the day(s) {', '.join(sorted(strays))}")
         (staging / "change.json").publish_text(json.dumps(change))
         self._apply(staging.name)
         staging.remove()
@@ -155,7 +163,7 @@ class TripStore:
         change = json.loads((staging / "change.json").read_text())
         rows = staging / "rows"
         if "delivery" in change:
-            self._move_in(rows)
+            run_concurrently(self.spark, [partial(_move_in, rows / day, self._root / day) for day in rows.names()])
             self._deliveries.add(change["delivery"])
         else:
             trips = self.spark.read.schema(self._schema()).parquet(rows.path)
@@ -163,14 +171,6 @@ class TripStore:
                 self._overwrite_days(packed, set(change["days"]) - set(_days_in(rows)))
         self._applied.add(name)
 
-    def _move_in(self, rows: Location) -> None:
-        """Move staged files into their days. Spark gives each a name that no other file has."""
-        for folder in rows.names():
-            for file in (rows / folder).names():
-                target = self._root / folder / file
-                if not target.exists():
-                    (rows / folder / file).move_to(target)
-
     def _overwrite_days(self, trips: DataFrame, emptied_days: Iterable[str]) -> None:
         """Overwrite the days that ``trips`` has with its rows, and ``emptied_days`` with none."""
         self._write(trips, self._root, overwrite="dynamic")
@@ -180,7 +180,7 @@ class TripStore:
     def _write(self, trips: DataFrame, folder: Location, overwrite: str = "static") -> None:
         options = {"partitionOverwriteMode": overwrite, "maxRecordsPerFile": self.rows_per_file, **_ENCODING}
         writer = trips.write.options(**options)
-        with session_settings(trips.sparkSession, _PLAIN_TIMESTAMPS):
+        with session_settings(trips.sparkSession, _WRITE_SETTINGS):
             writer.parquet(folder.path, mode="overwrite", partitionBy="pickup_date", compression="snappy")
 
     def _day_folder(self, day: str) -> Location:
@@ -235,6 +235,16 @@ def _in_full_files(trips: DataFrame, rows_per_file: int) -> Iterator[DataFrame]:
         yield numbered.repartition("pickup_date", "_new_file").selectExpr(*map(quoted, trips.columns))
 
 
+def _move_in(staged: Location, day: Location) -> None:
+    """Move a new day's folder in whole, or else its files one by one. Spark gives each file a unique name."""
+    if not day.exists():
+        staged.move_to(day)
+        return
+    for file in staged.names():
+        if not (day / file).exists():
+            (staged / file).move_to(day / file)
+
+
 def _days_in(folder: Location) -> list[str]:
     return [name.removeprefix(_DAY_PREFIX) for name in folder.names() if name.startswith(_DAY_PREFIX)]
 

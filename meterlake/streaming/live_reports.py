@@ -12,7 +12,7 @@ from meterlake.operators.reports import Report
 from meterlake.operators.totals import MEAN_DISTANCE, REVENUE, trip_totals
 from meterlake.schema import PICKUP
 from meterlake.sources.report_files import ReportFolder
-from meterlake.streaming.runner import SMALL_STATE, StreamJob
+from meterlake.streaming.runner import StreamJob
 from meterlake.streaming.sinks import read_windows, report_sink, table_sink, window_sink
 
 ZONE_DEMAND = "zone_demand"
@@ -28,8 +28,8 @@ ON_TIME = f"received_at BETWEEN {PICKUP} AND {PICKUP} + INTERVAL {MAX_DELAY_MINU
 
 def start_report(messages: DataFrame, job: StreamJob, report: Report) -> StreamingQuery:
     """Keep one of the standard reports saved and current."""
-    totals = trip_totals(prepare(messages), report.key)
-    return job.start(report.name, report_sink(totals, job.path(report.name), report.build), SMALL_STATE)
+    sink = report_sink(trip_totals(prepare(messages), report.key), report, ReportFolder(job.spark, job.folder))
+    return job.start_aggregation(report.name, sink, busy_groups=7)
 
 
 def current_report(job: StreamJob, report: Report) -> DataFrame:
@@ -48,7 +48,8 @@ def start_zone_demand(messages: DataFrame, job: StreamJob) -> StreamingQuery:
         total_revenue=REVENUE,
         avg_distance=MEAN_DISTANCE,
     )
-    return job.start(ZONE_DEMAND, window_sink(demand, job.path(ZONE_DEMAND), ["pulocationid"]), SMALL_STATE)
+    sink = window_sink(demand, job.path(ZONE_DEMAND), ["pulocationid"])
+    return job.start_aggregation(ZONE_DEMAND, sink, busy_groups=500)
 
 
 def zone_demand(job: StreamJob) -> DataFrame:
@@ -76,7 +77,7 @@ def start_borough_speed(messages: DataFrame, job: StreamJob, zones: DataFrame) -
         avg_speed="avg(avg_speed_mph)",
     )
     sink = window_sink(windows.drop("window_end"), job.path(BOROUGH_SPEED), ["borough"])
-    return job.start(BOROUGH_SPEED, sink, SMALL_STATE)
+    return job.start_aggregation(BOROUGH_SPEED, sink, busy_groups=100)
 
 
 def borough_speed(job: StreamJob) -> DataFrame:
@@ -92,7 +93,7 @@ def start_cleaning_monitor(messages: DataFrame, job: StreamJob) -> StreamingQuer
     received = with_columns(messages, received=as_utc("received_at"))
     hours = cleaning_summary(received, "window(received, '1 hour') AS window")
     rows = with_columns(hours, window_start="window.start").drop("window")
-    return job.start(CLEANING_MONITOR, window_sink(rows, job.path(CLEANING_MONITOR)), SMALL_STATE)
+    return job.start_aggregation(CLEANING_MONITOR, window_sink(rows, job.path(CLEANING_MONITOR)), busy_groups=4)
 
 
 def cleaning_monitor(job: StreamJob) -> DataFrame:

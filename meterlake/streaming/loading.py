@@ -10,7 +10,7 @@ from meterlake.operators.csv_lines import IS_OK, damaged_lines, good_records, pa
 from meterlake.operators.enrichment import prepare
 from meterlake.operators.frames import aggregate
 from meterlake.operators.versions import distinct_records
-from meterlake.schema import TRIP_COLUMNS
+from meterlake.schema import TRIP_COLUMNS, as_schema
 from meterlake.sources.store import TripStore
 from meterlake.streaming.runner import LARGE_STATE, StreamJob
 from meterlake.streaming.sinks import batch_folder, batch_name, read_output, table_sink, write_batch
@@ -82,7 +82,7 @@ def start_distinct_trips(messages: DataFrame, job: StreamJob) -> StreamingQuery:
 
 def distinct_trips(job: StreamJob) -> DataFrame:
     """The distinct records stored so far."""
-    return read_output(job, DISTINCT_TRIPS, ", ".join(f"{name} {kind}" for name, kind in TRIP_COLUMNS.items()))
+    return read_output(job, DISTINCT_TRIPS, as_schema(TRIP_COLUMNS))
 
 
 def _file_totals(parsed: DataFrame) -> DataFrame:

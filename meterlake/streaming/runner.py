@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterlake.schema import FEED_COLUMNS, as_schema
 from meterlake.session import session_settings
 from meterlake.sources.deliveries import conform, csv_lines
 from meterlake.sources.files import Location
 
-# For aggregations with few groups. Tasks add up their own rows first, so however many messages
-# arrive, only small partial totals reach the state, and more partitions would only add files.
-SMALL_STATE = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_MIN_STATE_PARTITIONS = 8
 
 # For state that grows with the messages: keep it on disk and checkpoint only what changed.
 LARGE_STATE = {
@@ -49,17 +45,35 @@ class StreamJob:
         with session_settings(self.spark, settings or {}):
             return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start()
 
+    def start_aggregation(self, name: str, writer: DataStreamWriter, busy_groups: int) -> StreamingQuery:
+        """Start a query that updates about ``busy_groups`` groups at a time.
+
+        Every state partition writes files in every micro-batch, so it gets no more of them than its
+        groups or the cluster's cores can use.
+        """
+        partitions = min(busy_groups, max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS))
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        return self.start(name, writer, settings)
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: str | StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder of Parquet messages, or read one such file, as a stream in the standard layout.
 
-    The schema defaults to that of the files which are there. Unless ``files_per_batch`` is set, all
-    waiting files form one micro-batch, so the order of the files in a backlog does not matter.
+    The schema defaults to that of the files which are there, or to the standard one while there are
+    none. Unless ``files_per_batch`` is set, all waiting files form one micro-batch, so the order of
+    the files in a backlog does not matter.
     """
-    reader = _file_stream(spark, files_per_batch).schema(schema or spark.read.parquet(path).schema)
-    if not Location(spark, path).is_folder():
+    source = Location(spark, path)
+    if schema is None:
+        nothing_yet = source.is_folder() and not source.names()
+        schema = as_schema(FEED_COLUMNS) if nothing_yet else spark.read.parquet(path).schema
+    reader = _file_stream(spark, files_per_batch).schema(schema)
+    if not source.is_folder():
         # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"

@@ -1,14 +1,15 @@
 """Sinks that give the same result when Spark repeats a micro-batch after a stop."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.times import utc_clock
 from meterlake.operators.frames import project, with_columns
+from meterlake.operators.reports import Report
 from meterlake.sources.files import Location
-from meterlake.sources.report_files import write_csv
+from meterlake.sources.report_files import ReportFolder
 from meterlake.streaming.runner import StreamJob
 from meterlake.workspace import cached
 
@@ -42,9 +43,13 @@ def table_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
-def report_sink(totals: DataFrame, path: str, layout: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """Replace a CSV report after each micro-batch, from a running aggregation with few groups."""
-    return totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: write_csv(layout(batch), path))
+def report_sink(totals: DataFrame, report: Report, folder: ReportFolder) -> DataStreamWriter:
+    """Replace a saved report after each micro-batch, from the running totals of its few groups."""
+
+    def save(batch: DataFrame, _batch_id: int) -> None:
+        folder.save(report.name, report.build(batch))
+
+    return totals.writeStream.outputMode("complete").foreachBatch(save)
 
 
 def window_sink(windows: DataFrame, path: str, keys: Sequence[str] = ()) -> DataStreamWriter:

@@ -10,9 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.schema import DROPOFF, PICKUP, TRIP_COLUMNS
+from meterlake.schema import DROPOFF, FEED_COLUMNS, PICKUP, TRIP_COLUMNS, as_schema
 
-FEED_COLUMNS = {"message_id": "bigint", "received_at": "timestamp_ntz", **TRIP_COLUMNS}
 LINE_COLUMNS = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 ZONE_COLUMNS = {"locationid": "bigint", "borough": "string", "zone_name": "string", "service_zone": "string"}
 ARCHIVE_COLUMNS = {
@@ -53,8 +52,7 @@ def arrow_table(rows: Iterable[dict], columns: Mapping[str, str] = TRIP_COLUMNS)
 
 
 def frame(spark: SparkSession, rows: Iterable[dict], columns: Mapping[str, str] = TRIP_COLUMNS) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return spark.createDataFrame(arrow_table(rows, columns), schema)
+    return spark.createDataFrame(arrow_table(rows, columns), as_schema(columns))
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -127,7 +125,7 @@ def write_odd_tables(folder: Path) -> str:
     reversals = [record | {"total_amount": -(record["total_amount"] or 0)} for record in draw.choices(trips, k=60)]
     trips += draw.choices(trips, k=40) + reversals + [trip()] * 250 + [trip(total_amount=-15.0)] * 3
 
-    # Damaged on purpose, each line in its own way.
+    # Made up and damaged on purpose, each line in its own way.
     damaged = [csv_line(total_amount="$15"), csv_line(extra='"1,5"'), csv_line() + ",0", "garbled ü", csv_line()[:30]]
     files = {
         "a b+c%20.csv": [HEADER, csv_line(), csv_line(), "", *damaged, HEADER.upper(), csv_line(trip_distance=0)],

@@ -85,3 +85,4 @@ def test_failures_are_told_in_one_line(meterlake, tmp_path):
     assert re.fullmatch(r"meterlake: .*/a .*/b\n", told)
     assert "revenue_by_payment" in meterlake("charts", "--reports", tmp_path, status=1)
     assert "--zones" in meterlake("stream", "borough-speed", "--source", tmp_path, "--output", tmp_path, status=1)
+    assert "PATH_NOT_FOUND" in meterlake("query", "hourly_demand", "--data", tmp_path, status=1)

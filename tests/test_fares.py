@@ -25,18 +25,22 @@ def evaluation(spark, medium_tables):
     return fares.evaluate_fare_model(enriched_trips(spark, medium_tables))
 
 
+@pytest.fixture(scope="module")
+def split(spark, medium_tables):
+    return fares.split_cohort(enriched_trips(spark, medium_tables))
+
+
 def test_the_split_is_whole_and_fair_even_if_most_trips_are_copies(spark):
     inside = [trip(trip_id=n, total_amount=amount) for n, amount in enumerate([2.0, 200.0] * 200)] + [trip()] * 600
     outside = [trip(total_amount=1.99), trip(total_amount=200.01), trip(seconds=0.5, payment_type=None)]
     split = fares.split_cohort(prepare(frame(spark, [*inside, *outside, trip(payment_type=None)])), "trip_id")
     assert_same_rows(split.rows.drop("split_name"), fares.fare_cohort(prepare(frame(spark, inside)), "trip_id"))
-    assert (split.train.count(), split.test.count(), 1) == (split.train_rows, split.test_rows, split.skipped_rows)
-    assert abs(split.train_rows - 800) <= 2 * math.sqrt(1000)
+    assert split.sizes == (split.train.count(), split.test.count(), 1)
+    assert abs(split.sizes.train - 800) <= 2 * math.sqrt(1000)
 
 
-def test_the_forest_predicts_held_out_trips_as_well_as_one_grown_on_single_trips(spark, evaluation):
+def test_the_forest_predicts_held_out_trips_as_well_as_one_grown_on_single_trips(spark, evaluation, split):
     """Either forest's error varies by some 5% from seed to seed, so their means over several seeds are compared."""
-    split, _, scores = evaluation
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     train, test = assembler.transform(split.train), assembler.transform(split.test)
 
@@ -46,15 +50,20 @@ def test_the_forest_predicts_held_out_trips_as_well_as_one_grown_on_single_trips
         return fares.fit_fare_model(split.train, seed=seed).score(split.test).rmse, plain_rmse
 
     rmse, plain_rmse = np.mean(run_concurrently(spark, [partial(errors, seed) for seed in range(42, 47)]), axis=0)
-    assert scores.r2 >= 0.85 and rmse <= 1.03 * plain_rmse
+    assert evaluation.scores.r2 >= 0.85 and rmse <= 1.03 * plain_rmse
 
 
-def test_scores_equal_those_of_mllib(evaluation):
-    predictions = evaluation.model.predict(evaluation.split.test)
+def test_scores_equal_those_of_mllib(evaluation, split):
+    predictions = evaluation.model.predict(split.test)
     for name, score in evaluation.scores._asdict().items():
         assert score == pytest.approx(RegressionEvaluator(labelCol=LABEL, metricName=name).evaluate(predictions))
 
 
+def test_training_alone_gives_the_model_that_was_evaluated(spark, evaluation, medium_tables):
+    model = fares.train_fare_model(enriched_trips(spark, medium_tables))
+    assert model.importances() == pytest.approx(evaluation.model.importances())
+
+
 def test_a_saved_model_predicts_the_same_in_a_batch_and_on_a_stream(spark, evaluation, small_tables, tmp_path):
     job = StreamJob(spark, str(tmp_path))
     with pytest.raises(MissingInputError):

@@ -76,6 +76,6 @@ def test_fields_split_at_unquoted_commas_only(spark):
 
 
 def test_literals_come_back_unchanged(spark):
-    constants = [None, True, -3, 0.1, -1e-300, math.inf, "it's \\ R² $1"]
+    constants = [None, True, -3, 0.1, -1e-300, math.inf, "it's \\ R² $1 ${spark.master}"]
     constants += [date(2023, 1, 9), datetime(2023, 3, 12, 2, 30)]
     assert list(spark.range(1).selectExpr(*map(literal, constants)).first()) == constants

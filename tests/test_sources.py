@@ -1,3 +1,5 @@
+"""Reading and writing files. All CSV text here is made up for the tests, and some is damaged on purpose."""
+
 import math
 from datetime import datetime
 
@@ -51,7 +53,6 @@ def test_csv_with_other_columns_is_read_by_its_header(spark, tmp_path):
 
 
 def test_each_line_gets_its_status(spark):
-    # Most of these lines are damaged on purpose.
     statuses = {
         csv_line(trip_id=-5, total_amount='"15"', store_and_fwd_flag='"a,""b"""'): "ok",
         "," * 19: "ok",
@@ -113,6 +114,13 @@ def test_a_saved_report_keeps_every_value_and_replaces_the_old_one(spark, tmp_pa
         folder.read("hourly_demand", "n double")
 
 
+def test_large_amounts_are_saved_without_an_exponent(spark, tmp_path):
+    figures = [0.125, 60086414.36, 123456789.125, 1e300]
+    report = frame(spark, [{"revenue": figure} for figure in figures], {"revenue": "double"}).coalesce(1)
+    assert values(ReportFolder(spark, str(tmp_path)).save("revenue", report), "revenue") == figures
+    assert "\n60086414.36\n" in next((tmp_path / "revenue").glob("*.csv")).read_text()
+
+
 def test_copies_of_awkward_trips_lose_nothing(spark, tmp_path):
     rows = [trip("2023-03-12 02:30:00.000001", 0.0004, store_and_fwd_flag=text) for text in AWKWARD_TEXTS]
     rows += [trip(total_amount=amount) for amount in (None, math.nan, math.inf, -math.inf, -0.0, 1e300)]

@@ -12,9 +12,10 @@ from meterlake.jobs.maintenance import compact_store, merge_corrections, reload_
 from meterlake.jobs.reporting import RunningReport
 from meterlake.operators.frames import with_columns
 from meterlake.operators.reports import HOURLY_DEMAND
+from meterlake.schema import FEED_COLUMNS
 from meterlake.sources.files import Ledger, Location
 from tests.comparison import assert_same_rows
-from tests.records import FEED_COLUMNS, frame, message, trip, values
+from tests.records import frame, message, trip, values
 
 
 class Stopped(Exception):
@@ -103,6 +104,13 @@ def test_an_interrupted_delivery_is_finished_without_doubles(spark, store, owner
     assert stored(store) == [1, 1, 2, 3]
 
 
+def test_a_rewrite_may_not_spill_into_other_days(spark, store):
+    store.replace(enriched(spark, on(1), on(2), on(2)))
+    with pytest.raises(ValueError, match="2023-01-02"):
+        store.rewrite_days(enriched(spark, on(1), on(2)), ["2023-01-01"])
+    assert stored(store) == [1, 2, 2]
+
+
 STORED_TRIPS = [on(1, trip_id=1), on(2, trip_id=1), on(2, trip_id=None), on(3, trip_id=3), on(9, trip_id=9)]
 FIRST_MESSAGES = [
     message(20, "2023-02-01", pickup="2023-01-02 08:00", trip_id=1, total_amount=30.0),

@@ -14,11 +14,12 @@ from meterlake.models.scaling import Scaling
 from meterlake.models.segments import FEATURES, SegmentModel
 from meterlake.operators.reports import REVENUE_BY_PAYMENT
 from meterlake.plans import batch, streams
+from meterlake.schema import FEED_COLUMNS
 from meterlake.sources.tables import enriched_trips, read_table, table_path
 from meterlake.streaming import corrected_revenue, live_reports, loading, scoring
 from meterlake.streaming.runner import StreamJob, finish, read_feed, watch_csv
 from tests.comparison import assert_same_rows, run_sql
-from tests.records import FEED_COLUMNS, HEADER, arrow_table, csv_line, message, values
+from tests.records import HEADER, arrow_table, csv_line, message, values
 
 
 @pytest.fixture
@@ -105,6 +106,21 @@ def test_revenue_report(job, shuffled, odd_tables):
     assert_result(report, streams.STREAM_REVENUE_BY_PAYMENT_SQL, odd_tables)
 
 
+def test_a_job_can_start_before_the_first_file_and_keeps_running(spark, job):
+    running = StreamJob(spark, job.folder, interval="100 milliseconds")
+    query = live_reports.start_report(read_feed(spark, job.path("landing")), running, REVENUE_BY_PAYMENT)
+    try:
+        for count in (1, 2):
+            pq.write_table(arrow_table([message(count, "2023-02-01")], FEED_COLUMNS), job.path("upload"))
+            os.rename(job.path("upload"), job.path(f"landing/{count}.parquet"))
+            # The first wait may end on a look at the folder that began just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(live_reports.current_report(job, REVENUE_BY_PAYMENT), "trip_count") == [count]
+    finally:
+        query.stop()
+
+
 def test_every_valid_trip_is_either_counted_in_its_hour_or_set_aside(spark, job, in_order, odd_tables):
     deliver(job, in_order, live_reports.start_zone_demand, live_reports.start_late_trips)
     demand = live_reports.zone_demand(job)
@@ -141,6 +157,7 @@ def test_corrected_revenue(job, shuffled, odd_tables):
 
 def test_each_csv_file_is_loaded_once_however_old_it_is(spark, job):
     store = TripStore(spark, job.path("trips"))
+    # Made up for the test; the second file has a line that is cut short.
     files = {"a.csv": [csv_line(), csv_line()], "b +.csv": [csv_line(seconds=0), "cut sho"], "c.csv": [csv_line()]}
     for years_old, (name, lines) in enumerate(files.items()):
         Path(job.path(f"landing/{name}")).write_text("\n".join([HEADER, *lines]))
