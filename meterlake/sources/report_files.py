@@ -1,5 +1,7 @@
 """Reports as folders of headered CSV."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,9 +35,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     """Read all files that ``write_csv`` left in a folder.
 
     Spark reads a quoted empty field as null unless null is given another spelling, so it is
-    given one that text does not have.
+    given a random one, which no text has.
     """
-    return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, multiLine=True, nullValue="\0")
+    return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, multiLine=True, nullValue=uuid.uuid4().hex)
 
 
 class ReportFolder:

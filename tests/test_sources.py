@@ -102,7 +102,7 @@ def test_lines_are_numbered_across_blocks_and_quarantined_with_their_place(spark
     assert values(spark.read.parquet(str(tmp_path / "out" / "outcome=accepted")), "trip_id") == list(range(60))
 
 
-AWKWARD_TEXTS = [None, "", " N ", 'a,"b"', '""', "back\\slash", "two\nlines", "two\r\nlines", "#1", "R²=$1", "x" * 9000]
+AWKWARD_TEXTS = [None, "", " N ", 'a,"b"', '""', "back\\slash", "a\nb", "a\r\nb", "\0", "#1", "R²=$1", "x" * 9000]
 
 
 def test_a_saved_report_keeps_every_value_and_replaces_the_old_one(spark, tmp_path):
@@ -125,7 +125,7 @@ def test_copies_of_awkward_trips_lose_nothing(spark, tmp_path):
     rows = [trip("2023-03-12 02:30:00.000001", 0.0004, store_and_fwd_flag=text) for text in AWKWARD_TEXTS]
     rows += [trip(total_amount=amount) for amount in (None, math.nan, math.inf, -math.inf, -0.0, 1e300)]
     csv, parquet = ingestion.compare_formats(frame(spark, rows), str(tmp_path)).collect()
-    assert tuple(csv)[:4] == ("csv", 17, 11, 165.0) and tuple(parquet)[:4] == ("parquet", 17, 11, 165.0)
+    assert tuple(csv)[:4] == ("csv", 18, 12, 180.0) and tuple(parquet)[:4] == ("parquet", 18, 12, 180.0)
     assert csv.size_bytes == sum(file.stat().st_size for file in (tmp_path / "csv").glob("part-*"))
     assert (csv.saving_pct, parquet.saving_pct) == (0, 100 * (1 - parquet.size_bytes / csv.size_bytes))
 
