@@ -160,8 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = command(stream, "source", "output")
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--interval", help="such as '1 minute'; without it, work off what is there and end")
+    streaming.add_argument("--files-per-batch", type=int, metavar="COUNT", help="by default, all that are waiting")
     for name in ("store", "zones", "model"):
-        users = " and ".join(job for job, needed in STREAM_JOBS.items() if needed == name)
+        users = ", ".join(job for job, needed in STREAM_JOBS.items() if needed == name)
         streaming.add_argument(f"--{name}", metavar="PATH", help=f"for {users}")
 
     listing = "\n".join(f"  {name:32}{function.__doc__}" for name, function in QUERIES.items())
@@ -222,8 +223,9 @@ def _start_stream(job: StreamJob, args: Arguments) -> list[StreamingQuery]:
     if needed and not getattr(args, needed):
         raise MissingInputError(f"The job {args.job} needs --{needed}")
     if args.job == "csv-files":
-        return [loading.start_csv_loader(watch_csv(spark, args.source), job, TripStore(spark, args.store))]
-    feed = read_feed(spark, args.source)
+        lines = watch_csv(spark, args.source, args.files_per_batch)
+        return [loading.start_csv_loader(lines, job, TripStore(spark, args.store))]
+    feed = read_feed(spark, args.source, files_per_batch=args.files_per_batch)
     starts = {
         "store": lambda: [loading.start_store_loader(feed, job, TripStore(spark, args.store))],
         "corrections": lambda: [loading.start_store_merger(feed, job, TripStore(spark, args.store))],

@@ -14,6 +14,8 @@ from meterlake.streaming import corrected_revenue, live_reports, loading, scorin
 from meterlake.streaming.runner import StreamJob, finish, read_feed
 from meterlake.workspace import new_folder
 
+_FILES_PER_BATCH = 1000
+
 _STORED_COLUMNS = (
     "message_id",
     "trip_id",
@@ -73,7 +75,7 @@ FROM {ENRICHED_FEED} GROUP BY payment_description
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count demand per pickup zone and clock hour as trips arrive, and set aside those that come too late."""
-    feed, job = _feed_and_job(spark, data_dir)
+    feed, job = _feed_and_job(spark, data_dir, ordered=True)
     finish(live_reports.start_zone_demand(feed, job), live_reports.start_late_trips(feed, job))
     return live_reports.zone_demand(job)
 
@@ -87,7 +89,7 @@ FROM {ENRICHED_FEED} WHERE {_ON_TIME} GROUP BY window_start, pulocationid
 
 def stream_borough_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow traffic speed per borough in sliding half-hour windows as trips arrive."""
-    feed, job = _feed_and_job(spark, data_dir)
+    feed, job = _feed_and_job(spark, data_dir, ordered=True)
     finish(live_reports.start_borough_speed(feed, job, read_table(spark, data_dir, "zones")))
     return live_reports.borough_speed(job)
 
@@ -140,10 +142,12 @@ def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three segments, then move their centres with the arriving trips while older ones fade."""
-    feed, job = _feed_and_job(spark, data_dir)
+    feed, job = _feed_and_job(spark, data_dir, ordered=True)
     finish(scoring.start_segment_refresh(feed, job, fit_segments(enriched_trips(spark, data_dir))))
     return scoring.current_segments(job)
 
 
-def _feed_and_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StreamJob]:
-    return read_feed(spark, table_path(data_dir, "trip_feed")), StreamJob(spark, new_folder(spark, "stream"))
+def _feed_and_job(spark: SparkSession, data_dir: str, ordered: bool = False) -> tuple[DataFrame, StreamJob]:
+    """The table's files lie in no order of receipt, so a job that needs that order takes them in one micro-batch."""
+    feed = read_feed(spark, table_path(data_dir, "trip_feed"), files_per_batch=None if ordered else _FILES_PER_BATCH)
+    return feed, StreamJob(spark, new_folder(spark, "stream"))

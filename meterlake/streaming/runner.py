@@ -1,5 +1,6 @@
 """Opening file streams and starting queries on them."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from meterlake.session import session_settings
 from meterlake.sources.deliveries import conform, csv_lines
 from meterlake.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 _MIN_STATE_PARTITIONS = 8
 
 # For state that grows with the messages: keep it on disk and checkpoint only what changed.
@@ -86,10 +89,21 @@ def watch_csv(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until the queries end. If one fails, stop the others and raise its error."""
+    """Wait until the queries end. If one fails, stop the others and raise its error.
+
+    Meanwhile, warn of micro-batches in which a watermark turned rows away. That happens only if
+    files do not arrive in order of receipt.
+    """
+    checked = {}
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
+        ended = False
+        while not ended:
+            ended = all([query.awaitTermination(timeout=1) for query in queries])
+            for progress in filter(None, (query.lastProgress for query in queries)):
+                is_new = checked.get(progress.id) != progress.batchId
+                checked[progress.id] = progress.batchId
+                if is_new and any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                    logger.warning("Batch %d held messages out of order, which were not counted", progress.batchId)
     finally:
         for query in queries:
             query.stop()

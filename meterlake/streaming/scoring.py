@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.errors import MissingInputError
 from meterlake.functions.sql_text import literal
+from meterlake.functions.times import whole_seconds
 from meterlake.models.classes import summarise
 from meterlake.models.fares import FareModel, fare_cohort
 from meterlake.models.kmeans import with_nearest
 from meterlake.models.segments import MEANS_SCHEMA, SCALED, SegmentModel, segment_cohort, with_scaled
 from meterlake.operators.enrichment import prepare
-from meterlake.operators.frames import small_table, with_columns
+from meterlake.operators.frames import aggregate, small_table, with_columns
 from meterlake.sources.files import Location
 from meterlake.streaming.runner import StreamJob
 from meterlake.streaming.sinks import read_output, table_sink
@@ -50,15 +51,20 @@ class SegmentState:
     as_of: int | None = None
 
     def after(self, cohort: DataFrame, half_life: timedelta) -> "SegmentState":
+        """Take in new trips one day of receipt at a time, so that a backlog moves the centres as daily runs would."""
+        trips = with_columns(cohort, received=whole_seconds("received_at"))
+        days = aggregate(trips, "date(received_at)", first="min(received)", last="max(received)")
+        state = self
+        for _, first, last in sorted(days.collect()):
+            state = state._moved(trips.where(f"received BETWEEN {first} AND {last}"), first, last, half_life)
+        return state
+
+    def _moved(self, trips: DataFrame, first: int, last: int, half_life: timedelta) -> "SegmentState":
         """Move each centre to the weighted mean of its earlier trips and the new ones nearest to it.
 
         A trip's weight halves with every ``half_life`` since its receipt. It fades by time and not
         by micro-batch, so the pace of the stream does not set the pace of forgetting.
         """
-        trips = with_columns(cohort, received="unix_timestamp(received_at)")
-        first, last = trips.selectExpr("min(received)", "max(received)").first()
-        if first is None:
-            return self
         since = first if self.as_of is None else self.as_of
         now, seconds = max(since, last), half_life.total_seconds()
         labelled = with_nearest(with_scaled(trips, self.model.scaling), SCALED, {"cluster": self.model.centres})

@@ -139,6 +139,12 @@ def test_finished_windows_leave_the_state(spark, job):
     assert query.lastProgress.stateOperators[0].numRowsTotal < live_reports.zone_demand(job).count() == 5
 
 
+def test_files_out_of_order_are_not_passed_over_in_silence(job, caplog):
+    days = [[message(day, f"2023-02-0{day} 08:30", pickup=f"2023-02-0{day} 08:00")] for day in (5, 6, 1)]
+    deliver(job, days, live_reports.start_zone_demand)
+    assert caplog.text.count("out of order") == 1
+
+
 def test_borough_speed(spark, job, in_order, odd_tables):
     zones = read_table(spark, odd_tables, "zones")
     deliver(job, in_order, lambda feed, job: live_reports.start_borough_speed(feed, job, zones))
@@ -171,12 +177,14 @@ def test_each_csv_file_is_loaded_once_however_old_it_is(spark, job):
     assert values(spark.read.parquet(job.path(loading.QUARANTINE)), "line_text") == ["cut sho"]
 
 
-def test_segment_centres_follow_new_trips_while_old_ones_fade(spark, job):
+@pytest.mark.parametrize("as_backlog", [False, True])
+def test_segment_centres_follow_new_trips_while_old_ones_fade(job, as_backlog):
     unscaled = Scaling(list(FEATURES), 8, [0.0] * 6, [1.0] * 6)
     centres = np.array([[2, 10, 10, 5, 12, 1], [20, 60, 300, 15, 20, 1]], dtype=float)
     model = SegmentModel(unscaled, centres, weights=np.array([4.0, 4.0]))
     days = [[message(day, f"2023-02-0{day}", total_amount=20.0 * day)] for day in (1, 2, 3)]
-    deliver(job, days, lambda feed, job: scoring.start_segment_refresh(feed, job, model, timedelta(days=1)))
+    parts = [sum(days, [])] if as_backlog else days
+    deliver(job, parts, lambda feed, job: scoring.start_segment_refresh(feed, job, model, timedelta(days=1)))
 
     near, far = scoring.current_segments(job).collect()
     weights = [4 / 4, 1 / 4, 1 / 2, 1]
