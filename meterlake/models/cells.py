@@ -1,7 +1,7 @@
 """Condensing trips into weighted grid cells before an iterative learner sees them."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -16,17 +16,16 @@ _CELLS_PER_PARTITION = 15_000
 
 
 @contextmanager
-def weighted_cells(rows: DataFrame, grid: Sequence[str], columns: Sequence[str]) -> Iterator[DataFrame]:
-    """One row per combination of the ``grid`` expressions: the means of ``columns`` and a ``weight``.
+def weighted_cells(rows: DataFrame, grid: Mapping[str, str], columns: Sequence[str]) -> Iterator[DataFrame]:
+    """One row per combination of the named ``grid`` expressions, with the means of ``columns`` and a ``weight``.
 
     Every row counts, through its cell's means and weight. The grid bounds the number of cells, so
     a learner's many passes cost the same for any number of trips. The cells' order depends on
     nothing but the data, which lets a seed give the same model on any cluster.
     """
-    keys = [f"cell_{axis}" for axis in range(len(grid))]
     summary = aggregate(
         rows,
-        *(f"{expression} AS {key}" for expression, key in zip(grid, keys)),
+        *(f"{expression} AS {key}" for key, expression in grid.items()),
         **{name: f"avg({name})" for name in columns},
         **{WEIGHT: "double(count(*))"},
     )
@@ -35,4 +34,4 @@ def weighted_cells(rows: DataFrame, grid: Sequence[str], columns: Sequence[str])
         if count == 0:
             raise NotEnoughTripsError("No trip qualifies for the model to learn from")
         partitions = math.ceil(count / _CELLS_PER_PARTITION)
-        yield cells.repartition(partitions, *keys).sortWithinPartitions(*keys).drop(*keys)
+        yield cells.repartition(partitions, *grid).sortWithinPartitions(*grid)

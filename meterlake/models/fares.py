@@ -1,12 +1,13 @@
 """Predicting a trip's total amount with a random forest.
 
 A tree only ever splits between a few dozen bins of each feature, and chooses its splits by
-counts and sums. Trips that are nearly alike in all features can therefore stand in as one
-weighted row. The forest is trained on such rows, so its passes do not grow with the trips.
-It is always scored on single trips.
+counts and sums. Trips that share all their bins can therefore stand in as one weighted row. The
+forest is trained on such rows, so its passes do not grow with the trips. It is always scored on
+single trips.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -47,15 +48,10 @@ ERRORS = {
     "r2": f"IF(min({LABEL}) < max({LABEL}), 1 - avg(pow({LABEL} - prediction, 2)) / var_pop({LABEL}), NULL)",
 }
 
-# Trips are nearly alike if distance and duration agree within about 15% and the rest is equal.
-_GRID = (
-    "floor(ln(trip_distance) / 0.15D)",
-    "floor(ln(trip_duration_min) / 0.15D)",
-    "ceil(passenger_count)",
-    "pickup_hour",
-    "pickup_weekday",
-    "payment_type",
-)
+# The bins per feature. Those of miles and minutes grow by a constant factor between the two limits.
+# MLlib would otherwise choose bins from an unweighted sample of rows, which one heavy row can upset.
+_BINS = 32
+_BINNED_RANGES = {"trip_distance": (0.3, 60.0), "trip_duration_min": (1.5, 150.0)}
 
 
 class Scores(NamedTuple):
@@ -214,11 +210,24 @@ def _fold_errors(cohort: DataFrame, fold: int, depths: Sequence[int], seed: int)
 
 
 def _fit_forests(train: DataFrame, depths: Sequence[int], trees: int, seed: int) -> list[FareModel]:
-    with weighted_cells(train, _GRID, [*FEATURES, LABEL]) as cells:
+    grid = {name: _bin_centre(name) for name in FEATURES}
+    with weighted_cells(train, grid, [LABEL]) as cells:
 
         def fit(depth: int) -> FareModel:
             assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-            forest = RandomForestRegressor(labelCol=LABEL, weightCol=WEIGHT, numTrees=trees, maxDepth=depth, seed=seed)
+            forest = RandomForestRegressor(
+                labelCol=LABEL, weightCol=WEIGHT, numTrees=trees, maxDepth=depth, maxBins=_BINS, seed=seed
+            )
             return FareModel(Pipeline(stages=[assembler, forest]).fit(cells))
 
         return run_concurrently(train.sparkSession, [partial(fit, depth) for depth in depths])
+
+
+def _bin_centre(feature: str) -> str:
+    """The value that stands for a feature's bin. The forest splits midway between these, in the feature's own unit."""
+    if feature not in _BINNED_RANGES:
+        return f"rint({feature})"
+    lowest, highest = _BINNED_RANGES[feature]
+    step = literal(math.log(highest / lowest) / (_BINS - 1))
+    number = f"greatest(0D, least(rint(ln({feature} / {literal(lowest)}) / {step}), {_BINS - 1}D))"
+    return f"{literal(lowest)} * exp({number} * {step})"

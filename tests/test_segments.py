@@ -10,6 +10,7 @@ from meterlake import prepare
 from meterlake.errors import MissingInputError, NotEnoughTripsError
 from meterlake.functions.labels import TRIP_TYPES
 from meterlake.models import segments
+from meterlake.models.kmeans import fit_kmeans
 from meterlake.models.segments import FEATURES, MEANS, SCALED, SegmentModel
 from meterlake.plans import segments as queries
 from meterlake.sources.tables import enriched_trips
@@ -72,6 +73,13 @@ def test_fits_are_as_good_as_mllib_on_every_trip_and_scored_alike(spark, small_t
     assert two.wssse <= 1.002 * KMeans(k=2, seed=42, maxIter=50).fit(vectors).summary.trainingCost
 
 
+def test_a_few_far_points_do_not_claim_a_centre_among_very_many(spark):
+    crowds = spark.range(2_000_000).selectExpr("pmod(id, 2) * 2 - 1 + randn(1) / 5 AS x", "randn(2) / 5 AS y")
+    strays = spark.range(3).selectExpr("0D AS x", "7D + id AS y")
+    fit = fit_kmeans(crowds.union(strays), ["x", "y"], [2], seed=42, max_iterations=50)[2]
+    assert sorted(fit.centres[:, 0]) == pytest.approx([-1, 1], abs=0.01)
+
+
 def test_identical_trips_make_one_segment(spark):
     best = segments.best_segmentation(segments.sweep_segments(prepare(frame(spark, [trip()] * 7)), [2, 3]))
     assert (best.k, best.silhouette, best.wssse) == (2, None, 0.0)
