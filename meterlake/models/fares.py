@@ -128,13 +128,18 @@ def fare_cohort(trips: DataFrame, *kept: str) -> DataFrame:
     return _candidates(trips, *kept).where("payment_type IS NOT NULL")
 
 
-def split_cohort(trips: DataFrame, *kept: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> FareSplit:
+def split_cohort(
+    trips: DataFrame, *kept: str, train_share: float = TRAIN_SHARE, seed: int = SEED, by: str | None = None
+) -> FareSplit:
     """Send each cohort trip to the training or the test set at random.
 
+    With ``by``, one of the ``kept`` columns, a hash of that column decides instead. Rows that share
+    its value then stay together, and keep their side when trips are added or reordered.
+
     The draw is written to a table. If it were repeated for each use, a lost executor or another
     division of the input could put a trip into both sets.
     """
-    return _measured(materialize(_drawn(trips, kept, train_share, seed), "fare-split"))
+    return _measured(materialize(_drawn(trips, kept, train_share, seed, by), "fare-split"))
 
 
 def fit_fare_model(train: DataFrame, max_depth: int = MAX_DEPTH, trees: int = TREES, seed: int = SEED) -> FareModel:
@@ -193,8 +198,15 @@ def _candidates(trips: DataFrame, *kept: str) -> DataFrame:
     return project(trips.where(f"{ORDINARY_FARE} AND trip_duration_min > 0"), *map(quoted, kept), *FEATURES, LABEL)
 
 
-def _drawn(trips: DataFrame, kept: Sequence[str] = (), train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    sides = {"skipped": "payment_type IS NULL", "train": f"rand({literal(seed)}) < {literal(train_share)}"}
+def _drawn(
+    trips: DataFrame,
+    kept: Sequence[str] = (),
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
+    by: str | None = None,
+) -> DataFrame:
+    chance = f"xxhash64({literal(seed)}, {quoted(by)}) / pow(2, 64) + 0.5D" if by else f"rand({literal(seed)})"
+    sides = {"skipped": "payment_type IS NULL", "train": f"{chance} < {literal(train_share)}"}
     return with_columns(_candidates(trips, *kept), split_name=first_label(sides, otherwise="test"))
 
 

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed. Results are the same in any session, whatever its time zone.
+# None of these changes a result. The jobs give the same rows in any session, whatever its time zone.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

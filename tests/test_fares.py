@@ -39,6 +39,14 @@ def test_the_split_is_whole_and_fair_even_if_most_trips_are_copies(spark):
     assert abs(split.sizes.train - 800) <= 2 * math.sqrt(1000)
 
 
+def test_a_split_by_key_keeps_copies_together_in_any_order(spark):
+    trips = prepare(frame(spark, [trip(trip_id=n) for n in range(1000)]))
+    once = fares.split_cohort(trips, "trip_id", by="trip_id")
+    twice = fares.split_cohort(trips.union(trips).repartition(3), "trip_id", by="trip_id")
+    assert_same_rows(twice.rows, once.rows.union(once.rows))
+    assert abs(once.sizes.train - 800) <= 2 * math.sqrt(1000)
+
+
 def test_the_forest_predicts_held_out_trips_as_well_as_one_grown_on_single_trips(spark, evaluation, split):
     """Either forest's error varies by some 5% from seed to seed, so their means over several seeds are compared."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
