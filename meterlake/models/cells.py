@@ -34,4 +34,5 @@ def weighted_cells(rows: DataFrame, grid: Mapping[str, str], columns: Sequence[s
         if count == 0:
             raise NotEnoughTripsError("No trip qualifies for the model to learn from")
         partitions = math.ceil(count / _CELLS_PER_PARTITION)
-        yield cells.repartition(partitions, *grid).sortWithinPartitions(*grid)
+        with cached(cells.repartition(partitions, *grid).sortWithinPartitions(*grid)) as ordered:
+            yield ordered
