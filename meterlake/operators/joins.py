@@ -10,16 +10,17 @@ _HASH_ENTRY_BYTES = 32
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a flat table, and mark it for broadcast only if it fits in ``max_bytes``.
+    """Measure a table, and mark it for broadcast only if it fits in ``max_bytes``.
 
     A broadcast spares the trips a shuffle. A larger table is left to a shuffle join, whose hot
     keys adaptive execution splits. Measuring reads ``lookup``, so pass a stored table.
+    Nested values count with the length of their JSON text.
     """
     fixed_bytes = _HASH_ENTRY_BYTES + 8 * len(lookup.columns)
     text_bytes = [
-        f"coalesce(octet_length({quoted(name)}), 0)"
+        f"coalesce(octet_length({f'to_json({quoted(name)})' if '<' in sql_type else quoted(name)}), 0)"
         for name, sql_type in lookup.dtypes
-        if sql_type in ("string", "binary")
+        if sql_type in ("string", "binary") or "<" in sql_type
     ]
     row_bytes = " + ".join([f"{fixed_bytes}L", *text_bytes])
     size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
