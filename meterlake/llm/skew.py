@@ -1,0 +1,47 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterlake.operators.joins import broadcast_if_small
+
+ROWS_PER_LANE = 256
+MAX_LANES = 4096
+MAX_HOT_KEYS = 50_000
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread: Column,
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, dealing each frequent key over several lanes.
+
+    A row's lane follows from ``spread``, so a retried task deals it alike. The table's row is copied
+    once per lane. Only the lane counts of the ``MAX_HOT_KEYS`` most frequent keys are broadcast; any
+    other key holds at most that fraction of the rows and needs no lanes. ``counts`` may supply the
+    columns ``key`` and ``count`` if the caller has counted already.
+    """
+    lanes, lane = (f"{name}_{uuid.uuid4().hex}" for name in ("lanes", "lane"))
+    counts = rows.groupBy(key).count() if counts is None else counts
+    hot = F.broadcast(
+        counts.where((F.col("count") > ROWS_PER_LANE) & F.col(key).isNotNull())
+        .orderBy(F.desc("count"), key)
+        .limit(MAX_HOT_KEYS)
+        .select(key, F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(MAX_LANES)).alias(lanes))
+    )
+    width = F.coalesce(F.col(lanes), F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn(lane, F.pmod(F.xxhash64(spread), width)).drop(lanes)
+    copied = table.join(hot, key, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), width - 1))).drop(lanes)
+    return dealt.join(copied, [key, lane], how).drop(lane)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Left join to a stored table: by broadcast if it is measured to be small, else by ``salted_join``."""
+    hinted = broadcast_if_small(table)
+    return salted_join(rows, table, key, spread) if hinted is table else rows.join(hinted, key, "left")
