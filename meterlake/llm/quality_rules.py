@@ -7,15 +7,14 @@ holds every document against those of its group.
 """
 
 import math
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.skew import look_up
-from meterlake.llm.tasks import whole_text
+from meterlake.llm.skew import Lookup
+from meterlake.llm.tasks import fresh_name, spaced_words, whole_text
 from meterlake.workspace import materialize
 
 MIN_WORDS = 20
@@ -24,7 +23,6 @@ REPEAT_WINDOW = 8
 MIN_GROUP_DOCS = 200
 FENCE_FACTOR = 3.0
 
-_SPACES = " \t\n\x0b\x0c\r"
 _BUCKET_RATIO = 1.01
 _SMALLEST_VALUE = 1e-4
 
@@ -75,15 +73,11 @@ def measure(docs: DataFrame) -> DataFrame:
     those equal to an earlier one, ``n_repeat_words`` the words in windows that the text holds twice
     or more, and ``n_doubled_words`` those equal to the word before.
     """
-    words, lines, hashes, windows = (f"{name}_{uuid.uuid4().hex}" for name in ("words", "lines", "hashes", "windows"))
+    words, lines, hashes, windows = map(fresh_name, ("words", "lines", "hashes", "windows"))
     text = whole_text()
-    spaced = text
-    for space in _SPACES[1:]:
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    has_word = f"[^{_SPACES}]"
     parts = (
-        docs.withColumn(words, F.array_remove(F.split(spaced, " "), ""))
-        .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(has_word)))
+        docs.withColumn(words, spaced_words(text))
+        .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")))
         .withColumn(hashes, F.transform(words, lambda word: F.xxhash64(word)))
     )
     parts = _with_window_hashes(parts, hashes, windows)
@@ -140,17 +134,17 @@ def fences(
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", _fence(rules, factor)))).alias("fences"))
     )
     groups = sketches.select("lang", "source").distinct().select("lang", "source", scopes)
-    offered = look_up(groups, materialize(by_scope, "scopes"), "scope", _scope("lang", "source"))
-    closest = offered.where("fences IS NOT NULL").groupBy("lang", "source").agg(F.max_by("fences", "depth").alias("fences"))
-    return materialize(closest, "fences")
+    offered = Lookup(materialize(by_scope, "scopes"), "scope").join(groups, _scope("lang", "source"))
+    closest = F.max_by("fences", "depth").alias("fences")
+    return materialize(offered.where("fences IS NOT NULL").groupBy("lang", "source").agg(closest), "fences")
 
 
 def judge(measured: DataFrame, group_fences: DataFrame, rules: Sequence[AdaptiveRule] = RULES) -> DataFrame:
     """Add ``failed_rules`` and ``kept``. A value on a fence passes, and so does any in a group without fences."""
-    scope, bounds = (f"{name}_{uuid.uuid4().hex}" for name in ("scope", "fences"))
+    scope, bounds = map(fresh_name, ("scope", "fences"))
     table = group_fences.select(_scope("lang", "source").alias(scope), F.col("fences").alias(bounds))
     spread = F.xxhash64(*{"doc_id"} & set(measured.columns), "n_words", "word_chars")
-    joined = look_up(measured.withColumn(scope, _scope("lang", "source")), table, scope, spread)
+    joined = Lookup(table, scope).join(measured.withColumn(scope, _scope("lang", "source")), spread)
 
     def failure(rule):
         fence = F.try_element_at(bounds, F.lit(rule.name))

@@ -8,10 +8,24 @@ as SHA-256 digests, so that two runs can be compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, licenses, quality_rules, secrets
+from meterlake.llm import (
+    bpe,
+    decontamination,
+    extraction,
+    jaccard,
+    licenses,
+    quality_model,
+    quality_rules,
+    secrets,
+    substrings,
+    toxicity,
+)
+from meterlake.llm.tasks import spaced_words
+from meterlake.llm.training import is_held_out
 from meterlake.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+POOR, READABLE_BUT_TOXIC, GOOD = range(3)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +71,44 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is more likely readable than poor.
+
+    The two labels make three ordered grades: poor, readable but toxic, and good.
+    """
+    docs, quality = _documents(spark, data_dir), F.col("quality")
+    grade = F.when(quality == 0, POOR).when(quality == 1, F.when(F.col("toxic") == 1, READABLE_BUT_TOXIC).otherwise(GOOD))
+    model = quality_model.fit_quality(docs, training_labels(spark, data_dir).select("doc_id", grade.alias("grade")))
+    return model.score(docs, min_grade=READABLE_BUT_TOXIC).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "expected_grade",
+        "tail_probability",
+        (F.col("tail_probability") >= 0.5).alias("kept"),
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extraction.extract_articles(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats, and a digest of the words that it keeps."""
+    kept = F.sha2(F.concat_ws(" ", spaced_words(F.col("kept_text"))), 256).alias("kept_sha256")
+    return substrings.remove_repeats(_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds, with the evidence. Clean documents have no row."""
+    return decontamination.find_benchmark_items(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents it links to directly."""
+    return jaccard.jaccard_components(_documents(spark, data_dir))
+
+
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the fences of its language and source."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -64,5 +116,18 @@ def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated chance of being toxic."""
+    docs = _documents(spark, data_dir)
+    scored = toxicity.fit_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+    predicted = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the classifiers may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.tasks import Columns, annotate
+from meterlake.llm.tasks import Columns, annotate, fresh_name
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 REACH = 300
@@ -141,12 +141,16 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = MASK, reach: int = REACH) -> DataFrame:
-    """Replace every reported secret and identifier in ``text`` by ``mask``, and add ``n_redacted``.
+    """Replace every reported secret and identifier in ``text`` by ``mask``. The columns stay the same.
 
-    Overlapping values become one mask. Endpoints and the names of settings stay, and so does a null.
+    Overlapping values become one mask. Endpoints and the names of settings stay, and so does a null
+    text. If there is a column ``n_chars``, it is corrected where the text changes.
     """
-    masked = annotate(docs, partial(_redact, mask=mask, reach=reach), "redacted_text string, n_redacted long")
-    return masked.withColumn("text", F.coalesce("redacted_text", "text")).drop("redacted_text")
+    redacted = fresh_name("redacted")
+    masked = annotate(docs, lambda texts: {redacted: _redact(texts, mask, reach)}, f"{redacted} string")
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.coalesce(F.length(redacted), "n_chars"))
+    return masked.withColumn("text", F.coalesce(redacted, "text")).drop(redacted)
 
 
 def link_parts(text: str, reach: int = REACH) -> dict[Part, int | None]:
@@ -225,8 +229,8 @@ def _scan(texts: pa.Array, reach: int) -> Columns:
     return {"findings": findings, "n_credentials": credentials}
 
 
-def _redact(texts: pa.Array, mask: str, reach: int) -> Columns:
-    redacted, counts = [None] * len(texts), [0] * len(texts)
+def _redact(texts: pa.Array, mask: str, reach: int) -> list[str | None]:
+    redacted = [None] * len(texts)
     for row, text in _suspects(texts):
         hidden = (part for part in link_parts(text, reach) if RULES[part.rule].role != ENDPOINT)
         visible, done = [], 0
@@ -235,5 +239,5 @@ def _redact(texts: pa.Array, mask: str, reach: int) -> Columns:
                 visible.append(text[done:start])
             done = max(done, end)
         if visible:
-            redacted[row], counts[row] = mask.join([*visible, text[done:]]), len(visible)
-    return {"redacted_text": redacted, "n_redacted": counts}
+            redacted[row] = mask.join([*visible, text[done:]])
+    return redacted

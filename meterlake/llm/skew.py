@@ -1,10 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.tasks import fresh_name
 from meterlake.operators.joins import broadcast_if_small
 
 ROWS_PER_LANE = 256
@@ -27,7 +26,7 @@ def salted_join(
     other key holds at most that fraction of the rows and needs no lanes. ``counts`` may supply the
     columns ``key`` and ``count`` if the caller has counted already.
     """
-    lanes, lane = (f"{name}_{uuid.uuid4().hex}" for name in ("lanes", "lane"))
+    lanes, lane = map(fresh_name, ("lanes", "lane"))
     counts = rows.groupBy(key).count() if counts is None else counts
     hot = F.broadcast(
         counts.where((F.col("count") > ROWS_PER_LANE) & F.col(key).isNotNull())
@@ -41,7 +40,13 @@ def salted_join(
     return dealt.join(copied, [key, lane], how).drop(lane)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column) -> DataFrame:
-    """Left join to a stored table: by broadcast if it is measured to be small, else by ``salted_join``."""
-    hinted = broadcast_if_small(table)
-    return salted_join(rows, table, key, spread) if hinted is table else rows.join(hinted, key, "left")
+class Lookup:
+    """A stored table to left-join to: by broadcast if it is measured to be small, else by ``salted_join``."""
+
+    def __init__(self, table: DataFrame, key: str):
+        self._table, self._hinted, self._key = table, broadcast_if_small(table), key
+
+    def join(self, rows: DataFrame, spread: Column) -> DataFrame:
+        if self._hinted is self._table:
+            return salted_join(rows, self._table, self._key, spread)
+        return rows.join(self._hinted, self._key, "left")

@@ -5,6 +5,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterlake.workspace import temporary_table
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 SLICE_BYTES = 1 << 20
@@ -23,11 +26,23 @@ SLICE_BYTES = 1 << 20
 _contexts_with_package = weakref.WeakSet()
 
 
+def fresh_name(stem: str) -> str:
+    """A name for a helper column that no input column can have."""
+    return f"{stem}_{uuid.uuid4().hex}"
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column as every operator reads it: valid UTF-8, and empty for null."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
+def spaced_words(text: Column) -> Column:
+    """The words between ASCII white space. Plain replacements are much faster than a pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[[pa.Array], Columns],
@@ -50,7 +65,7 @@ def annotate(
 
     # The mark keeps the optimiser from copying the call into a later filter, which would run it twice.
     function = F.arrow_udf(by_slices, fields).asNondeterministic()
-    result = f"result_{uuid.uuid4().hex}"
+    result = fresh_name("result")
     computed = rows.withColumn(result, function(whole_text() if source is None else source))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
@@ -86,6 +101,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start, length)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a DataFrame in the shared folder until the ``with`` block ends.
+
+    A stored table cuts the lineage and outlives any executor.
+    """
+    with ExitStack() as tables:
+        yield lambda frame: tables.enter_context(temporary_table(frame))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -105,14 +130,18 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def _slice_ranges(values: pa.Array, slice_bytes: int) -> Iterable[tuple[int, int]]:
-    if pa.types.is_list(values.type):
-        sizes = 4 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
-    else:
-        sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
-    _, starts, lengths = np.unique(np.cumsum(sizes) // slice_bytes, return_index=True, return_counts=True)
+    _, starts, lengths = np.unique(np.cumsum(_sizes(values)) // slice_bytes, return_index=True, return_counts=True)
     return zip(starts.tolist(), lengths.tolist())
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    if pa.types.is_list(values.type):
+        return 4 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
+    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values, arrow_type):
         return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)

@@ -15,7 +15,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
 
-def _word_rule(separators: Iterable[int], lower: bool) -> bytes:
+def word_rule(separators: Iterable[int], lower: bool) -> bytes:
     """A byte translation that turns separators into spaces and, if asked, A-Z into a-z."""
     table = bytearray(bytes(range(256)).lower() if lower else range(256))
     for byte in separators:
@@ -23,9 +23,9 @@ def _word_rule(separators: Iterable[int], lower: bool) -> bytes:
     return bytes(table)
 
 
-SPACED = _word_rule(string.whitespace.encode(), lower=False)
-SPACED_LOWER = _word_rule(string.whitespace.encode(), lower=True)
-ALPHANUMERIC = _word_rule((byte for byte in range(128) if not chr(byte).isalnum()), lower=True)
+SPACED = word_rule(string.whitespace.encode(), lower=False)
+SPACED_LOWER = word_rule(string.whitespace.encode(), lower=True)
+ALPHANUMERIC = word_rule((byte for byte in range(128) if not chr(byte).isalnum()), lower=True)
 
 
 class Words:
@@ -38,6 +38,7 @@ class Words:
         inside = np.frombuffer(self.data, np.uint8) != _SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
+        self.text_starts = offsets[:-1] + 1
         self.bounds = np.searchsorted(self.starts, offsets)
         self.counts = np.diff(self.bounds)
 
