@@ -1,18 +1,26 @@
 """Training both models and saving what they found."""
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.models.fares import Evaluation, Scores, evaluate_fare_model
+from meterlake.functions.sql_text import literal
+from meterlake.models.fares import Evaluation, FareModel, Scores, evaluate_fare_model, fare_cohort, train_fare_model
 from meterlake.models.segments import MEANS_SCHEMA, Segmentation, best_segmentation, profile_table, sweep_segments
 from meterlake.operators.charts import segment_series
-from meterlake.operators.frames import small_table
+from meterlake.operators.enrichment import prepare
+from meterlake.operators.frames import small_table, union_all
+from meterlake.operators.joins import KeySet
 from meterlake.session import run_concurrently
 from meterlake.sources.report_files import ReportFolder
+from meterlake.workspace import temporary_table
 
 PROFILES = "cluster_profiles"
 SUMMARY = "ml_summary"
+COMPARISON = "fare_model_comparison"
+SEGMENT_MODEL = "segments.json"
+FARE_MODEL = "fare_model"
 
 # The saved profiles head their mean fare with a dollar sign.
 _FARE_COLUMN, _FARE_HEADING = "avg_fare_usd", "avg_fare_$"
@@ -53,5 +61,36 @@ def save_summary(spark: SparkSession, segmentation: Segmentation, scores: Scores
     return folder.save(SUMMARY, small_table(spark, lines, SUMMARY_SCHEMA).coalesce(1))
 
 
+def retrain_fare_model(trips: DataFrame, messages: DataFrame, cut_off: datetime, output: str) -> DataFrame:
+    """Challenge the fare model in ``output``, which was trained on the raw ``trips``, and save the comparison.
+
+    The challenger also learns from the messages received before ``cut_off``. Both are scored on the
+    later messages about trips that neither can have seen. The challenger goes into service only if
+    its root mean squared error is smaller, and a stop at any point leaves one whole model in service.
+    """
+    spark, path = trips.sparkSession, f"{output}/{FARE_MODEL}"
+    earlier = f"received_at < {literal(cut_off)}"
+    known = union_all([trips, messages.where(earlier)])
+    current, retrained = FareModel.load(spark, path), train_fare_model(prepare(known))
+    with (
+        temporary_table(fare_cohort(prepare(messages.where(f"NOT {earlier}")), "trip_id")) as newest,
+        temporary_table(KeySet(newest, "trip_id").members(known.select("trip_id")).distinct()) as seen,
+    ):
+        unseen = KeySet(seen, "trip_id").others(newest)
+        test_rows, scores = unseen.count(), [model.score(unseen) for model in (current, retrained)]
+    wins = test_rows > 0 and scores[1].rmse < scores[0].rmse
+    rows = [
+        (name, fare_cohort(prepare(raw)).count(), test_rows, *errors, in_service)
+        for name, raw, errors, in_service in zip(("current", "retrained"), (trips, known), scores, (not wins, wins))
+    ]
+    schema = (
+        "model_name string, cohort_rows bigint, test_rows bigint, rmse double, mae double, r2 double, in_service boolean"
+    )
+    comparison = ReportFolder(spark, output).save(COMPARISON, small_table(spark, rows, schema).coalesce(1))
+    if wins:
+        retrained.put_in_service(spark, path)
+    return comparison
+
+
 def _fixed(score: float | None, places: int) -> str:
     return "n/a" if score is None else f"{score:.{places}f}"

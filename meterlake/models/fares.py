@@ -1,13 +1,7 @@
-"""Predicting a trip's total amount with a random forest.
-
-A tree only ever splits between a few dozen bins of each feature, and chooses its splits by
-counts and sums. Trips that share all their bins can therefore stand in as one weighted row. The
-forest is trained on such rows, so its passes do not grow with the trips. It is always scored on
-single trips.
-"""
+"""Predicting a trip's total amount with a random forest, which learns from every training trip."""
 
 import logging
-import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,17 +9,16 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import MissingInputError, NotEnoughTripsError
 from meterlake.functions.sql_text import first_label, literal, quoted
-from meterlake.models.cells import WEIGHT, weighted_cells
 from meterlake.operators.frames import aggregate, project, small_table, with_columns
 from meterlake.session import run_concurrently
 from meterlake.sources.files import Location
-from meterlake.workspace import materialize, temporary_table
+from meterlake.workspace import cached_for_learning, materialize, temporary_table
 
 logger = logging.getLogger(__name__)
 
@@ -48,10 +41,9 @@ ERRORS = {
     "r2": f"IF(min({LABEL}) < max({LABEL}), 1 - avg(pow({LABEL} - prediction, 2)) / var_pop({LABEL}), NULL)",
 }
 
-# The bins per feature. Those of miles and minutes grow by a constant factor between the two limits.
-# MLlib would otherwise choose bins from an unweighted sample of rows, which one heavy row can upset.
-_BINS = 32
-_BINNED_RANGES = {"trip_distance": (0.3, 60.0), "trip_duration_min": (1.5, 150.0)}
+# Beside a saved model's files: the reason why it must not be used, and the names of its successors.
+_WITHDRAWN = "_withdrawn"
+_IN_SERVICE = "_in_service"
 
 
 class Scores(NamedTuple):
@@ -88,13 +80,13 @@ class FareSplit:
 
 @dataclass(frozen=True)
 class FareModel:
-    """A fitted forest, together with the assembler that fixes the order of its features."""
+    """A fitted forest, between the assembler of its features and the limits of its predictions."""
 
     fitted: PipelineModel
 
     def predict(self, cohort: DataFrame) -> DataFrame:
         """Add ``prediction`` to cohort rows, in a batch or a stream."""
-        return self.fitted.transform(cohort).drop("features")
+        return self.fitted.transform(cohort)
 
     def score(self, cohort: DataFrame) -> Scores:
         """All three errors from one pass."""
@@ -102,17 +94,35 @@ class FareModel:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the trees' splits remove."""
-        assembler, forest = self.fitted.stages
+        assembler, forest, *_ = self.fitted.stages
         return dict(zip(assembler.getInputCols(), forest.featureImportances.toArray().tolist()))
 
     def save(self, path: str) -> None:
+        """Replace whatever is saved at ``path``."""
         self.fitted.write().overwrite().save(path)
 
+    def put_in_service(self, spark: SparkSession, path: str) -> None:
+        """Become the model that ``load`` finds at ``path``, in one step. The earlier one is kept."""
+        folder, name = Location(spark, path), f"version-{uuid.uuid4().hex}"
+        self.save((folder / name).path)
+        (folder / _IN_SERVICE / f"{len((folder / _IN_SERVICE).names()):06}").publish_text(name)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FareModel":
-        if not Location(spark, path).exists():
+        folder = Location(spark, path)
+        if not folder.exists():
             raise MissingInputError(f"No fare model is saved at {path}")
-        return cls(PipelineModel.load(path))
+        if (folder / _WITHDRAWN).exists():
+            raise MissingInputError(f"The fare model at {path} is withdrawn: {(folder / _WITHDRAWN).read_text()}")
+        if successors := (folder / _IN_SERVICE).names():
+            folder /= (folder / _IN_SERVICE / successors[-1]).read_text()
+        return cls(PipelineModel.load(folder.path))
+
+    @staticmethod
+    def withdraw(spark: SparkSession, path: str, reason: str) -> None:
+        """Make ``load`` refuse a model saved at ``path``, until another is saved there."""
+        if (folder := Location(spark, path)).exists():
+            (folder / _WITHDRAWN).write_text(reason)
 
 
 class Evaluation(NamedTuple):
@@ -162,6 +172,22 @@ def evaluate_fare_model(trips: DataFrame) -> Evaluation:
     return Evaluation(split.sizes, model, scores)
 
 
+def evaluation_table(spark: SparkSession, evaluation: Evaluation) -> DataFrame:
+    """One row with the sizes of the cohort and its parts, and the errors on the test set."""
+    sizes, _, scores = evaluation
+    schema = (
+        "cohort_rows bigint, skipped_rows bigint, train_rows bigint, test_rows bigint,"
+        " rmse double, mae double, r2 double"
+    )
+    return small_table(spark, [(sizes.train + sizes.test, sizes.skipped, sizes.train, sizes.test, *scores)], schema)
+
+
+def importance_table(spark: SparkSession, model: FareModel) -> DataFrame:
+    """One row per feature, in the order in which the model takes them."""
+    rows = [(feature, number, share) for number, (feature, share) in enumerate(model.importances().items(), 1)]
+    return small_table(spark, rows, "feature string, feature_no int, importance double")
+
+
 def daily_error(model: FareModel, trips: DataFrame) -> DataFrame:
     """A model's errors on later trips per pickup date. Rising errors call for retraining."""
     return aggregate(
@@ -222,24 +248,19 @@ def _fold_errors(cohort: DataFrame, fold: int, depths: Sequence[int], seed: int)
 
 
 def _fit_forests(train: DataFrame, depths: Sequence[int], trees: int, seed: int) -> list[FareModel]:
-    grid = {name: _bin_centre(name) for name in FEATURES}
-    with weighted_cells(train, grid, [LABEL]) as cells:
+    with cached_for_learning(train.select(*FEATURES, LABEL)) as trips:
+        least, greatest = aggregate(trips, least=f"min({LABEL})", greatest=f"max({LABEL})").first()
+        if least is None:
+            raise NotEnoughTripsError("No trip qualifies for the model to learn from")
+        # Among very few trips a tree may draw none, and then votes for 0.
+        limited = f"least(greatest(vote, {literal(least)}), {literal(greatest)})"
 
         def fit(depth: int) -> FareModel:
-            assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-            forest = RandomForestRegressor(
-                labelCol=LABEL, weightCol=WEIGHT, numTrees=trees, maxDepth=depth, maxBins=_BINS, seed=seed
-            )
-            return FareModel(Pipeline(stages=[assembler, forest]).fit(cells))
+            stages = [
+                VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+                RandomForestRegressor(labelCol=LABEL, predictionCol="vote", numTrees=trees, maxDepth=depth, seed=seed),
+                SQLTransformer(statement=f"SELECT * EXCEPT (features, vote), {limited} AS prediction FROM __THIS__"),
+            ]
+            return FareModel(Pipeline(stages=stages).fit(trips))
 
         return run_concurrently(train.sparkSession, [partial(fit, depth) for depth in depths])
-
-
-def _bin_centre(feature: str) -> str:
-    """The value that stands for a feature's bin. The forest splits midway between these, in the feature's own unit."""
-    if feature not in _BINNED_RANGES:
-        return f"rint({feature})"
-    lowest, highest = _BINNED_RANGES[feature]
-    step = literal(math.log(highest / lowest) / (_BINS - 1))
-    number = f"greatest(0D, least(rint(ln({feature} / {literal(lowest)}) / {step}), {_BINS - 1}D))"
-    return f"{literal(lowest)} * exp({number} * {step})"

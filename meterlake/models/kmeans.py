@@ -1,9 +1,4 @@
-"""K-means for several numbers of clusters at once, in few passes over the points.
-
-Fitting each k on its own would read all points up to fifty times per k. Here MLlib's k-means
-runs on weighted grid cells, which brings the centres close to their final places. Iterations
-over all points then settle them, and every k shares each of those passes.
-"""
+"""K-means over all points, for several numbers of clusters side by side."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -15,23 +10,15 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+from meterlake.errors import NotEnoughTripsError
 from meterlake.functions.numbers import dot
-from meterlake.functions.sql_text import first_label, literal, quoted
-from meterlake.models.cells import WEIGHT, weighted_cells
+from meterlake.functions.sql_text import first_label, quoted
 from meterlake.models.classes import Classes, summarise
 from meterlake.operators.frames import project, with_columns, with_constants
 from meterlake.session import run_concurrently
 
-# Tolerances for ``settle``. At the second, centres move by rounding noise alone, so no point changes sides.
-NEARLY_STABLE = 1e-3
-STABLE = 1e-26
-
-# In standard deviations: the edge of a grid cell, and the move below which centres are settled on the cells.
-_CELL_WIDTH = 0.5
-_CELL_TOLERANCE = 0.01
-
-# The fewest and the most shares into which the points' weight is divided; between them, one per hundred points.
-_SHARES = (10_000, 200_000)
+# At this share of the cost, centres move by rounding noise alone, so no point changes sides.
+_STABLE = 1e-26
 
 
 @dataclass(frozen=True)
@@ -83,27 +70,27 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """Cluster standardised points for each k. Points with little variety may give fewer than k clusters.
 
-    A fifth of ``max_iterations`` is kept for the passes over all points; two or three are usually enough.
+    MLlib fits each k to all points. One further pass, which all k share, measures the clusters.
     """
-    full_passes = max(1, max_iterations // 5)
-    starts = _starting_centres(points, columns, list(cluster_counts), seed, max_iterations - full_passes)
-    fits = settle(points, columns, list(starts.values()), full_passes, NEARLY_STABLE)
-    return {k: fit.without_empty() for k, fit in zip(starts, fits)}
+    if points.isEmpty():
+        raise NotEnoughTripsError("No trip qualifies for the model to learn from")
+    counts = list(cluster_counts)
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points).select("features")
+    fits = [partial(KMeans(k=k, seed=seed, maxIter=max_iterations).fit, vectors) for k in counts]
+    centres = [np.array(model.clusterCenters()) for model in run_concurrently(points.sparkSession, fits)]
+    return {k: fit.without_empty() for k, fit in zip(counts, settle(points, columns, centres, max_iterations=1))}
 
 
 def settle(
-    points: DataFrame, columns: Sequence[str], starts: Sequence[np.ndarray], max_iterations: int, tolerance: float
+    points: DataFrame, columns: Sequence[str], starts: Sequence[np.ndarray], max_iterations: int
 ) -> list[Clustering]:
-    """Run k-means over all points from each set of starting centres, and return each one's last iteration.
-
-    A run ends early once moving its centres would lower its cost by at most the share ``tolerance``.
-    """
+    """Run k-means from each set of starting centres until no point changes sides; return the last iterations."""
     moving = {f"run_{number}": centres for number, centres in enumerate(starts)}
     fits = {}
     for _ in range(max_iterations):
         classes = summarise(with_nearest(points, columns, moving), columns, moving)
         fits |= {run: Clustering(centres, classes[run]) for run, centres in moving.items()}
-        moving = {run: fit.moved_centres for run, fit in fits.items() if fit.gain_from_moving > tolerance * fit.cost}
+        moving = {run: fit.moved_centres for run, fit in fits.items() if fit.gain_from_moving > _STABLE * fit.cost}
         if not moving:
             break
     return list(fits.values())

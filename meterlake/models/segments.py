@@ -14,11 +14,11 @@ from meterlake.functions.labels import TRIP_TYPES
 from meterlake.functions.numbers import squared_norm
 from meterlake.functions.sql_text import first_label, literal, quoted
 from meterlake.models.classes import Classes, silhouettes, summarise
-from meterlake.models.kmeans import STABLE, fit_kmeans, settle, with_nearest
+from meterlake.models.kmeans import fit_kmeans, settle, with_nearest
 from meterlake.models.scaling import Scaling
 from meterlake.operators.frames import evaluate_once, project, small_table, with_columns
 from meterlake.sources.files import Location
-from meterlake.workspace import cached
+from meterlake.workspace import cached_for_learning
 
 logger = logging.getLogger(__name__)
 
@@ -86,7 +86,16 @@ class SegmentModel:
         file = Location(spark, path)
         if not file.exists():
             raise MissingInputError(f"No segment model is saved at {path}")
-        return cls.from_dict(json.loads(file.read_text()))
+        saved = json.loads(file.read_text())
+        if "withdrawn" in saved:
+            raise MissingInputError(f"The segment model at {path} is withdrawn: {saved['withdrawn']}")
+        return cls.from_dict(saved)
+
+    @staticmethod
+    def withdraw(spark: SparkSession, path: str, reason: str) -> None:
+        """Make ``load`` refuse a model saved at ``path``, until another is saved there."""
+        if (file := Location(spark, path)).exists():
+            file.write_text(json.dumps({"withdrawn": reason}))
 
 
 @dataclass(frozen=True)
@@ -155,7 +164,7 @@ def refine_trip_types(trips: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
         if scaling.rows == 0:
             return small_table(trips.sparkSession, [], schema)
         types = summarise(points, SCALED, ["type_no"])["type_no"]
-        grown = settle(points.drop("type_no"), SCALED, [types.means], max_iterations, STABLE)[0].classes
+        grown = settle(points.drop("type_no"), SCALED, [types.means], max_iterations)[0].classes
     figures = {
         cluster: (size, *scaling.undo(mean), scatter)
         for cluster, size, mean, scatter in zip(grown.labels, grown.sizes, grown.means, grown.scatter)
@@ -178,6 +187,6 @@ def score_labellings(
 
 @contextmanager
 def _scaled_cohort(trips: DataFrame, *kept: str) -> Iterator[tuple[DataFrame, Scaling]]:
-    with cached(segment_cohort(trips, *kept)) as cohort:
+    with cached_for_learning(segment_cohort(trips, *kept)) as cohort:
         scaling = Scaling.fit(cohort, FEATURES)
         yield with_scaled(cohort, scaling).drop(*FEATURES), scaling

@@ -1,12 +1,13 @@
 """Joining trips to a lookup table whose size is not known beforehand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.sql_text import quoted
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _HASH_ENTRY_BYTES = 32
+_FILTER_WORDS = 1 << 20
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -25,3 +26,43 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     row_bytes = " + ".join([f"{fixed_bytes}L", *text_bytes])
     size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(lookup) if size <= max_bytes else lookup
+
+
+class KeySet:
+    """The values of one column of a stored table, by which the rows of a much larger table are divided.
+
+    Keys that are too many to broadcast are summed up in a Bloom filter of fixed size. Only the rows
+    that pass it are shuffled, and those with a null key never are.
+    """
+
+    def __init__(self, table: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES):
+        self._key, self._keys = key, table.select(key).dropna()
+        self._hinted = broadcast_if_small(self._keys, max_bytes)
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        if self._hinted is self._keys:
+            rows = self._screened(rows, passing=True)
+        return self._joined(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is null or not in the set."""
+        if self._hinted is not self._keys:
+            return self._joined(rows, "left_anti")
+        return self._screened(rows, passing=False).union(self._joined(self._screened(rows, passing=True), "left_anti"))
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._hinted, self._key, how).select(*map(quoted, rows.columns))
+
+    def _screened(self, rows: DataFrame, passing: bool) -> DataFrame:
+        word, bits = _filter_place(self._key)
+        bloom = F.broadcast(self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        may_be_member = F.col(self._key).isNotNull() & bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
+        return rows.join(bloom, word == F.col("_word"), "left").where(may_be_member == passing).drop("_word", "_bits")
+
+
+def _filter_place(key: str) -> tuple[Column, Column]:
+    """The 64-bit word of the Bloom filter that a key falls in, and its three bits there."""
+    hashed = f"xxhash64({quoted(key)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48))
+    return F.expr(f"pmod({hashed}, {_FILTER_WORDS})"), F.expr(bits)

@@ -1,17 +1,21 @@
 """The fare model and its baselines."""
 
+from datetime import datetime
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.jobs.modelling import save_summary, train_models
+from meterlake.jobs.modelling import FARE_MODEL, retrain_fare_model, save_summary, train_models
 from meterlake.models import baselines, drift, fares
-from meterlake.operators.frames import small_table, union_all
+from meterlake.operators.enrichment import prepare
+from meterlake.operators.frames import union_all
 from meterlake.plans.definitions import ENRICHED_FEED, ENRICHED_TRIPS, VALID_TRIPS, number
 from meterlake.sources.report_files import ReportFolder
-from meterlake.sources.tables import enriched_trips
+from meterlake.sources.tables import enriched_trips, raw_trips
 from meterlake.workspace import new_folder
 
+RETRAINING_CUT_OFF = datetime(2023, 2, 6)
+
 
 def fare_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare model's feature table, split 80/20 into training and test trips."""
@@ -20,12 +24,7 @@ def fare_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the fare forest and measure its errors on held-out trips."""
-    sizes, _, scores = fares.evaluate_fare_model(enriched_trips(spark, data_dir))
-    schema = (
-        "cohort_rows bigint, skipped_rows bigint, train_rows bigint, test_rows bigint,"
-        " rmse double, mae double, r2 double"
-    )
-    return small_table(spark, [(sizes.train + sizes.test, sizes.skipped, sizes.train, sizes.test, *scores)], schema)
+    return fares.evaluation_table(spark, fares.evaluate_fare_model(enriched_trips(spark, data_dir)))
 
 
 def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +35,7 @@ def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the fare forest relies on each feature."""
-    model = fares.train_fare_model(enriched_trips(spark, data_dir))
-    rows = [(feature, number, share) for number, (feature, share) in enumerate(model.importances().items(), 1)]
-    return small_table(spark, rows, "feature string, feature_no int, importance double")
+    return fares.importance_table(spark, fares.train_fare_model(enriched_trips(spark, data_dir)))
 
 
 def fare_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +50,13 @@ def fare_model_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.daily_error(fares.FareModel.load(spark, path), enriched_trips(spark, data_dir, "trip_feed"))
 
 
+def fare_model_retraining(spark: SparkSession, data_dir: str, cut_off: datetime = RETRAINING_CUT_OFF) -> DataFrame:
+    """Retrain the saved fare model with later trips, and keep whichever does better on the newest ones."""
+    trips, output = raw_trips(spark, data_dir), new_folder(spark, "retraining")
+    fares.train_fare_model(prepare(trips)).save(f"{output}/{FARE_MODEL}")
+    return retrain_fare_model(trips, raw_trips(spark, data_dir, "trip_feed"), cut_off, output)
+
+
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both models, and save the two-line summary of their settings and scores."""
     segmentation, evaluation = train_models(enriched_trips(spark, data_dir))

@@ -1,10 +1,19 @@
 """Figures per pickup zone and per route."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.sql_text import literal
+from meterlake.models import demand
 from meterlake.operators import zones
+from meterlake.operators.cleaning import keep_valid
 from meterlake.plans.definitions import ENRICHED_TRIPS, VALID_TRIPS, mean, total
-from meterlake.sources.tables import enriched_trips, read_table
+from meterlake.schema import PICKUP
+from meterlake.sources.tables import enriched_trips, raw_trips, read_table
+from meterlake.workspace import materialize
+
+FORECAST_START = datetime(2023, 2, 1)
 
 
 def zone_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +121,12 @@ SELECT pulocationid, count(*) AS trip_count, max(under_way) AS peak_trips,
        first(moment ORDER BY under_way DESC, moment) AS peak_at
 FROM loads WHERE step = 1 GROUP BY pulocationid
 """
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
+    """Forecast each zone's hourly pickups for a week, save that, and compare it with the trips that then arrive."""
+    past = keep_valid(raw_trips(spark, data_dir)).where(f"{PICKUP} < {literal(start)}")
+    history = materialize(demand.hourly_pickups(past), "hourly-pickups")
+    forecast = materialize(demand.forecast_demand(history, read_table(spark, data_dir, "zones"), start), "forecast")
+    arrived = demand.hourly_pickups(keep_valid(raw_trips(spark, data_dir, "trip_feed")))
+    return demand.compare_forecast(forecast, history, arrived)

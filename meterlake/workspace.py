@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +41,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for a table that is needed only inside a ``with`` block."""
     folder = StagingFolder(Location(frame.sparkSession, shared_folder(frame.sparkSession)))
     try:
-        yield _written(frame, folder.path)
+        yield _written(frame, folder.path, *partition_by)
     finally:
         folder.remove()
 
@@ -60,6 +60,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def cached_for_learning(frame: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Like ``cached``, with the rows dealt out evenly, since a learner's every pass waits for its slowest task.
+
+    Each partition is sorted, so that a lost one comes back as it was and a seed draws the same rows.
+    """
+    partitions = max(frame.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism)
+    return cached(frame.repartition(partitions).sortWithinPartitions(*frame.columns))
+
+
+def _written(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

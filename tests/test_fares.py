@@ -1,4 +1,5 @@
 import math
+from datetime import datetime
 from functools import partial
 
 import numpy as np
@@ -9,15 +10,17 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from meterlake import prepare
 from meterlake.errors import MissingInputError, NotEnoughTripsError
+from meterlake.jobs.modelling import retrain_fare_model
 from meterlake.models import baselines, fares
 from meterlake.models.fares import FEATURES, LABEL, FareModel
 from meterlake.plans import fares as queries
+from meterlake.schema import FEED_COLUMNS
 from meterlake.session import run_concurrently
 from meterlake.sources.tables import enriched_trips, table_path
 from meterlake.streaming import scoring
 from meterlake.streaming.runner import StreamJob, finish, read_feed
 from tests.comparison import assert_same_rows
-from tests.records import frame, trip
+from tests.records import frame, message, trip, values
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +64,48 @@ def test_the_forest_predicts_held_out_trips_as_well_as_one_grown_on_single_trips
     assert evaluation.scores.r2 >= 0.85 and rmse <= 1.03 * plain_rmse
 
 
+def predicted(spark, training, later=None):
+    model = fares.fit_fare_model(fares.fare_cohort(prepare(frame(spark, training))))
+    return [row.prediction for row in model.predict(fares.fare_cohort(prepare(frame(spark, later or training)))).collect()]
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_few_distinct_trips_are_predicted_within_their_amounts(spark, copies):
+    predictions = predicted(spark, [trip(), trip(trip_distance=2.5, total_amount=16.0)] * copies)
+    assert 15 <= min(predictions) <= max(predictions) <= 16
+    assert copies == 1 or predictions[:2] == pytest.approx([15, 16], abs=0.5)
+
+
+def test_one_flat_fare_is_predicted_exactly_on_a_stream_too(spark, tmp_path):
+    model = fares.train_fare_model(prepare(frame(spark, [trip(total_amount=2.5)] * 1000)))
+    job = StreamJob(spark, str(tmp_path))
+    frame(spark, [message(1, "2023-02-01")], FEED_COLUMNS).write.parquet(job.path("landing"))
+    finish(scoring.start_fare_scoring(read_feed(spark, job.path("landing")), job, model))
+    assert values(scoring.scored_trips(job), "prediction") == [2.5]
+
+
+def test_predictions_rise_with_distance_up_to_the_longest_trips(spark):
+    def of(miles):
+        return trip(seconds=60 * miles, trip_distance=float(miles), total_amount=2.0 * miles)
+
+    predictions = predicted(spark, [of(miles) for miles in range(60, 101)] * 25, [of(62), of(80), of(98)])
+    assert predictions[0] + 10 < predictions[1] < predictions[2] - 10
+
+
+@pytest.mark.parametrize("later_amount, winner", [(25.0, "retrained"), (15.0, "current")])
+def test_a_retrained_model_serves_only_if_it_is_better_on_unseen_trips(spark, tmp_path, later_amount, winner):
+    trips, path = frame(spark, [trip(trip_id=n) for n in range(200)]), str(tmp_path / "fare_model")
+    fares.train_fare_model(prepare(trips)).save(path)
+    earlier = [message(n, "2023-02-01", trip_id=n, total_amount=25.0) for n in range(200, 400)]
+    later = [message(0, "2023-02-06", trip_id=n, total_amount=later_amount) for n in (None, 7, 207, 500, 500)]
+    comparison = retrain_fare_model(trips, frame(spark, earlier + later, FEED_COLUMNS), datetime(2023, 2, 6), str(tmp_path))
+    assert values(comparison, "model_name", "cohort_rows", "test_rows") == [("current", 200, 3), ("retrained", 400, 3)]
+    serving = comparison.where("in_service").collect()
+    assert [model.model_name for model in serving] == [winner]
+    unseen = fares.fare_cohort(prepare(frame(spark, later, FEED_COLUMNS)))
+    assert FareModel.load(spark, path).score(unseen).rmse == pytest.approx(serving[0].rmse)
+
+
 def test_scores_equal_those_of_mllib(evaluation, split):
     predictions = evaluation.model.predict(split.test)
     for name, score in evaluation.scores._asdict().items():

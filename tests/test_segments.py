@@ -14,6 +14,7 @@ from meterlake.models.kmeans import fit_kmeans
 from meterlake.models.segments import FEATURES, MEANS, SCALED, SegmentModel
 from meterlake.plans import segments as queries
 from meterlake.sources.tables import enriched_trips
+from meterlake.workspace import cached_for_learning
 from tests.records import frame, trip, values
 
 
@@ -64,13 +65,15 @@ def test_the_sweep_finds_planted_segments(spark, three_kinds):
 def test_fits_are_as_good_as_mllib_on_every_trip_and_scored_alike(spark, small_tables):
     trips = enriched_trips(spark, small_tables)
     assembler = VectorAssembler(inputCols=list(SCALED), outputCol="features")
-    two, five = segments.sweep_segments(trips, [2, 5])
-    for fit in (five, two):
+    for fit in segments.sweep_segments(trips):
         labelled = fit.model.assign(segments.segment_cohort(trips))
         vectors = assembler.transform(segments.with_scaled(labelled, fit.model.scaling))
         assert fit.silhouette == pytest.approx(ClusteringEvaluator(predictionCol="cluster").evaluate(vectors))
         assert fit.wssse == pytest.approx(sum(values(labelled, "squared_distance")))
-    assert two.wssse <= 1.002 * KMeans(k=2, seed=42, maxIter=50).fit(vectors).summary.trainingCost
+        # A seed draws the same starting centres only from rows that are dealt out alike.
+        with cached_for_learning(segments.segment_cohort(trips)) as cohort:
+            points = assembler.transform(segments.with_scaled(cohort, fit.model.scaling))
+            assert fit.wssse <= 1.000001 * KMeans(k=fit.k, seed=42, maxIter=50).fit(points).summary.trainingCost
 
 
 def test_a_few_far_points_do_not_claim_a_centre_among_very_many(spark):
