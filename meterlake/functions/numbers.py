@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from meterlake.functions.sql_text import literal
 
-EXACT_TYPE = "decimal(28,12)"
+EXACT_TYPE = "decimal(33,18)"
 
 
 def is_missing(value: str) -> str:
@@ -29,17 +29,20 @@ def round_hundredths(value: str) -> str:
 
 
 def exact_sum(value: str, times: str = "1") -> str:
-    """Aggregate: the sum of finite doubles as a decimal, each read to twelve decimal places.
+    """Aggregate: the sum of doubles below a million as a decimal, each read to eighteen decimal places.
 
-    Whole hundredths and the remainders, in units of 1e-12, are added up as two whole numbers.
-    ``times`` says how often a row counts.
+    Whole hundredths, billionths and what is left are added up as three whole numbers. Only the rare
+    value with more than nine places is printed to find the last. ``times`` says how often a row counts.
     """
-    hundredths = f"rint(({value}) * 100)"
-    remainder = f"rint((({value}) - {hundredths} / 100) * 1e12)"
-    return (
-        f"CAST(CAST(sum(bigint({hundredths}) * ({times})) AS decimal(19,0)) * 0.01"
-        f" + CAST(sum({remainder} * ({times})) AS decimal(23,0)) * 0.000000000001 AS {EXACT_TYPE})"
-    )
+    hundredths, billionths = f"rint(({value}) * 100)", f"rint(({value}) * 1e9)"
+    rest = f"bigint((CAST({value} AS decimal(25,18)) * 1000000000 - bigint({billionths})) % 1 * 1000000000)"
+    parts = {
+        "0.01": f"bigint({hundredths})",
+        "1e-9BD": f"bigint({billionths} - {hundredths} * 1e7)",
+        "1e-18BD": f"IF({billionths} / 1e9 = ({value}), 0D, {rest})",
+    }
+    sums = (f"CAST(sum({part} * ({times})) AS decimal(19,0)) * {unit}" for unit, part in parts.items())
+    return f"CAST({' + '.join(f'CAST({part} AS {EXACT_TYPE})' for part in sums)} AS {EXACT_TYPE})"
 
 
 def rounded(total: str) -> str:

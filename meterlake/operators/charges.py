@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from meterlake.functions.numbers import exact_sum, percentage, rounded, rounded_ratio
-from meterlake.operators.frames import aggregate, project
+from meterlake.functions.numbers import EXACT_TYPE, exact_sum, percentage, rounded, rounded_ratio
+from meterlake.operators.frames import aggregate, evaluate_once, project
 
 # The itemised charges, each with the name under which its sum is reported.
 CHARGES = {
@@ -17,30 +17,29 @@ CHARGES = {
     "airport_fee": "airport_fees",
 }
 
-# Cleaning does not look at the charges. One that is blank or beyond this many dollars counts as 0.
-MAX_CHARGE = 10_000
+# Cleaning does not look at the charges. One that is blank or not finite counts as 0; all others count in full.
+_FINITE = {name: f"IF(abs({name}) < double('inf'), {name}, 0D)" for name in CHARGES}
 
-_USABLE = {name: f"IF(abs({name}) <= {MAX_CHARGE}, {name}, 0D)" for name in CHARGES}
-
-UNEXPLAINED = f"(total_amount - ({' + '.join(_USABLE.values())}))"
+UNEXPLAINED = f"(total_amount - ({' + '.join(_FINITE.values())}))"
+LARGEST_CHARGE = f"greatest({', '.join(f'abs(nanvl({name}, 0D))' for name in CHARGES)})"
 
 
 def charge_breakdown(trips: DataFrame) -> DataFrame:
     """Each payment method's revenue by kind of charge, and the rest that no charge explains."""
+    amounts = {"total_revenue": "total_amount", **{heading: _FINITE[name] for name, heading in CHARGES.items()}}
     sums = aggregate(
-        trips,
+        evaluate_once(project(trips, "payment_description", **amounts)),
         "payment_description",
         trip_count="count(*)",
-        total_revenue=exact_sum("total_amount"),
-        **{heading: exact_sum(_USABLE[name]) for name, heading in CHARGES.items()},
+        **{name: _sum_of_any_size(name) for name in amounts},
     )
-    amounts = ["total_revenue", *CHARGES.values()]
+    exact, vast = (" - ".join(f"{name}.{part}" for name in amounts) for part in ("exact", "vast"))
     return project(
         sums,
         "payment_description",
         "trip_count",
-        **{name: rounded(name) for name in amounts},
-        unexplained=rounded(" - ".join(amounts)),
+        **{name: _in_dollars(f"{name}.exact", f"{name}.vast") for name in amounts},
+        unexplained=_in_dollars(exact, vast),
     )
 
 
@@ -53,14 +52,32 @@ def card_tips(trips: DataFrame) -> DataFrame:
         trips.where("payment_description = 'Credit Card'"),
         "trip_type",
         "time_of_day",
-        tip=f"greatest({_USABLE['tip_amount']}, 0D)",
+        tip=f"greatest({_FINITE['tip_amount']}, 0D)",
     )
-    return aggregate(
-        by_card,
+    measures = {"card_trips": "count(*)", "tipped": "count_if(tip > 0)", "tips": _sum_of_any_size("tip")}
+    sums = aggregate(by_card, "trip_type", "time_of_day", **measures)
+    mean = rounded_ratio(_as_decimal("tips.exact", "tips.vast"), "tipped")
+    return project(
+        sums,
         "trip_type",
         "time_of_day",
-        card_trips="count(*)",
-        tipped_pct=percentage("count_if(tip > 0)", "count(*)"),
-        total_tips=rounded(exact_sum("tip")),
-        avg_tip=rounded_ratio(exact_sum("tip"), "count_if(tip > 0)"),
+        "card_trips",
+        tipped_pct=percentage("tipped", "card_trips"),
+        total_tips=_in_dollars("tips.exact", "tips.vast"),
+        avg_tip=f"coalesce({mean}, try_divide(tips.exact + tips.vast, tipped))",
     )
+
+
+def _sum_of_any_size(value: str) -> str:
+    """Aggregate: the ``exact`` sum of the values below a million, and the ``vast`` ones summed as doubles."""
+    is_vast = f"abs({value}) >= 1e6"
+    return f"struct({exact_sum(f'IF({is_vast}, 0D, {value})')} AS exact, sum(IF({is_vast}, {value}, 0D)) AS vast)"
+
+
+def _as_decimal(exact: str, vast: str) -> str:
+    return f"try_cast(({exact}) + try_cast({vast} AS {EXACT_TYPE}) AS {EXACT_TYPE})"
+
+
+def _in_dollars(exact: str, vast: str) -> str:
+    """Both parts of a sum together: to the cent, unless it is so large that a double holds no cents."""
+    return f"coalesce({rounded(_as_decimal(exact, vast))}, ({exact}) + ({vast}))"

@@ -16,8 +16,8 @@ def number(value: str) -> str:
 
 
 def charge(column: str) -> str:
-    """An itemised charge, or 0 if it is blank or absurd."""
-    return f"if(abs({number(column)}) <= 10000, {column}, 0)"
+    """An itemised charge, or 0 if it is blank or not finite."""
+    return f"if(isfinite({column}), {column}, 0)"
 
 
 def decimal(value: str) -> str:

@@ -115,6 +115,7 @@ SUSPECT_TRIPS_SQL = " UNION ALL ".join(
         ("fractional_passengers", "passenger_count != passenger_count::INT"),
         ("unlisted_payment", "coalesce(payment_type, 0) NOT BETWEEN 1 AND 6"),
         ("charges_differ", f"abs(total_amount - {' - '.join(map(charge, CHARGES))}) > 0.009"),
+        ("absurd_charge", " OR ".join(f"abs({number(name)}) > 10000" for name in CHARGES)),
     ]
 )
 

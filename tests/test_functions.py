@@ -25,7 +25,7 @@ def test_rounding_follows_the_printed_form_on_and_beside_every_tie(spark):
     assert evaluate(spark, round_hundredths("x"), numbers, "double") == expected
 
 
-@pytest.mark.parametrize("places", [2, 3, 12])
+@pytest.mark.parametrize("places", [2, 3, 12, 17])
 def test_exact_sum_equals_decimal_arithmetic(spark, places):
     draw = random.Random(places)
     numbers = [round(draw.uniform(-500, 500), places) for _ in range(5000)]
@@ -37,6 +37,10 @@ def test_sums_and_means_on_a_tie_go_up(spark):
     assert evaluate(spark, rounded_ratio(exact_sum("x"), "count(*)"), [1.0, 1.01], "double") == [1.01]
 
 
+def test_a_sum_just_below_a_tie_goes_down(spark):
+    assert evaluate(spark, rounded(exact_sum("x")), [10.004999999999999], "double") == [10.0]
+
+
 def test_a_mean_just_below_a_tie_goes_down_however_many_trips_there_are(spark):
     assert evaluate(spark, rounded_ratio("4019999999999.99", "x"), [4 * 10**12], "bigint") == [1.0]
 
