@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.errors import MeterlakeError, MissingInputError
 from meterlake.jobs import batch_run, maintenance, modelling, reporting
-from meterlake.jobs.ingestion import ingest_csv_lines, quarantine_rejects
+from meterlake.jobs.ingestion import ingest_csv_files, quarantine_rejects
 from meterlake.models.fares import FareModel, daily_error
 from meterlake.models.segments import SegmentModel, segment_cohort
 from meterlake.operators.cleaning import Bounds
@@ -23,7 +23,8 @@ from meterlake.operators.quality import cleaning_funnel
 from meterlake.operators.reports import REVENUE_BY_PAYMENT
 from meterlake.plans import batch, estimates, fares, ingestion, quality, reports, segments, streams, trends, zones
 from meterlake.session import build_session
-from meterlake.sources.deliveries import load_delivery, numbered_csv_lines, read_parquet_trips
+from meterlake.sources.deliveries import load_delivery, read_parquet_trips
+from meterlake.sources.files import entry_name
 from meterlake.sources.report_files import ReportFolder
 from meterlake.sources.store import ROWS_PER_FILE, TripStore
 from meterlake.streaming import corrected_revenue, live_reports, loading, scoring
@@ -59,6 +60,17 @@ def run(spark: SparkSession, args: Arguments) -> DataFrame:
     return batch_run.run_batch(spark, args.parquet, args.csv, args.output, _bounds(args))
 
 
+def update(spark: SparkSession, args: Arguments) -> None:
+    """Merge a delivery of messages into a finished run, and refresh its reports."""
+    batch_run.update_run(read_parquet_trips(spark, args.messages), args.name, args.output)
+
+
+def retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Retrain a run's fare model with later messages, and keep the better model in service."""
+    trips, messages = (read_parquet_trips(spark, path) for path in (args.trips, args.messages))
+    return modelling.retrain_fare_model(trips, messages, args.cut_off, args.output)
+
+
 def check(spark: SparkSession, args: Arguments) -> DataFrame:
     """Quarantine the trips that cleaning would remove from a delivery, and count them by rule."""
     raw = load_delivery(spark, args.parquet, args.csv).trips
@@ -68,7 +80,7 @@ def check(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def append(spark: SparkSession, args: Arguments) -> None:
     """Add a delivery to the store, unless one of that name is already there."""
-    TripStore(spark, args.store).append(_delivered_trips(spark, args), args.name)
+    TripStore(spark, args.store).append(prepare(_taken_in(spark, args, args.name), _bounds(args)), args.name)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -79,8 +91,8 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Build a range of stored days anew from a delivery."""
-    delivery = load_delivery(spark, args.parquet, args.csv)
-    maintenance.reload_days(TripStore(spark, args.store), delivery.trips, args.first, args.last, _bounds(args))
+    raw = _taken_in(spark, args, f"reload-{args.first}-{args.last}")
+    maintenance.reload_days(TripStore(spark, args.store), raw, args.first, args.last, _bounds(args))
 
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -116,8 +128,7 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn CSV files into typed Parquet records and a quarantine of damaged lines."""
-    parsed = ingest_csv_lines(numbered_csv_lines(spark, args.csv), args.output)
-    return parsed.groupBy("status").count()
+    return ingest_csv_files(spark, args.csv, args.output).groupBy("status").count()
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -145,6 +156,10 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     _with_delivery(command(run, "output"))
+    command(update, "messages", "output").add_argument("--name", required=True, help="identifies the delivery")
+    command(retrain, "trips", "messages", "output").add_argument(
+        "--cut-off", required=True, type=datetime.fromisoformat, help="messages from then on are the test set"
+    )
     _with_delivery(command(check, "quarantine"))
     _with_delivery(command(append, "store")).add_argument("--name", required=True, help="identifies the delivery")
     command(merge, "store", "messages", "quarantine")
@@ -210,6 +225,13 @@ def _bounds(args: Arguments) -> Bounds:
     return Bounds(args.max_distance, args.max_amount, args.max_passengers)
 
 
+def _taken_in(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
+    """The raw trips of a delivery to the store, inside which its damaged lines are set aside."""
+    delivery = load_delivery(spark, args.parquet, args.csv)
+    delivery.set_aside_damaged(f"{args.store}/_damaged_lines/{entry_name(name)}")
+    return delivery.trips
+
+
 def _delivered_trips(spark: SparkSession, args: Arguments) -> DataFrame:
     return prepare(load_delivery(spark, args.parquet, args.csv).trips, _bounds(args))
 

@@ -3,7 +3,7 @@
 All repetitions in the patterns are possessive, so a line of any length is matched in one sweep.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from meterlake.functions.sql_text import literal
 
@@ -14,6 +14,13 @@ SPELLINGS = {
     "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
 
+# What other programs write as well: whole numbers as 2.0, exponents, and times in the ISO form.
+FOREIGN_SPELLINGS = {
+    "bigint": r"-?\d++(?:\.0*+)?+",
+    "double": r"-?\d++(?:\.\d++)?+(?:[eE][-+]?\d++)?+",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?+",
+}
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _NEXT_FIELD = rf'\G"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
 
@@ -31,13 +38,17 @@ def field_value(field: str, sql_type: str) -> str:
     return f"try_cast({field} AS {sql_type})"
 
 
-def line_pattern(sql_types: Iterable[str]) -> str:
+def whole_number(field: str) -> str:
+    """A field without a fraction of zeros."""
+    return f"IF(contains({field}, '.'), regexp_replace({field}, '[.]0*$', ''), {field})"
+
+
+def line_pattern(sql_types: Iterable[str], spellings: Mapping[str, str] = SPELLINGS) -> str:
     """The pattern of a line with one field per type, each empty or rightly spelled, quoted or not."""
-    return ",".join(_field_pattern(sql_type) for sql_type in sql_types)
+    return ",".join(_field_pattern(spellings.get("bigint" if kind == "int" else kind)) for kind in sql_types)
 
 
-def _field_pattern(sql_type: str) -> str:
-    if sql_type == "string":
+def _field_pattern(spelling: str | None) -> str:
+    if spelling is None:
         return f'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
-    spelling = SPELLINGS[sql_type]
     return f'(?:{spelling}|"(?:{spelling})?+")?+'

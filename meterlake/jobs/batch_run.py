@@ -4,6 +4,8 @@ The output folder then holds::
 
     enriched_trips/    the trip store
     <report name>/     seven reports, cluster_profiles and ml_summary, as headered CSV
+    run_figures/       row counts, scores per k, the fare model's errors and importances, as headered CSV
+    quarantine/        damaged CSV lines, and later messages without a trip id
     segments.json      the segment model
     fare_model/        the fare model
 
@@ -11,15 +13,17 @@ Each output is replaced whole, so running again, also after a stop, leaves nothi
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.errors import NotEnoughTripsError
 from meterlake.functions.sql_text import literal
 from meterlake.jobs import modelling
-from meterlake.jobs.reporting import save_reports
-from meterlake.models.fares import Scores, evaluate_fare_model
-from meterlake.models.segments import Segmentation, best_segmentation, sweep_segments
+from meterlake.jobs.maintenance import merge_corrections
+from meterlake.jobs.modelling import FARE_MODEL, SEGMENT_MODEL
+from meterlake.jobs.reporting import refresh_reports, save_reports
+from meterlake.models.fares import FareModel, Scores, evaluate_fare_model, evaluation_table, importance_table
+from meterlake.models.segments import Segmentation, SegmentModel, best_segmentation, sweep_segments, sweep_table
 from meterlake.operators.cleaning import Bounds
 from meterlake.operators.enrichment import prepare
 from meterlake.operators.frames import aggregate, project, small_table, union_all
@@ -27,14 +31,15 @@ from meterlake.operators.quality import cleaning_summary
 from meterlake.operators.reports import REPORTS
 from meterlake.session import run_concurrently
 from meterlake.sources.deliveries import Delivery, load_delivery
+from meterlake.sources.files import entry_name
 from meterlake.sources.report_files import ReportFolder
 from meterlake.sources.store import TripStore
 
 logger = logging.getLogger(__name__)
 
 STORE = "enriched_trips"
-SEGMENT_MODEL = "segments.json"
-FARE_MODEL = "fare_model"
+FIGURES = "run_figures"
+QUARANTINE = "quarantine"
 
 
 def run_batch(
@@ -42,14 +47,25 @@ def run_batch(
 ) -> DataFrame:
     """Run the job on the Parquet delivery, or else the CSV one, and list what it saved."""
     delivery = load_delivery(spark, parquet_path, csv_path)
-    store, _ = run_concurrently(
-        spark, [lambda: store_delivery(delivery, f"{output}/{STORE}", bounds), lambda: _log_cleaning(delivery, bounds)]
-    )
+    _withdraw_models(spark, output)
+    storing = partial(store_delivery, delivery, f"{output}/{STORE}", bounds)
+    store, _ = run_concurrently(spark, [storing, partial(_account_for, delivery, output, bounds)])
     trips, folder = store.read(), ReportFolder(spark, output)
     run_concurrently(spark, [lambda: _save_models(trips, output), lambda: save_reports(trips, folder)])
     return list_outputs(spark, output)
 
 
+def update_run(messages: DataFrame, delivery: str, output: str, bounds: Bounds = Bounds()) -> list[str]:
+    """Merge a named delivery of messages into a finished run and refresh its reports; returns the days read again.
+
+    Deliveries may come in any order and more than once. After a stop, the same call brings the store
+    and the reports into agreement again.
+    """
+    store = TripStore(messages.sparkSession, f"{output}/{STORE}")
+    merge_corrections(store, messages, f"{output}/{QUARANTINE}/without_id/delivery={entry_name(delivery)}", bounds)
+    return refresh_reports(store, ReportFolder(store.spark, output))
+
+
 def store_delivery(delivery: Delivery, path: str, bounds: Bounds = Bounds()) -> TripStore:
     """Clean and enrich a delivery, and make it the whole dataset at ``path``."""
     store = TripStore(delivery.trips.sparkSession, path)
@@ -78,9 +94,25 @@ def list_outputs(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _log_cleaning(delivery: Delivery, bounds: Bounds) -> None:
+def _account_for(delivery: Delivery, output: str, bounds: Bounds) -> None:
+    spark = delivery.trips.sparkSession
+    damaged = delivery.set_aside_damaged(f"{output}/{QUARANTINE}/damaged_lines")
     counts = cleaning_summary(delivery.trips, bounds=bounds).first()
     logger.info("The %s delivery has %d trips: kept %d, removed %d (%s%%)", delivery.file_format, *counts)
+    schema = "raw_count bigint, clean_count bigint, removed_count bigint, removed_pct double, damaged_lines bigint"
+    _save_figures(output, row_counts=small_table(spark, [(*counts, damaged)], schema))
+
+
+def _withdraw_models(spark: SparkSession, output: str) -> None:
+    """An earlier run's models and findings must not pass for this one's, should it fail or be stopped."""
+    reason = "a later run has begun to replace its trips"
+    FareModel.withdraw(spark, f"{output}/{FARE_MODEL}", reason)
+    SegmentModel.withdraw(spark, f"{output}/{SEGMENT_MODEL}", reason)
+    folder, figures = ReportFolder(spark, output), ReportFolder(spark, f"{output}/{FIGURES}")
+    for name in {modelling.PROFILES, modelling.SUMMARY}.intersection(folder.names()):
+        folder.clear(name)
+    for name in figures.names():
+        figures.clear(name)
 
 
 def _save_models(trips: DataFrame, output: str) -> None:
@@ -88,21 +120,23 @@ def _save_models(trips: DataFrame, output: str) -> None:
     folder = ReportFolder(spark, output)
 
     def segment_trips() -> Segmentation:
-        best = best_segmentation(sweep_segments(trips))
+        sweep = sweep_segments(trips)
+        best = best_segmentation(sweep)
         best.model.save(spark, f"{output}/{SEGMENT_MODEL}")
         modelling.save_profiles(spark, best, folder)
+        _save_figures(output, segment_scores=sweep_table(spark, sweep))
         return best
 
     def model_fares() -> Scores:
         evaluation = evaluate_fare_model(trips)
         evaluation.model.save(f"{output}/{FARE_MODEL}")
+        importances = importance_table(spark, evaluation.model)
+        _save_figures(output, fare_errors=evaluation_table(spark, evaluation), fare_importances=importances)
         return evaluation.scores
 
-    try:
-        segmentation, scores = run_concurrently(spark, [segment_trips, model_fares])
-    except NotEnoughTripsError:
-        # An earlier run's findings must not pass for this one's.
-        folder.save(modelling.PROFILES, small_table(spark, [], modelling.PROFILES_SCHEMA))
-        folder.save(modelling.SUMMARY, small_table(spark, [], modelling.SUMMARY_SCHEMA))
-        raise
-    modelling.save_summary(spark, segmentation, scores, folder)
+    modelling.save_summary(spark, *run_concurrently(spark, [segment_trips, model_fares]), folder)
+
+
+def _save_figures(output: str, **tables: DataFrame) -> None:
+    for name, table in tables.items():
+        ReportFolder(table.sparkSession, f"{output}/{FIGURES}").save(name, table.coalesce(1))

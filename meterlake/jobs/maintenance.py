@@ -5,38 +5,61 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 
 from meterlake.functions.sql_text import literal
-from meterlake.operators.cleaning import Bounds, meter_times
+from meterlake.operators.cleaning import Bounds, is_valid, meter_times
 from meterlake.operators.enrichment import prepare
-from meterlake.operators.frames import project, union_all
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.frames import aggregate, project, union_all
+from meterlake.operators.joins import KeySet
 from meterlake.operators.revenue import daily_revenue
 from meterlake.operators.versions import latest_versions
+from meterlake.sources.deliveries import conform
 from meterlake.sources.store import TripStore, pickup_days
 from meterlake.workspace import temporary_table
 
+_VERSION = "struct(received_at, message_id)"
+
 
 def merge_corrections(store: TripStore, messages: DataFrame, quarantine_path: str, bounds: Bounds = Bounds()) -> None:
     """Insert, replace, move and void stored trips by the latest message about each trip id.
 
     All stored rows of such an id go, and its latest message is stored if it is a valid trip. Only
     days that lose or gain a row are rewritten. Messages without a trip id replace the table at
-    ``quarantine_path``. Merge batches of messages in the order of their receipt; merging the
-    same batch again changes nothing.
+    ``quarantine_path``. A message counts only if it is later than every one merged before about its
+    trip, voids included, so batches may come in any order and any number of times.
     """
     store.recover()
     messages.where("trip_id IS NULL").write.parquet(quarantine_path, mode="overwrite")
     with (
         temporary_table(latest_versions(messages)) as latest,
-        temporary_table(_superseded(store, latest)) as superseded,
+        temporary_table(known_versions(store, KeySet(latest, "trip_id"))) as known,
+        temporary_table(_outdated(latest, known)) as outdated,
     ):
-        incoming = prepare(latest, bounds)
+        without_effect = KeySet(outdated, "trip_id")
+        winners, superseded = without_effect.others(latest), without_effect.others(known.dropna(subset="pickup_date"))
+        incoming = prepare(winners, bounds)
+        voids = winners.where(f"{is_valid(winners, bounds)} IS NOT TRUE").to(store.voids().schema)
         days = pickup_days(union_all([superseded, incoming]))
-        untouched = store.read(days).join(broadcast_if_small(superseded.select("trip_id")), "trip_id", "left_anti")
-        store.rewrite_days(union_all([untouched, incoming]), days)
+        untouched = KeySet(superseded, "trip_id").others(store.read(days))
+        store.rewrite_days(union_all([untouched, incoming]), days, voids)
+
+
+def known_versions(store: TripStore, ids: KeySet) -> DataFrame:
+    """Per id and day: how many ``copies`` the store has, and the latest ``version``. A void has no day.
+
+    Most messages bring new trips. Finding the few others on four columns leaves so little to join
+    that the full stored rows need not be shuffled by id.
+    """
+    versions = project(union_all([store.read(), store.voids()]), "trip_id", "pickup_date", version=_VERSION)
+    return aggregate(ids.members(versions), "trip_id", "pickup_date", copies="count(*)", version="max(version)")
+
+
+def backfill(store: TripStore, raw: DataFrame, delivery: str, bounds: Bounds = Bounds()) -> None:
+    """Append a delivery of any layout once, and make sure that old and new files read under one schema."""
+    store.append(prepare(conform(raw), bounds), delivery)
+    store.check_layout()
 
 
 def reload_days(store: TripStore, raw: DataFrame, first: date, last: date, bounds: Bounds = Bounds()) -> None:
-    """Build the days from ``first`` to ``last`` anew from raw trips. A day left without trips is emptied.
+    """Build the days from ``first`` to ``last`` anew from raw trips. A day left without trips disappears.
 
     The range is tested on the raw pickup column, so that Parquet can skip the other days' data.
     """
@@ -53,11 +76,10 @@ def compact_store(store: TripStore) -> DataFrame:
     return before.join(after, "pickup_date").join(daily_revenue(store.read()), "pickup_date")
 
 
-def _superseded(store: TripStore, latest: DataFrame) -> DataFrame:
-    """The ids and dates of the stored trips that have a newer message.
-
-    Most messages bring new trips. Finding the few others on two columns usually leaves so little
-    to join that the full stored rows need no shuffle. Repeated ids are folded before they are joined.
-    """
-    stored = store.read().select("trip_id", "pickup_date").distinct()
-    return stored.join(broadcast_if_small(latest.select("trip_id")), "trip_id", "left_semi")
+def _outdated(latest: DataFrame, known: DataFrame) -> DataFrame:
+    """The ids whose latest message is older than what the store knows, or is exactly what it holds."""
+    newest = aggregate(
+        known, "trip_id", known_version="max(version)", stored_rows="sum(IF(pickup_date IS NULL, 0, copies))"
+    )
+    compared = project(latest, "trip_id", version=_VERSION).join(newest, "trip_id")
+    return compared.where("version < known_version OR version = known_version AND stored_rows <= 1").select("trip_id")

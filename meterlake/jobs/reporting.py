@@ -5,23 +5,46 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.sql_text import literal
 from meterlake.operators.charts import report_series
+from meterlake.operators.frames import project, union_all
 from meterlake.operators.reports import REPORTS, Report, shared_totals
 from meterlake.operators.totals import trip_totals
 from meterlake.session import run_concurrently
 from meterlake.sources.files import Ledger, Location, entry_name
 from meterlake.sources.report_files import ReportFolder
+from meterlake.sources.store import TripStore
 from meterlake.workspace import temporary_table
 
+_FIRST_COUNT = "all days"
+
 
 def save_reports(trips: DataFrame, folder: ReportFolder, reports: Sequence[Report] = REPORTS) -> None:
     """Save several reports over enriched trips, which are read once for all of them."""
     with temporary_table(shared_totals(trips)) as totals:
+        _save_from_totals(totals, folder, reports)
+
+
+def refresh_reports(store: TripStore, folder: ReportFolder, reports: Sequence[Report] = REPORTS) -> list[str]:
+    """Save the reports over a store, reading only the days that changed since the last time; returns those days.
 
-        def save(report: Report) -> None:
-            folder.save(report.name, report.of_totals(totals))
+    Each day's unrounded totals are kept inside the store, with a record of the changes that they
+    reflect. That record is written last, so a refresh that was stopped is made up for by the next.
+    """
+    kept = Location(store.spark, store.path) / "_daily_totals" / "days"
+    counted = Ledger(kept / "_changes")
+    news = {_FIRST_COUNT, *store.changes()} - counted.names()
+    days = set(store.days())
+    stale = days if _FIRST_COUNT in news else days & {day for change in news for day in store.changed_days(change)}
 
-        run_concurrently(trips.sparkSession, [partial(save, report) for report in reports])
+    fresh = shared_totals(store.read(stale))
+    writer = fresh.repartition("pickup_date").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(kept.path, mode="overwrite", partitionBy="pickup_date")
+    for change in news:
+        counted.add(change)
+    totals = store.spark.read.schema(fresh.schema).parquet(kept.path)
+    _save_from_totals(totals.where(f"string(pickup_date) IN ({', '.join(map(literal, ['', *days]))})"), folder, reports)
+    return sorted(stale)
 
 
 def chart_data(folder: ReportFolder) -> DataFrame:
@@ -29,6 +52,17 @@ def chart_data(folder: ReportFolder) -> DataFrame:
     return report_series(lambda report: folder.read(report.name, report.schema))
 
 
+def saved_figures(folder: ReportFolder) -> DataFrame:
+    """Every figure of the saved reports, by ``report_name``, ``category`` and ``metric``."""
+
+    def figures(report: Report) -> DataFrame:
+        rows = folder.read(report.name, report.schema).unpivot(report.key, None, "metric", "metric_value")
+        labels = {"report_name": literal(report.build.__name__), "category": f"string({report.key})"}
+        return project(rows, **labels, metric="metric", metric_value="metric_value")
+
+    return union_all(map(figures, REPORTS))
+
+
 class RunningReport:
     """A report that takes in deliveries one by one and never reads a trip twice.
 
@@ -50,3 +84,10 @@ class RunningReport:
             self._counted.add(delivery)
         totals = trips.sparkSession.read.schema(new_totals.schema).parquet(self._totals.path, recursiveFileLookup=True)
         return self._folder.save(self._report.name, self._report.of_totals(totals))
+
+
+def _save_from_totals(totals: DataFrame, folder: ReportFolder, reports: Sequence[Report]) -> None:
+    def save(report: Report) -> None:
+        folder.save(report.name, report.of_totals(totals))
+
+    run_concurrently(totals.sparkSession, [partial(save, report) for report in reports])

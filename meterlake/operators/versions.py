@@ -20,10 +20,13 @@ def latest_versions(messages: DataFrame) -> DataFrame:
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per set of messages that agree in all trip columns.
 
-    A stream's state compares bytes, so the two zeros and the many NaNs get one form each first.
+    Records are compared by the SHA-256 of their JSON text, which is all that a stream's state has to
+    keep. The two zeros and the many NaNs get one form each first.
     """
     comparable = {
         name: f"nanvl({name} + 0D, double('nan'))" if sql_type == "double" else name
         for name, sql_type in TRIP_COLUMNS.items()
     }
-    return project(messages, **comparable).dropDuplicates()
+    text = "to_json(struct(*), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+    records = with_columns(project(messages, **comparable), digest=f"unhex(sha2({text}, 256))")
+    return records.dropDuplicates(["digest"]).drop("digest")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.sql_text import literal
 from meterlake.jobs.batch_run import run_batch
-from meterlake.jobs.maintenance import merge_corrections, reload_days
+from meterlake.jobs.maintenance import backfill, merge_corrections, reload_days
 from meterlake.operators.cleaning import Bounds
 from meterlake.operators.enrichment import prepare
 from meterlake.operators.frames import project
 from meterlake.operators.revenue import daily_revenue
 from meterlake.plans.definitions import ENRICHED_TRIPS, LATEST_MESSAGES, enriched, total
+from meterlake.plans.ingestion import ARCHIVE_IN_STANDARD_LAYOUT
 from meterlake.sources.store import TripStore
 from meterlake.sources.tables import enriched_trips, raw_trips, table_path
 from meterlake.workspace import new_folder
@@ -71,6 +72,16 @@ FROM (SELECT * FROM {ENRICHED_TRIPS} ANTI JOIN trip_feed USING (trip_id)
 """
 
 
+def store_backfill_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips, append the archive in its older layout, and read both back under one schema."""
+    store = _stored(enriched_trips(spark, data_dir))
+    backfill(store, raw_trips(spark, data_dir, "trips_archive"), "archive")
+    return store.read()
+
+
+STORE_BACKFILL_LAYOUT_SQL = f"SELECT * FROM {enriched(f'(FROM trips UNION ALL BY NAME {ARCHIVE_IN_STANDARD_LAYOUT})')}"
+
+
 def store_reload_days(
     spark: SparkSession,
     data_dir: str,

@@ -92,6 +92,7 @@ _TIMED_ARCHIVE = f"""(
     SELECT * REPLACE ({_TIME_FROM_TEXT.format(PICKUP)} AS {PICKUP}, {_TIME_FROM_TEXT.format(DROPOFF)} AS {DROPOFF}),
            {PICKUP} AS pickup_text, {DROPOFF} AS dropoff_text
     FROM trips_archive)"""
+ARCHIVE_IN_STANDARD_LAYOUT = f"(SELECT * EXCLUDE (pickup_text, dropoff_text) FROM {_TIMED_ARCHIVE})"
 
 ARCHIVE_TRIP_CLEANING_SQL = f"""
 SELECT trip_id, pickup_text AS {PICKUP}, dropoff_text AS {DROPOFF}, {PICKUP} AS pickup_datetime,

@@ -1,11 +1,16 @@
 """Starting a Spark session and running work on it."""
 
+import tempfile
+import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # None of these changes a result. The jobs give the same rows in any session, whatever its time zone.
@@ -20,6 +25,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_contexts_with_package = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -51,3 +58,17 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]],
     with ThreadPoolExecutor(threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this library's source to the executors, once per application, so they need not install it."""
+    context = spark.sparkContext
+    package = Path(__file__).resolve().parents[1]
+    if context in _contexts_with_package or not package.is_dir():
+        return
+    archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())) / f"{package.name}-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
+        for source in package.rglob("*.py"):
+            files.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _contexts_with_package.add(context)

@@ -1,29 +1,48 @@
 """Loading a delivery of raw trips into the standard layout, whatever format it came in."""
 
+import logging
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import MissingInputError
+from meterlake.functions.csv_text import whole_number
 from meterlake.functions.sql_text import quoted
 from meterlake.functions.times import clock_reading
-from meterlake.operators.csv_lines import good_records, parse_trip_lines
-from meterlake.operators.frames import aggregate, project, with_columns
-from meterlake.operators.joins import broadcast_if_small
-from meterlake.schema import TRIP_COLUMNS, column_types, require_trip_columns
+from meterlake.operators.cleaning import DEFAULTS
+from meterlake.operators.csv_lines import damaged_lines, good_records
+from meterlake.operators.frames import small_table, union_all, with_columns
+from meterlake.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, column_types, require_trip_columns
+from meterlake.sources.csv_files import csv_lines, parse_csv_files
 from meterlake.sources.files import Location
-from meterlake.workspace import materialize
+from meterlake.sources.parquet_files import read_by_layout
 
-# Spark reports file names percent-encoded, but with a plus sign standing for itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+logger = logging.getLogger(__name__)
+
+# The columns that cleaning tests or fills.
+CLEANED_COLUMNS = {name: kind for name, kind in TRIP_COLUMNS.items() if name in (*REQUIRED_COLUMNS, *DEFAULTS)}
 
 
 class Delivery(NamedTuple):
-    """Raw trips in the standard layout, and the format they were read from."""
+    """Raw trips in the standard layout and their format; for CSV, also the damaged lines and undeclared columns."""
 
     file_format: str
     trips: DataFrame
+    damaged_lines: DataFrame | None = None
+    inferred_columns: tuple[str, ...] = ()
+
+    def set_aside_damaged(self, path: str) -> int:
+        """Make the damaged lines, with their file, text and reason, the table at ``path``; returns their number."""
+        spark, damaged = self.trips.sparkSession, self.damaged_lines
+        if damaged is None:
+            if not Location(spark, path).exists():
+                return 0
+            damaged = small_table(spark, [], "file_name string, status string, line_text string")
+        damaged.write.parquet(path, mode="overwrite")
+        if count := spark.read.parquet(path).count():
+            logger.warning("Set %d damaged lines aside in %s", count, path)
+        return count
 
 
 def load_delivery(spark: SparkSession, parquet_path: str | None, csv_path: str | None = None) -> Delivery:
@@ -31,66 +50,43 @@ def load_delivery(spark: SparkSession, parquet_path: str | None, csv_path: str |
     if parquet_path and Location(spark, parquet_path).matches_any():
         return Delivery("parquet", read_parquet_trips(spark, parquet_path))
     if csv_path and Location(spark, csv_path).matches_any():
-        return Delivery("csv", read_csv_trips(spark, csv_path))
+        return read_csv_delivery(spark, csv_path)
     raise MissingInputError(f"Found no trips, neither as Parquet at {parquet_path} nor as CSV at {csv_path}")
 
 
-def conform(raw: DataFrame) -> DataFrame:
+def conform(raw: DataFrame, as_delivered: Collection[str] = ()) -> DataFrame:
     """Give trips the standard names, types and column order.
 
     An absent optional column is null, and so is a value that does not convert. Further columns
-    follow unchanged.
+    follow unchanged. The columns named in ``as_delivered`` keep their types.
     """
     require_trip_columns(raw)
     delivered = column_types(raw)
-    standard = [
-        f"{_converted(name, delivered.get(name), sql_type)} AS {name}" for name, sql_type in TRIP_COLUMNS.items()
-    ]
+    types = TRIP_COLUMNS | {name: delivered[name] for name in as_delivered if name in delivered}
+    standard = [f"{_converted(name, delivered.get(name), types[name])} AS {name}" for name in TRIP_COLUMNS]
     return raw.selectExpr(*standard, *(quoted(name) for name in raw.columns if name.lower() not in TRIP_COLUMNS))
 
 
 def read_parquet_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trips from Parquet, read by its embedded schema."""
-    return conform(spark.read.parquet(path))
+    """Raw trips from Parquet files, each read by its own columns and types."""
+    return union_all(map(conform, read_by_layout(spark, path)))
 
 
-def read_csv_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trips from a headered CSV file, or from a folder of such files with one layout.
+def read_csv_delivery(
+    spark: SparkSession, path: str, declared: Mapping[str, str] = TRIP_COLUMNS, with_source: bool = False
+) -> Delivery:
+    """The trips and the damaged lines of a CSV file, or of a folder of them, each read by its own header.
 
-    In the standard layout, damaged lines are left out. Files whose header lists other columns
-    are read by those names. Neither needs a pass to infer types.
+    ``declared`` gives SQL types by lower-case column name. The types of all other columns are inferred
+    from all their values, which takes one more pass. ``with_source`` adds each line's ``source_file``.
     """
     lines = csv_lines(spark.read, path)
-    first = lines.first()
-    header = [name.strip('" ').lower() for name in first.line_text.split(",")] if first else []
-    if header != list(TRIP_COLUMNS) and TRIP_COLUMNS.keys() & header:
-        return conform(spark.read.csv(path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True))
-    return good_records(parse_trip_lines(lines.drop("file_name")))
-
-
-def csv_lines(reader: DataFrameReader | DataStreamReader, path: str, **further: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line below ``path``, and any ``further`` named expressions."""
-    return project(reader.text(path, recursiveFileLookup=True), file_name=_FILE_NAME, line_text="value", **further)
-
-
-def numbered_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of every line below ``path``.
-
-    A large file is read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the blocks before.
-    """
-    origin = {"file": "_metadata.file_path", "block": "_metadata.file_block_start"}
-    lines = materialize(csv_lines(spark.read, path, **origin, serial="monotonically_increasing_id()"), "lines")
-    blocks = with_columns(
-        aggregate(lines, *origin, first_serial="min(serial)", block_lines="count(*)"),
-        lines_before="sum(block_lines) OVER (PARTITION BY file ORDER BY block) - block_lines",
-    )
-    return project(
-        lines.join(broadcast_if_small(materialize(blocks, "blocks")), list(origin)),
-        "file_name",
-        line_no="lines_before + serial - first_serial + 1",
-        line_text="line_text",
-    )
+    parsed = parse_csv_files(with_columns(lines, source_file="file") if with_source else lines, declared)
+    records = good_records(parsed).drop("file_name")
+    inferred = tuple(name for name in records.columns if name not in (*declared, "source_file"))
+    # Cleaning needs numbers and times, even of a column that one stray word has made text.
+    usable = [name for name, kind in records.dtypes if kind != "string" or name not in CLEANED_COLUMNS]
+    return Delivery("csv", conform(records, as_delivered=usable), damaged_lines(parsed), inferred)
 
 
 def _converted(column: str, delivered_type: str | None, sql_type: str) -> str:
@@ -99,5 +95,5 @@ def _converted(column: str, delivered_type: str | None, sql_type: str) -> str:
     if sql_type == "timestamp_ntz":
         return clock_reading(column, delivered_type)
     if (delivered_type, sql_type) == ("string", "bigint"):
-        return f"try_cast(regexp_replace({column}, '[.]0*$', '') AS bigint)"
+        return f"try_cast({whole_number(column)} AS bigint)"
     return f"try_cast({column} AS {sql_type})"

@@ -6,7 +6,7 @@ whether it is local, on HDFS or in an object store.
 
 import uuid
 from functools import cached_property
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -63,8 +63,11 @@ class Location:
         draft.write_text(text)
         draft.move_to(self)
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def move_to(self, target: "Location") -> None:
-        self._file_system.mkdirs(target._hadoop_path.getParent())
+        """Rename to a path that is free, in a folder that exists."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
@@ -100,6 +103,9 @@ class Ledger:
     def add(self, name: str) -> None:
         (self._folder / entry_name(name)).write_text("")
 
+    def names(self) -> set[str]:
+        return {unquote(entry.removeprefix(entry_name(""))) for entry in self._folder.names()}
+
 
 def entry_name(name: str) -> str:
     """Any text as one visible file or folder name."""

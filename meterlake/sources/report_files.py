@@ -31,13 +31,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_OPTIONS, **_TIME_FORMATS).csv(path, mode="overwrite", compression="none")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, line_breaks: bool = True) -> DataFrame:
     """Read all files that ``write_csv`` left in a folder.
 
     Spark reads a quoted empty field as null unless null is given another spelling, so it is
-    given a random one, which no text has.
+    given a random one, which no text has. Files can be divided among tasks only if no value holds
+    ``line_breaks``.
     """
-    return spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_CSV_OPTIONS)
+    return reader.csv(path, schema=schema, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
 
 
 class ReportFolder:
@@ -52,6 +54,15 @@ class ReportFolder:
         write_csv(with_columns(report, **figures), (self._root / name).path)
         return self.read(name, report.schema)
 
+    def names(self) -> list[str]:
+        return self._root.names()
+
+    def clear(self, name: str) -> None:
+        """Replace a saved report by its header alone."""
+        folder = self._root / name
+        if folder.names():
+            write_csv(folder.spark.read.csv(folder.path, header=True).where("false"), folder.path)
+
     def read(self, name: str, schema: str | StructType) -> DataFrame:
         """A saved report with the given column types, however many files it has."""
         folder = self._root / name

@@ -5,11 +5,14 @@ Any Parquet reader can use it. Folders that such readers skip hold the bookkeepi
     pickup_date=2023-01-09/   the trips
     _columns/                 the schema, so that no reader has to merge file footers
     _deliveries/              the names of the deliveries that are loaded
+    _voids/                   the latest message about each trip that a message has voided
     _pending/, _applied/      changes that are written out, and which of them are in place
+    _changes/                 the days that each change touches
+    _replaced/                the earlier folders of rewritten days, until someone clears them
 
-A change that could not simply be run again is first written out whole under ``_pending``. Only
-then is it put in place, by steps that may be repeated. The next writer finishes whatever a
-stopped one left. There must be one writer at a time.
+A change is first written out whole under ``_pending``, in its final files. Only then is it put in
+place, by renames that may be repeated. The next writer finishes whatever a stopped one left. There
+must be one writer at a time.
 """
 
 import json
@@ -20,7 +23,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from meterlake.errors import LayoutError, MissingInputError
 from meterlake.functions.sql_text import literal, quoted
@@ -29,11 +32,13 @@ from meterlake.operators.joins import broadcast_if_small
 from meterlake.schema import DROPOFF, PICKUP
 from meterlake.session import run_concurrently, session_settings
 from meterlake.sources.files import Ledger, Location, StagingFolder
+from meterlake.sources.parquet_files import parquet_layouts
 from meterlake.workspace import materialize, temporary_table
 
 logger = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
+VERSION_SCHEMA = "trip_id bigint, received_at timestamp_ntz, message_id bigint"
 
 _DAY_PREFIX = "pickup_date="
 _WRITERS_PER_DAY = 8
@@ -99,6 +104,27 @@ class TripStore:
         """Per pickup date, the numbers of ``files`` and of ``trips``."""
         return aggregate(_rows_per_file(self.read()), "pickup_date", files="count(*)", trips="sum(_file_rows)")
 
+    def voids(self) -> DataFrame:
+        """The id, time of receipt and message id of each message that has voided a trip."""
+        folder = self._root / "_voids"
+        parts = [(folder / name).path for name in folder.names()]
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(*parts)
+
+    def changes(self) -> set[str]:
+        """The names of the changes that were put in place since the dataset was last replaced."""
+        return self._applied.names()
+
+    def changed_days(self, change: str) -> list[str]:
+        """The days that gained or lost trips by a change."""
+        return json.loads((self._root / "_changes" / f"{change}.json").read_text())["changed"]
+
+    def check_layout(self) -> None:
+        """Raise a ``LayoutError`` if the files' footers disagree with each other or with the recorded columns."""
+        recorded = dict(self.read().dtypes)
+        for schema, files in parquet_layouts(self.spark, self.read().inputFiles()):
+            if odd := [field.simpleString() for field in schema if recorded.get(field.name) != _type_of(field)]:
+                raise LayoutError(f"Unlike the store, {files[0]} or a file after it holds {', '.join(odd)}")
+
     def replace(self, trips: DataFrame) -> None:
         """Make ``trips`` the whole dataset. Earlier dates and the record of deliveries go."""
         self._write(_by_day(trips), self._root)
@@ -110,22 +136,21 @@ class TripStore:
         if delivery in self._deliveries:
             logger.info("Delivery %s is already in %s", delivery, self.path)
             return False
-        self._change(_by_day(trips), {"delivery": delivery})
+        self._change(_by_day(trips), delivery=delivery)
         return True
 
     def replace_range(self, trips: DataFrame, first: date, last: date) -> None:
-        """Replace the days from ``first`` to ``last`` by those days of ``trips``, which come from elsewhere.
-
-        Nothing is staged, because after a stop the same call can be made again.
-        """
+        """Replace the days from ``first`` to ``last`` by those days of ``trips``. A day without trips goes."""
         self.recover()
         in_range = trips.where(f"pickup_date BETWEEN {literal(first)} AND {literal(last)}")
-        self._admit_columns(trips.schema)
-        self._overwrite_days(_by_day(in_range), set(self.days(first, last)) - pickup_days(in_range))
+        self._change(_by_day(in_range), replaces=self.days(first, last))
 
-    def rewrite_days(self, trips: DataFrame, days: Collection[str]) -> None:
-        """Make ``trips`` the rows of ``days``. They may derive from the store, read after ``recover``."""
-        self._change(trips, {"days": sorted(days)})
+    def rewrite_days(self, trips: DataFrame, days: Collection[str], voids: DataFrame | None = None) -> None:
+        """Make ``trips`` the rows of ``days``, and record ``voids`` in the same change.
+
+        Both may derive from the store, read after ``recover``.
+        """
+        self._change(_by_day(trips), replaces=days, voids=voids)
 
     def compact(self) -> DataFrame:
         """Bring each day to the fewest files of at most ``rows_per_file`` rows; days that have them stay.
@@ -136,49 +161,65 @@ class TripStore:
         before = materialize(self.file_counts(), "file-counts")
         days = pickup_days(before.where(f"files != ceil(trips / {literal(self.rows_per_file)})"))
         if days:
-            self.rewrite_days(self.read(days), days)
+            with _in_full_files(self.read(days), self.rows_per_file) as packed:
+                self._change(packed, replaces=days, same_trips=True)
         return before
 
     def recover(self) -> None:
         """Finish the change that a stopped writer had written out but not put in place."""
-        pending = self._root / "_pending"
-        for name in pending.names():
-            if name not in self._applied and (pending / name / "change.json").exists():
+        for name in (self._root / "_pending").names():
+            if name not in self._applied and (self._root / "_changes" / f"{name}.json").exists():
                 logger.warning("Finishing an interrupted change to %s", self.path)
                 self._apply(name)
 
-    def _change(self, trips: DataFrame, change: dict) -> None:
+    def _change(
+        self,
+        trips: DataFrame,
+        delivery: str | None = None,
+        replaces: Collection[str] = (),
+        voids: DataFrame | None = None,
+        same_trips: bool = False,
+    ) -> None:
         self._admit_columns(trips.schema)
         staging = StagingFolder(self._root / "_pending")
         self._write(trips, staging / "rows")
-        if "days" in change and (strays := set(_days_in(staging / "rows")) - set(change["days"])):
+        if voids is not None:
+            voids.hint("rebalance").write.parquet((staging / "voids").path)
+        stored, written = set(self.days()), set(_days_in(staging / "rows"))
+        if delivery is None and (strays := stored & written - set(replaces)):
             staging.remove()
             raise ValueError(f"The rows would also replace the day(s) {', '.join(sorted(strays))}")
-        (staging / "change.json").publish_text(json.dumps(change))
+        replaced = stored.intersection(replaces)
+        changed = set() if same_trips else written | replaced
+        change = {"delivery": delivery, "replaced": sorted(replaced), "changed": sorted(changed)}
+        (self._root / "_changes" / f"{staging.name}.json").publish_text(json.dumps(change))
         self._apply(staging.name)
         staging.remove()
 
     def _apply(self, name: str) -> None:
-        staging = self._root / "_pending" / name
-        change = json.loads((staging / "change.json").read_text())
-        rows = staging / "rows"
-        if "delivery" in change:
-            run_concurrently(self.spark, [partial(_move_in, rows / day, self._root / day) for day in rows.names()])
+        staging, earlier = self._root / "_pending" / name, self._root / "_replaced" / name
+        change = json.loads((self._root / "_changes" / f"{name}.json").read_text())
+        replaced, staged = {f"{_DAY_PREFIX}{day}" for day in change["replaced"]}, set((staging / "rows").names())
+        if replaced:
+            earlier.make_folder()
+            replaced -= set(earlier.names())
+
+        def put_in_place(day: str) -> None:
+            if day in replaced:
+                (self._root / day).move_to(earlier / day)
+            if day in staged:
+                _move_in(staging / "rows" / day, self._root / day)
+
+        run_concurrently(self.spark, [partial(put_in_place, day) for day in sorted(replaced | staged)])
+        if (staging / "voids").exists():
+            (self._root / "_voids").make_folder()
+            (staging / "voids").move_to(self._root / "_voids" / name)
+        if change["delivery"] is not None:
             self._deliveries.add(change["delivery"])
-        else:
-            trips = self.spark.read.schema(self._schema()).parquet(rows.path)
-            with _in_full_files(trips, self.rows_per_file) as packed:
-                self._overwrite_days(packed, set(change["days"]) - set(_days_in(rows)))
         self._applied.add(name)
 
-    def _overwrite_days(self, trips: DataFrame, emptied_days: Iterable[str]) -> None:
-        """Overwrite the days that ``trips`` has with its rows, and ``emptied_days`` with none."""
-        self._write(trips, self._root, overwrite="dynamic")
-        for day in emptied_days:
-            trips.drop("pickup_date").limit(0).write.parquet(self._day_folder(day).path, mode="overwrite")
-
-    def _write(self, trips: DataFrame, folder: Location, overwrite: str = "static") -> None:
-        options = {"partitionOverwriteMode": overwrite, "maxRecordsPerFile": self.rows_per_file, **_ENCODING}
+    def _write(self, trips: DataFrame, folder: Location) -> None:
+        options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": self.rows_per_file, **_ENCODING}
         writer = trips.write.options(**options)
         with session_settings(trips.sparkSession, _WRITE_SETTINGS):
             writer.parquet(folder.path, mode="overwrite", partitionBy="pickup_date", compression="snappy")
@@ -203,12 +244,16 @@ class TripStore:
         """Add new columns to the schema, and refuse a known one under another type."""
         fields = {field.name.lower(): field for field in self._schema() or []}
         for field in incoming:
-            stored_type = fields.setdefault(field.name.lower(), field).dataType.simpleString()
-            if stored_type != field.dataType.simpleString():
-                raise LayoutError(f"{field.name} is stored as {stored_type}, not {field.dataType.simpleString()}")
+            stored_type = _type_of(fields.setdefault(field.name.lower(), field))
+            if stored_type != _type_of(field):
+                raise LayoutError(f"{field.name} is stored as {stored_type}, not {_type_of(field)}")
         self._record_columns(StructType(list(fields.values())))
 
 
+def _type_of(field: StructField) -> str:
+    return field.dataType.simpleString()
+
+
 def _by_day(trips: DataFrame) -> DataFrame:
     """Gather each day's trips in a few tasks, so that not every task writes a sliver of every day.
 
@@ -241,8 +286,7 @@ def _move_in(staged: Location, day: Location) -> None:
         staged.move_to(day)
         return
     for file in staged.names():
-        if not (day / file).exists():
-            (staged / file).move_to(day / file)
+        (staged / file).move_to(day / file)
 
 
 def _days_in(folder: Location) -> list[str]:

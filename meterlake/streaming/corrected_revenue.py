@@ -1,47 +1,62 @@
 """Daily revenue in which each trip counts once, in its latest version.
 
 Taking back a replaced version means knowing what it was, which a streaming aggregation does not
-tell. So the job keeps two tables, each with one folder per micro-batch: a narrow log of the
-versions seen, and the daily totals after that batch. A batch reads only what earlier batches
-wrote and overwrites only its own folders, so it can be repeated. Only the trips that a batch
-mentions are regrouped.
+tell. So the job keeps each trip's current version in Spark's state store, one packed row per range
+of neighbouring trip ids. A micro-batch reads only the ranges that it mentions, however long the
+stream has run, and yields the take-backs and the additions in one pass. Their sums move the daily
+totals, which are saved per micro-batch so that one can be repeated.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from meterlake.functions.numbers import EXACT_TYPE, exact_sum, rounded
+from meterlake.functions.times import as_utc
 from meterlake.operators.cleaning import is_valid
-from meterlake.operators.frames import aggregate, project, union_all, with_columns
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.frames import aggregate, project, union_all
 from meterlake.schema import PICKUP
+from meterlake.session import ship_package
 from meterlake.sources.report_files import ReportFolder
-from meterlake.streaming.runner import StreamJob
+from meterlake.streaming.runner import LARGE_STATE, StreamJob
 from meterlake.streaming.sinks import batch_folder, read_output, write_batch
 
 REPORT = "corrected_daily_revenue"
+ID_RANGE_BITS = 9
 
-_VERSIONS = "trip_versions"
-_VERSIONS_SCHEMA = (
-    "trip_id bigint, received_at timestamp_ntz, message_id bigint, pickup_date date, amount double,"
-    " resent boolean, batch bigint"
-)
 _TOTALS = "daily_totals"
 _TOTALS_SCHEMA = f"pickup_date date, trip_count bigint, resent_trips bigint, amount_sum {EXACT_TYPE}"
 
+# What is remembered of a trip. The first three fields order the versions.
+_VERSION = np.dtype(
+    [(name, "<i8") for name in ("trip_id", "received", "message_id")]
+    + [("day", "<i4"), ("amount", "<f8"), ("valid", "?"), ("resent", "?")]
+)
+
 
 def start_corrected_revenue(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep daily totals right while later messages replace, move or void trips. Any order of arrival will do."""
+    ship_package(job.spark)
     versions = project(
         messages.where("trip_id IS NOT NULL"),
         "trip_id",
-        "received_at",
         "message_id",
-        pickup_date=f"IF({is_valid(messages)}, date({PICKUP}), NULL)",
+        id_range=f"shiftright(trip_id, {ID_RANGE_BITS})",
+        received=f"unix_micros({as_utc('received_at')})",
+        day=f"coalesce(unix_date(date({PICKUP})), 0)",
         amount="total_amount",
+        valid=f"{is_valid(messages)} IS TRUE",
         resent="false",
     )
-    return job.start(REPORT, versions.writeStream.foreachBatch(lambda batch, batch_id: _take_in(job, batch, batch_id)))
+    by_range = versions.mapInPandas(_latest_per_task, versions.schema.toNullable()).groupBy("id_range")
+    schema = "day int, amount double, resent boolean, sign int"
+    changes = by_range.applyInPandasWithState(_replace_versions, schema, "versions binary", "append", "NoTimeout")
+    sink = changes.writeStream.foreachBatch(lambda batch, batch_id: _move_totals(job, batch, batch_id))
+    return job.start(REPORT, sink, LARGE_STATE)
 
 
 def corrected_revenue(job: StreamJob) -> DataFrame:
@@ -50,47 +65,56 @@ def corrected_revenue(job: StreamJob) -> DataFrame:
     return ReportFolder(job.spark, job.folder).read(REPORT, schema)
 
 
-def _take_in(job: StreamJob, versions: DataFrame, batch_id: int) -> None:
-    write_batch(_current(versions), job.path(_VERSIONS), batch_id)
-    log = read_output(job, _VERSIONS, _VERSIONS_SCHEMA)
-    arrived = log.where(f"batch = {batch_id}")
-    earlier = log.where(f"batch < {batch_id}").join(broadcast_if_small(arrived.select("trip_id")), "trip_id", "semi")
-    parts = [
-        read_output(job, batch_folder(_TOTALS, batch_id - 1), _TOTALS_SCHEMA),
-        _daily_totals(_current(earlier), sign=-1),
-        _daily_totals(_current(union_all([earlier, arrived])), sign=1),
-    ]
+def _latest_per_task(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold each trip's messages before the shuffle, so that a trip with very many burdens no single task."""
+    for frame in frames:
+        latest = pd.DataFrame(_latest(_records(frame)))
+        yield latest.assign(id_range=latest.trip_id.to_numpy() >> ID_RANGE_BITS)
+
+
+def _replace_versions(_id_range: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one range's versions. Yields each valid version that goes with sign -1, and each that comes with 1."""
+    current = np.frombuffer(state.get[0] if state.exists else b"", _VERSION)
+    for frame in frames:
+        arrived, earlier = _records(frame), current
+        current = _latest(np.concatenate([earlier, arrived]))
+        going, coming = (some[some["valid"] & np.isin(some["trip_id"], arrived["trip_id"])] for some in (earlier, current))
+        both, signs = np.concatenate([going, coming]), np.repeat(np.int32([-1, 1]), [len(going), len(coming)])
+        yield pd.DataFrame({"day": both["day"], "amount": both["amount"], "resent": both["resent"], "sign": signs})
+    state.update((current.tobytes(),))
+
+
+def _records(frame: pd.DataFrame) -> np.ndarray:
+    records = np.empty(len(frame), _VERSION)
+    for name in _VERSION.names:
+        records[name] = frame[name].to_numpy()
+    return records
+
+
+def _latest(versions: np.ndarray) -> np.ndarray:
+    """Each trip's latest version, marked as re-sent if there is another."""
+    ordered = versions[np.lexsort([versions[name] for name in reversed(_VERSION.names[:3])])]
+    same_trip = ordered["trip_id"][1:] == ordered["trip_id"][:-1]
+    ordered["resent"][1:] |= same_trip
+    return np.delete(ordered, np.flatnonzero(same_trip))
+
+
+def _move_totals(job: StreamJob, changes: DataFrame, batch_id: int) -> None:
+    moves = aggregate(
+        changes,
+        "date_from_unix_date(day) AS pickup_date",
+        trip_count="sum(sign)",
+        resent_trips="sum(IF(resent, sign, 0))",
+        amount_sum=exact_sum("amount", times="sign"),
+    )
     totals = aggregate(
-        union_all(parts),
+        union_all([moves, read_output(job, batch_folder(_TOTALS, batch_id - 1), _TOTALS_SCHEMA)]),
         "pickup_date",
         trip_count="sum(trip_count)",
         resent_trips="sum(resent_trips)",
         amount_sum=f"CAST(sum(amount_sum) AS {EXACT_TYPE})",
     )
-    write_batch(totals.where("trip_count > 0"), job.path(_TOTALS), batch_id)
+    write_batch(totals.where("trip_count > 0").coalesce(1), job.path(_TOTALS), batch_id)
     saved = read_output(job, batch_folder(_TOTALS, batch_id), _TOTALS_SCHEMA)
     report = project(saved, "pickup_date", "trip_count", "resent_trips", daily_revenue=rounded("amount_sum"))
     ReportFolder(job.spark, job.folder).save(REPORT, report)
-
-
-def _current(versions: DataFrame) -> DataFrame:
-    """Each trip's latest version, marked as re-sent if there is another.
-
-    Two versions per trip tell both. Each task cuts its rows down to those two before the shuffle,
-    so a trip with very many messages burdens no single task.
-    """
-    newest_first = "OVER (PARTITION BY trip_id ORDER BY received_at DESC, message_id DESC)"
-    latest_two = with_columns(versions, recency=f"row_number() {newest_first}").where("recency <= 2")
-    marked = with_columns(latest_two, resent=f"resent OR lead(recency) {newest_first} IS NOT NULL")
-    return marked.where("recency = 1").drop("recency")
-
-
-def _daily_totals(versions: DataFrame, sign: int) -> DataFrame:
-    """What these versions add to their days, or with sign -1 what their going takes away."""
-    return aggregate(
-        versions.where("pickup_date IS NOT NULL"),
-        "pickup_date",
-        trip_count=f"{sign} * count(*)",
-        resent_trips=f"{sign} * count_if(resent)",
-        amount_sum=exact_sum("amount", times=str(sign)),
-    )

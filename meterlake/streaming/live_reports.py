@@ -1,15 +1,18 @@
 """Reports that stay current while trips arrive. Every message counts, re-sent and corrected ones too."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.times import as_utc
+from meterlake.operators.cleaning import is_valid
 from meterlake.operators.enrichment import PLAUSIBLE_SPEED, prepare
 from meterlake.operators.frames import aggregate, evaluate_once, project, with_columns
 from meterlake.operators.joins import broadcast_if_small
-from meterlake.operators.quality import cleaning_summary
+from meterlake.operators.quality import REMOVED_PCT
 from meterlake.operators.reports import Report
-from meterlake.operators.totals import MEAN_DISTANCE, REVENUE, trip_totals
+from meterlake.operators.totals import MEAN_DISTANCE, REVENUE, TOTALS, trip_totals
 from meterlake.schema import PICKUP
 from meterlake.sources.report_files import ReportFolder
 from meterlake.streaming.runner import StreamJob
@@ -39,17 +42,11 @@ def current_report(job: StreamJob, report: Report) -> DataFrame:
 
 def start_zone_demand(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     """Count on-time trips, their revenue and mean distance per pickup zone and clock hour."""
-    hourly = _in_windows(prepare(messages.where(ON_TIME)), minutes=60, every=60)
-    demand = project(
-        trip_totals(hourly, "window_start", "window_end", "pulocationid"),
-        "window_start",
-        "pulocationid",
-        "trip_count",
-        total_revenue=REVENUE,
-        avg_distance=MEAN_DISTANCE,
-    )
-    sink = window_sink(demand, job.path(ZONE_DEMAND), ["pulocationid"])
-    return job.start_aggregation(ZONE_DEMAND, sink, busy_groups=500)
+    trips = project(prepare(messages.where(ON_TIME)), "pickup_datetime", "pulocationid", "total_amount", "trip_distance")
+    hourly = _in_windows(trips, minutes=60, every=60)
+    figures = {"trip_count": "trip_count", "total_revenue": REVENUE, "avg_distance": MEAN_DISTANCE}
+    totals = _totals_by("pulocationid", "trip_count", "amount_sum", "distance_sum")
+    return job.start(ZONE_DEMAND, window_sink(hourly, job.path(ZONE_DEMAND), totals, figures, ["pulocationid"]))
 
 
 def zone_demand(job: StreamJob) -> DataFrame:
@@ -68,16 +65,10 @@ def start_borough_speed(messages: DataFrame, job: StreamJob, zones: DataFrame) -
     boroughs = broadcast_if_small(project(zones, "borough", pulocationid="locationid"))
     speeds = project(prepare(messages.where(ON_TIME)), "pickup_datetime", "pulocationid", "avg_speed_mph")
     located = evaluate_once(speeds).where(PLAUSIBLE_SPEED).join(boroughs, "pulocationid", "left")
-    windows = aggregate(
-        _in_windows(located, minutes=30, every=10),
-        "window_start",
-        "window_end",
-        "borough",
-        trip_count="count(*)",
-        avg_speed="avg(avg_speed_mph)",
-    )
-    sink = window_sink(windows.drop("window_end"), job.path(BOROUGH_SPEED), ["borough"])
-    return job.start_aggregation(BOROUGH_SPEED, sink, busy_groups=100)
+    windows = _in_windows(located, minutes=30, every=10)
+    figures = {"trip_count": "speed_count", "avg_speed": "double(speed_sum) / speed_count"}
+    totals = _totals_by("borough", "speed_count", "speed_sum")
+    return job.start(BOROUGH_SPEED, window_sink(windows, job.path(BOROUGH_SPEED), totals, figures, ["borough"]))
 
 
 def borough_speed(job: StreamJob) -> DataFrame:
@@ -86,14 +77,13 @@ def borough_speed(job: StreamJob) -> DataFrame:
 
 
 def start_cleaning_monitor(messages: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Count the messages that cleaning keeps and removes per hour of receipt.
-
-    The state is one row per hour, so it needs no watermark and messages may come in any order.
-    """
-    received = with_columns(messages, received=as_utc("received_at"))
-    hours = cleaning_summary(received, "window(received, '1 hour') AS window")
-    rows = with_columns(hours, window_start="window.start").drop("window")
-    return job.start_aggregation(CLEANING_MONITOR, window_sink(rows, job.path(CLEANING_MONITOR)), busy_groups=4)
+    """Count the messages that cleaning keeps and removes per hour of receipt."""
+    checked = project(messages, received=as_utc("received_at"), valid=is_valid(messages))
+    hours = project(checked, "valid", window_start="window(received, '1 hour').start")
+    counts = {"raw_count": "count(*)", "clean_count": "count_if(valid)"}
+    figures = {**{name: name for name in counts}, "removed_count": "raw_count - clean_count", "removed_pct": REMOVED_PCT}
+    sink = window_sink(hours, job.path(CLEANING_MONITOR), lambda rows: aggregate(rows, "window_start", **counts), figures)
+    return job.start(CLEANING_MONITOR, sink)
 
 
 def cleaning_monitor(job: StreamJob) -> DataFrame:
@@ -102,16 +92,10 @@ def cleaning_monitor(job: StreamJob) -> DataFrame:
     return read_windows(job, CLEANING_MONITOR, columns)
 
 
-def _in_windows(on_time: DataFrame, minutes: int, every: int) -> DataFrame:
-    """One row per trip and window of its pickup, with a watermark that frees the state of finished windows.
+def _in_windows(trips: DataFrame, minutes: int, every: int) -> DataFrame:
+    """One row per trip and window of its pickup."""
+    return with_columns(trips, window_start=f"window(pickup_datetime, '{minutes} minutes', '{every} minutes').start")
+
 
-    The watermark drops no trip. It never sees a pickup dated in the future, and while messages
-    come in order of receipt it stays behind every window that an on-time trip can still fall in.
-    It starts at 1970, so earlier windows count as ending just after.
-    """
-    windowed = with_columns(
-        with_columns(on_time, window=f"window(pickup_datetime, '{minutes} minutes', '{every} minutes')"),
-        window_start="window.start",
-        window_end="greatest(window.end, timestamp_seconds(1))",
-    )
-    return windowed.drop("window").withWatermark("window_end", f"{MAX_DELAY_MINUTES + minutes} minutes")
+def _totals_by(key: str, *names: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda trips: aggregate(trips, "window_start", key, **{name: TOTALS[name] for name in names})

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.functions.numbers import EXACT_TYPE, exact_sum, rounded
 from meterlake.jobs.maintenance import merge_corrections
 from meterlake.operators.cleaning import is_valid
-from meterlake.operators.csv_lines import IS_OK, damaged_lines, good_records, parse_trip_lines
+from meterlake.operators.csv_lines import IS_OK, damaged_lines, good_records
 from meterlake.operators.enrichment import prepare
 from meterlake.operators.frames import aggregate
 from meterlake.operators.versions import distinct_records
 from meterlake.schema import TRIP_COLUMNS, as_schema
+from meterlake.sources.csv_files import parse_csv_files
 from meterlake.sources.store import TripStore
 from meterlake.streaming.runner import LARGE_STATE, StreamJob
 from meterlake.streaming.sinks import batch_folder, batch_name, read_output, table_sink, write_batch
@@ -37,7 +38,7 @@ def start_store_loader(messages: DataFrame, job: StreamJob, store: TripStore) ->
 
 
 def start_store_merger(messages: DataFrame, job: StreamJob, store: TripStore) -> StreamingQuery:
-    """Merge new, corrected and voided trips into an existing store. Messages must come in order of receipt.
+    """Merge new, corrected and voided trips into an existing store, in whatever order they come.
 
     Each micro-batch rewrites the days it touches, so this suits a slow pace such as once an hour.
     """
@@ -49,15 +50,18 @@ def start_store_merger(messages: DataFrame, job: StreamJob, store: TripStore) ->
 
 
 def start_csv_loader(lines: DataFrame, job: StreamJob, store: TripStore) -> StreamingQuery:
-    """Load the lines of new CSV files into the store, quarantine the damaged ones and count each file's fate."""
+    """Load new CSV files into the store by their headers, quarantine damaged lines and count each file's fate.
+
+    Unknown columns stay text, since a type inferred from the first files need not fit the next.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+        with cached(parse_csv_files(batch, infer=False)) as parsed:
             write_batch(_file_totals(parsed), job.path(FILE_TOTALS), batch_id)
             write_batch(damaged_lines(parsed), job.path(QUARANTINE), batch_id)
             store.append(prepare(good_records(parsed).drop("file_name")), batch_name(batch, batch_id))
 
-    return job.start("csv_loader", parse_trip_lines(lines).writeStream.foreachBatch(load))
+    return job.start("csv_loader", lines.writeStream.foreachBatch(load))
 
 
 def loaded_files(job: StreamJob) -> DataFrame:
@@ -74,7 +78,8 @@ def loaded_files(job: StreamJob) -> DataFrame:
 def start_distinct_trips(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     """Append each valid trip record once, however often and however much later it is sent again.
 
-    No watermark could bound the state without letting late copies through, so it is kept on disk.
+    No watermark could bound the state without letting late copies through, so it is kept on disk,
+    at 32 bytes a record.
     """
     records = distinct_records(messages.where(is_valid(messages)))
     return job.start(DISTINCT_TRIPS, table_sink(records, job.path(DISTINCT_TRIPS)), LARGE_STATE)

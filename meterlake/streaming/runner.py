@@ -1,6 +1,5 @@
 """Opening file streams and starting queries on them."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -10,11 +9,10 @@ from pyspark.sql.types import StructType
 
 from meterlake.schema import FEED_COLUMNS, as_schema
 from meterlake.session import session_settings
-from meterlake.sources.deliveries import conform, csv_lines
+from meterlake.sources.csv_files import csv_lines
+from meterlake.sources.deliveries import conform
 from meterlake.sources.files import Location
 
-logger = logging.getLogger(__name__)
-
 _MIN_STATE_PARTITIONS = 8
 
 # For state that grows with the messages: keep it on disk and checkpoint only what changed.
@@ -67,14 +65,13 @@ def read_feed(
 ) -> DataFrame:
     """Follow a folder of Parquet messages, or read one such file, as a stream in the standard layout.
 
-    The schema defaults to that of the files which are there, or to the standard one while there are
-    none. Unless ``files_per_batch`` is set, all waiting files form one micro-batch, so the order of
-    the files in a backlog does not matter.
+    The schema defaults to all columns of the files which are there, or to the standard one while there
+    are none. Unless ``files_per_batch`` is set, all waiting files form one micro-batch.
     """
     source = Location(spark, path)
     if schema is None:
         nothing_yet = source.is_folder() and not source.names()
-        schema = as_schema(FEED_COLUMNS) if nothing_yet else spark.read.parquet(path).schema
+        schema = as_schema(FEED_COLUMNS) if nothing_yet else spark.read.parquet(path, mergeSchema=True).schema
     reader = _file_stream(spark, files_per_batch).schema(schema)
     if not source.is_folder():
         # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
@@ -84,26 +81,15 @@ def read_feed(
 
 
 def watch_csv(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of CSV files as a stream of ``file_name`` and ``line_text``."""
+    """Follow a folder of CSV files as a stream of their lines."""
     return csv_lines(_file_stream(spark, files_per_batch), path)
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until the queries end. If one fails, stop the others and raise its error.
-
-    Meanwhile, warn of micro-batches in which a watermark turned rows away. That happens only if
-    files do not arrive in order of receipt.
-    """
-    checked = {}
+    """Wait until the queries end. If one fails, stop the others and raise its error."""
     try:
-        ended = False
-        while not ended:
-            ended = all([query.awaitTermination(timeout=1) for query in queries])
-            for progress in filter(None, (query.lastProgress for query in queries)):
-                is_new = checked.get(progress.id) != progress.batchId
-                checked[progress.id] = progress.batchId
-                if is_new and any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                    logger.warning("Batch %d held messages out of order, which were not counted", progress.batchId)
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
     finally:
         for query in queries:
             query.stop()

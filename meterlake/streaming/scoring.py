@@ -20,7 +20,7 @@ from meterlake.operators.frames import aggregate, small_table, with_columns
 from meterlake.sources.files import Location
 from meterlake.streaming.runner import StreamJob
 from meterlake.streaming.sinks import read_output, table_sink
-from meterlake.workspace import cached
+from meterlake.workspace import temporary_table
 
 SCORED_TRIPS = "scored_trips"
 SEGMENT_STATES = "segment_states"
@@ -51,12 +51,14 @@ class SegmentState:
     as_of: int | None = None
 
     def after(self, cohort: DataFrame, half_life: timedelta) -> "SegmentState":
-        """Take in new trips one day of receipt at a time, so that a backlog moves the centres as daily runs would."""
-        trips = with_columns(cohort, received=whole_seconds("received_at"))
-        days = aggregate(trips, "date(received_at)", first="min(received)", last="max(received)")
-        state = self
-        for _, first, last in sorted(days.collect()):
-            state = state._moved(trips.where(f"received BETWEEN {first} AND {last}"), first, last, half_life)
+        """Take in new trips one day of receipt at a time, so that a backlog moves the centres as daily runs would.
+
+        The trips are written out by day first, so that each step reads only its own.
+        """
+        state, received = self, {"received": whole_seconds("received_at"), "day": "date(received_at)"}
+        with temporary_table(with_columns(cohort, **received), "day") as trips:
+            for day, first, last in sorted(aggregate(trips, "day", first="min(received)", last="max(received)").collect()):
+                state = state._moved(trips.where(f"day = {literal(day)}"), first, last, half_life)
         return state
 
     def _moved(self, trips: DataFrame, first: int, last: int, half_life: timedelta) -> "SegmentState":
@@ -99,8 +101,7 @@ def start_segment_refresh(
 
     def move_centres(batch: DataFrame, batch_id: int) -> None:
         if not state_after(batch_id + 1).exists():
-            with cached(batch) as cohort:
-                SegmentState.load(state_after(batch_id)).after(cohort, half_life).save(state_after(batch_id + 1))
+            SegmentState.load(state_after(batch_id)).after(batch, half_life).save(state_after(batch_id + 1))
 
     if not state_after(0).exists():
         SegmentState(model).save(state_after(0))

@@ -1,12 +1,13 @@
 """Sinks that give the same result when Spark repeats a micro-batch after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterlake.functions.sql_text import literal
 from meterlake.functions.times import utc_clock
-from meterlake.operators.frames import project, with_columns
+from meterlake.operators.frames import aggregate, project, with_columns
 from meterlake.operators.reports import Report
 from meterlake.sources.files import Location
 from meterlake.sources.report_files import ReportFolder
@@ -52,28 +53,46 @@ def report_sink(totals: DataFrame, report: Report, folder: ReportFolder) -> Data
     return totals.writeStream.outputMode("complete").foreachBatch(save)
 
 
-def window_sink(windows: DataFrame, path: str, keys: Sequence[str] = ()) -> DataStreamWriter:
-    """Keep a Parquet table at one current row per keys and ``window_start``, which is saved as a clock reading.
+def window_sink(
+    rows: DataFrame,
+    path: str,
+    totals: Callable[[DataFrame], DataFrame],
+    figures: Mapping[str, str],
+    keys: Sequence[str] = (),
+) -> DataStreamWriter:
+    """Keep a Parquet table of ``figures`` per ``keys`` and ``window_start``, which is saved as a clock reading.
 
-    Append mode would withhold the newest windows until later messages close them. So changed rows
-    go to a log, and each day they touch is written anew from that day's log.
+    ``totals`` turns a micro-batch into counts and sums per window and keys. They are added to the
+    totals saved for the days that they touch, so no watermark is needed, no message comes too late,
+    and a micro-batch reads nothing of other days. Each day's totals alternate between two slots:
+    the one that a micro-batch starts from is still there should it be repeated.
     """
-    log_path = f"{path}_updates"
-    newest_first = f"PARTITION BY {', '.join(['window_date', 'window_start', *keys])} ORDER BY batch DESC"
+    saved, groups = f"{path}_totals", ["window_date", "window_start", *keys]
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_columns(batch, window_date="date(window_start)", batch=f"{batch_id}L")) as changed:
-            days = [row.day for row in project(changed, day="string(window_date)").distinct().collect()]
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark, by_clock = batch.sparkSession, with_columns(totals(batch), window_start=utc_clock("window_start"))
+        with cached(with_columns(by_clock, window_date="date(window_start)", batch=f"{batch_id}L", slot="0")) as arrived:
+            days = [row.day for row in project(arrived, day="string(window_date)").distinct().collect()]
             if not days:
                 return
-            _overwrite_partitions(changed.repartition("window_date"), log_path, "window_date", "batch")
-        reader = batch.sparkSession.read.schema(changed.schema).option("basePath", log_path)
-        log = reader.parquet(*(f"{log_path}/window_date={day}" for day in days)).repartition("window_date")
-        current = with_columns(log, recency=f"row_number() OVER ({newest_first})").where("recency = 1")
-        _overwrite_partitions(current.drop("recency", "batch"), path, "window_date")
 
-    by_clock = with_columns(windows, window_start=utc_clock("window_start"))
-    return by_clock.writeStream.outputMode("update").foreachBatch(publish)
+            def read(parts: list[str]) -> DataFrame:
+                folders = (f"{saved}/window_date={part}" for part in parts)
+                reader = spark.read.schema(arrived.schema)
+                return (reader.option("basePath", saved) if parts else reader).parquet(*folders)
+
+            known = [day for day in days if Location(spark, f"{saved}/window_date={day}").exists()]
+            before = read(known).where(f"batch < {batch_id}")
+            slots = dict(aggregate(before, "string(window_date)", slot="max_by(slot, batch)").collect()) if known else {}
+            sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in by_clock.dtypes if name not in groups}
+            both = arrived.unionByName(read([f"{day}/slot={slot}" for day, slot in slots.items()]))
+            in_first_slot = ", ".join(literal(day) for day in ["", *slots] if not slots.get(day))
+            place = {"batch": f"{batch_id}L", "slot": f"int(string(window_date) IN ({in_first_slot}))"}
+            _overwrite_partitions(with_columns(aggregate(both, *groups, **sums), **place), saved, "window_date", "slot")
+        current = read([f"{day}/slot={1 - slots.get(day, 1)}" for day in days])
+        _overwrite_partitions(project(current, *groups, **figures), path, "window_date")
+
+    return rows.writeStream.foreachBatch(add)
 
 
 def read_windows(job: StreamJob, name: str, columns: str) -> DataFrame:
@@ -82,4 +101,5 @@ def read_windows(job: StreamJob, name: str, columns: str) -> DataFrame:
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(columns))
+    writer = rows.repartition(*columns).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(columns))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from meterlake import build_session
-from tests.records import write_odd_tables, write_tables
+from tests.records import write_odd_tables, write_plausible_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -25,14 +25,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def _tables(tmp_path_factory, name: str, trips: int) -> str:
+    """A folder of ``TEST_DATA_DIR`` or, where that is not set, as many made-up trips."""
+    if "TEST_DATA_DIR" in os.environ:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return write_plausible_tables(tmp_path_factory.mktemp("tables"), trips)
+
+
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_tables(tmp_path_factory) -> str:
+    return _tables(tmp_path_factory, "sf0.001", 3_000)
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_tables(tmp_path_factory) -> str:
+    return _tables(tmp_path_factory, "sf0.01", 30_000)
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.schema import DROPOFF, FEED_COLUMNS, PICKUP, TRIP_COLUMNS, as_schema
+from meterlake.schema import DROPOFF, FEED_COLUMNS, PICKUP, ROUTE, TRIP_COLUMNS, as_schema
 
 LINE_COLUMNS = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 ZONE_COLUMNS = {"locationid": "bigint", "borough": "string", "zone_name": "string", "service_zone": "string"}
@@ -83,6 +83,50 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+LAYOUT_TRIPS = [(None, 2.0, 15.0), (1, 2.0, 15.0), (2, 2.0, 15.0), (3, 2.0, 15.0)]
+
+
+def write_layouts(folder: Path) -> str:
+    """Four CSV files with one trip each, in four layouts. The short one also has a line that is cut off."""
+    names, swap = list(TRIP_COLUMNS), {"trip_distance": "total_amount", "total_amount": "trip_distance"}
+    layouts = {"no_id": names[1:], "plain": names, "short": names[:18], "swapped": [swap.get(n, n) for n in names]}
+    for number, (name, columns) in enumerate(layouts.items()):
+        lines = [",".join(columns).upper(), ",".join(str(trip(trip_id=number)[column]) for column in columns)]
+        (folder / f"{name}.csv").write_text("\n".join(lines + ["cut sho"] * (name == "short")))
+    return str(folder)
+
+
+def plausible_trip(draw: random.Random, trip_id: int, first_day: str, days: int) -> dict:
+    """A trip of a busy or a quiet hour, whose fare follows from its distance and duration."""
+    hour = draw.choice([*range(24), *[8, 9, 17, 18] * 4]) + draw.random()
+    pickup = datetime.fromisoformat(first_day) + timedelta(days=draw.randrange(days), seconds=int(3600 * hour))
+    miles = round(draw.uniform(14, 20) if draw.random() < 0.1 else draw.lognormvariate(0.5, 0.5), 2)
+    seconds = int(miles / draw.uniform(9, 13) / (1 + miles / 15) * 3600)
+    amount = round(4 + 2.5 * miles + seconds / 150 + draw.random(), 2) * (draw.random() > 0.04)
+    choices = {"payment_type": [1, 1, 1, 2], "passenger_count": [1.0, 1.0, 2.0], **dict.fromkeys(ROUTE, range(1, 9))}
+    picked = {name: draw.choice(options) for name, options in choices.items()}
+    return trip(pickup, seconds, trip_id=trip_id, trip_distance=miles, total_amount=amount, **picked)
+
+
+def write_plausible_tables(folder: Path, count: int) -> str:
+    """Tables of ``count`` ordinary trips and the deliveries around them."""
+    draw = random.Random(count)
+
+    def some(number: int, first_id: int, first_day: str, days: int) -> list[dict]:
+        return [plausible_trip(draw, first_id + n, first_day, days) for n in range(number)]
+
+    later = some(count * 7 // 31, count - 20, "2023-02-01", 7)
+    feed = [{"message_id": n, "received_at": sent[DROPOFF] + timedelta(minutes=2), **sent} for n, sent in enumerate(later)]
+    lines = numbered_lines({"december.csv": [HEADER, *(csv_line(**sent) for sent in some(200, 0, "2022-12-01", 31))]})
+    archive = [
+        old | {PICKUP: str(old[PICKUP]), DROPOFF: str(old[DROPOFF]), "passenger_count": 1, "ratecodeid": 1}
+        for old in some(200, 0, "2018-06-01", 30)
+    ]
+    zones = [{"locationid": n, "borough": "NS"[n % 2], "zone_name": f"Zone {n}"} for n in range(1, 9)]
+    trips = some(count, 0, "2023-01-01", 31)
+    return write_tables(folder, trips=trips, trip_feed=feed, trip_csv_lines=lines, trips_archive=archive, zones=zones)
+
+
 def odd_trip(draw: random.Random) -> dict:
     """A trip from few, awkward values, so that ties, limits, blanks and clock changes all come up."""
     day = draw.choice(["2023-01-08", "2023-01-09", "2023-01-15", "2023-01-16", "2023-03-12", "1969-12-31"])

@@ -6,8 +6,10 @@ import pytest
 
 from meterlake import TripStore, prepare
 from meterlake.cli import main
-from meterlake.errors import NotEnoughTripsError
+from meterlake.errors import MissingInputError, NotEnoughTripsError
 from meterlake.jobs.batch_run import list_outputs, run_batch
+from meterlake.models.fares import FareModel
+from meterlake.models.segments import SegmentModel
 from meterlake.operators.reports import REPORTS
 from meterlake.sources.report_files import ReportFolder
 from meterlake.sources.tables import enriched_trips, table_path
@@ -42,9 +44,17 @@ def test_the_whole_job_replaces_what_an_earlier_run_left(spark, small_tables, em
     assert re.fullmatch(r"K-Means Clustering\|k=[2-6]\|Silhouette = 0\.\d{4}", clustering)
     assert re.fullmatch(r"Random Forest Reg\.\|Fare Prediction\|RMSE=\$\d+\.\d\d, MAE=\$\d+\.\d\d, R²=0\.\d{4}", forest)
 
+    figures = {folder.name: saved_lines(folder) for folder in (tmp_path / "run_figures").iterdir()}
+    assert figures["row_counts"][1][1] == str(kept)
+    assert [len(figures[name]) - 1 for name in ("segment_scores", "fare_errors", "fare_importances")] == [5, 1, 6]
+
     with pytest.raises(NotEnoughTripsError):
         run_batch(spark, table_path(empty_tables, "trips"), None, str(tmp_path))
     assert values(list_outputs(spark, str(tmp_path)), "row_count") == [0] * 10
+    assert len(saved_lines(tmp_path / "run_figures" / "fare_importances")) == 1
+    for model, name in ((FareModel, "fare_model"), (SegmentModel, "segments.json")):
+        with pytest.raises(MissingInputError, match="withdrawn"):
+            model.load(spark, str(tmp_path / name))
 
 
 @pytest.fixture

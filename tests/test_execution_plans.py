@@ -6,14 +6,15 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from meterlake import prepare
+from meterlake import TripStore, prepare
 from meterlake.errors import MeterlakeError
+from meterlake.jobs.maintenance import known_versions
 from meterlake.models.kmeans import with_nearest
 from meterlake.models.scaling import Scaling
 from meterlake.models.segments import FEATURES, SCALED, segment_cohort, with_scaled
 from meterlake.operators import reports
 from meterlake.operators.csv_lines import good_records, parse_trip_lines
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.joins import KeySet, broadcast_if_small
 from meterlake.operators.versions import latest_versions
 from meterlake.plans import estimates, ingestion, quality, trends, zones
 from meterlake.session import session_settings
@@ -91,3 +92,22 @@ def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster(sp
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MeterlakeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_a_large_merge_shuffles_only_screened_ids_of_the_store_and_those_once(spark, explained, odd_tables):
+    store = TripStore(spark, new_folder(spark, "trip-store"))
+    store.replace(enriched_trips(spark, odd_tables))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ids = KeySet(spark.range(10).toDF("trip_id"), "trip_id", max_bytes=0)
+        plan = explained(known_versions(store, ids), "simple")
+    stored_side, _ = plan.split("Exchange hashpartitioning(trip_id")[1:]
+    assert "_bits" in stored_side and "FileScan" in stored_side
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_a_key_set_divides_rows_alike_whatever_its_size(spark, max_bytes):
+    keys = KeySet(spark.range(0, 3000, 3).selectExpr("nullif(id, 0) AS key"), "key", max_bytes)
+    rows = spark.range(2000).selectExpr("id", "IF(id < 600, NULL, id) AS key")
+    members = list(range(600, 2000, 3))
+    assert sorted(row.id for row in keys.members(rows).collect()) == members
+    assert sorted(row.id for row in keys.others(rows).collect()) == sorted(set(range(2000)) - set(members))

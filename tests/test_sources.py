@@ -5,16 +5,17 @@ from datetime import datetime
 
 import pytest
 
-from meterlake import load_delivery
+from meterlake import load_delivery, prepare
 from meterlake.errors import DataLossError, LayoutError, MissingInputError
 from meterlake.jobs import ingestion
 from meterlake.operators.csv_lines import infer_column_types, parse_trip_lines
 from meterlake.schema import PICKUP
 from meterlake.session import session_settings
-from meterlake.sources.deliveries import numbered_csv_lines
+from meterlake.sources.csv_files import numbered_csv_lines
+from meterlake.sources.deliveries import read_csv_delivery
 from meterlake.sources.report_files import ReportFolder, write_csv
 from tests.comparison import assert_same_rows
-from tests.records import HEADER, LINE_COLUMNS, csv_line, frame, numbered_lines, trip, values
+from tests.records import HEADER, LAYOUT_TRIPS, LINE_COLUMNS, csv_line, frame, numbered_lines, trip, values, write_layouts
 
 
 def lines_of(spark, lines):
@@ -40,18 +41,44 @@ def test_parquet_is_preferred_and_csv_gives_the_same_layout(spark, tmp_path):
 def test_csv_with_other_columns_is_read_by_its_header(spark, tmp_path):
     csv = tmp_path / "trips.csv"
     csv.write_text(
-        "Total_Amount,cab,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,payment_type\n"
-        "15.5,K7,2023-01-10 08:00:00,2023-01-10 08:10:00,one,2,2.0\n"
+        "Total_Amount,cab,seats,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,payment_type\n"
+        "15.5,K7,4,2023-01-10 08:00:00,2023-01-10 08:10:00,1,2,2.0\n"
+        "15.5,K8,,2023-01-10 08:00:00,2023-01-10 08:10:00,one,2,2.0\n"
     )
-    trips = load_delivery(spark, str(tmp_path / "*.parquet"), str(tmp_path / "*.csv")).trips
-    columns = ("trip_id", PICKUP, "passenger_count", "payment_type", "total_amount", "cab")
-    assert values(trips, *columns) == [(None, datetime(2023, 1, 10, 8), None, 2, 15.5, "K7")]
+    delivery = load_delivery(spark, str(tmp_path / "*.parquet"), str(tmp_path / "*.csv"))
+    columns = ("trip_id", PICKUP, "passenger_count", "payment_type", "total_amount", "cab", "seats")
+    assert values(delivery.trips, *columns) == [(None, datetime(2023, 1, 10, 8), 1.0, 2, 15.5, "K7", 4)]
+    assert values(delivery.damaged_lines, "status") == ["bad_value"]
+
+    undeclared = read_csv_delivery(spark, str(csv), declared={})
+    assert undeclared.damaged_lines.isEmpty() and values(prepare(undeclared.trips), "cab", "seats") == [("K7", 4)]
 
     csv.write_text("trip_id,total_amount\n1,15.5\n")
     with pytest.raises(LayoutError, match="trip_distance"):
         load_delivery(spark, None, str(csv))
 
 
+def test_each_csv_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, tmp_path_factory):
+    delivery, output = load_delivery(spark, None, write_layouts(tmp_path)), tmp_path_factory.mktemp("out")
+    assert values(delivery.trips, "trip_id", "trip_distance", "total_amount") == LAYOUT_TRIPS
+    assert values(delivery.trips, "congestion_surcharge") == [None, 2.5, 2.5, 2.5]
+    assert delivery.set_aside_damaged(str(output / "damaged")) == 1
+
+    ingested = ingestion.ingest_csv_files(spark, str(tmp_path), str(output / "ingested"))
+    assert values(ingested.where("status = 'ok'"), "trip_id", "trip_distance", "total_amount") == LAYOUT_TRIPS
+    assert values(ingested.where("status != 'ok'"), "file_name", "line_no") == [("short.csv", 3)]
+
+
+@pytest.mark.parametrize("older_type", ["double", "int"])
+def test_each_parquet_file_is_read_by_its_own_footer(spark, tmp_path, older_type):
+    older = frame(spark, [trip(trip_id=1)]).drop("congestion_surcharge")
+    older = older.withColumn("passenger_count", older.passenger_count.cast(older_type))
+    for part in (older, frame(spark, [trip(trip_id=2, passenger_count=1.5)]), older):
+        part.coalesce(1).write.parquet(str(tmp_path / "a delivery"), mode="append")
+    trips = load_delivery(spark, str(tmp_path / "a delivery")).trips
+    assert values(trips, "passenger_count", "congestion_surcharge") == [(1.0, None), (1.0, None), (1.5, 2.5)]
+
+
 def test_each_line_gets_its_status(spark):
     statuses = {
         csv_line(trip_id=-5, total_amount='"15"', store_and_fwd_flag='"a,""b"""'): "ok",
@@ -92,10 +119,9 @@ def test_lines_are_numbered_across_blocks_and_quarantined_with_their_place(spark
     for name, lines in files.items():
         (tmp_path / "in" / name).write_text("\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = numbered_csv_lines(spark, str(tmp_path / "in"))
-    assert_same_rows(lines, frame(spark, numbered_lines(files), LINE_COLUMNS))
-
-    ingestion.ingest_csv_lines(lines, str(tmp_path / "out"))
+        with numbered_csv_lines(spark, str(tmp_path / "in")) as lines:
+            assert_same_rows(lines.select(*LINE_COLUMNS), frame(spark, numbered_lines(files), LINE_COLUMNS))
+        ingestion.ingest_csv_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     quarantine = spark.read.parquet(str(tmp_path / "out" / "outcome=quarantined"))
     columns = ("file_name", "line_no", "line_text", "status")
     assert values(quarantine, *columns) == [("a b.csv", 63, "cut sho", "field_count")]

@@ -1,4 +1,3 @@
-import shutil
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -8,12 +7,14 @@ import pytest
 
 from meterlake import Bounds, TripStore, prepare
 from meterlake.errors import LayoutError, MissingInputError
+from meterlake.jobs.batch_run import update_run
 from meterlake.jobs.maintenance import compact_store, merge_corrections, reload_days
-from meterlake.jobs.reporting import RunningReport
+from meterlake.jobs.reporting import RunningReport, refresh_reports
 from meterlake.operators.frames import with_columns
-from meterlake.operators.reports import HOURLY_DEMAND
+from meterlake.operators.reports import HOURLY_DEMAND, REPORTS
 from meterlake.schema import FEED_COLUMNS
 from meterlake.sources.files import Ledger, Location
+from meterlake.sources.report_files import ReportFolder
 from tests.comparison import assert_same_rows
 from tests.records import frame, message, trip, values
 
@@ -126,7 +127,13 @@ MERGED = [(2, None, None), (2, 5, 11), (4, 1, 21), (9, 9, None)]
 
 
 @pytest.mark.parametrize(
-    "batches", [[FIRST_MESSAGES, LATER_MESSAGES], [FIRST_MESSAGES + LATER_MESSAGES] * 2], ids=["day by day", "twice"]
+    "batches",
+    [
+        [FIRST_MESSAGES, LATER_MESSAGES],
+        [FIRST_MESSAGES + LATER_MESSAGES] * 2,
+        [LATER_MESSAGES, FIRST_MESSAGES[1:], [FIRST_MESSAGES[0], LATER_MESSAGES[2]]],
+    ],
+    ids=["day by day", "twice", "newest first"],
 )
 def test_corrections_replace_move_void_and_insert(spark, store, tmp_path, batches):
     store.replace(enriched(spark, *STORED_TRIPS))
@@ -135,21 +142,52 @@ def test_corrections_replace_move_void_and_insert(spark, store, tmp_path, batche
         merge_corrections(store, frame(spark, batch, FEED_COLUMNS), str(tmp_path / "quarantine"))
     assert stored(store, "trip_id", "message_id") == MERGED
     assert data_files(store, "2023-01-09") == untouched
+    assert store.days() == ["2023-01-02", "2023-01-04", "2023-01-09"]
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "message_id") == [12]
 
 
-def test_a_day_lost_in_the_middle_of_a_merge_comes_back(spark, store, tmp_path):
+@pytest.mark.parametrize("move", [2, 3, 5, 8])
+def test_a_merge_stopped_at_any_move_is_finished_and_its_voids_hold(spark, store, tmp_path, move):
     store.replace(enriched(spark, *STORED_TRIPS))
     messages = frame(spark, FIRST_MESSAGES + LATER_MESSAGES, FEED_COLUMNS)
-    with stopping_at(TripStore, "_overwrite_days"):
+    with stopping_at(Location, "move_to", move):
         merge_corrections(store, messages, str(tmp_path / "quarantine"))
-    # Spark overwrites a day by removing its folder and then moving the new one in.
-    shutil.rmtree(Path(store.path) / "pickup_date=2023-01-02")
-    merge_corrections(TripStore(spark, store.path), messages, str(tmp_path / "quarantine"))
+    for again in (messages, frame(spark, FIRST_MESSAGES, FEED_COLUMNS))[move > 2 :]:
+        merge_corrections(TripStore(spark, store.path), again, str(tmp_path / "quarantine"))
     assert stored(store, "trip_id", "message_id") == MERGED
 
 
-def test_reloading_touches_only_the_range_and_empties_days_without_trips(spark, store):
+def test_only_a_newer_message_revives_a_voided_trip(spark, store, tmp_path):
+    store.replace(enriched(spark, on(1)))
+    for day, amount, expected in [(2, 0.0, []), (1, 30.0, []), (3, 40.0, [40.0])]:
+        sent = frame(spark, [message(day, f"2023-02-0{day}", total_amount=amount)], FEED_COLUMNS)
+        merge_corrections(TripStore(spark, store.path), sent, str(tmp_path / "quarantine"))
+        assert values(store.read(), "total_amount") == expected
+
+
+def test_an_update_reads_only_the_changed_days_and_survives_a_stop(spark, tmp_path):
+    store, folder = TripStore(spark, str(tmp_path / "enriched_trips")), ReportFolder(spark, str(tmp_path))
+    store.replace(enriched(spark, *STORED_TRIPS))
+    assert refresh_reports(store, folder) == store.days()
+    messages = frame(spark, FIRST_MESSAGES + LATER_MESSAGES, FEED_COLUMNS)
+    with stopping_at(TripStore, "changed_days"):
+        update_run(messages, "february", str(tmp_path))
+    assert update_run(messages, "february", str(tmp_path)) == ["2023-01-02", "2023-01-04"]
+    assert update_run(messages, "february", str(tmp_path)) == []
+    for report in REPORTS:
+        assert_same_rows(folder.read(report.name, report.schema), report.of_trips(store.read()))
+
+
+def test_a_file_of_another_layout_is_found_out(spark, store):
+    store.replace(enriched(spark, on(1), on(2)))
+    store.check_layout()
+    foreign = with_columns(enriched(spark, on(3)), passenger_count="int(passenger_count)")
+    foreign.write.parquet(store.path, mode="append", partitionBy="pickup_date")
+    with pytest.raises(LayoutError, match="2023-01-03.*passenger_count:int"):
+        store.check_layout()
+
+
+def test_reloading_touches_only_the_range_and_drops_days_without_trips(spark, store):
     raw = frame(spark, [on(day, total_amount=200.0) for day in (1, 2, 3, 4)] + [on(3, total_amount=100.0)])
     store.replace(prepare(raw))
     outside = data_files(store, "2023-01-0[14]")
@@ -157,6 +195,7 @@ def test_reloading_touches_only_the_range_and_empties_days_without_trips(spark,
         reload_days(store, raw, date(2023, 1, 2), date(2023, 1, 3), Bounds(max_amount=100))
         assert stored(store, "total_amount") == [(1, 200.0), (3, 100.0), (4, 200.0)]
     assert data_files(store, "2023-01-0[14]") == outside
+    assert store.days() == ["2023-01-01", "2023-01-03", "2023-01-04"]
 
 
 def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, tmp_path):

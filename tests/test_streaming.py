@@ -15,11 +15,12 @@ from meterlake.models.segments import FEATURES, SegmentModel
 from meterlake.operators.reports import REVENUE_BY_PAYMENT
 from meterlake.plans import batch, streams
 from meterlake.schema import FEED_COLUMNS
+from meterlake.session import session_settings
 from meterlake.sources.tables import enriched_trips, read_table, table_path
 from meterlake.streaming import corrected_revenue, live_reports, loading, scoring
 from meterlake.streaming.runner import StreamJob, finish, read_feed, watch_csv
 from tests.comparison import assert_same_rows, run_sql
-from tests.records import HEADER, arrow_table, csv_line, message, values
+from tests.records import HEADER, LAYOUT_TRIPS, arrow_table, csv_line, message, values, write_layouts
 
 
 @pytest.fixture
@@ -72,10 +73,10 @@ def test_store_loader(spark, job, shuffled, odd_tables):
     assert_result(store.read(), streams.STREAM_ENRICHED_STORE_SQL, odd_tables)
 
 
-def test_store_merger(spark, job, in_order, odd_tables):
+def test_store_merger(spark, job, shuffled, odd_tables):
     store = TripStore(spark, job.path("trips"))
     store.replace(enriched_trips(spark, odd_tables))
-    deliver(job, in_order, lambda feed, job: loading.start_store_merger(feed, job, store))
+    deliver(job, shuffled, lambda feed, job: loading.start_store_merger(feed, job, store))
     assert_result(store.read(), batch.STORE_UPSERT_CORRECTIONS_SQL, odd_tables)
 
 
@@ -121,33 +122,36 @@ def test_a_job_can_start_before_the_first_file_and_keeps_running(spark, job):
         query.stop()
 
 
-def test_every_valid_trip_is_either_counted_in_its_hour_or_set_aside(spark, job, in_order, odd_tables):
-    deliver(job, in_order, live_reports.start_zone_demand, live_reports.start_late_trips)
+def test_every_valid_trip_is_either_counted_in_its_hour_or_set_aside(spark, job, shuffled, odd_tables):
+    deliver(job, shuffled, live_reports.start_zone_demand, live_reports.start_late_trips)
     demand = live_reports.zone_demand(job)
     assert_result(demand, streams.STREAM_HOURLY_DEMAND_SQL, odd_tables)
     late = spark.read.parquet(job.path(live_reports.LATE_TRIPS)).count()
     assert 0 < late == clean(read_table(spark, odd_tables, "trip_feed")).count() - sum(values(demand, "trip_count"))
 
 
-def test_finished_windows_leave_the_state(spark, job):
-    for day in range(1, 6):
-        sent = message(day, f"2023-02-0{day} 08:30", pickup=f"2023-02-0{day} 08:00")
-        pq.write_table(arrow_table([sent], FEED_COLUMNS), job.path(f"landing/{day}.parquet"))
-        os.utime(job.path(f"landing/{day}.parquet"), (day, day))
-    query = live_reports.start_zone_demand(read_feed(spark, job.path("landing"), files_per_batch=2), job)
-    finish(query)
-    assert query.lastProgress.stateOperators[0].numRowsTotal < live_reports.zone_demand(job).count() == 5
+def land(job, parts):
+    """Land all parts at once, as a feed that takes one per micro-batch."""
+    for number, part in enumerate(parts, 1):
+        pq.write_table(arrow_table(part, FEED_COLUMNS), job.path(f"landing/{number}.parquet"))
+        os.utime(job.path(f"landing/{number}.parquet"), (number, number))
+    return read_feed(job.spark, job.path("landing"), files_per_batch=1)
 
 
-def test_files_out_of_order_are_not_passed_over_in_silence(job, caplog):
-    days = [[message(day, f"2023-02-0{day} 08:30", pickup=f"2023-02-0{day} 08:00")] for day in (5, 6, 1)]
-    deliver(job, days, live_reports.start_zone_demand)
-    assert caplog.text.count("out of order") == 1
+def test_files_out_of_order_lose_no_trip_and_leave_no_growing_log(job):
+    days = [5, 6, 1, 5, 5, 5]
+    parts = [[message(n, f"2023-02-0{day} 08:30", pickup=f"2023-02-0{day} 08:00")] for n, day in enumerate(days)]
+    query = live_reports.start_zone_demand(land(job, parts), job)
+    finish(query)
+    counted = values(live_reports.zone_demand(job), "window_start", "trip_count")
+    assert [(start.day, trips) for start, trips in counted] == [(1, 1), (5, 4), (6, 1)]
+    assert not query.lastProgress.stateOperators
+    assert len(list(Path(job.path("zone_demand_totals")).glob("window_date=2023-02-05/*/*.parquet"))) == 2
 
 
-def test_borough_speed(spark, job, in_order, odd_tables):
+def test_borough_speed(spark, job, shuffled, odd_tables):
     zones = read_table(spark, odd_tables, "zones")
-    deliver(job, in_order, lambda feed, job: live_reports.start_borough_speed(feed, job, zones))
+    deliver(job, shuffled, lambda feed, job: live_reports.start_borough_speed(feed, job, zones))
     assert_result(live_reports.borough_speed(job), streams.STREAM_BOROUGH_SPEED_SQL, odd_tables)
 
 
@@ -161,6 +165,27 @@ def test_corrected_revenue(job, shuffled, odd_tables):
     assert_result(corrected_revenue.corrected_revenue(job), streams.STREAM_CORRECTED_DAILY_REVENUE_SQL, odd_tables)
 
 
+def test_corrected_revenue_reads_no_more_per_batch_as_its_history_grows(spark, job):
+    def part(number):
+        first = number << corrected_revenue.ID_RANGE_BITS
+        new = [message(first + n, "2023-02-01", trip_id=first + n) for n in range(1, 11)]
+        return [*new, message(first, "2023-02-01", trip_id=0, total_amount=float(number))]
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        query = corrected_revenue.start_corrected_revenue(land(job, map(part, range(1, 21))), job)
+    finish(query)
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == [2] * 20
+    report = corrected_revenue.corrected_revenue(job)
+    assert values(report, "trip_count", "resent_trips", "daily_revenue") == [(201, 1, 200 * 15.0 + 20)]
+
+
+def test_watched_csv_files_are_read_by_their_own_headers(spark, job):
+    store = TripStore(spark, job.path("trips"))
+    write_layouts(Path(job.path("landing")))
+    finish(loading.start_csv_loader(watch_csv(spark, job.path("landing")), job, store))
+    assert values(store.read(), "trip_id", "trip_distance", "total_amount") == LAYOUT_TRIPS
+
+
 def test_each_csv_file_is_loaded_once_however_old_it_is(spark, job):
     store = TripStore(spark, job.path("trips"))
     # Made up for the test; the second file has a line that is cut short.
