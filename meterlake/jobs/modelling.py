@@ -84,7 +84,8 @@ def retrain_fare_model(trips: DataFrame, messages: DataFrame, cut_off: datetime,
         for name, raw, errors, in_service in zip(("current", "retrained"), (trips, known), scores, (not wins, wins))
     ]
     schema = (
-        "model_name string, cohort_rows bigint, test_rows bigint, rmse double, mae double, r2 double, in_service boolean"
+        "model_name string, cohort_rows bigint, test_rows bigint,"
+        " rmse double, mae double, r2 double, in_service boolean"
     )
     comparison = ReportFolder(spark, output).save(COMPARISON, small_table(spark, rows, schema).coalesce(1))
     if wins:

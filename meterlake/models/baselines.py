@@ -10,7 +10,7 @@ from meterlake.functions.sql_text import literal
 from meterlake.models.fares import ERRORS, FEATURES, LABEL, ORDINARY_FARE, fare_cohort
 from meterlake.models.scaling import Scaling
 from meterlake.operators.frames import aggregate, project, small_table, with_columns
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.joins import Lookup
 from meterlake.schema import ROUTE
 from meterlake.workspace import materialize
 
@@ -66,9 +66,8 @@ def route_baseline(history: DataFrame, later: DataFrame) -> DataFrame:
     past = aggregate(history.where(ORDINARY_FARE), *ROUTE, route_trips="count(*)", route_mean=f"avg({LABEL})")
     routes = materialize(past, "route-fares")
     overall_mean = routes.selectExpr("sum(route_mean * route_trips) / sum(route_trips)").first()[0]
-    matched = project(later.where(ORDINARY_FARE), *ROUTE, "trip_type", LABEL).join(
-        broadcast_if_small(routes), list(ROUTE), "left"
-    )
+    trips = project(later.where(ORDINARY_FARE), *ROUTE, "trip_type", "pickup_datetime", LABEL)
+    matched = Lookup(routes, list(ROUTE)).join(trips, trips.pickup_datetime)
     return aggregate(
         with_columns(matched, prediction=f"coalesce(route_mean, {literal(overall_mean)})"),
         "trip_type",

@@ -1,11 +1,16 @@
-"""Joining trips to a lookup table whose size is not known beforehand."""
+"""Joining many rows to a table whose size is not known beforehand, where one key may dominate."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.sql_text import quoted
+from meterlake.operators.frames import fresh_name
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_HOT_KEYS = 50_000
+
+_ROWS_PER_LANE = 256
+_MAX_LANES = 4096
 _HASH_ENTRY_BYTES = 32
 _FILTER_WORDS = 1 << 20
 
@@ -28,6 +33,51 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    spread: Column,
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, dealing each frequent key over several lanes.
+
+    A row's lane follows from ``spread``, so a retried task deals it alike. The table's row is copied
+    once per lane. Only the lane counts of the ``MAX_HOT_KEYS`` most frequent keys are broadcast; any
+    other key holds at most that fraction of the rows and needs no lanes. ``counts`` may supply the
+    keys with their ``count`` if the caller has counted already.
+    """
+    keys = [on] if isinstance(on, str) else on
+    lanes, lane = map(fresh_name, ("lanes", "lane"))
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot = F.broadcast(
+        counts.where(F.col("count") > _ROWS_PER_LANE)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / _ROWS_PER_LANE), F.lit(_MAX_LANES)).alias(lanes))
+    )
+    width = F.coalesce(F.col(lanes), F.lit(1))
+    # A null key matches nothing, so any lane will do for it.
+    has_null = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
+    own_lane = F.pmod(F.xxhash64(spread), F.when(has_null, _MAX_LANES).otherwise(width))
+    dealt = rows.join(hot, keys, "left").withColumn(lane, own_lane).drop(lanes)
+    copied = table.join(hot, keys, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), width - 1))).drop(lanes)
+    return dealt.join(copied, [*keys, lane], how).drop(lane)
+
+
+class Lookup:
+    """A stored table to join to: by broadcast if it is measured to be small, else by ``salted_join``."""
+
+    def __init__(self, table: DataFrame, on: str | list[str], max_bytes: int = MAX_BROADCAST_BYTES):
+        self._table, self._hinted, self._on = table, broadcast_if_small(table, max_bytes), on
+
+    def join(self, rows: DataFrame, spread: Column, how: str = "left") -> DataFrame:
+        if self._hinted is self._table:
+            return salted_join(rows, self._table, self._on, spread, how)
+        return rows.join(self._hinted, self._on, how)
+
+
 class KeySet:
     """The values of one column of a stored table, by which the rows of a much larger table are divided.
 

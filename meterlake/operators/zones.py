@@ -11,7 +11,7 @@ from meterlake.functions.labels import rush_period
 from meterlake.functions.sql_text import literal
 from meterlake.operators.enrichment import PLAUSIBLE_SPEED
 from meterlake.operators.frames import aggregate, project, with_columns
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.joins import Lookup, broadcast_if_small
 from meterlake.operators.percentiles import exact_percentiles
 from meterlake.operators.totals import MEAN_DISTANCE, MEAN_DURATION, REVENUE, roll_up, trip_totals
 from meterlake.schema import DROPOFF, HAS_ROUTE, PICKUP, ROUTE
@@ -116,7 +116,7 @@ def route_fare_outliers(trips: DataFrame, factor: float = 2.0, min_route_trips:
     routed = trips.where(HAS_ROUTE)
     medians = exact_percentiles(routed, ROUTE, "total_amount", {"route_median": 0.5}, interpolate=False)
     usual = materialize(medians.where(f"group_size >= {literal(min_route_trips)}"), "route-medians")
-    judged = routed.join(broadcast_if_small(usual), list(ROUTE))
+    judged = Lookup(usual, list(ROUTE)).join(routed, routed[PICKUP], "inner")
     return project(
         judged.where(f"total_amount > {literal(factor)} * route_median"),
         "trip_id",

@@ -78,7 +78,8 @@ def _replace_versions(_id_range: tuple, frames: Iterable[pd.DataFrame], state: G
     for frame in frames:
         arrived, earlier = _records(frame), current
         current = _latest(np.concatenate([earlier, arrived]))
-        going, coming = (some[some["valid"] & np.isin(some["trip_id"], arrived["trip_id"])] for some in (earlier, current))
+        mentioned = arrived["trip_id"]
+        going, coming = (some[some["valid"] & np.isin(some["trip_id"], mentioned)] for some in (earlier, current))
         both, signs = np.concatenate([going, coming]), np.repeat(np.int32([-1, 1]), [len(going), len(coming)])
         yield pd.DataFrame({"day": both["day"], "amount": both["amount"], "resent": both["resent"], "sign": signs})
     state.update((current.tobytes(),))

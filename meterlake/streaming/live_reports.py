@@ -42,8 +42,8 @@ def current_report(job: StreamJob, report: Report) -> DataFrame:
 
 def start_zone_demand(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     """Count on-time trips, their revenue and mean distance per pickup zone and clock hour."""
-    trips = project(prepare(messages.where(ON_TIME)), "pickup_datetime", "pulocationid", "total_amount", "trip_distance")
-    hourly = _in_windows(trips, minutes=60, every=60)
+    columns = ["pickup_datetime", "pulocationid", "total_amount", "trip_distance"]
+    hourly = _in_windows(prepare(messages.where(ON_TIME)).select(columns), minutes=60, every=60)
     figures = {"trip_count": "trip_count", "total_revenue": REVENUE, "avg_distance": MEAN_DISTANCE}
     totals = _totals_by("pulocationid", "trip_count", "amount_sum", "distance_sum")
     return job.start(ZONE_DEMAND, window_sink(hourly, job.path(ZONE_DEMAND), totals, figures, ["pulocationid"]))
@@ -80,10 +80,13 @@ def start_cleaning_monitor(messages: DataFrame, job: StreamJob) -> StreamingQuer
     """Count the messages that cleaning keeps and removes per hour of receipt."""
     checked = project(messages, received=as_utc("received_at"), valid=is_valid(messages))
     hours = project(checked, "valid", window_start="window(received, '1 hour').start")
-    counts = {"raw_count": "count(*)", "clean_count": "count_if(valid)"}
-    figures = {**{name: name for name in counts}, "removed_count": "raw_count - clean_count", "removed_pct": REMOVED_PCT}
-    sink = window_sink(hours, job.path(CLEANING_MONITOR), lambda rows: aggregate(rows, "window_start", **counts), figures)
-    return job.start(CLEANING_MONITOR, sink)
+    counts = {name: name for name in ("raw_count", "clean_count")}
+    figures = {**counts, "removed_count": "raw_count - clean_count", "removed_pct": REMOVED_PCT}
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, "window_start", raw_count="count(*)", clean_count="count_if(valid)")
+
+    return job.start(CLEANING_MONITOR, window_sink(hours, job.path(CLEANING_MONITOR), totals, figures))
 
 
 def cleaning_monitor(job: StreamJob) -> DataFrame:

@@ -57,7 +57,8 @@ class SegmentState:
         """
         state, received = self, {"received": whole_seconds("received_at"), "day": "date(received_at)"}
         with temporary_table(with_columns(cohort, **received), "day") as trips:
-            for day, first, last in sorted(aggregate(trips, "day", first="min(received)", last="max(received)").collect()):
+            days = aggregate(trips, "day", first="min(received)", last="max(received)")
+            for day, first, last in sorted(days.collect()):
                 state = state._moved(trips.where(f"day = {literal(day)}"), first, last, half_life)
         return state
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.sql_text import literal
 from meterlake.functions.times import utc_clock
-from meterlake.operators.frames import aggregate, project, with_columns
+from meterlake.operators.frames import aggregate, project, union_all, with_columns
 from meterlake.operators.reports import Report
 from meterlake.sources.files import Location
 from meterlake.sources.report_files import ReportFolder
@@ -64,33 +64,16 @@ def window_sink(
 
     ``totals`` turns a micro-batch into counts and sums per window and keys. They are added to the
     totals saved for the days that they touch, so no watermark is needed, no message comes too late,
-    and a micro-batch reads nothing of other days. Each day's totals alternate between two slots:
-    the one that a micro-batch starts from is still there should it be repeated.
+    and a micro-batch reads nothing of other days.
     """
-    saved, groups = f"{path}_totals", ["window_date", "window_start", *keys]
+    groups = ["window_date", "window_start", *keys]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        spark, by_clock = batch.sparkSession, with_columns(totals(batch), window_start=utc_clock("window_start"))
-        with cached(with_columns(by_clock, window_date="date(window_start)", batch=f"{batch_id}L", slot="0")) as arrived:
-            days = [row.day for row in project(arrived, day="string(window_date)").distinct().collect()]
-            if not days:
-                return
-
-            def read(parts: list[str]) -> DataFrame:
-                folders = (f"{saved}/window_date={part}" for part in parts)
-                reader = spark.read.schema(arrived.schema)
-                return (reader.option("basePath", saved) if parts else reader).parquet(*folders)
-
-            known = [day for day in days if Location(spark, f"{saved}/window_date={day}").exists()]
-            before = read(known).where(f"batch < {batch_id}")
-            slots = dict(aggregate(before, "string(window_date)", slot="max_by(slot, batch)").collect()) if known else {}
-            sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in by_clock.dtypes if name not in groups}
-            both = arrived.unionByName(read([f"{day}/slot={slot}" for day, slot in slots.items()]))
-            in_first_slot = ", ".join(literal(day) for day in ["", *slots] if not slots.get(day))
-            place = {"batch": f"{batch_id}L", "slot": f"int(string(window_date) IN ({in_first_slot}))"}
-            _overwrite_partitions(with_columns(aggregate(both, *groups, **sums), **place), saved, "window_date", "slot")
-        current = read([f"{day}/slot={1 - slots.get(day, 1)}" for day in days])
-        _overwrite_partitions(project(current, *groups, **figures), path, "window_date")
+        by_clock = with_columns(totals(batch), window_start=utc_clock("window_start"))
+        with cached(with_columns(by_clock, window_date="date(window_start)")) as arrived:
+            if days := [row.day for row in project(arrived, day="string(window_date)").distinct().collect()]:
+                current = _add_to_days(f"{path}_totals", days, arrived, groups, batch_id)
+                _overwrite_partitions(project(current, *groups, **figures), path, "window_date")
 
     return rows.writeStream.foreachBatch(add)
 
@@ -100,6 +83,29 @@ def read_windows(job: StreamJob, name: str, columns: str) -> DataFrame:
     return read_output(job, name, f"window_start timestamp_ntz, {columns}")
 
 
+def _add_to_days(path: str, days: list[str], arrived: DataFrame, groups: list[str], batch_id: int) -> DataFrame:
+    """Add a micro-batch's totals to the saved ones of its days, and return those as they are then.
+
+    Each day's totals alternate between two slots, so the one that a micro-batch starts from is still
+    there should it be repeated.
+    """
+    spark, schema = arrived.sparkSession, with_columns(arrived, batch="0L", slot="0").schema
+
+    def read(parts: list[str]) -> DataFrame:
+        reader = spark.read.schema(schema).options(**{"basePath": path} if parts else {})
+        return reader.parquet(*(f"{path}/window_date={part}" for part in parts))
+
+    known = read([day for day in days if Location(spark, f"{path}/window_date={day}").exists()])
+    latest = aggregate(known.where(f"batch < {batch_id}"), "string(window_date)", slot="max_by(slot, batch)")
+    slots = dict(latest.collect())
+    both = union_all([arrived, read([f"{day}/slot={slot}" for day, slot in slots.items()])])
+    sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in arrived.dtypes if name not in groups}
+    in_first_slot = ", ".join(literal(day) for day in ["", *slots] if not slots.get(day))
+    place = {"batch": f"{batch_id}L", "slot": f"int(string(window_date) IN ({in_first_slot}))"}
+    _overwrite_partitions(with_columns(aggregate(both, *groups, **sums), **place), path, "window_date", "slot")
+    return read([f"{day}/slot={1 - slots.get(day, 1)}" for day in days])
+
+
 def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer = rows.repartition(*columns).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(columns))

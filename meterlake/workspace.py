@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.errors import MeterlakeError
 from meterlake.sources.files import Location, StagingFolder
 
+# Small row groups keep the readers of tables with large, well-compressed arrays within their memory.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -70,5 +73,5 @@ def cached_for_learning(frame: DataFrame) -> AbstractContextManager[DataFrame]:
 
 
 def _written(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -116,7 +116,7 @@ def write_plausible_tables(folder: Path, count: int) -> str:
         return [plausible_trip(draw, first_id + n, first_day, days) for n in range(number)]
 
     later = some(count * 7 // 31, count - 20, "2023-02-01", 7)
-    feed = [{"message_id": n, "received_at": sent[DROPOFF] + timedelta(minutes=2), **sent} for n, sent in enumerate(later)]
+    feed = [{"message_id": n, "received_at": sent[DROPOFF], **sent} for n, sent in enumerate(later)]
     lines = numbered_lines({"december.csv": [HEADER, *(csv_line(**sent) for sent in some(200, 0, "2022-12-01", 31))]})
     archive = [
         old | {PICKUP: str(old[PICKUP]), DROPOFF: str(old[DROPOFF]), "passenger_count": 1, "ratecodeid": 1}

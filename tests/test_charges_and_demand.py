@@ -15,7 +15,8 @@ from tests.records import ZONE_COLUMNS, frame, trip, values
 def test_every_finite_charge_counts_and_absurd_ones_are_flagged(spark):
     trips = prepare(frame(spark, [trip(tip_amount=tip) for tip in (2.0, 10_000.01, 5e9, math.nan, math.inf, None)]))
     assert values(charge_breakdown(trips), "tips", "unexplained") == [(5_000_010_002.01, -5_000_009_990.01)]
-    assert values(card_tips(trips), "tipped_pct", "total_tips", "avg_tip") == [(50.0, 5_000_010_002.01, 1_666_670_000.67)]
+    tips = values(card_tips(trips), "tipped_pct", "total_tips", "avg_tip")
+    assert tips == [(50.0, 5_000_010_002.01, 1_666_670_000.67)]
     assert values(suspect_trips(trips).where("suspicion = 'absurd_charge'"), "trip_count") == [3]
 
 

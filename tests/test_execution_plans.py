@@ -14,7 +14,7 @@ from meterlake.models.scaling import Scaling
 from meterlake.models.segments import FEATURES, SCALED, segment_cohort, with_scaled
 from meterlake.operators import reports
 from meterlake.operators.csv_lines import good_records, parse_trip_lines
-from meterlake.operators.joins import KeySet, broadcast_if_small
+from meterlake.operators.joins import KeySet, Lookup, broadcast_if_small
 from meterlake.operators.versions import latest_versions
 from meterlake.plans import estimates, ingestion, quality, trends, zones
 from meterlake.session import session_settings
@@ -111,3 +111,13 @@ def test_a_key_set_divides_rows_alike_whatever_its_size(spark, max_bytes):
     members = list(range(600, 2000, 3))
     assert sorted(row.id for row in keys.members(rows).collect()) == members
     assert sorted(row.id for row in keys.others(rows).collect()) == sorted(set(range(2000)) - set(members))
+
+
+def test_a_large_lookup_spreads_hot_and_null_keys_and_changes_no_row(spark):
+    rows = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 0 END AS key")
+    table = spark.range(0, 60_000, 3).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = Lookup(table, "key", max_bytes=0).join(rows, rows.id)
+        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.25 * sum(sizes)
+    assert sum(sizes) == 60_000 and joined.exceptAll(rows.join(table, "key", "left")).isEmpty()

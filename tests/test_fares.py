@@ -66,7 +66,8 @@ def test_the_forest_predicts_held_out_trips_as_well_as_one_grown_on_single_trips
 
 def predicted(spark, training, later=None):
     model = fares.fit_fare_model(fares.fare_cohort(prepare(frame(spark, training))))
-    return [row.prediction for row in model.predict(fares.fare_cohort(prepare(frame(spark, later or training)))).collect()]
+    cohort = fares.fare_cohort(prepare(frame(spark, later or training)))
+    return [row.prediction for row in model.predict(cohort).collect()]
 
 
 @pytest.mark.parametrize("copies", [1, 500])
@@ -98,7 +99,8 @@ def test_a_retrained_model_serves_only_if_it_is_better_on_unseen_trips(spark, tm
     fares.train_fare_model(prepare(trips)).save(path)
     earlier = [message(n, "2023-02-01", trip_id=n, total_amount=25.0) for n in range(200, 400)]
     later = [message(0, "2023-02-06", trip_id=n, total_amount=later_amount) for n in (None, 7, 207, 500, 500)]
-    comparison = retrain_fare_model(trips, frame(spark, earlier + later, FEED_COLUMNS), datetime(2023, 2, 6), str(tmp_path))
+    messages = frame(spark, earlier + later, FEED_COLUMNS)
+    comparison = retrain_fare_model(trips, messages, datetime(2023, 2, 6), str(tmp_path))
     assert values(comparison, "model_name", "cohort_rows", "test_rows") == [("current", 200, 3), ("retrained", 400, 3)]
     serving = comparison.where("in_service").collect()
     assert [model.model_name for model in serving] == [winner]

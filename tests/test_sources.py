@@ -15,7 +15,17 @@ from meterlake.sources.csv_files import numbered_csv_lines
 from meterlake.sources.deliveries import read_csv_delivery
 from meterlake.sources.report_files import ReportFolder, write_csv
 from tests.comparison import assert_same_rows
-from tests.records import HEADER, LAYOUT_TRIPS, LINE_COLUMNS, csv_line, frame, numbered_lines, trip, values, write_layouts
+from tests.records import (
+    HEADER,
+    LAYOUT_TRIPS,
+    LINE_COLUMNS,
+    csv_line,
+    frame,
+    numbered_lines,
+    trip,
+    values,
+    write_layouts,
+)
 
 
 def lines_of(spark, lines):
