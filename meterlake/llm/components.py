@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.skew import salted_join
+from meterlake.operators.joins import salted_join
 
 
 def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -28,7 +28,7 @@ from meterlake.workspace import materialize
 _ANSWER_MARK = re.compile(r"(?i)\banswer(?: is\b|\s*:)|####|\nA:")
 _CLOZE_WORDS = 4
 _SCORES_PER_STEP = 1 << 18
-_MATCH = "doc_id long, text_hash long, item_id long, kind string, similarity double, cosine double, start long, end long"
+_MATCH = "doc_id long, text_hash long, item_id long, kind string, similarity double, cosine double, start int, end int"
 
 
 @dataclass(frozen=True)
@@ -160,7 +160,7 @@ class _Block(NamedTuple):
         stated = [answer or _marked_answer(text) for text, answer in zip(texts, items["answer"].to_pylist())]
         words, answers = (Words(pa.array(column, pa.string()), ALPHANUMERIC) for column in (texts, stated))
         item_words, answer_words = (np.split(some.hashes, some.bounds[1:-1]) for some in (words, answers))
-        answer_words = [answer if len(answer) else item[-_CLOZE_WORDS:] for item, answer in zip(item_words, answer_words)]
+        answer_words = [said if len(said) else item[-_CLOZE_WORDS:] for item, said in zip(item_words, answer_words)]
 
         pieces = pieces_of(words)
         sought = words.counts[pieces.rows] >= search.min_item_words

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.html_tokens import Marks, marks_of, read_page
-from meterlake.llm.skew import Lookup
-from meterlake.llm.tasks import Columns, annotate, fresh_name, map_batches, text_slices, whole_text
+from meterlake.llm.tasks import Columns, annotate, map_batches, text_slices, whole_text
 from meterlake.llm.wrappers import TEXT, Term, block_numbers, from_json, generalise, to_json
+from meterlake.operators.frames import fresh_name
+from meterlake.operators.joins import Lookup
 from meterlake.workspace import materialize
 
 MAX_WRAPPER_TERMS = 1500

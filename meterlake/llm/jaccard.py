@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.components import connected_components
 from meterlake.llm.sharing import shared_entries
-from meterlake.llm.skew import Lookup, salted_join
 from meterlake.llm.tasks import Columns, annotate, map_batches, scratch_tables, whole_text
 from meterlake.llm.words import SPACED_LOWER, Words, gram_hashes, offsets_of, run_starts
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.joins import Lookup, broadcast_if_small, salted_join
 from meterlake.workspace import materialize
 
 Store = Callable[[DataFrame], DataFrame]

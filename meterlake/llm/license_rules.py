@@ -84,10 +84,10 @@ gpl-3.0-or-later    gnu             gnu general public LICENSE as published by .
 gpl-1.0             1989            gnu general public LICENSE version 1 february 1989
 gpl-2.0             1991            gnu general public LICENSE version 2 june 1991
 gpl-3.0             2007            gnu general public LICENSE version 3 29 june 2007
-lgpl-2.0-or-later   gnu             gnu library general public LICENSE as published by ... version 2 ... any later version
-lgpl-2.1-or-later   lesser          gnu lesser general public LICENSE as published by ... version 2 1 ... any later version
-lgpl-3.0-or-later   lesser          gnu lesser general public LICENSE as published by ... version 3 ... any later version
-agpl-3.0-or-later   affero          gnu affero general public LICENSE as published by ... version 3 ... any later version
+lgpl-2.0-or-later   gnu             library general public LICENSE as published by ... version 2 ... any later version
+lgpl-2.1-or-later   lesser          lesser general public LICENSE as published by ... version 2 1 ... any later version
+lgpl-3.0-or-later   lesser          lesser general public LICENSE as published by ... version 3 ... any later version
+agpl-3.0-or-later   affero          affero general public LICENSE as published by ... version 3 ... any later version
 gfdl                invariant       with no invariant sections no front cover texts and no back cover texts
 classpath-exception independent     give you permission to link this library with independent modules
 mpl-2.0             mpl             if a copy of the mpl was not distributed with this file
@@ -95,7 +95,7 @@ mpl-1.1             mozilla         the contents of this file are subject to the
 epl                 eclipse         the accompanying program is provided under the terms of this eclipse public LICENSE
 cddl                cddl            when distributing covered code include this cddl header in each file
 zlib                misrepresented  the origin of this software must not be misrepresented
-bsl-1.0             organization    granted free of charge to any person or organization obtaining a copy of the software
+bsl-1.0             organization    granted free of charge to any person or organization obtaining a copy
 unlicense           unencumbered    this is free and unencumbered software released into the public domain
 cc0-1.0             waived          has waived all copyright and related or neighbou?ring rights
 cc0-1.0             dedicated       dedicated all copyright and related and neighbou?ring rights ... public domain

@@ -5,6 +5,7 @@ P(grade > k) = sigmoid(features · weights - threshold k). The features are a te
 shapes and the pairs of neighbouring shapes, each by the square root of its share of the text.
 """
 
+import json
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,12 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.tasks import Columns, annotate, fresh_name, scratch_tables
+from meterlake.llm.tasks import Columns, annotate, scratch_tables
 from meterlake.llm.training import labelled_sample
 from meterlake.llm.words import SPACED, Words, mix, run_starts
+from meterlake.operators.frames import fresh_name
+from meterlake.sources.files import Location
 
 FEATURE_BITS = 18
 MAX_TRAINING_ROWS = 8000
@@ -72,12 +75,21 @@ class QualityModel:
         """For each text, the chance of each grade."""
         return np.diff(_cumulative(self.thresholds, hashed_features(texts).times(self.weights)), axis=1)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        Location(spark, path).write_text(json.dumps({name: values.tolist() for name, values in vars(self).items()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        return cls(**{name: np.array(values) for name, values in json.loads(Location(spark, path).read_text()).items()})
+
     def _scored(self, docs: DataFrame, min_grade: int, expected: str, tail: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def grade(texts):
             chances, grades = shared.value.probabilities(texts), shared.value.grades
-            return {expected: (chances * grades).sum(axis=1), tail: chances[:, grades >= min_grade].sum(axis=1).clip(0, 1)}
+            good_enough = chances[:, grades >= min_grade].sum(axis=1)
+            return {expected: (chances * grades).sum(axis=1), tail: good_enough.clip(0, 1)}
 
         return annotate(docs, grade, f"{expected} double, {tail} double")
 
@@ -148,7 +160,8 @@ def ordinal_loss(point: np.ndarray, rows: SparseRows, levels: np.ndarray, penalt
     chance = np.maximum(upto - below, 1e-15)
     by_lower, by_upper = below * (1 - below) / chance, -upto * (1 - upto) / chance
 
-    by_threshold = (np.bincount(levels, by_lower, len(steps) + 2) + np.bincount(levels + 1, by_upper, len(steps) + 2))[1:-1]
+    n_grades = len(steps) + 1
+    by_threshold = np.bincount(levels, by_lower, n_grades)[1:] + np.bincount(levels, by_upper, n_grades)[:-1]
     by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.exp(steps[1:])])
     by_weight = penalty * weights - rows.transposed_times(by_lower + by_upper)
     return penalty / 2 * _dot(weights, weights) - np.log(chance).sum(), np.concatenate([by_weight, by_step])

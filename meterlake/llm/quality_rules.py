@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.skew import Lookup
-from meterlake.llm.tasks import fresh_name, spaced_words, whole_text
+from meterlake.llm.tasks import spaced_words, whole_text
+from meterlake.operators.frames import fresh_name
+from meterlake.operators.joins import Lookup
 from meterlake.workspace import materialize
 
 MIN_WORDS = 20
@@ -197,10 +198,12 @@ def _scope(*keys: str) -> Column:
 def _quartiles(buckets: DataFrame, keys: list[str]) -> DataFrame:
     """The window runs over the buckets of one sketch, of which there are a few thousand at most."""
     whole = Window.partitionBy(*keys)
-    ranked = buckets.withColumns({"total": F.sum("docs").over(whole), "rank": F.sum("docs").over(whole.orderBy("bucket"))})
+    total, rank = (F.sum("docs").over(window) for window in (whole, whole.orderBy("bucket")))
+    ranked = buckets.withColumns({"total": total, "rank": rank})
 
     def quantile(share):
-        return F.pow(F.lit(_BUCKET_RATIO), F.min(F.when(F.col("rank") >= share * F.col("total"), F.col("bucket"))) - 0.5)
+        bucket = F.min(F.when(F.col("rank") >= share * F.col("total"), F.col("bucket")))
+        return F.pow(F.lit(_BUCKET_RATIO), bucket - 0.5)
 
     return ranked.groupBy(*keys, "total").agg(*(quantile(part / 4).alias(f"q{part}") for part in (1, 2, 3)))
 

@@ -77,7 +77,8 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     The two labels make three ordered grades: poor, readable but toxic, and good.
     """
     docs, quality = _documents(spark, data_dir), F.col("quality")
-    grade = F.when(quality == 0, POOR).when(quality == 1, F.when(F.col("toxic") == 1, READABLE_BUT_TOXIC).otherwise(GOOD))
+    readable = F.when(F.col("toxic") == 1, READABLE_BUT_TOXIC).otherwise(GOOD)
+    grade = F.when(quality == 0, POOR).when(quality == 1, readable)
     model = quality_model.fit_quality(docs, training_labels(spark, data_dir).select("doc_id", grade.alias("grade")))
     return model.score(docs, min_grade=READABLE_BUT_TOXIC).select(
         "doc_id",
@@ -113,7 +114,8 @@ def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the fences of its language and source."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality_rules.apply_quality_rules(_documents(spark, data_dir))
-    return judged.select("doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

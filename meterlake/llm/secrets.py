@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.tasks import Columns, annotate, fresh_name
+from meterlake.llm.tasks import Columns, annotate
+from meterlake.operators.frames import fresh_name
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 REACH = 300
@@ -76,7 +77,7 @@ BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
 
 # Secrets that their issuers give a recognisable form.
 _ISSUED_SECRETS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    "private_key": r"-{5}BEGIN [A-Z ]{0,20}PRIVATE KEY-{5}(?:[A-Za-z0-9+/=\s]*+-{5}END [A-Z ]{0,20}PRIVATE KEY-{5})?",
     "github_token": r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{40,})",
     "gitlab_token": r"\bglpat-[\w-]{20,}",
     "slack_token": r"\bxox[abprs]-[A-Za-z0-9-]{20,}",

@@ -19,13 +19,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.sharing import shared_entries
-from meterlake.llm.skew import Lookup
-from meterlake.llm.tasks import Columns, map_batches, map_groups, scratch_tables, shuffle_partitions, text_slices, whole_text
+from meterlake.llm.tasks import (
+    Columns,
+    map_batches,
+    map_groups,
+    scratch_tables,
+    shuffle_partitions,
+    text_slices,
+    whole_text,
+)
 from meterlake.llm.words import SPACED, Words, gram_hashes, mix, run_starts
+from meterlake.operators.joins import Lookup
 from meterlake.workspace import materialize
 
 WINDOW_WORDS = 35
@@ -42,7 +50,9 @@ _DOCUMENT = ["doc_key", "version"]
 _SPAN = "doc_key long, version int, start int, end int"
 
 
-def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window_words: int = WINDOW_WORDS, group_suffixes: int = GROUP_SUFFIXES
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``n_removed``, the maximal ``repeats`` and the ``kept_text``.
 
     Words are separated by ASCII white space and compared unchanged. A word is removed if it lies in
@@ -67,13 +77,13 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, group_suff
         n_groups = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(total / group_suffixes))
         routed = _with_prefixes(suffixes, max(total // n_groups, group_suffixes // 100), store)
         wanted = F.collect_set(F.struct("position", "prefix")).alias("suffixes")
-        by_document = materialize(routed.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(wanted), "suffixes")
+        by_document = materialize(_per_document(routed, wanted), "suffixes")
 
     fetching = texts.join(by_document.hint("shuffle_hash"), _DOCUMENT).sortWithinPartitions(*_DOCUMENT)
     fetch = partial(fetch_fragments, shape=shape, n_groups=n_groups)
     fragments = map_batches(fetching, fetch, f"group long, {_SPAN}, position int, words string")
     spans = map_groups(fragments, ["group"], partial(repeats_of_subtrees, shape=shape), _SPAN)
-    spans = spans.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = _per_document(spans, F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_words long, n_removed long, repeats array<struct<start: int, end: int>>, kept_text string"
     return map_batches(texts.join(spans.hint("shuffle_hash"), _DOCUMENT, "left"), cut_repeats, schema)
 
@@ -113,6 +123,11 @@ class _Shape(NamedTuple):
         return cores, {"path": paths.view(np.int64), "position": positions - words.bounds[rows], **document}
 
 
+def _per_document(rows: DataFrame, gathered: Column) -> DataFrame:
+    """Gather after the shuffle: a document's rows lie in different tasks, so none could combine them before."""
+    return rows.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(gathered)
+
+
 def _with_prefixes(suffixes: DataFrame, limit: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give each suffix its shortest ``prefix`` that at most ``limit`` suffixes have, or -1 if there is none."""
     nodes = [F.shiftright("path", _PATH_BITS - bits).bitwiseOR(F.lit(1 << bits)) for bits in _PREFIX_BITS]

@@ -87,7 +87,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon, name: str = "features") ->
     flags = (insult, by_word == _STRONG, by_stem == _STRONG, by_word >= _MILD, by_stem >= _MILD, addressed)
     proximity = words.per_text(_near(words, offensive, addressed)) / np.maximum(n_offensive, 1)
     densities = (words.per_text(flagged) / n_words for flagged in flags)
-    matrix = np.stack([n_offensive / n_words, n_offensive, *densities, proximity, *_style_rates(texts, n_words)], axis=1)
+    matrix = np.column_stack([n_offensive / n_words, n_offensive, *densities, proximity, *_style_rates(texts, n_words)])
     return {name: pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(FEATURES), matrix.ravel())}
 
 

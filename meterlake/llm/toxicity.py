@@ -7,6 +7,7 @@ lexicon that was learnt without its fold, so the trees trust the lexicon only as
 new text.
 """
 
+import json
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,12 +15,14 @@ import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.tasks import annotate, fresh_name, map_batches, scratch_tables
+from meterlake.llm.tasks import annotate, map_batches, scratch_tables
 from meterlake.llm.toxic_features import FOLDS, Lexicon, count_terms, out_of_fold_features, text_features
 from meterlake.llm.training import labelled_sample
+from meterlake.operators.frames import fresh_name
+from meterlake.sources.files import Location
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 20_000
@@ -44,6 +47,24 @@ class ToxicityModel:
         name = fresh_name("toxicity")
         return self._scored(docs, name).where(F.col(name) < threshold).drop(name)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. Its description comes last, so a half-written model does not load."""
+        saved = {"prior": self.prior}
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+            saved |= {"terms": self.lexicon.terms.tolist(), "strengths": self.lexicon.strengths.tolist()}
+        Location(spark, f"{path}/model.json").publish_text(json.dumps(saved))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = json.loads(Location(spark, f"{path}/model.json").read_text())
+        if "terms" not in saved:
+            return cls(saved["prior"])
+        lexicon = Lexicon(np.array(saved["terms"], np.uint64), np.array(saved["strengths"], np.int8))
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(saved["prior"], lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
     def _scored(self, docs: DataFrame, name: str) -> DataFrame:
         if self.trees is None:
             return docs.withColumn(name, F.lit(self.prior))
@@ -83,7 +104,7 @@ def fit_toxicity(
         without = [Lexicon.learn(terms, counts.sum(1) - counts[:, k], sizes.sum(0) - sizes[k]) for k in range(FOLDS)]
         measure = partial(out_of_fold_features, lexicons=without)
         measured = map_batches(sample, measure, "fold int, label int, features array<double>")
-        measured = store(measured.repartition(FOLDS, "fold").sortWithinPartitions("features", "label").coalesce(FOLDS))
+        measured = store(measured.repartition(FOLDS, "fold").sortWithinPartitions("features", "label"))
 
         learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=2, seed=seed)
         trees = learner.fit(measured.where("fold > 0").select("label", array_to_vector("features").alias("features")))
@@ -113,6 +134,7 @@ def _suspect_terms(sample: DataFrame, prior: float, limit: int) -> tuple[np.ndar
 
 def _with_tree_score(rows: DataFrame, trees: GBTClassificationModel, features: str, name: str) -> DataFrame:
     vector, probability = fresh_name("vector"), fresh_name("probability")
-    columns = {trees.featuresCol: vector, trees.probabilityCol: probability, trees.rawPredictionCol: "", trees.predictionCol: ""}
+    columns = {trees.featuresCol: vector, trees.probabilityCol: probability}
+    columns |= {trees.rawPredictionCol: "", trees.predictionCol: ""}
     voted = trees.transform(rows.withColumn(vector, array_to_vector(features)), columns)
     return voted.withColumn(name, vector_to_array(probability)[1]).drop(vector, probability)

@@ -3,18 +3,17 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterlake.llm import queries
 from meterlake.llm.components import connected_components
 from meterlake.llm.jaccard import jaccard_components
-from meterlake.llm.skew import salted_join
 from meterlake.llm.substrings import remove_repeats
 from meterlake.llm.tasks import scratch_tables
-from meterlake.session import session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
+LINK_COLUMNS = ("n_shingles", "component_id", "n_links")
+
 
 def tangled_texts(seed: int) -> dict:
     """Copies, a large family of near copies, a drifting chain, shared passages and texts of few words."""
@@ -35,14 +34,14 @@ def tangled_texts(seed: int) -> dict:
 def test_the_join_finds_every_link(spark, size, percent, group_members):
     texts = tangled_texts(percent)
     joined = jaccard_components(documents(spark, texts), size, percent, group_members)
-    assert by_id(joined, "n_shingles", "component_id", "n_links") == brute_force.jaccard_components(texts, size, percent)
+    assert by_id(joined, *LINK_COLUMNS) == brute_force.jaccard_components(texts, size, percent)
 
 
 def test_a_similarity_on_the_threshold_links_and_odd_ids_have_their_defined_result(spark):
     words = [f"w{number}" for number in range(12)]
     texts = [" ".join(some) for some in (words, words[:10], words[3:], words, words, ["other"], ["other"])]
     joined = jaccard_components(documents(spark, texts, doc_id=[1, 2, 3, 1, None, 4, 4]))
-    assert by_id(joined, "n_shingles", "component_id", "n_links") == {1: (8, 1, 1), 2: (6, 1, 1), 3: (5, 3, 0), 4: (1, 4, 0)}
+    assert by_id(joined, *LINK_COLUMNS) == {1: (8, 1, 1), 2: (6, 1, 1), 3: (5, 3, 0), 4: (1, 4, 0)}
 
 
 @pytest.mark.parametrize("window, group_suffixes", [(35, 40_000), (35, 30), (6, 200), (1, 40_000)])
@@ -67,7 +66,7 @@ def test_repeats_are_maximal_and_rows_are_told_apart_by_id_and_text(spark):
 
 
 def test_both_queries_equal_brute_force(spark, corpus):
-    joined = by_id(queries.near_copy_components(spark, corpus.folder), "n_shingles", "component_id", "n_links")
+    joined = by_id(queries.near_copy_components(spark, corpus.folder), *LINK_COLUMNS)
     assert joined == brute_force.jaccard_components(corpus.texts)
     expected = brute_force.without_repeats(corpus.texts, 35)
     assert by_id(queries.repeated_passage_removal(spark, corpus.folder), "n_words", "n_removed", "kept_sha256") == {
@@ -81,13 +80,3 @@ def test_a_long_path_and_a_large_star_each_become_one_component(spark):
     with scratch_tables() as store:
         roots = dict(connected_components(spark.createDataFrame(edges, "node long, parent long"), store).collect())
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(1001, 2001), 1000)
-
-
-def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
-    rows = spark.range(60_000).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 7)) AS key")
-    table = spark.range(0, 60_000, 3).selectExpr("id AS key", "-id AS value")
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = salted_join(rows, table, "key", F.col("id"))
-        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 0.25 * sum(sizes)
-    assert sum(sizes) == 60_000 and joined.exceptAll(rows.join(table, "key", "left")).isEmpty()

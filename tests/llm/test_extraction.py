@@ -71,7 +71,8 @@ def test_matching_any_page_against_any_wrapper_places_each_text_once(pages):
     [
         ("", ""),
         ("just\n  text", "just text"),
-        ("<p>a &amp;amp; b&#33; &lt;i&gt; 1 < 2<p title='x > y'>c<b>d</b> <!-- <p>no --> e", "a &amp; b! <i> 1 < 2\ncd e"),
+        ("<p>a &amp;amp; b&#33; &lt;i&gt; 1 < 2", "a &amp; b! <i> 1 < 2"),
+        ("<p title='x > y'>c<b>d</b> <!-- <p>no --> e", "cd e"),
         ("<ARTICLE><P>kept <span hidden>not <span>this</span></span>too</ARTICLE><p>outside", "kept too"),
         ("<article><p>first</article><article><p>other</article>", "first"),
         ("<form><div class=menu>Home</div><h1>Title</h1><p>All of the page</p></form>", "Title\nAll of the page"),
@@ -79,7 +80,7 @@ def test_matching_any_page_against_any_wrapper_places_each_text_once(pages):
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>x</p>" * 20_000, "\n".join("x" * 20_000)),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_on_its_own(page, article):
     assert article_of(page) == article
@@ -87,7 +88,8 @@ def test_a_page_on_its_own(page, article):
 
 def test_each_host_s_articles_come_out_whole_and_alone(spark, tmp_path):
     copies = [next(site(MARKED_UP, 1, seed=3))] * 9
-    hosts = {"https://a.example": site(MARKED_UP, 300), "HTTP://B.example:80": site(UNMARKED, 30), "//c.example": copies}
+    hosts = {"https://a.example": site(MARKED_UP, 300), "HTTP://B.example:80": site(UNMARKED, 30)}
+    hosts["//c.example"] = copies
     rows = [(f"{host}/page", *page) for host, pages in hosts.items() for page in pages]
     rows += [(None, *copies[0]), ("https://a.example/", None, ""), ("https://a.example/", "", "")]
     pages = spark.createDataFrame([(n, url, html) for n, (url, html, _) in enumerate(rows)], ["page_id", "url", "html"])
@@ -96,7 +98,8 @@ def test_each_host_s_articles_come_out_whole_and_alone(spark, tmp_path):
     assert [(row.url, row.text, row.n_chars) for row in found] == [(url, text, len(text)) for url, _, text in rows]
 
     wrappers = {host: from_json(text) for host, text in infer_wrappers(pages).collect()}
-    assert {host: wrapper.count for host, wrapper in wrappers.items()} == {"a.example": 300, "b.example": 30, "c.example": 9}
+    aligned = {host: wrapper.count for host, wrapper in wrappers.items()}
+    assert aligned == {"a.example": 300, "b.example": 30, "c.example": 9}
     assert max(wrapper.size for wrapper in wrappers.values()) < 50
 
 

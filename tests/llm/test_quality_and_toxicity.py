@@ -8,7 +8,7 @@ import pytest
 
 from meterlake.llm import quality_model, quality_rules, queries
 from meterlake.llm.toxic_features import FEATURES, Lexicon, text_features
-from meterlake.llm.toxicity import fit_toxicity
+from meterlake.llm.toxicity import ToxicityModel, fit_toxicity
 from meterlake.llm.training import labelled_sample
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
@@ -50,8 +50,8 @@ def test_fences_adapt_to_a_source_and_small_sources_borrow_their_language_s(spar
 def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark, corpus):
     measured = quality_rules.measure(documents(spark, corpus.texts).repartition(2))
     halves = [quality_rules.sketch(measured.where(f"doc_id % 2 = {half}")) for half in (0, 1)]
-    merged, whole = quality_rules.fences(halves[0].union(halves[1])), quality_rules.fences(quality_rules.sketch(measured))
-    assert merged.collect() == whole.collect()
+    whole = quality_rules.fences(quality_rules.sketch(measured))
+    assert quality_rules.fences(halves[0].union(halves[1])).collect() == whole.collect()
 
 
 def test_the_ordinal_gradient_equals_finite_differences():
@@ -67,13 +67,15 @@ def test_the_ordinal_gradient_equals_finite_differences():
         assert gradient[place] == pytest.approx(slope, abs=1e-3)
 
 
-def test_held_out_documents_are_graded_in_order(spark):
+def test_held_out_documents_are_graded_in_order(spark, tmp_path):
     draw = random.Random(12)
     grades = [draw.choice([1, 2, 3, 5]) for _ in range(500)]
     noise = {1: 0.8, 2: 0.4, 3: 0.15, 5: 0.0}
     texts = [" ".join(word + "$$" * (draw.random() < noise[g]) for word in prose(draw, 150).split()) for g in grades]
-    docs, ratings = documents(spark, texts), spark.createDataFrame(list(enumerate(grades[:400])), "doc_id long, grade int")
-    model = quality_model.fit_quality(docs, ratings)
+    docs = documents(spark, texts)
+    ratings = spark.createDataFrame(list(enumerate(grades[:400])), "doc_id long, grade int")
+    quality_model.fit_quality(docs, ratings).save(spark, str(tmp_path / "model.json"))
+    model = quality_model.QualityModel.load(spark, str(tmp_path / "model.json"))
     assert model.grades.tolist() == [1, 2, 3, 5] and (np.diff(model.thresholds) > 0).all()
     scored = by_id(model.score(docs.where("doc_id >= 400"), min_grade=3), "expected_grade", "tail_probability")
     assert np.mean([abs(expected - grades[key]) for key, (expected, _) in scored.items()]) < 0.2
@@ -92,6 +94,14 @@ def test_held_out_toxic_documents_are_caught_in_any_language(spark, corpus):
     assert len(errors) > 70 and np.mean(errors) < 0.01
 
 
+def test_a_saved_toxicity_model_scores_alike(spark, corpus, tmp_path):
+    docs = documents(spark, corpus.texts)
+    model = fit_toxicity(docs, queries.training_labels(spark, corpus.folder), n_trees=2)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = ToxicityModel.load(spark, str(tmp_path / "model"))
+    assert by_id(loaded.score(docs), "toxicity") == by_id(model.score(docs), "toxicity")
+
+
 def test_the_dense_features_of_one_sentence():
     empty = Lexicon(np.empty(0, np.uint64), np.empty(0, np.int8))
     first, second = text_features(pa.array(["idiot", "YOU are an id1ot!"]), empty)["features"].to_pylist()
