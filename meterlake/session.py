@@ -63,7 +63,7 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]],
 def ship_package(spark: SparkSession) -> None:
     """Send this library's source to the executors, once per application, so they need not install it."""
     context = spark.sparkContext
-    package = Path(__file__).resolve().parents[1]
+    package = Path(__file__).resolve().parent
     if context in _contexts_with_package or not package.is_dir():
         return
     archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())) / f"{package.name}-{uuid.uuid4().hex}.zip"

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+import sys
+import zipfile
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,7 +19,7 @@ from meterlake.operators.csv_lines import good_records, parse_trip_lines
 from meterlake.operators.joins import KeySet, Lookup, broadcast_if_small
 from meterlake.operators.versions import latest_versions
 from meterlake.plans import estimates, ingestion, quality, trends, zones
-from meterlake.session import session_settings
+from meterlake.session import session_settings, ship_package
 from meterlake.sources.tables import enriched_trips, read_table
 from meterlake.workspace import new_folder, shared_folder
 
@@ -121,3 +123,12 @@ def test_a_large_lookup_spreads_hot_and_null_keys_and_changes_no_row(spark):
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.25 * sum(sizes)
     assert sum(sizes) == 60_000 and joined.exceptAll(rows.join(table, "key", "left")).isEmpty()
+
+
+def test_executors_can_import_the_library_from_what_is_sent_to_them(spark):
+    def importable_archives(_):
+        archives = (zipfile.ZipFile(path) for path in sys.path if zipfile.is_zipfile(path))
+        return sum("meterlake/session.py" in archive.namelist() for archive in archives)
+
+    ship_package(spark)
+    assert spark.sparkContext.parallelize([0], 1).map(importable_archives).first() >= 1
