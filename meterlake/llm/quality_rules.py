@@ -32,8 +32,8 @@ _SMALLEST_VALUE = 1e-4
 class AdaptiveRule:
     """A measure that must not stand out from its group.
 
-    The fence lies ``factor`` times the distance from the median to the quartile beyond that
-    quartile, and at least ``margin`` beyond it, since many measures are 0 for most documents.
+    The fence lies ``factor`` times the distance between the quartiles beyond a quartile, which by
+    default is Tukey's "far out", and at least ``margin`` beyond it, since many measures are mostly 0.
     """
 
     name: str
@@ -205,12 +205,12 @@ def _quartiles(buckets: DataFrame, keys: list[str]) -> DataFrame:
         bucket = F.min(F.when(F.col("rank") >= share * F.col("total"), F.col("bucket")))
         return F.pow(F.lit(_BUCKET_RATIO), bucket - 0.5)
 
-    return ranked.groupBy(*keys, "total").agg(*(quantile(part / 4).alias(f"q{part}") for part in (1, 2, 3)))
+    return ranked.groupBy(*keys, "total").agg(*(quantile(part / 4).alias(f"q{part}") for part in (1, 3)))
 
 
 def _fence(rules: Sequence[AdaptiveRule], factor: float) -> Column:
-    q1, q2, q3 = F.col("q1"), F.col("q2"), F.col("q3")
+    q1, q3 = F.col("q1"), F.col("q3")
     margin = F.coalesce(*(F.when(F.col("rule") == rule.name, rule.margin) for rule in rules))
     two_sided = F.col("rule").isin([rule.name for rule in rules if rule.has_lower_fence])
-    lower = F.when(two_sided, q1 - F.greatest(factor * (q2 - q1), margin)).otherwise(-math.inf)
-    return F.struct(lower.alias("lower"), (q3 + F.greatest(factor * (q3 - q2), margin)).alias("upper"))
+    reach = F.greatest(factor * (q3 - q1), margin)
+    return F.struct(F.when(two_sided, q1 - reach).otherwise(-math.inf).alias("lower"), (q3 + reach).alias("upper"))

@@ -109,9 +109,9 @@ def fit_toxicity(
         learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=2, seed=seed)
         trees = learner.fit(measured.where("fold > 0").select("label", array_to_vector("features").alias("features")))
         held_back = _with_tree_score(measured.where("fold = 0"), trees, "features", "raw").select("raw", "label")
-        # The two ends keep the curve whole where the fold lacks a class.
-        ends = docs.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id)", "int(id)")
-        calibration = IsotonicRegression(featuresCol="raw").fit(held_back.union(ends))
+        # Some points on the diagonal let the trees' own estimate stand where the fold has few documents.
+        diagonal = docs.sparkSession.range(0, 11, numPartitions=1).selectExpr("id / 10", "id / 10")
+        calibration = IsotonicRegression(featuresCol="raw").fit(held_back.union(diagonal))
         return ToxicityModel(prior, Lexicon.learn(terms, counts.sum(1), sizes.sum(0)), trees, calibration)
 
 
