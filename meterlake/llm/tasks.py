@@ -19,6 +19,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as every operator reads it: valid UTF-8, and empty for null."""
@@ -43,7 +45,7 @@ def annotate(
 
     Only that one column travels to Python, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -63,7 +65,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each task into any number of rows of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -74,7 +76,7 @@ def map_batches(
 
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group into any number of rows of ``schema``. The caller bounds the size of a group."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group):
@@ -104,8 +106,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the code and, unless the session has chosen a size, keep Arrow batches small.
+
+    The JVM and the Python worker each hold a few copies of a batch, all outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _slice_ranges(values: pa.Array, slice_bytes: int) -> Iterable[tuple[int, int]]:
-    _, starts, lengths = np.unique(np.cumsum(_sizes(values)) // slice_bytes, return_index=True, return_counts=True)
+    sizes = _sizes(values)
+    even_bytes = sizes.sum() // max(1, round(sizes.sum() / slice_bytes)) + 1
+    _, starts, lengths = np.unique(np.cumsum(sizes) // even_bytes, return_index=True, return_counts=True)
     return zip(starts.tolist(), lengths.tolist())
 
 
