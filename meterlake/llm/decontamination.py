@@ -19,9 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.latent_space import NO_TERM, PASSAGE_WORDS, LatentSpace, blocks_of, fit_latent_space, pieces_of
+from meterlake.llm.latent_space import (
+    NO_TERM,
+    PASSAGE_WORDS,
+    LatentSpace,
+    blocks_of,
+    fit_latent_space,
+    pieces_of,
+    plain_words,
+)
 from meterlake.llm.tasks import Columns, map_batches, text_slices, whole_text
-from meterlake.llm.words import ALPHANUMERIC, Words
+from meterlake.llm.words import Words
 from meterlake.operators.joins import broadcast_if_small
 from meterlake.workspace import materialize
 
@@ -158,7 +166,7 @@ class _Block(NamedTuple):
     def of(cls, items: pa.Table, space: LatentSpace, search: Search) -> "_Block":
         texts = items["text"].to_pylist()
         stated = [answer or _marked_answer(text) for text, answer in zip(texts, items["answer"].to_pylist())]
-        words, answers = (Words(pa.array(column, pa.string()), ALPHANUMERIC) for column in (texts, stated))
+        words, answers = (plain_words(pa.array(column, pa.string())) for column in (texts, stated))
         item_words, answer_words = (np.split(some.hashes, some.bounds[1:-1]) for some in (words, answers))
         answer_words = [said if len(said) else item[-_CLOZE_WORDS:] for item, said in zip(item_words, answer_words)]
 
@@ -181,7 +189,7 @@ def _marked_answer(text: str) -> str:
 def seek_items(batches: Iterable[pa.RecordBatch], space: Broadcast, block: Broadcast, search: Search):
     items = block.value
     for batch in text_slices(batches):
-        words, best, examined = Words(batch["text"], ALPHANUMERIC), {}, set()
+        words, best, examined = plain_words(batch["text"]), {}, set()
         for row, start, piece, cosine in _candidates(words, space.value, items, search):
             item = items.items[piece]
             origin, length = start - items.starts[piece], len(items.words[item])

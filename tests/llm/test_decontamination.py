@@ -43,7 +43,7 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark,
     def around(passage):
         return f"{prose(draw, draw.randint(0, 300))} {passage} {prose(draw, draw.randint(0, 300))}"
 
-    copies = [around(item.encode().upper().decode().replace(",", " ;")) for item in items]
+    copies = [around(item.upper().replace(",", " ;")) for item in items]
     reworded = [around(edited(draw, item, len(item.split()) // 4)) for item in items]
     clean = [around(" ".join(item.split()[:5])) for item in items]
     rows = find_benchmark_items(documents(spark, copies + reworded + clean), benchmark_of(spark, items), search)
