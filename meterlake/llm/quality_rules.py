@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.tasks import spaced_words, whole_text
-from meterlake.operators.frames import fresh_name
+from meterlake.operators.frames import evaluate_once, fresh_name
 from meterlake.operators.joins import Lookup
 from meterlake.workspace import materialize
 
@@ -63,8 +63,10 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[AdaptiveRule] = RULES)
 
 def keep_by_quality_rules(docs: DataFrame, rules: Sequence[AdaptiveRule] = RULES) -> DataFrame:
     """The rows that pass, unchanged. The texts are measured twice, which is cheaper than shuffling them."""
-    measured = measure(docs.select("lang", "source", "text", F.struct("*").alias("row")))
-    return judge(measured, fences(sketch(measured, rules), rules), rules).where("kept").select("row.*")
+    inputs = ["lang", "source", "text"]
+    group_fences = fences(sketch(measure(docs.select(*inputs)), rules), rules)
+    measured = evaluate_once(measure(docs.select(*inputs, F.struct("*").alias("row"))).drop("text"))
+    return judge(measured, group_fences, rules).where("kept").select("row.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:
