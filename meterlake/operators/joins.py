@@ -105,14 +105,14 @@ class KeySet:
         return rows.join(self._hinted, self._key, how).select(*map(quoted, rows.columns))
 
     def _screened(self, rows: DataFrame, passing: bool) -> DataFrame:
-        word, bits = _filter_place(self._key)
+        word, bits = _filter_place(*self._keys.dtypes[0])
         bloom = F.broadcast(self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
         may_be_member = F.col(self._key).isNotNull() & bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
         return rows.join(bloom, word == F.col("_word"), "left").where(may_be_member == passing).drop("_word", "_bits")
 
 
-def _filter_place(key: str) -> tuple[Column, Column]:
+def _filter_place(key: str, sql_type: str) -> tuple[Column, Column]:
     """The 64-bit word of the Bloom filter that a key falls in, and its three bits there."""
-    hashed = f"xxhash64({quoted(key)})"
+    hashed = f"xxhash64(try_cast({quoted(key)} AS {sql_type}))"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48))
     return F.expr(f"pmod({hashed}, {_FILTER_WORDS})"), F.expr(bits)

@@ -53,7 +53,7 @@ def start_corrected_revenue(messages: DataFrame, job: StreamJob) -> StreamingQue
         resent="false",
     )
     by_range = versions.mapInPandas(_latest_per_task, versions.schema.toNullable()).groupBy("id_range")
-    schema = "day int, amount double, resent boolean, sign int"
+    schema = "day int, amount double, resent int, sign int"
     changes = by_range.applyInPandasWithState(_replace_versions, schema, "versions binary", "append", "NoTimeout")
     sink = changes.writeStream.foreachBatch(lambda batch, batch_id: _move_totals(job, batch, batch_id))
     return job.start(REPORT, sink, LARGE_STATE)
@@ -81,7 +81,7 @@ def _replace_versions(_id_range: tuple, frames: Iterable[pd.DataFrame], state: G
         mentioned = arrived["trip_id"]
         going, coming = (some[some["valid"] & np.isin(some["trip_id"], mentioned)] for some in (earlier, current))
         both, signs = np.concatenate([going, coming]), np.repeat(np.int32([-1, 1]), [len(going), len(coming)])
-        yield pd.DataFrame({"day": both["day"], "amount": both["amount"], "resent": both["resent"], "sign": signs})
+        yield pd.DataFrame(both[["day", "amount"]]).assign(resent=signs * both["resent"], sign=signs)
     state.update((current.tobytes(),))
 
 
@@ -105,7 +105,7 @@ def _move_totals(job: StreamJob, changes: DataFrame, batch_id: int) -> None:
         changes,
         "date_from_unix_date(day) AS pickup_date",
         trip_count="sum(sign)",
-        resent_trips="sum(IF(resent, sign, 0))",
+        resent_trips="sum(resent)",
         amount_sum=exact_sum("amount", times="sign"),
     )
     totals = aggregate(

@@ -109,7 +109,7 @@ def test_a_large_merge_shuffles_only_screened_ids_of_the_store_and_those_once(sp
 @pytest.mark.parametrize("max_bytes", [0, 1 << 20])
 def test_a_key_set_divides_rows_alike_whatever_its_size(spark, max_bytes):
     keys = KeySet(spark.range(0, 3000, 3).selectExpr("nullif(id, 0) AS key"), "key", max_bytes)
-    rows = spark.range(2000).selectExpr("id", "IF(id < 600, NULL, id) AS key")
+    rows = spark.range(2000).selectExpr("id", "IF(id < 600, NULL, int(id)) AS key")
     members = list(range(600, 2000, 3))
     assert sorted(row.id for row in keys.members(rows).collect()) == members
     assert sorted(row.id for row in keys.others(rows).collect()) == sorted(set(range(2000)) - set(members))
