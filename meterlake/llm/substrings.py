@@ -64,7 +64,7 @@ def remove_repeats(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    shape = _Shape(window_words, reach=max(1, window_words * 4 // 9))
+    shape = _Shape(window_words, reach=window_words * 2 // 3 + 1)
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id, whole_text()).withColumns(
         {"doc_key": F.coalesce(doc_id, F.xxhash64("text")), "version": F.hash("text")}
