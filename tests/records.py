@@ -97,12 +97,14 @@ def write_layouts(folder: Path) -> str:
 
 
 def plausible_trip(draw: random.Random, trip_id: int, first_day: str, days: int) -> dict:
-    """A trip of a busy or a quiet hour, whose fare follows from its distance and duration."""
+    """A trip of a busy or a quiet hour, whose fare follows from its distance. A few have meter faults."""
     hour = draw.choice([*range(24), *[8, 9, 17, 18] * 4]) + draw.random()
     pickup = datetime.fromisoformat(first_day) + timedelta(days=draw.randrange(days), seconds=int(3600 * hour))
     miles = round(draw.uniform(14, 20) if draw.random() < 0.1 else draw.lognormvariate(0.5, 0.5), 2)
     seconds = int(miles / draw.uniform(9, 13) / (1 + miles / 15) * 3600)
-    amount = round(4 + 2.5 * miles + seconds / 150 + draw.random(), 2) * (draw.random() > 0.04)
+    fare, tip, toll = 4 + 2.5 * miles + seconds / 150, draw.uniform(0, 0.3), 6.55 * (draw.random() < 0.2)
+    amount = round(fare * (1 + tip) + toll, 2) * (draw.random() > 0.04)
+    seconds += 80_000 * (draw.random() < 0.005)
     choices = {"payment_type": [1, 1, 1, 2], "passenger_count": [1.0, 1.0, 2.0], **dict.fromkeys(ROUTE, range(1, 9))}
     picked = {name: draw.choice(options) for name, options in choices.items()}
     return trip(pickup, seconds, trip_id=trip_id, trip_distance=miles, total_amount=amount, **picked)
@@ -122,7 +124,7 @@ def write_plausible_tables(folder: Path, count: int) -> str:
         old | {PICKUP: str(old[PICKUP]), DROPOFF: str(old[DROPOFF]), "passenger_count": 1, "ratecodeid": 1}
         for old in some(200, 0, "2018-06-01", 30)
     ]
-    zones = [{"locationid": n, "borough": "NS"[n % 2], "zone_name": f"Zone {n}"} for n in range(1, 9)]
+    zones = [{"locationid": n, "borough": "NS"[n % 2], "zone_name": f"Zone {n}"} for n in range(1, 41)]
     trips = some(count, 0, "2023-01-01", 31)
     return write_tables(folder, trips=trips, trip_feed=feed, trip_csv_lines=lines, trips_archive=archive, zones=zones)
 

@@ -12,6 +12,7 @@ STATED = {
     batch.enriched_trip_store: batch.ENRICHED_TRIP_STORE_SQL,
     batch.stored_date_range: batch.STORED_DATE_RANGE_SQL,
     batch.store_upsert_corrections: batch.STORE_UPSERT_CORRECTIONS_SQL,
+    batch.store_backfill_layout: batch.STORE_BACKFILL_LAYOUT_SQL,
     batch.store_reload_days: batch.STORE_RELOAD_DAYS_SQL,
     estimates.approx_frequent_routes: estimates.FREQUENT_ROUTES_SQL,
     fares.route_fare_baseline: fares.ROUTE_FARE_BASELINE_SQL,
