@@ -11,8 +11,8 @@ from meterlake.operators.joins import salted_join
 def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Turn edges from a ``node`` to a smaller ``parent`` into one edge per node, to its component's least node.
 
-    That least node has no row itself. The steps take a logarithmic number of rounds, never add
-    edges and salt the hubs. ``store`` writes each round's edges to a table.
+    That least node has no row itself. The steps take a logarithmic number of passes, never add
+    edges and salt the hubs. ``store`` writes the edges of each pass to a table.
     """
     while True:
         edges = store(edges.select("node", "parent").distinct())

@@ -52,13 +52,13 @@ RULES = (
 
 
 def apply_quality_rules(docs: DataFrame, rules: Sequence[AdaptiveRule] = RULES) -> DataFrame:
-    """The measures and the verdict of every row, with its ``doc_id``, ``lang`` and ``source``.
+    """Every row's measures and whether it is ``kept``, with its ``doc_id``, ``lang`` and ``source``.
 
     The texts are read once. A null or empty text has no words and fails the base rules. A null
     language or source is a group like any other. Repeated rows all count in their group's sketch.
     """
     measured = materialize(measure(docs.select("doc_id", "lang", "source", "text")).drop("text"), "measures")
-    return judge(measured, fences(sketch(measured, rules), rules), rules)
+    return apply_fences(measured, fences(sketch(measured, rules), rules), rules)
 
 
 def keep_by_quality_rules(docs: DataFrame, rules: Sequence[AdaptiveRule] = RULES) -> DataFrame:
@@ -66,7 +66,7 @@ def keep_by_quality_rules(docs: DataFrame, rules: Sequence[AdaptiveRule] = RULES
     inputs = ["lang", "source", "text"]
     group_fences = fences(sketch(measure(docs.select(*inputs)), rules), rules)
     measured = evaluate_once(measure(docs.select(*inputs, F.struct("*").alias("row"))).drop("text"))
-    return judge(measured, group_fences, rules).where("kept").select("row.*")
+    return apply_fences(measured, group_fences, rules).where("kept").select("row.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def fences(
     return materialize(offered.where("fences IS NOT NULL").groupBy("lang", "source").agg(closest), "fences")
 
 
-def judge(measured: DataFrame, group_fences: DataFrame, rules: Sequence[AdaptiveRule] = RULES) -> DataFrame:
+def apply_fences(measured: DataFrame, group_fences: DataFrame, rules: Sequence[AdaptiveRule] = RULES) -> DataFrame:
     """Add ``failed_rules`` and ``kept``. A value on a fence passes, and so does any in a group without fences."""
     scope, bounds = map(fresh_name, ("scope", "fences"))
     table = group_fences.select(_scope("lang", "source").alias(scope), F.col("fences").alias(bounds))
@@ -153,8 +153,8 @@ def judge(measured: DataFrame, group_fences: DataFrame, rules: Sequence[Adaptive
         fence = F.try_element_at(bounds, F.lit(rule.name))
         return F.when(~F.expr(rule.measure).between(fence["lower"], fence["upper"]), rule.name)
 
-    judged = joined.withColumn("failed_rules", F.array_compact(F.array(*map(failure, rules)))).drop(scope, bounds)
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+    fenced = joined.withColumn("failed_rules", F.array_compact(F.array(*map(failure, rules)))).drop(scope, bounds)
+    return fenced.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
 def _with_later(values: Column, distance: int, combine) -> Column:

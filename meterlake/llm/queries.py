@@ -113,9 +113,9 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the fences of its language and source."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality_rules.apply_quality_rules(_documents(spark, data_dir))
+    fenced = quality_rules.apply_quality_rules(_documents(spark, data_dir))
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules)
+    return fenced.select("doc_id", *measures, "base_failed", "kept", failed_rules)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from meterlake.llm.tasks import Columns, text_slices
-from meterlake.llm.words import HashIndex, Words, hash_words, mix, run_starts, text_bytes, word_rule
+from meterlake.llm.words import HashIndex, Words, hash_words, mix, text_bytes, word_rule
 
 FOLDS = 4
 FEATURES = (

@@ -83,7 +83,8 @@ def test_held_out_documents_are_graded_in_order(spark, tmp_path):
 
 
 def test_the_classifier_tells_held_out_junk_from_prose(spark, corpus):
-    kept = by_id(queries.quality_grades(spark, corpus.folder).where(f"held_out AND doc_id < {corpus.odd.start}"), "kept")
+    graded = queries.quality_grades(spark, corpus.folder)
+    kept = by_id(graded.where(f"held_out AND doc_id < {corpus.odd.start}"), "kept")
     assert kept == {key: key not in corpus.poor for key in kept}
 
 
