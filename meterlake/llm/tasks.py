@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -53,6 +55,7 @@ def annotate(
         for values in batches:
             for start, length in _slice_ranges(values, slice_bytes):
                 yield _record_batch(compute(values.slice(start, length)), arrow_schema).to_struct_array()
+        _release_free_memory()
 
     # The mark keeps the optimiser from copying the call into a later filter, which would run it twice.
     function = F.arrow_udf(by_slices, fields).asNondeterministic()
@@ -69,7 +72,8 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        return (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        yield from (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_free_memory()
 
     return rows.mapInArrow(_named_after(compute, run), schema)
 
@@ -116,6 +120,13 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def _release_free_memory() -> None:
+    """Spark reuses its workers, and both allocators would hold on to the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _slice_ranges(values: pa.Array, slice_bytes: int) -> Iterable[tuple[int, int]]:
     sizes = _sizes(values)
     even_bytes = sizes.sum() // max(1, round(sizes.sum() / slice_bytes)) + 1
