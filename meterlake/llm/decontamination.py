@@ -187,10 +187,10 @@ def _marked_answer(text: str) -> str:
 
 
 def seek_items(batches: Iterable[pa.RecordBatch], space: Broadcast, block: Broadcast, search: Search):
-    items = block.value
+    items, latent = block.value, space.value.widened()
     for batch in text_slices(batches):
         words, best, examined = plain_words(batch["text"]), {}, set()
-        for row, start, piece, cosine in _candidates(words, space.value, items, search):
+        for row, start, piece, cosine in _candidates(words, latent, items, search):
             item = items.items[piece]
             origin, length = start - items.starts[piece], len(items.words[item])
             place = (row, item, origin // (PASSAGE_WORDS + length // 8))
