@@ -102,28 +102,3 @@ def _position_of_least(values: list[str]) -> str:
         for position, value in enumerate(values[:-1])
     }
     return first_label(beats_later, otherwise=len(values) - 1)
-
-
-def _starting_centres(
-    points: DataFrame, columns: Sequence[str], cluster_counts: list[int], seed: int, max_iterations: int
-) -> dict[int, np.ndarray]:
-    grid = {f"{name}_cell": f"floor({name} / {literal(_CELL_WIDTH)})" for name in columns}
-    with weighted_cells(points, grid, columns) as cells:
-        vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(_in_even_shares(cells))
-        # The block solver fails where there are fewer cells than clusters.
-        settings = {"seed": seed, "maxIter": max_iterations, "tol": _CELL_TOLERANCE, "solver": "row"}
-        fits = [partial(KMeans(k=k, weightCol=WEIGHT, **settings).fit, vectors) for k in cluster_counts]
-        models = run_concurrently(points.sparkSession, fits)
-    return {k: np.array(model.clusterCenters()) for k, model in zip(cluster_counts, models)}
-
-
-def _in_even_shares(cells: DataFrame) -> DataFrame:
-    """Divide each heavy cell's weight among several rows.
-
-    MLlib draws its first centres by rows and not by weight. With one row per cell, a few stray
-    points would be as likely to get a centre as a crowd.
-    """
-    points = cells.selectExpr(f"sum({WEIGHT})").first()[0]
-    shares = np.clip(points / 100, *_SHARES)
-    counted = with_columns(cells, shares=f"int(ceil({WEIGHT} / {literal(max(1.0, points / shares))}))")
-    return with_columns(with_columns(counted, share="explode(sequence(1, shares))"), **{WEIGHT: f"{WEIGHT} / shares"})
