@@ -101,14 +101,19 @@ class KeySet:
             return self._joined(rows, "left_anti")
         return self._screened(rows, passing=False).union(self._joined(self._screened(rows, passing=True), "left_anti"))
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All ``members`` and perhaps some other rows, found without a shuffle. An exact join may follow."""
+        return self._screened(rows, passing=True) if self._hinted is self._keys else self._joined(rows, "left_semi")
+
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._hinted, self._key, how).select(*map(quoted, rows.columns))
 
     def _screened(self, rows: DataFrame, passing: bool) -> DataFrame:
         word, bits = _filter_place(*self._keys.dtypes[0])
-        bloom = F.broadcast(self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-        may_be_member = F.col(self._key).isNotNull() & bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
-        return rows.join(bloom, word == F.col("_word"), "left").where(may_be_member == passing).drop("_word", "_bits")
+        place, set_bits = map(fresh_name, ("_word", "_bits"))
+        bloom = F.broadcast(self._keys.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(set_bits)))
+        may_be_member = F.col(self._key).isNotNull() & bits.bitwiseAND(F.col(set_bits)).eqNullSafe(bits)
+        return rows.join(bloom, word == F.col(place), "left").where(may_be_member == passing).drop(place, set_bits)
 
 
 def _filter_place(key: str, sql_type: str) -> tuple[Column, Column]:

@@ -113,6 +113,7 @@ def test_a_key_set_divides_rows_alike_whatever_its_size(spark, max_bytes):
     rows = spark.range(2000).selectExpr("id", "IF(id < 600, NULL, int(id)) AS key")
     members = list(range(600, 2000, 3))
     assert sorted(row.id for row in keys.members(rows).collect()) == members
+    assert {row.id for row in keys.candidates(rows).collect()} >= set(members)
     assert sorted(row.id for row in keys.others(rows).collect()) == sorted(set(range(2000)) - set(members))
 
 
