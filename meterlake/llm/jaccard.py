@@ -9,6 +9,7 @@
    reaches the threshold is the group opened and the overlaps counted.
 
 Groups have a bounded size, and an opened pair of groups yields one row per member, never the pairs.
+Where only the components are wanted, groups that are already known to be connected never meet.
 Shingles are compared by 64-bit hashes.
 """
 
@@ -26,7 +27,7 @@ from meterlake.llm.components import connected_components
 from meterlake.llm.sharing import shared_entries
 from meterlake.llm.tasks import Columns, annotate, map_batches, scratch_tables, whole_text
 from meterlake.llm.words import SPACED_LOWER, Words, gram_hashes, offsets_of, run_starts
-from meterlake.operators.joins import Lookup, broadcast_if_small, salted_join
+from meterlake.operators.joins import KeySet, Lookup, broadcast_if_small, salted_join
 from meterlake.workspace import materialize
 
 Store = Callable[[DataFrame], DataFrame]
@@ -46,6 +47,7 @@ def jaccard_components(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     group_members: int = GROUP_MEMBERS,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each ``doc_id``: ``n_shingles``, ``n_links`` and ``component_id``, the least id that links reach.
 
@@ -54,6 +56,9 @@ def jaccard_components(
     shingle is one shingle. A null or empty text has none and links with nothing. Rows without an id
     are left out. Rows that repeat an id are one document; should their texts differ, the same one of
     them counts in every run. ``group_members`` affects only how the work is divided.
+
+    Counting links takes quadratic work in a family of different texts that are all alike. Without
+    ``count_links`` there is no ``n_links``, the components are the same, and such a family takes linear work.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must lie above 0 and at most at 100 percent")
@@ -70,8 +75,10 @@ def jaccard_components(
         )
         sets = _linkable_sets(texts, classes, shingler, min_percent, store)
         groups = _token_groups(_members(sets, min_percent, store), group_members, store)
-        compare = partial(open_groups, min_percent=min_percent)
-        links = store(map_batches(_group_pairs(groups, store), compare, "node long, parent long, n_links long"))
+        if count_links:
+            links = store(_compare(groups, _group_pairs(groups, store), min_percent))
+        else:
+            links = _connecting_links(groups, min_percent, group_members, store)
         roots = connected_components(links.where("parent < node"), store)
 
         outcomes = (
@@ -85,15 +92,17 @@ def jaccard_components(
         result = salted_join(profiles, outcomes, "digest", F.col("doc_id"), counts=copies).selectExpr(
             "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
         )
-        return materialize(result, "jaccard-components")
+        return materialize(result if count_links else result.drop("n_links"), "jaccard-components")
 
 
-def keep_one_per_component(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT):
+def keep_one_per_component(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
     """The rows of each component's least document, unchanged.
 
     Of rows that repeat an id one stays. Rows without an id, and documents without words, all stay.
     """
-    components = jaccard_components(docs, shingle_words, min_percent)
+    components = jaccard_components(docs, shingle_words, min_percent, count_links=False)
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     doubtful = materialize(
         components.where("component_id < doc_id")
@@ -101,9 +110,9 @@ def keep_one_per_component(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         .selectExpr("doc_id", "component_id IS NULL AS stays"),
         "near-copies",
     )
-    single = docs.join(broadcast_if_small(doubtful.select("doc_id")), "doc_id", "left_anti")
-    staying = broadcast_if_small(doubtful.where("stays").select("doc_id"))
-    return single.union(docs.join(staying, "doc_id", "left_semi").dropDuplicates(["doc_id"])).to(docs.schema)
+    single = KeySet(doubtful, "doc_id").others(docs)
+    staying = KeySet(doubtful.where("stays"), "doc_id").members(docs)
+    return single.union(staying.dropDuplicates(["doc_id"]))
 
 
 class _Shingler(NamedTuple):
@@ -162,8 +171,9 @@ def _linkable_sets(texts: DataFrame, classes: DataFrame, shingler: _Shingler, mi
     shared = shared_entries(texts, shingler.screen_entries, {"owner": "long"}, entries).groupBy("owner").count()
     own = F.col("n_screened") - F.coalesce("count", F.lit(0))
     linkable = classes.join(shared, "owner", "left").where(F.col("n_shingles") - own >= _needed(min_percent))
-    wanted = broadcast_if_small(store(linkable.select("doc_id", "digest", "n_shingles", "copies")))
-    sets = annotate(texts.join(wanted, "doc_id"), shingler.token_lists, "own_digest binary, tokens array<long>")
+    wanted = store(linkable.select("doc_id", "digest", "n_shingles", "copies"))
+    chosen = KeySet(wanted, "doc_id").candidates(texts).join(broadcast_if_small(wanted), "doc_id")
+    sets = annotate(chosen, shingler.token_lists, "own_digest binary, tokens array<long>")
     sets = store(sets.where("own_digest = digest").select("doc_id", "n_shingles", "copies", "tokens"))
     return sets if sets.count() == wanted.count() else store(sets.dropDuplicates(["doc_id"]))
 
@@ -187,7 +197,7 @@ def _members(sets: DataFrame, min_percent: int, store: Store) -> DataFrame:
         .where("probes > 0")
     )
     schema = "doc_id long, n_shingles long, copies long, probes int, family long, tokens array<long>"
-    return store(map_batches(ranked, rank_tokens, schema))
+    return store(map_batches(ranked, rank_tokens, schema)).withColumn("connected", F.lit(False))
 
 
 def rank_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -203,15 +213,19 @@ def rank_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _token_groups(members: DataFrame, group_members: int, store: Store) -> DataFrame:
-    """One row per group: its members, the union of their tokens and the union of their probes."""
-    parts = F.ceil(F.greatest(F.count("*") / group_members, F.sum("n_shingles") / GROUP_TOKENS))
-    large = Lookup(store(members.groupBy("family").agg(parts.alias("parts")).where("parts > 1")), "family")
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+    """One row per group: its members, the union of their tokens and the union of their probes.
+
+    A family too large for one group is ``split``. It is ``connected`` if links are known to join all its members.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
     member = F.struct("doc_id", "n_shingles", "copies", "probes", "tokens")
-    groups = large.join(members, F.col("doc_id")).groupBy("family", part).agg(F.collect_list(member).alias("members"))
+    groups = _with_parts(members, "family", group_members, store).groupBy("family", "connected", part)
     return store(
-        groups.selectExpr(
+        groups.agg(F.collect_list(member).alias("members")).selectExpr(
             "array_min(members.doc_id) AS group",
+            "family",
+            "connected",
+            "part IS NOT NULL AS split",
             "members",
             "sort_array(array_distinct(flatten(members.tokens))) AS token_union",
             "array_distinct(flatten(transform(members, member -> slice(member.tokens, 1, member.probes)))) AS probes",
@@ -219,22 +233,70 @@ def _token_groups(members: DataFrame, group_members: int, store: Store) -> DataF
     )
 
 
+def _with_parts(members: DataFrame, key: str, group_members: int, store: Store) -> DataFrame:
+    """Add ``parts``, the number of groups that the members with the same ``key`` fill, or null if one will do."""
+    parts = F.ceil(F.greatest(F.count("*") / group_members, F.sum("n_shingles") / GROUP_TOKENS))
+    large = store(members.groupBy(key).agg(parts.alias("parts")).where("parts > 1"))
+    return Lookup(large, key).join(members, F.col("doc_id"))
+
+
+def _connecting_links(groups: DataFrame, min_percent: int, group_members: int, store: Store) -> DataFrame:
+    """Enough of the links to connect whatever all of them connect.
+
+    Each group of a split family first meets only that family's least group. Every large component
+    that this uncovers becomes a connected family, whose groups have nothing to learn from each other.
+    They still meet all other groups, so no link that would join two components is lost.
+    """
+    split = groups.where("split")
+    if split.isEmpty():
+        return store(_compare(groups, _group_pairs(groups, store), min_percent))
+    leaders = Lookup(store(split.groupBy("family").agg(F.min("group").alias("asker"))), "family")
+    stars = store(leaders.join(split, F.col("group")).where("asker < group").select("asker", "group"))
+    early = store(_compare(split, stars, min_percent))
+    roots = connected_components(early.where("parent < node"), store).withColumnRenamed("node", "doc_id")
+
+    members = split.select("family", F.inline("members")).join(broadcast_if_small(roots), "doc_id", "left")
+    sized = _with_parts(members.withColumn("root", F.coalesce("parent", "doc_id")), "root", group_members, store)
+    is_large = F.col("parts").isNotNull()
+    dealt = sized.withColumns({"connected": is_large, "family": F.coalesce(F.when(is_large, F.col("root")), "family")})
+    groups = groups.where("NOT split").union(_token_groups(dealt.drop("parts"), group_members, store))
+    return early.union(store(_compare(groups, _group_pairs(groups, store), min_percent)))
+
+
 def _group_pairs(groups: DataFrame, store: Store) -> DataFrame:
-    """Each group with ``queries``: the members of a group that shares a probe with it, or null for its own."""
-    matrix = groups.select("group", F.explode("probes").alias("token"))
-    counts = store(matrix.groupBy("token").count().where("count > 1"))
+    """Each ``group`` with each ``asker``: the groups that share a probe, unless they are of one connected family.
+
+    Such a family asks as one ``unit``, so the pairs within it are never formed.
+    """
+    unit = F.expr("struct(connected, if(connected, family, group) AS id)").alias("unit")
+    matrix = groups.select("group", unit, F.explode("probes").alias("token"))
+    per_token = matrix.groupBy("token").agg(F.count("*").alias("count"), F.expr("min(unit.id) < max(unit.id) AS met"))
+    counts = store(per_token.where("met").drop("met"))
     matrix = matrix.join(broadcast_if_small(counts.select("token")), "token", "left_semi")
-    meetings = salted_join(matrix, matrix.withColumnRenamed("group", "asker"), "token", F.col("group"), "inner", counts)
-    pairs = store(meetings.where("asker < group").select("asker", "group").distinct())
+    asking = matrix.select("token", F.col("unit").alias("asking")).distinct()
+    meetings = salted_join(matrix, asking, "token", F.col("group"), "inner", counts)
+    meetings = store(meetings.where("asking < unit").select("asking.*", "group").distinct())
+
+    by_group = meetings.where("NOT connected").selectExpr("id AS asker", "group")
+    askers = groups.where("connected").selectExpr("family AS id", "group AS asker")
+    by_family = salted_join(meetings.where("connected"), askers, "id", F.col("group"), "inner")
+    return by_group if askers.isEmpty() else by_group.union(store(by_family.select("asker", "group")))
+
+
+def _compare(groups: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
+    """Hold each ``asker``'s members against its ``group``, and each group not yet connected against itself."""
 
     def involved(role):
         return groups.withColumnRenamed("group", role).join(broadcast_if_small(pairs.select(role)), role, "left_semi")
 
+    columns = ["members", "token_union"]
     queries = involved("asker").select("asker", F.col("members").alias("queries"))
     asking = salted_join(pairs, queries, "asker", F.col("group"), "inner")
-    across = salted_join(asking, involved("group"), "group", F.col("asker"), "inner", pairs.groupBy("group").count())
-    columns = ["members", "token_union"]
-    return across.select(*columns, "queries").unionByName(groups.select(*columns), allowMissingColumns=True)
+    asked = involved("group").select("group", *columns)
+    across = salted_join(asking, asked, "group", F.col("asker"), "inner", pairs.groupBy("group").count())
+    within = groups.where("NOT connected").select(*columns)
+    opened = across.select(*columns, "queries").unionByName(within, allowMissingColumns=True)
+    return map_batches(opened, partial(open_groups, min_percent=min_percent), "node long, parent long, n_links long")
 
 
 class _Sets(NamedTuple):

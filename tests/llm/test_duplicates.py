@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from meterlake.llm import queries
+from meterlake.llm import jaccard, queries
 from meterlake.llm.components import connected_components
 from meterlake.llm.jaccard import jaccard_components
 from meterlake.llm.substrings import remove_repeats
@@ -37,6 +37,29 @@ def test_the_join_finds_every_link(spark, size, percent, group_members):
     assert by_id(joined, *LINK_COLUMNS) == brute_force.jaccard_components(texts, size, percent)
 
 
+def test_the_components_are_the_same_where_links_are_not_counted(spark):
+    texts = tangled_texts(3)
+    joined = jaccard_components(documents(spark, texts), group_members=4, count_links=False)
+    assert joined.columns == ["doc_id", "n_shingles", "component_id"]
+    expected = brute_force.jaccard_components(texts)
+    assert by_id(joined, "n_shingles", "component_id") == {key: found[:2] for key, found in expected.items()}
+
+
+def test_a_large_family_is_connected_without_comparing_all_its_groups(spark, monkeypatch):
+    draw, compare, n_pairs = random.Random(8), jaccard._compare, []
+
+    def counting(groups, pairs, min_percent):
+        n_pairs.append(pairs.count())
+        return compare(groups, pairs, min_percent)
+
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    base, n_groups = prose(draw, 150), 100
+    texts = [edited(draw, base, 1) for _ in range(10 * n_groups)]
+    joined = jaccard_components(documents(spark, texts), group_members=10, count_links=False)
+    assert set(by_id(joined, "component_id").values()) == {0}
+    assert sum(n_pairs) < n_groups**2 / 10
+
+
 def test_a_similarity_on_the_threshold_links_and_odd_ids_have_their_defined_result(spark):
     words = [f"w{number}" for number in range(12)]
     texts = [" ".join(some) for some in (words, words[:10], words[3:], words, words, ["other"], ["other"])]
