@@ -30,7 +30,8 @@ from meterlake.llm.latent_space import (
 )
 from meterlake.llm.tasks import Columns, map_batches, text_slices, whole_text
 from meterlake.llm.words import Words
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.frames import fresh_name
+from meterlake.operators.joins import KeySet
 from meterlake.workspace import materialize
 
 _ANSWER_MARK = re.compile(r"(?i)\banswer(?: is\b|\s*:)|####|\nA:")
@@ -79,10 +80,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, search: Search =
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, unchanged."""
-    tainted = materialize(_matches(docs, benchmark, search).select("doc_id", "text_hash").distinct(), "contaminated")
-    same_row = docs["doc_id"].eqNullSafe(tainted["doc_id"]) & (_text_hash() == tainted["text_hash"])
-    return docs.join(broadcast_if_small(tainted), same_row, "left_anti")
+    """The rows of ``docs`` that hold no benchmark item, unchanged.
+
+    Rows with a null or repeated id are judged each by its own text. Null and empty texts stay.
+    """
+    row = fresh_name("row")
+    found = _matches(docs, benchmark, search).select(F.struct("doc_id", "text_hash").alias(row))
+    tainted = KeySet(materialize(found.distinct(), "contaminated"), row)
+    return tainted.others(docs.withColumn(row, F.struct(*_identity()))).drop(row)
 
 
 def common_subsequence(item: Sequence, text: Iterable) -> int:
@@ -124,12 +129,12 @@ def _holds_run(region: list, words: list, length: int) -> bool:
     return any(tuple(region[start : start + length]) in runs for start, word in enumerate(region) if word in firsts)
 
 
-def _text_hash() -> Column:
-    return F.xxhash64(whole_text())
+def _identity() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), whole_text())
+    texts = docs.select(*_identity(), whole_text())
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).where("text != ''").distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
