@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, even where they were reworded.
 
 Every document is read as overlapping passages, which are projected into a latent semantic space and
-compared by cosine with the passages of the benchmark. Around each close passage, the longest common
+compared by cosine with the passages of the benchmark. The space keeps little of rare words, so runs of
+words are looked up exactly as well. Around each passage found either way, the longest common
 subsequence of words and the item's answer decide. The texts are never shuffled: the benchmark goes
 to them, in blocks of bounded size.
 """
@@ -29,13 +30,14 @@ from meterlake.llm.latent_space import (
     plain_words,
 )
 from meterlake.llm.tasks import Columns, map_batches, text_slices, whole_text
-from meterlake.llm.words import Words
+from meterlake.llm.words import HashIndex, Words, gram_hashes, offsets_of, places_within, run_starts
 from meterlake.operators.frames import fresh_name
 from meterlake.operators.joins import KeySet
 from meterlake.workspace import materialize
 
 _ANSWER_MARK = re.compile(r"(?i)\banswer(?: is\b|\s*:)|####|\nA:")
 _CLOZE_WORDS = 4
+_PHRASE_WORDS = 3
 _SCORES_PER_STEP = 1 << 18
 _MATCH = "doc_id long, text_hash long, item_id long, kind string, similarity double, cosine double, start int, end int"
 
@@ -46,7 +48,8 @@ class Search:
 
     The SVD of ``rank`` sees all of the benchmark and at most ``sample_passages`` of the corpus. Every
     passage of the corpus is searched. One is a candidate from ``min_cosine`` on, less for short items,
-    if it also holds ``min_shared_weight`` of the benchmark passage's TF-IDF weight.
+    or with three words of the benchmark passage in a row, if it also holds ``min_shared_weight`` of that
+    passage's TF-IDF weight. Copies and excerpts are always candidates, whatever their cosine and weight.
 
     An item is found if ``min_similarity`` of its words stand in order in a stretch half again as
     long; if ``min_similarity_with_answer`` do and its answer stands nearby; or if ``excerpt_words``
@@ -150,11 +153,33 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
     return reduce(DataFrame.union, passes)
 
 
+class _PieceIndex:
+    """The benchmark passages that go with each of many hashes."""
+
+    def __init__(self, hashes: np.ndarray, pieces: np.ndarray):
+        order = np.lexsort((pieces, hashes))
+        order = order[run_starts(hashes[order], pieces[order])]
+        distinct, self._counts = np.unique(hashes[order], return_counts=True)
+        self._hashes, self._offsets, self._pieces = HashIndex(distinct), offsets_of(self._counts), pieces[order]
+
+    def pairs(self, hashes: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passage of each hash, paired with every benchmark passage that has this hash too."""
+        places, members = self._hashes.find(hashes)
+        counts = self._counts[members]
+        entries = np.repeat(self._offsets[members], counts) + places_within(counts)
+        return np.repeat(passages[places], counts), self._pieces[entries]
+
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the hashes that any benchmark passage has."""
+        return self._hashes.find(hashes)[0]
+
+
 class _Block(NamedTuple):
     """Some benchmark items, and their passages as unit vectors of the latent space.
 
-    ``retained`` is the share of a passage's length that the space keeps, and ``thresholds`` the
-    cosine that each passage asks for.
+    ``retained`` is the share of each passage's length that the space keeps, or the median share if that
+    is less, and ``thresholds`` the cosine that each passage asks for. ``runs`` holds, by their number of
+    words, the runs that make a copy or an excerpt, each with the passage in which it begins.
     """
 
     ids: list
@@ -165,7 +190,9 @@ class _Block(NamedTuple):
     starts: np.ndarray
     directions: np.ndarray
     thresholds: np.ndarray
-    retained: float
+    retained: np.ndarray
+    phrases: _PieceIndex
+    runs: dict[int, _PieceIndex]
 
     @classmethod
     def of(cls, items: pa.Table, space: LatentSpace, search: Search) -> "_Block":
@@ -180,10 +207,35 @@ class _Block(NamedTuple):
         terms, rows, starts = (column[sought] for column in pieces)
         vectors = space.project(terms)
         lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-        retained = float(np.median(lengths / np.sqrt(space.energy(terms)))) if len(terms) else 1.0
+        shares = lengths / np.sqrt(space.energy(terms))
+        retained = np.minimum(shares, np.median(shares)) if len(terms) else shares
         thresholds = (search.min_cosine * np.sqrt((terms != NO_TERM).mean(axis=1))).astype(np.float32)
         directions, ids = vectors / lengths[:, None], items["item_id"].to_pylist()
-        return cls(ids, item_words, answer_words, terms, rows, starts, directions, thresholds, retained)
+        phrases, runs = _PieceIndex(*_phrases(terms)), _index_runs(words, words.bounds[rows] + starts, search)
+        return cls(ids, item_words, answer_words, terms, rows, starts, directions, thresholds, retained, phrases, runs)
+
+
+def _phrases(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``_PHRASE_WORDS`` terms in a row, and the number of their passage."""
+    hashes = gram_hashes(terms.ravel().view(np.uint64), _PHRASE_WORDS).reshape(terms.shape)
+    whole = terms[:, _PHRASE_WORDS - 1 :] != NO_TERM
+    return hashes[:, : whole.shape[1]][whole], np.repeat(np.arange(len(terms)), whole.sum(axis=1))
+
+
+def _index_runs(words: Words, piece_starts: np.ndarray, search: Search) -> dict[int, _PieceIndex]:
+    """Every run of ``excerpt_words`` of an item, and each shorter item as a whole."""
+    sizes, runs = np.minimum(words.counts, search.excerpt_words), {}
+    sought = words.counts >= search.min_item_words
+    for size in np.unique(sizes[sought]).tolist():
+        rows = np.flatnonzero(sought & (sizes == size))
+        counts = words.counts[rows] - size + 1
+        places = np.repeat(words.bounds[rows], counts) + places_within(counts)
+        runs[size] = _PieceIndex(gram_hashes(words.hashes, size)[places], _last_begun(piece_starts, places))
+    return runs
+
+
+def _last_begun(starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(starts, places, side="right") - 1
 
 
 def _marked_answer(text: str) -> str:
@@ -219,26 +271,45 @@ def _match_columns(batch: pa.RecordBatch, block: _Block, best: dict) -> Columns:
     return {**document, "item_id": [block.ids[item] for item in items], **found}
 
 
+def _quoted_runs(words: Words, passage_starts: np.ndarray, block: _Block) -> Iterator[tuple]:
+    """Each index of runs, with its hashes that the texts hold and the passages in which they begin, in order."""
+    for size, index in block.runs.items():
+        hashes = gram_hashes(words.hashes, size)
+        places = index.known(hashes)
+        places = places[places + size <= words.bounds[_last_begun(words.bounds, places) + 1]]
+        if len(places):
+            yield index, hashes[places], _last_begun(passage_starts, places)
+
+
 def _candidates(words: Words, space: LatentSpace, block: _Block, search: Search) -> Iterator[tuple]:
     """Row and first word of each close passage, the benchmark passage that it is close to, and the cosine.
 
     A passage that lies mostly outside the space has a short projection, which one shared word could
-    turn any way. Its length therefore counts as no less than a benchmark passage would keep.
+    turn any way. Its length therefore counts as no less than the benchmark passage's ``retained`` share.
     """
     blocks, firsts = blocks_of(words)
+    rows, starts = blocks.rows[firsts], blocks.starts[firsts]
     halves, energies = space.project(blocks.terms), space.energy(blocks.terms)
+    runs = list(_quoted_runs(words, words.bounds[rows] + starts, block))
+    least_shared = search.min_shared_weight * space.energy(block.terms)
     step = max(16, _SCORES_PER_STEP // max(len(block.terms), 1))
     for done in range(0, len(firsts), step):
         first = firsts[done : done + step]
-        vectors = halves[first] + halves[first + 1]
-        floor = block.retained**2 * (energies[first] + energies[first + 1])
-        vectors /= np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), floor))[:, None]
+        terms, vectors = np.hstack([blocks.terms[first], blocks.terms[first + 1]]), halves[first] + halves[first + 1]
+        floors = np.outer(np.sqrt(energies[first] + energies[first + 1]), block.retained)
         cosines = vectors @ block.directions.T
-        passages, pieces = np.divmod(np.flatnonzero(cosines >= block.thresholds), max(len(block.terms), 1))
-
-        own, sought = np.hstack([blocks.terms[first[passages] + half] for half in (0, 1)]), block.terms[pieces]
-        present = (sought[:, :, None] == own[:, None, :]).any(axis=2)
-        close = space.energy(np.where(present, sought, NO_TERM)) >= search.min_shared_weight * space.energy(sought)
+        cosines /= np.maximum(floors, np.linalg.norm(vectors, axis=1, keepdims=True), out=floors)
+
+        near, quoted = cosines >= block.thresholds, np.zeros(cosines.shape, bool)
+        near[block.phrases.pairs(*_phrases(terms))] = True
+        for index, hashes, holders in runs:
+            within = slice(*np.searchsorted(holders, [done, done + step]))
+            quoted[index.pairs(hashes[within], holders[within] - done)] = True
+        passages, pieces = np.divmod(np.flatnonzero(near | quoted), max(len(block.terms), 1))
+
+        own, sought = terms[passages].astype(np.uint16), block.terms[pieces].astype(np.uint16)
+        present = (own[:, :, None] == sought[:, None, :]).any(axis=1)
+        close = quoted[passages, pieces] | (space.energy(np.where(present, sought, NO_TERM)) >= least_shared[pieces])
         passages, pieces = passages[close], pieces[close]
-        found = (blocks.rows[first[passages]], blocks.starts[first[passages]], pieces, cosines[passages, pieces])
+        found = (rows[done + passages], starts[done + passages], pieces, cosines[passages, pieces])
         yield from zip(*(column.tolist() for column in found))

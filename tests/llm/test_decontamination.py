@@ -53,6 +53,31 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark,
     assert max(found) < 400
 
 
+def test_items_of_rare_words_are_found_among_thousands_of_ordinary_ones(spark):
+    draw = random.Random(14)
+    # The rare words are identifiers made up for the test.
+    rare = [" ".join(f"n{draw.randrange(10**9)}" for _ in range(draw.randint(16, 50))) for _ in range(200)]
+    items = rare + [prose(draw, draw.randint(16, 50)) for _ in range(2800)]
+    planted = items + [edited(draw, item, len(item.split()) // 4) for item in items]
+    texts = [f"{prose(draw, draw.randint(0, 90))} {passage} {prose(draw, 60)}" for passage in planted + [""] * 500]
+    found = by_id(find_benchmark_items(documents(spark, texts), benchmark_of(spark, items)), "item_id", "kind")
+    copies = [found.get(number) == (number, "copy") for number in range(3000)]
+    reworded = [found.get(3000 + number) == (number, "paraphrase") for number in range(3000)]
+    recall = [sum(copies[:200]), sum(copies[200:]), sum(reworded[:200]), sum(reworded[200:])]
+    assert recall[:2] == [200, 2800] and recall[2] >= 190 and recall[3] >= 2660, recall
+    assert max(found) < 6000
+
+
+def test_copies_are_found_even_where_no_passage_counts_as_close(spark):
+    draw = random.Random(15)
+    items = [" ".join(f"w{size}x{place}" for place in range(size)) for size in [*range(5, 70), 500]]
+    texts = [f"{prose(draw, draw.randint(0, 99))} {item} {prose(draw, draw.choice([0, 99]))}" for item in items]
+    search = Search(min_cosine=9.0, min_shared_weight=9.0)
+    found = find_benchmark_items(documents(spark, texts), benchmark_of(spark, [*items, *items]), search)
+    expected = [(number % len(items), number, "copy") for number in range(2 * len(items))]
+    assert sorted(map(tuple, found.select("doc_id", "item_id", "kind").collect())) == sorted(expected)
+
+
 def test_the_answer_decides_where_the_wording_is_only_half_alike():
     item = list(range(20))
     half = [word if word % 5 < 3 else -1 for word in item]
