@@ -4,10 +4,11 @@ All pages of a host are aligned, one after the other, into a union-free regular
 expressions align like two pages, each task does so for the pages that it reads, and only expressions
 are shuffled. The wrapper tells which texts are template and which are slots, and how much text and
 how many links each slot holds over the whole host. Matching a page against it gives the article.
+A host whose layouts do not fit one wrapper gets several, and every page counts in exactly one of them.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.html_tokens import Marks, marks_of, read_page
+from meterlake.llm.layouts import Family, combine, layout_of
 from meterlake.llm.tasks import Columns, annotate, map_batches, text_slices, whole_text
 from meterlake.llm.wrappers import TEXT, Term, block_numbers, from_json, generalise, to_json
 from meterlake.operators.frames import fresh_name
@@ -26,12 +28,14 @@ from meterlake.workspace import materialize
 MAX_WRAPPER_TERMS = 1500
 MIN_TEMPLATE_PAGES = 4
 
-_HOSTS_PER_TASK = 500
+_WRAPPERS_PER_BATCH = 500
 _MERGE_LANES = 256
+_RELATED_SHARE = 0.75
 _MAX_LINK_SHARE = 0.6
 _DOMINANT_SHARE = 0.6
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _WRAPPERS = "host string, wrapper string"
+_PARTS = "host string, layouts array<long>, wrapper string"
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -43,25 +47,25 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     HTML gives an empty text. Of two equally large articles on a page, the first is taken.
     """
     wrappers = materialize(infer_wrappers(pages), "wrappers") if wrappers is None else wrappers
-    host, wrapper = fresh_name("host"), fresh_name("wrapper")
-    by_host = Lookup(wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper)), host)
-    joined = by_host.join(pages.withColumn(host, _host()), F.xxhash64("url", "html"))
+    wrapper = fresh_name("wrapper")
+    joined = _with_wrappers(pages, wrappers, wrapper)
     source = F.struct(whole_text("html"), F.col(wrapper).alias("wrapper"))
-    extracted = annotate(joined, _extract, "text string", source).drop(host, wrapper)
+    extracted = annotate(joined, _extract, "text string", source).drop(wrapper)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` with its ``wrapper``, which ``wrappers.from_json`` reads.
+    """Rows of a ``host`` and a ``wrapper``, which ``wrappers.from_json`` reads. Most hosts have one row.
 
-    A host's partial wrappers are merged in lanes first, so a dominant host does not fall to one task.
-    A wrapper takes in no page that would make it larger than ``MAX_WRAPPER_TERMS``.
+    The pages of one layout share a wrapper, whatever its size. A layout that would take a wrapper past
+    ``MAX_WRAPPER_TERMS`` starts a further one, which lists the layouts that it serves. The wrapper with
+    the most pages serves all others. Layouts are merged in lanes first, to spread a dominant host's work.
     """
     hosted = pages.select(_host().alias("host"), whole_text("html")).where("host != ''")
-    wrappers = map_batches(hosted, align_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), _MERGE_LANES)], ["host"]):
-        ordered = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = map_batches(ordered, align_wrappers, _WRAPPERS)
+    wrappers, lane = map_batches(hosted, align_pages, _PARTS), F.pmod(F.xxhash64("layouts"), _MERGE_LANES)
+    for keys, merge, schema in ((["host", lane], align_layouts, _PARTS), (["host"], align_wrappers, _WRAPPERS)):
+        ordered = wrappers.repartition(*keys).sortWithinPartitions("host", "layouts", "wrapper")
+        wrappers = map_batches(ordered, merge, schema)
     return wrappers
 
 
@@ -69,57 +73,97 @@ def article_of(source: str, wrapper: Term | None = None) -> str:
     """The article of one page."""
     page, blocks = read_page(source, numbered=True)
     matched = page if wrapper is None else generalise(wrapper, page)
+    region = _article(matched, _min_template_count(matched.count))
+    # A container that only some layouts use has its own template, which stands on none of the other pages.
+    if region and _min_template_count(region[-1].term.count) < _min_template_count(matched.count):
+        region = _without_template(region, _min_template_count(region[-1].term.count))
     # Where all pages of a host are copies, the article is as constant as the template.
-    for min_template_count in (max(MIN_TEMPLATE_PAGES, matched.count // 2), None):
-        if content := _content(matched, matched, min_template_count, in_article=False):
-            slots = [slot for part in _region(content) for slot in _slots(part)]
-            if any(slot.weight for slot in slots):
-                numbers = chain.from_iterable(block_numbers(slot.term) for slot in slots if slot.weight)
-                return "\n".join(blocks[number] for number in sorted(numbers))
-    return ""
+    slots = [slot for part in region or _article(matched, None) for slot in _slots(part) if slot.weight]
+    numbers = chain.from_iterable(block_numbers(slot.term) for slot in slots)
+    return "\n".join(blocks[number] for number in sorted(numbers))
 
 
 def align_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     wrappers = {}
 
     def drain():
-        columns = {"host": list(wrappers), "wrapper": list(map(to_json, wrappers.values()))}
+        yield from _columns(_PARTS, ((host, [layout], to_json(term)) for (host, layout), term in wrappers.items()))
         wrappers.clear()
-        return columns
 
     for batch in text_slices(batches, "html"):
         for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            if wrapper := _extended(wrappers.get(host), read_page(source)[0]):
-                wrappers[host] = wrapper
-        if len(wrappers) > _HOSTS_PER_TASK:
-            yield drain()
-    yield drain()
+            if (page := read_page(source)[0]).children:
+                key = host, layout_of(page)
+                wrappers[key] = generalise(wrappers[key], page) if key in wrappers else page
+        if len(wrappers) > _WRAPPERS_PER_BATCH:
+            yield from drain()
+    yield from drain()
+
+
+def align_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Merge the wrappers of each layout, and then those of related layouts."""
+    families = ((host, family) for host, related in _families(batches) for family in related)
+    return _columns(_PARTS, ((host, family.layouts, to_json(family.wrapper)) for host, family in families))
 
 
 def align_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    """Merge the wrappers of each host, which arrive one after the other."""
+    """Merge the wrappers of each host as far as they fit, related ones first."""
+
+    def merged(related):
+        families = combine(related, MAX_WRAPPER_TERMS)
+        main = next(families)
+        for family in families:
+            if family.wrapper.count > main.wrapper.count:
+                main, family = family, main
+            yield to_json(family.wrapper, family.layouts)
+        yield to_json(main.wrapper)
+
+    return _columns(_WRAPPERS, ((host, text) for host, related in _families(batches) for text in merged(related)))
+
 
-    def merged(rows):
-        wrapper = None
-        for _, text in rows:
-            wrapper = _extended(wrapper, from_json(text))
-        return to_json(wrapper)
+def _families(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[Family]]]:
+    """Each host with its families of related layouts, from rows that arrive in order of host and layouts."""
+
+    def of_layouts(rows):
+        for layouts, same in groupby(rows, itemgetter(1)):
+            yield Family(reduce(generalise, (from_json(text) for *_, text in same)), list(layouts))
 
     rows = (row for batch in text_slices(batches, "wrapper") for row in zip(*batch.to_pydict().values()))
-    hosts = ((host, merged(wrappers)) for host, wrappers in groupby(rows, itemgetter(0)))
-    for some in batched(hosts, _HOSTS_PER_TASK):
-        yield dict(zip(("host", "wrapper"), zip(*some)))
+    for host, own in groupby(rows, itemgetter(0)):
+        yield host, combine(of_layouts(own), MAX_WRAPPER_TERMS, _RELATED_SHARE)
+
+
+def _columns(schema: str, rows: Iterable[tuple]) -> Iterator[Columns]:
+    names = [field.split()[0] for field in schema.split(",")]
+    for some in batched(rows, _WRAPPERS_PER_BATCH):
+        yield dict(zip(names, zip(*some)))
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1))
 
 
-def _extended(wrapper: Term | None, more: Term) -> Term | None:
-    if not more.children:
-        return wrapper
-    extended = more if wrapper is None else generalise(wrapper, more)
-    return extended if extended.size <= MAX_WRAPPER_TERMS else wrapper
+def _with_wrappers(pages: DataFrame, wrappers: DataFrame, wrapper: str) -> DataFrame:
+    """Give each page the wrapper that serves its layout. Only pages of hosts with several are read for that."""
+    host, layout, name, divided = map(fresh_name, ("host", "layout", "name", "divided"))
+    is_further, spread = F.col("wrapper").startswith("{"), F.xxhash64("url", "html")
+    table = wrappers.where(~is_further).select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
+    pages, further = pages.withColumn(host, _host()), wrappers.where(is_further)
+    if not further.isEmpty():
+        layouts = F.from_json(F.get_json_object("wrapper", "$.layouts"), "array<long>")
+        further = further.withColumn(name, F.concat_ws(" ", "host", layouts[0]))
+        routes = further.select(F.col("host").alias(host), F.explode(layouts).alias(layout), name)
+        routes = materialize(routes, "routes")
+        pages = Lookup(routes.select(host, F.lit(True).alias(divided)).distinct(), host).join(pages, spread)
+        source = F.when(F.col(divided), whole_text("html"))
+        pages = annotate(pages, partial(_layouts, name=layout), f"{layout} long", source)
+        pages = Lookup(routes, [host, layout]).join(pages, spread).withColumn(host, F.coalesce(name, host))
+        table = table.union(further.select(name, F.get_json_object("wrapper", "$.term")))
+    return Lookup(table, host).join(pages, spread).drop(host, layout, name, divided)
+
+
+def _layouts(sources: pa.Array, name: str) -> Columns:
+    return {name: [layout_of(read_page(source)[0]) if source else None for source in sources.to_pylist()]}
 
 
 _parsed = lru_cache(maxsize=256)(from_json)
@@ -140,11 +184,32 @@ class _Content(NamedTuple):
     has_title: bool
 
 
+def _min_template_count(n_pages: int) -> int:
+    return max(MIN_TEMPLATE_PAGES, n_pages // 2)
+
+
+def _is_template(text: Term, min_template_count: int | None) -> bool:
+    return min_template_count is not None and text.constant is not None and text.count >= min_template_count
+
+
+def _article(matched: Term, min_template_count: int | None) -> list[_Content]:
+    """The article's region, if any of its text has weight."""
+    content = _content(matched, matched, min_template_count, in_article=False)
+    region = _region(content) if content else []
+    return region if any(part.weight for part in region) else []
+
+
+def _without_template(region: list[_Content], min_template_count: int) -> list[_Content]:
+    """The slots that are not template. A region that is mostly constant holds copies of an article, and stays whole."""
+    slots = [slot for part in region for slot in _slots(part) if not _is_template(slot.term, min_template_count)]
+    return slots if 2 * sum(slot.weight for slot in slots) > sum(part.weight for part in region) else region
+
+
 def _content(term: Term, root: Term, min_template_count: int | None, in_article: bool, titled: bool = False):
     """What is left of a term without furniture. Template text and menus of links stay, with no weight."""
     marks = marks_of(term.key)
     if term.key == TEXT:
-        is_template = min_template_count and term.constant is not None and term.count >= min_template_count
+        is_template = _is_template(term, min_template_count)
         is_menu = term.link_chars > _MAX_LINK_SHARE * term.chars and not titled
         weight = 0 if is_template or is_menu else max(1, term.chars - term.link_chars)
         return None if term.blocks is None else _Content(term, marks, weight, [], False)

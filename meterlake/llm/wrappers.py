@@ -8,10 +8,12 @@ become a slot, unequal numbers of a pattern a repeated group, and what only one
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+import xxhash
+
 TEXT, GROUP = "#text", "#group"
 
 _LONGEST_PATTERN = 4
@@ -80,18 +82,35 @@ def block_numbers(slot: Term) -> Iterator[int]:
             yield blocks
 
 
-def to_json(wrapper: Term) -> str:
+def tag_paths(wrapper: Term) -> set[int]:
+    """A hash of each path of keys from the root. Groups, repeats and the order of siblings make no difference."""
+    paths, pending = {}, [(wrapper, 0)]
+    while pending:
+        term, path = pending.pop()
+        if not term.key.startswith(GROUP):
+            if (step := (term.key, path)) not in paths:
+                paths[step] = xxhash.xxh3_64_intdigest(term.key.encode(), path)
+            path = paths[step]
+        pending += [(child, path) for child in term.children if child.key != TEXT]
+    return set(paths.values())
+
+
+def to_json(wrapper: Term, layouts: Sequence[int] = ()) -> str:
+    """Nested lists or, for a wrapper that serves only some ``layouts``, an object of those and the ``term``."""
+
     def plain(term):
         return [term.key, list(map(plain, term.children)), *term[2:-1]]
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+    stored = {"layouts": sorted(layouts), "term": plain(wrapper)} if layouts else plain(wrapper)
+    return json.dumps(stored, separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
     def term(fields):
         return Term(fields[0], tuple(map(term, fields[1])), *fields[2:])
 
-    return term(json.loads(text))
+    stored = json.loads(text)
+    return term(stored["term"] if isinstance(stored, dict) else stored)
 
 
 def _keys(terms: tuple[Term, ...]) -> list[str]:

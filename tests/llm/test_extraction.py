@@ -1,6 +1,7 @@
 """Wrapper inference and article extraction. All pages are made up for the tests, and some are broken on purpose."""
 
 import random
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -11,6 +12,7 @@ from meterlake.llm import extraction, queries
 from meterlake.llm.extraction import article_of, extract_articles, infer_wrappers
 from meterlake.llm.html_tokens import read_page
 from meterlake.llm.wrappers import TEXT, block_numbers, from_json, generalise, to_json
+from meterlake.workspace import materialize
 from tests.llm.corpora import prose
 
 MARKED_UP = """<!DOCTYPE html><html><head><title>{title}</title><script>var p = "</p>";</script></head>
@@ -116,3 +118,39 @@ def test_a_page_too_large_for_a_wrapper_repeated_rows_and_clashing_columns(spark
     found = extract_articles(pages).select("text", "host", "wrapper").collect()
     assert list(map(tuple, found)) == [("\n".join(lines), "mine", "mine too")] * 2
     assert extract_articles(pages.where("false")).count() == 0
+
+
+def crowded_hosts():
+    """Pages with their articles: of many layouts, of a layout each, of very long articles and of a huge menu."""
+    for number in range(30):
+        name = "k" + "x" * number
+        menu = "".join(f"<div class='{name} {'y' * (entry + 1)}'>entry</div>" for entry in range(60))
+        template = f"<div class='{name}'><nav>{menu}</nav>{UNMARKED}</div>"
+        for serial, (page, article) in enumerate(site(template, 6, seed=number)):
+            yield "//many.example", page, article
+            yield "//unique.example", f"{page}<nav class='{name} {'z' * (serial + 1)}'>top</nav>", article
+    for number in range(6):
+        lines = [f"line {line} of story {number}" for line in range(800 + number % 2)]
+        body = "".join(f"<p>{line}</p>" for line in lines[1:])
+        yield "//long.example", UNMARKED.format(title=lines[0], body=body, links="", optional=""), "\n".join(lines)
+    for number, (page, article) in enumerate(site(f"<nav>{'<li>entry' * 900}</nav>{UNMARKED}", 6)):
+        yield "//menu.example", f"{page}<nav class='{'z' * (number + 1)}'>top</nav>", article
+
+
+@pytest.mark.parametrize("n_tasks", [1, 7])
+def test_every_page_counts_where_a_host_outgrows_one_wrapper(spark, n_tasks):
+    rows = list(crowded_hosts())
+    pages = spark.createDataFrame(rows, ["url", "html", "article"]).repartition(n_tasks)
+    wrappers, aligned = materialize(infer_wrappers(pages), "wrappers"), Counter()
+    for host, text in wrappers.collect():
+        aligned[f"//{host}"] += from_json(text).count
+        assert from_json(text).size < 2 * extraction.MAX_WRAPPER_TERMS
+    wrong = Counter(row.url for row in extract_articles(pages, wrappers).collect() if row.text != row.article)
+    assert (aligned, wrong) == (Counter(url for url, *_ in rows), {}), (aligned.total(), wrong.total())
+
+
+def test_copies_of_an_article_in_a_rare_layout_are_not_taken_for_its_template():
+    story = " ".join(prose(random.Random(2), 80).split())
+    copies = [f"<div class='kz'><h1>Edition {number}</h1><p>{story}</p></div>" for number in range(5)]
+    wrapper = wrapper_of(*copies, *(page for page, _ in site(UNMARKED, 40)))
+    assert article_of(copies[0], wrapper) == f"Edition 0\n{story}"
