@@ -64,7 +64,7 @@ class Search:
     min_shared_weight: float = 0.3
     min_similarity: float = 0.7
     min_similarity_with_answer: float = 0.5
-    excerpt_words: int = 24
+    excerpt_words: int = 13
     min_common_words: int = 8
     min_item_words: int = 5
 

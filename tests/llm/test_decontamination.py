@@ -78,6 +78,18 @@ def test_copies_are_found_even_where_no_passage_counts_as_close(spark):
     assert sorted(map(tuple, found.select("doc_id", "item_id", "kind").collect())) == sorted(expected)
 
 
+def test_thirteen_words_in_a_row_are_an_excerpt_wherever_they_stand(spark):
+    draw = random.Random(16)
+    items = [prose(draw, draw.choice([50, 59, 200])) for _ in range(240)]
+    lengths, texts = [12 + number % 12 for number in range(240)], []
+    for item, length in zip(items, lengths):
+        start = draw.randint(0, len(item.split()) - length)
+        quote = " ".join(item.split()[start : start + length])
+        texts.append(f"{'before ' * draw.randint(0, 70)}{quote}{' after' * draw.choice([0, 70])}")
+    found = by_id(find_benchmark_items(documents(spark, texts), benchmark_of(spark, items)), "item_id", "kind")
+    assert found == {number: (number, "excerpt") for number, length in enumerate(lengths) if length >= 13}, len(found)
+
+
 def test_the_answer_decides_where_the_wording_is_only_half_alike():
     item = list(range(20))
     half = [word if word % 5 < 3 else -1 for word in item]
