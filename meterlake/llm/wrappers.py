@@ -7,11 +7,12 @@ become a slot, unequal numbers of a pattern a repeated group, and what only one
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 
 TEXT, GROUP = "#text", "#group"
@@ -174,19 +175,47 @@ def _fold(terms: tuple[Term, ...], pattern: tuple[Term, ...]) -> tuple[Term, ...
     return tuple(folded)
 
 
+def _gain(one: Term, other: Term) -> int:
+    return 1 + 2 * _alike(one, other) if one.key == other.key else 0
+
+
+def _best_gains(left: tuple[Term, ...], right: tuple[Term, ...]) -> np.ndarray:
+    """The gain of the best alignment of ``left`` with each prefix of ``right``, keeping one row at a time."""
+    shapes = [(term.key, frozenset(_keys(term.children))) for term in left + right]
+    examples, places = dict(zip(shapes, left + right)), defaultdict(lambda: defaultdict(list))
+    for place, shape in enumerate(shapes[len(left) :]):
+        places[shape[0]][shape].append(place)
+
+    @lru_cache(maxsize=64)
+    def gains(shape):
+        row = np.zeros(len(right), np.int32)
+        for other, where in places[shape[0]].items():
+            row[where] = _gain(examples[shape], examples[other])
+        return row
+
+    best = np.zeros(len(right) + 1, np.int32)
+    for shape in shapes[: len(left)]:
+        if shape[0] in places:
+            np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains(shape)), out=best[1:])
+    return best
+
+
 def _matching_places(left: tuple[Term, ...], right: tuple[Term, ...]) -> Iterator[tuple[int, int]]:
-    """Ascending pairs of places with equal keys: the best such choice, or for huge sequences the first."""
-    if len(left) * len(right) > _MAX_ALIGNMENT_CELLS:
-        places, reached = {term.key: place for place, term in reversed(list(enumerate(right)))}, -1
-        for place, term in enumerate(left):
-            if places.get(term.key, -1) > reached:
-                yield place, (reached := places[term.key])
+    """The best choice of ascending pairs of places with equal keys.
+
+    Long sequences are halved where a best alignment crosses the middle, which takes linear memory (Hirschberg 1975).
+    """
+    if len(left) > 1 and len(left) * len(right) > _MAX_ALIGNMENT_CELLS:
+        middle = len(left) // 2
+        gains = _best_gains(left[:middle], right) + _best_gains(left[middle:][::-1], right[::-1])[::-1]
+        cut = int(gains.argmax())
+        yield from _matching_places(left[:middle], right[:cut])
+        yield from ((middle + i, cut + j) for i, j in _matching_places(left[middle:], right[cut:]))
         return
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in reversed(range(len(left))):
         for j in reversed(range(len(right))):
-            gain = 1 + 2 * _alike(left[i], right[j]) if left[i].key == right[j].key else 0
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + gain)
+            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + _gain(left[i], right[j]))
     i = j = 0
     while best[i][j]:
         if best[i][j] == best[i + 1][j]:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from meterlake.llm import extraction, queries
 from meterlake.llm.extraction import article_of, extract_articles, infer_wrappers
 from meterlake.llm.html_tokens import read_page
-from meterlake.llm.wrappers import TEXT, block_numbers, from_json, generalise, to_json
+from meterlake.llm.wrappers import TEXT, _matching_places, block_numbers, from_json, generalise, to_json
 from meterlake.workspace import materialize
 from tests.llm.corpora import prose
 
@@ -54,6 +54,31 @@ def test_mismatches_become_slots_options_and_repeated_groups():
     assert from_json(to_json(wrapper)) == wrapper
 
 
+def test_hundreds_of_siblings_that_do_not_fold_are_all_paired():
+    siblings = "".join(f"<div class='k{'abcdefg'[number % 7]}'>line {number}</div>" for number in range(300))
+    wrapper = wrapper_of(f"<h2>first</h2>{siblings}", f"{siblings}<h3>last</h3>")
+    assert sum(term.count == 2 and term.children[0].constant is not None for term in wrapper.children) == 300
+
+
+@pytest.mark.parametrize("sizes", [(150, 150), (400, 230), (3, 9000), (9000, 3), (1, 21_000)])
+def test_long_alignments_gain_as_much_as_the_full_table(sizes):
+    draw = random.Random(5)
+    kinds = read_page("".join(f"<div class={name}><{tag}>x</div>" for name in "abcde" for tag in ("p", "h2")))[0]
+    left, right = (tuple(draw.choices(kinds.children, k=size)) for size in sizes)
+
+    def gain(one, other):
+        return (one.key == other.key) + 2 * (one == other)
+
+    best = [0] * (len(right) + 1)
+    for one in left:
+        above, best = best, [0]
+        for place, other in enumerate(right):
+            best.append(max(best[-1], above[place + 1], above[place] + gain(one, other)))
+    pairs = list(_matching_places(left, right))
+    assert all(list(places) == sorted(set(places)) for places in zip(*pairs))
+    assert sum(gain(left[i], right[j]) for i, j in pairs) == best[-1]
+
+
 SOUP = st.lists(st.sampled_from("<div> </div> <p> </p> <li> <ul> <h1> <b> <br> <dt> <dd> <nav> x y < &".split()))
 
 
