@@ -1,8 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
-import ctypes
-import platform
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 
 import numpy as np
@@ -13,16 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterlake.operators.batches import (
+    Columns,
+    map_batches,
+    map_groups,
+    prepare_workers,
+    record_batch,
+    release_free_memory,
+)
 from meterlake.operators.frames import fresh_name
-from meterlake.session import ship_package
 from meterlake.workspace import temporary_table
 
-Columns = Mapping[str, np.ndarray | pa.Array | list]
+__all__ = [
+    "SLICE_BYTES",
+    "Columns",
+    "annotate",
+    "map_batches",
+    "map_groups",
+    "scratch_tables",
+    "shuffle_partitions",
+    "spaced_words",
+    "text_slices",
+    "whole_text",
+]
 
 SLICE_BYTES = 1 << 20
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
-
 
 def whole_text(name: str = "text") -> Column:
     """A text column as every operator reads it: valid UTF-8, and empty for null."""
@@ -47,15 +61,15 @@ def annotate(
 
     Only that one column travels to Python, and nothing is shuffled.
     """
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             for start, length in _slice_ranges(values, slice_bytes):
-                yield _record_batch(compute(values.slice(start, length)), arrow_schema).to_struct_array()
-        _release_free_memory()
+                yield record_batch(compute(values.slice(start, length)), arrow_schema).to_struct_array()
+        release_free_memory()
 
     # The mark keeps the optimiser from copying the call into a later filter, which would run it twice.
     function = F.arrow_udf(by_slices, fields).asNondeterministic()
@@ -64,31 +78,6 @@ def annotate(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Turn the batches of each task into any number of rows of ``schema``."""
-    _prepare(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches):
-        yield from (_record_batch(columns, arrow_schema) for columns in compute(batches))
-        _release_free_memory()
-
-    return rows.mapInArrow(_named_after(compute, run), schema)
-
-
-def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Turn each group into any number of rows of ``schema``. The caller bounds the size of a group."""
-    _prepare(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(group):
-        return pa.Table.from_batches([_record_batch(compute(group), arrow_schema)])
-
-    return rows.groupBy(*keys).applyInArrow(_named_after(compute, run), schema)
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``SLICE_BYTES`` of text. No text is cut."""
     for batch in batches:
@@ -110,23 +99,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _prepare(spark: SparkSession) -> None:
-    """Send the code and, unless the session has chosen a size, keep Arrow batches small.
-
-    The JVM and the Python worker each hold a few copies of a batch, all outside the heap.
-    """
-    ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
-def _release_free_memory() -> None:
-    """Spark reuses its workers, and both allocators would hold on to the most that any task has needed."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
-
-
 def _slice_ranges(values: pa.Array, slice_bytes: int) -> Iterable[tuple[int, int]]:
     sizes = _sizes(values)
     even_bytes = sizes.sum() // max(1, round(sizes.sum() / slice_bytes)) + 1
@@ -140,16 +112,3 @@ def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_list(values.type):
         return 4 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
-
-
-def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    def typed(values, arrow_type):
-        return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
-
-    return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema=schema)
-
-
-def _named_after(compute: Callable, wrapper: Callable) -> Callable:
-    """Let query plans show the name of the function that does the work."""
-    wrapper.__name__ = getattr(compute, "func", compute).__name__
-    return wrapper

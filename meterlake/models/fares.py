@@ -8,13 +8,14 @@ from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import MissingInputError, NotEnoughTripsError
 from meterlake.functions.sql_text import first_label, literal, quoted
+from meterlake.models.forest import grow_forests
 from meterlake.operators.frames import aggregate, project, small_table, with_columns
 from meterlake.session import run_concurrently
 from meterlake.sources.files import Location
@@ -28,6 +29,10 @@ TREES = 30
 MAX_DEPTH = 8
 TRAIN_SHARE = 0.8
 
+# MLlib keeps an object per trip and reads them all for each level of the trees. Beyond this many
+# trips, so many share their features' bins that it pays to sum those up first.
+MAX_UNSUMMED_TRIPS = 500_000
+
 # What the model sees of a trip, all taken as numbers, and what it predicts.
 FEATURES = ("trip_distance", "trip_duration_min", "passenger_count", "pickup_hour", "pickup_weekday", "payment_type")
 LABEL = "total_amount"
@@ -248,19 +253,19 @@ def _fold_errors(cohort: DataFrame, fold: int, depths: Sequence[int], seed: int)
 
 
 def _fit_forests(train: DataFrame, depths: Sequence[int], trees: int, seed: int) -> list[FareModel]:
-    with cached_for_learning(train.select(*FEATURES, LABEL)) as trips:
-        least, greatest = aggregate(trips, least=f"min({LABEL})", greatest=f"max({LABEL})").first()
-        if least is None:
-            raise NotEnoughTripsError("No trip qualifies for the model to learn from")
-        # Among very few trips a tree may draw none, and then votes for 0.
-        limited = f"least(greatest(vote, {literal(least)}), {literal(greatest)})"
-
-        def fit(depth: int) -> FareModel:
-            stages = [
-                VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-                RandomForestRegressor(labelCol=LABEL, predictionCol="vote", numTrees=trees, maxDepth=depth, seed=seed),
-                SQLTransformer(statement=f"SELECT * EXCEPT (features, vote), {limited} AS prediction FROM __THIS__"),
-            ]
-            return FareModel(Pipeline(stages=stages).fit(trips))
-
-        return run_concurrently(train.sparkSession, [partial(fit, depth) for depth in depths])
+    trips = train.select(*FEATURES, LABEL)
+    count, least, greatest = aggregate(trips, trips="count(*)", least=f"min({LABEL})", greatest=f"max({LABEL})").first()
+    if least is None:
+        raise NotEnoughTripsError("No trip qualifies for the model to learn from")
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    if count > MAX_UNSUMMED_TRIPS:
+        forests = grow_forests(trips, FEATURES, LABEL, depths, trees, seed)
+    else:
+        learner = partial(RandomForestRegressor, labelCol=LABEL, numTrees=trees, seed=seed)
+        with cached_for_learning(trips) as dealt:
+            fits = [partial(learner(maxDepth=depth).fit, assembler.transform(dealt)) for depth in depths]
+            forests = run_concurrently(train.sparkSession, fits)
+    # Among very few trips a tree may draw none, and then votes for 0.
+    limited = f"least(greatest(vote, {literal(least)}), {literal(greatest)})"
+    limits = SQLTransformer(statement=f"SELECT * EXCEPT (features, vote), {limited} AS prediction FROM __THIS__")
+    return [FareModel(PipelineModel([assembler, forest.setPredictionCol("vote"), limits])) for forest in forests]
