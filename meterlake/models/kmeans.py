@@ -1,11 +1,13 @@
 """K-means over all points, for several numbers of clusters side by side."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, chain
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -14,11 +16,21 @@ from meterlake.errors import NotEnoughTripsError
 from meterlake.functions.numbers import dot
 from meterlake.functions.sql_text import first_label, quoted
 from meterlake.models.classes import Classes, summarise
+from meterlake.operators.batches import Columns, map_batches
 from meterlake.operators.frames import project, with_columns, with_constants
 from meterlake.session import run_concurrently
+from meterlake.workspace import cached
+
+# To draw starting centres, MLlib caches an object per point and k. Beyond this many points they crowd its memory.
+MAX_UNPACKED_POINTS = 3_000_000
 
 # At this share of the cost, centres move by rounding noise alone, so no point changes sides.
 _STABLE = 1e-26
+# As in MLlib, a fit ends once no centre moves further than this.
+_TOLERANCE = 1e-4
+_POINTS_PER_STEP = 2048
+_DRAWING_STEPS = 2
+_CANDIDATE_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
@@ -70,14 +82,18 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """Cluster standardised points for each k. Points with little variety may give fewer than k clusters.
 
-    MLlib fits each k to all points. One further pass, which all k share, measures the clusters.
+    Each k starts from centres that k-means|| draws from all points. All k share one packed copy of the
+    points, every iteration over it, and the pass that measures the clusters.
     """
-    if points.isEmpty():
+    if not (size := points.count()):
         raise NotEnoughTripsError("No trip qualifies for the model to learn from")
-    counts = list(cluster_counts)
-    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points).select("features")
-    fits = [partial(KMeans(k=k, seed=seed, maxIter=max_iterations).fit, vectors) for k in counts]
-    centres = [np.array(model.clusterCenters()) for model in run_concurrently(points.sparkSession, fits)]
+    counts, numbers = list(cluster_counts), points.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+    with cached(map_batches(numbers, pack_points, "points binary")) as blocks:
+        if size > MAX_UNPACKED_POINTS:
+            starts = _shared_starts(blocks, len(columns), counts, seed)
+        else:
+            starts = _separate_starts(numbers, counts, seed)
+        centres = _converged(blocks, starts, max_iterations)
     return {k: fit.without_empty() for k, fit in zip(counts, settle(points, columns, centres, max_iterations=1))}
 
 
@@ -96,6 +112,117 @@ def settle(
     return list(fits.values())
 
 
+def pack_points(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each batch as one value, column after column, which later passes read without any work per row."""
+    for batch in batches:
+        yield {"points": [np.stack([column.to_numpy() for column in batch.columns]).tobytes()]}
+
+
+def sum_nearest(batches: Iterable[pa.RecordBatch], runs: Sequence[np.ndarray]) -> Iterator[Columns]:
+    """For each centre of each run, the sum of a task's points that lie nearest to it, and then their number."""
+    centres, ends = np.vstack(runs), np.cumsum([len(run) for run in runs])[:-1]
+    weights = np.column_stack([-2 * centres, (centres**2).sum(axis=1)])
+    sums = np.zeros(weights.shape)
+    for block in chain.from_iterable(batch["points"] for batch in batches):
+        points = np.frombuffer(block.as_buffer()).reshape(centres.shape[1], -1)
+        points = np.vstack([points, np.ones(points.shape[1])])
+        steps = [slice(first, first + _POINTS_PER_STEP) for first in range(0, points.shape[1], _POINTS_PER_STEP)]
+        scores = np.empty((len(centres), points.shape[1]))
+        for step in steps:
+            np.matmul(weights, points[:, step], out=scores[:, step])
+        for run in np.split(scores, ends):
+            _mark_least(run)
+        for step in steps:
+            sums += scores[:, step] @ points[:, step].T
+    yield {"sums": [sums.tobytes()]}
+
+
+def draw_points(
+    batches: Iterable[pa.RecordBatch], runs: Sequence[np.ndarray], wanted: Sequence[int], seeds: Sequence[int]
+) -> Iterator[Columns]:
+    """Per run, a task's points with the least random keys. The further from all centres, the lower a key tends."""
+    generator, drawn = np.random.default_rng([*seeds, TaskContext.get().partitionId()]), [[] for _ in runs]
+    for block in chain.from_iterable(batch["points"] for batch in batches):
+        points = np.frombuffer(block.as_buffer()).reshape(runs[0].shape[1], -1).T
+        for centres, count, best in zip(runs, wanted, drawn):
+            chances = _squared_distances(centres, points).min(axis=0) if len(centres) else 1
+            keys = generator.exponential(size=len(points)) / chances
+            places = keys.argpartition(min(count, len(keys)) - 1)[:count]
+            best[:] = sorted([*best, *zip(keys[places].tolist(), points[places].tolist())])[:count]
+    for number, best in enumerate(drawn):
+        yield {"run": [number] * len(best), "key": [key for key, _ in best], "point": [point for _, point in best]}
+
+
+def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """One row per centre. Rounding noise around 0 becomes a tiny positive number."""
+    norms = (centres**2).sum(axis=1)[:, None] + (points**2).sum(axis=1)
+    return np.maximum(norms - 2 * centres @ points.T, _STABLE)
+
+
+def _mark_least(scores: np.ndarray) -> None:
+    """Overwrite each column with a 1 at its first least value, and 0 elsewhere."""
+    least, free = scores.min(axis=0), np.ones(scores.shape[1], bool)
+    for row in scores:
+        nearest = (row == least) & free
+        free ^= nearest
+        row[:] = nearest
+
+
+def _sums_per_centre(blocks: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
+    parts = map_batches(blocks, partial(sum_nearest, runs=runs), "sums binary").collect()
+    totals = sum(np.frombuffer(part.sums) for part in parts).reshape(-1, runs[0].shape[1] + 1)
+    return np.split(totals, np.cumsum([len(run) for run in runs])[:-1])
+
+
+def _separate_starts(points: DataFrame, counts: Sequence[int], seed: int) -> list[np.ndarray]:
+    vectors = VectorAssembler(inputCols=points.columns, outputCol="features").transform(points).select("features")
+    draws = [partial(KMeans(k=k, seed=seed, maxIter=0).fit, vectors) for k in counts]
+    return [np.array(model.clusterCenters()) for model in run_concurrently(points.sparkSession, draws)]
+
+
+def _shared_starts(blocks: DataFrame, width: int, counts: Sequence[int], seed: int) -> list[np.ndarray]:
+    """K-means|| (Bahmani and others 2012): one point at random, then 2k per step by their squared distance."""
+    runs, seed = [np.empty((0, width)) for _ in counts], seed % 2**64
+    for step in range(1 + _DRAWING_STEPS):
+        wanted = [2 * k if step else 1 for k in counts]
+        draw = partial(draw_points, runs=runs, wanted=wanted, seeds=[seed, 1 + step])
+        drawn = sorted(map_batches(blocks, draw, "run int, key double, point array<double>").collect())
+        news = [[row.point for row in drawn if row.run == number][:count] for number, count in enumerate(wanted)]
+        runs = [np.unique(np.vstack(both), axis=0) for both in zip(runs, news)]
+    weights = [sums[:, -1] for sums in _sums_per_centre(blocks, runs)]
+    return [_reduced(*run, np.random.default_rng(seed)) for run in zip(runs, weights, counts)]
+
+
+def _reduced(candidates: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
+    """At most ``k`` centres for a few weighted candidates, by k-means++."""
+    candidates, weights = candidates[weights > 0], weights[weights > 0]
+    if len(candidates) <= k:
+        return candidates
+    centres, chances = candidates[:0], weights
+    for _ in range(k):
+        centres = np.vstack([centres, generator.choice(candidates, p=chances / chances.sum())])
+        chances = weights * _squared_distances(centres, candidates).min(axis=0)
+    for _ in range(_CANDIDATE_ITERATIONS):
+        nearest = _squared_distances(centres, candidates).argmin(axis=0)
+        for number in np.unique(nearest):
+            centres[number] = np.average(candidates, axis=0, weights=weights * (nearest == number))
+    return centres
+
+
+def _converged(blocks: DataFrame, starts: Sequence[np.ndarray], max_iterations: int) -> list[np.ndarray]:
+    """Move each set of centres to the means of their points until it rests. A centre without points stays."""
+    centres, moving = list(starts), list(range(len(starts)))
+    for _ in range(max_iterations):
+        runs = [centres[number] for number in moving]
+        for number, earlier, sums in zip(list(moving), runs, _sums_per_centre(blocks, runs)):
+            centres[number] = np.divide(sums[:, :-1], sums[:, -1:], out=earlier.copy(), where=sums[:, -1:] > 0)
+            if np.linalg.norm(centres[number] - earlier, axis=1).max() <= _TOLERANCE:
+                moving.remove(number)
+        if not moving:
+            break
+    return centres
+
+
 def _position_of_least(values: list[str]) -> str:
     beats_later = {
         position: " AND ".join(f"{value} <= {later}" for later in values[position + 1 :])

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from meterlake import prepare
 from meterlake.errors import MissingInputError, NotEnoughTripsError
 from meterlake.functions.labels import TRIP_TYPES
-from meterlake.models import segments
+from meterlake.models import kmeans, segments
 from meterlake.models.kmeans import fit_kmeans
 from meterlake.models.segments import FEATURES, MEANS, SCALED, SegmentModel
 from meterlake.plans import segments as queries
@@ -76,6 +76,26 @@ def test_fits_are_as_good_as_mllib_on_every_trip_and_scored_alike(spark, small_t
             assert fit.wssse <= 1.000001 * KMeans(k=fit.k, seed=42, maxIter=50).fit(points).summary.trainingCost
 
 
+def test_all_numbers_of_clusters_share_each_pass_and_end_where_mllib_does(spark, monkeypatch):
+    points = spark.range(20_000).selectExpr("randn(1) AS x", "randn(2) AS y")
+    mapped, passes = kmeans.map_batches, []
+    monkeypatch.setattr(kmeans, "map_batches", lambda *args: passes.append(args) or mapped(*args))
+    fits = fit_kmeans(points, ["x", "y"], [2, 3, 4], seed=42, max_iterations=5)
+    assert len(passes) == 1 + 5
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
+    for k, fit in fits.items():
+        np.testing.assert_allclose(fit.centres, KMeans(k=k, seed=42, maxIter=5).fit(vectors).clusterCenters())
+
+
+def test_a_large_cohort_draws_its_starting_centres_without_a_copy_per_k(spark, three_kinds, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_UNPACKED_POINTS", 0)
+    monkeypatch.setattr(KMeans, "_fit", lambda *_: pytest.fail("The points were copied for one k"))
+    best = segments.best_segmentation(segments.sweep_segments(three_kinds, [2, 3, 4]))
+    assert sorted(best.segments.sizes) == [20, 40, 60]
+    alike = fit_kmeans(spark.range(3).selectExpr("2D AS x"), ["x"], [3], seed=42, max_iterations=50)[3]
+    assert alike.centres.tolist() == [[2.0]]
+
+
 def test_a_few_far_points_do_not_claim_a_centre_among_very_many(spark):
     crowds = spark.range(2_000_000).selectExpr("pmod(id, 2) * 2 - 1 + randn(1) / 5 AS x", "randn(2) / 5 AS y")
     strays = spark.range(3).selectExpr("0D AS x", "7D + id AS y")
