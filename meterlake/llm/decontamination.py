@@ -46,7 +46,7 @@ _MATCH = "doc_id long, text_hash long, item_id long, kind string, similarity dou
 class Search:
     """How the benchmark is sought.
 
-    The SVD of ``rank`` sees all of the benchmark and at most ``sample_passages`` of the corpus. Every
+    The SVD of ``rank`` is fitted on all passages of the benchmark and all those of the corpus. Every
     passage of the corpus is searched. One is a candidate from ``min_cosine`` on, less for short items,
     or with three words of the benchmark passage in a row, if it also holds ``min_shared_weight`` of that
     passage's TF-IDF weight. Copies and excerpts are always candidates, whatever their cosine and weight.
@@ -58,7 +58,6 @@ class Search:
     """
 
     rank: int = 128
-    sample_passages: int = 8000
     block_bytes: int = 2 << 20
     min_cosine: float = 0.45
     min_shared_weight: float = 0.3
@@ -143,7 +142,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
     if not size:
         return docs.sparkSession.createDataFrame([], _MATCH)
-    space = fit_latent_space(texts, items, search.rank, search.sample_passages)
+    space = fit_latent_space(texts, items, search.rank)
     context, n_blocks = docs.sparkSession.sparkContext, math.ceil(size / search.block_bytes)
     shared_space, passes = context.broadcast(space), []
     for number in range(n_blocks):

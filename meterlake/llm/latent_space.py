@@ -8,12 +8,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.tasks import Columns, map_batches, map_groups, scratch_tables, text_slices
-from meterlake.llm.words import ALPHANUMERIC, Words, byte_strings, offsets_of, places_within, text_bytes
+from meterlake.llm.tasks import Columns, map_batches, map_groups, text_slices
+from meterlake.llm.words import ALPHANUMERIC, Words, offsets_of, places_within
 
 # A matrix with one row per term, as a few strips of rows in half precision.
 Strips = list[np.ndarray]
@@ -26,10 +26,13 @@ STRIDE = PASSAGE_WORDS // 2
 _OVERSAMPLING = 12
 _POWER_STEPS = 2
 _QUERY_MASS = 3.0
-_PASSAGES_PER_TASK = 8192
+_TOTAL_MASS = 1024.0
+_PASSAGES_PER_TASK = 400_000
+_PARTS_PER_SUM = 32
+_ROWS_PER_SUM = 8
 _BLOCKS_PER_STEP = 256
 _STRIPS = 12
-_STRIP = "strip int, values binary"
+_STRIP = "strip int, part int, scale double, values binary"
 
 
 class Passages(NamedTuple):
@@ -87,34 +90,26 @@ def pieces_of(words: Words) -> Passages:
     return Passages(terms, rows, starts)
 
 
-def fit_latent_space(
-    docs: DataFrame, queries: DataFrame, rank: int, sample_passages: int, seed: int = 42
-) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int, *, seed: int = 42) -> LatentSpace:
     """Fit the space in which the ``text`` of ``queries`` will be sought in that of ``docs``.
 
-    The weights are counted over all passages of all documents. The SVD takes all passages of the
-    queries and a hash sample of at most ``sample_passages`` of the corpus. The queries weigh most,
-    so that the space tells them apart, and the corpus adds the directions of ordinary text.
+    The weights are counted over all passages of all documents, and the SVD takes all passages of both
+    tables. The queries weigh most, so that the space tells them apart, and the corpus adds the
+    directions of ordinary text.
     """
-    counts = map_batches(docs.select("text"), count_terms, "term int, passages long").groupBy("term").sum("passages")
-    found, frequencies = counts.toArrow(), np.zeros(TERMS + 1)
-    frequencies[found[0].to_numpy()] = found[1].to_numpy()
-    total = frequencies[NO_TERM]
+    frequencies = _frequencies(docs)
+    total, n_queries = frequencies[NO_TERM].item(), _frequencies(queries)[NO_TERM].item()
     idf = np.log((1 + total) / (1 + frequencies)).astype(np.float32) + 1
     idf[NO_TERM] = 0
 
-    chosen = docs.where(F.pmod(F.xxhash64("*"), 1 << 48) < sample_passages / max(total, 1) * (1 << 48))
-    sample = map_batches(chosen.select("text"), pack_pieces, "terms binary").orderBy(F.xxhash64("terms"))
-    sought = map_batches(queries.select("text"), pack_pieces, "terms binary")
-    with scratch_tables() as store:
-        rows = sample.limit(sample_passages).select("terms", F.lit(False).alias("is_query"))
-        rows = store(rows.union(sought.select("terms", F.lit(True))))
-        n_rows, n_queries = rows.selectExpr("count(*)", "count_if(is_query)").first()
-        query_weight = math.sqrt(max(1.0, _QUERY_MASS * (n_rows - n_queries) / max(n_queries, 1)))
-        # The common divisor keeps the sums of any number of rows within half precision.
-        weight = F.when(F.col("is_query"), query_weight).otherwise(1.0) / (n_rows + 1) ** 0.25
-        weighted = rows.select("terms", weight.alias("weight"))
-        basis = _randomised_svd(weighted.repartition(n_rows // _PASSAGES_PER_TASK + 2), idf, rank, seed)
+    query_mass = max(1.0, _QUERY_MASS * total / max(n_queries, 1))
+    # The common factor keeps the sums of any number of rows within half precision.
+    unit = _TOTAL_MASS / max(total + query_mass * n_queries, 1)
+    rows = docs.select("text", F.lit(unit).alias("mass")).union(queries.select("text", F.lit(unit * query_mass)))
+    # Every task returns a matrix of the same size, however few passages it has read.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, math.ceil((total + n_queries) / (cores * _PASSAGES_PER_TASK)))
+    basis = _randomised_svd(rows, tasks, idf, rank, seed)
     return LatentSpace(idf, np.multiply(basis, idf[:, None], out=basis))
 
 
@@ -129,29 +124,66 @@ def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     yield {"term": present, "passages": counts[present]}
 
 
-def pack_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in text_slices(batches):
-        terms = pieces_of(plain_words(batch["text"])).terms.astype(np.uint16)
-        yield {"terms": byte_strings(terms.ravel(), np.arange(len(terms) + 1) * 2 * PASSAGE_WORDS)}
-
-
 def gram_product(batches: Iterable[pa.RecordBatch], idf: np.ndarray, basis: Broadcast) -> Iterator[Columns]:
-    """AᵀA times the basis, for the rows of A that a task holds: passages of unit length, each with a weight."""
+    """AᵀA times the basis, for the rows of A that a task holds: passages whose squared length is their text's mass."""
     columns = np.concatenate(basis.value) * idf[:, None]
-    product = np.zeros(columns.shape[::-1], np.float32)
-    for batch in batches:
-        terms = text_bytes(batch["terms"])[0].view(np.uint16).reshape(-1, PASSAGE_WORDS).astype(np.int64)
-        repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-        scales = np.square(batch["weight"].to_numpy()) / (np.square(idf)[terms] * repeats).sum(axis=1)
-        for sums, projected in zip(product, _sum_rows(columns, terms).T):
-            sums += np.bincount(terms.ravel(), np.repeat(projected * scales, PASSAGE_WORDS), TERMS + 1) * idf
-    for number, strip in enumerate(np.array_split(product.T, _STRIPS)):
-        yield {"strip": [number], "values": [strip.astype(np.float16).tobytes()]}
+    product = np.zeros(columns.shape, np.float32)
+    for batch in text_slices(batches):
+        pieces = pieces_of(plain_words(batch["text"]))
+        if len(pieces.terms):
+            terms = np.sort(pieces.terms.astype(np.int32), axis=1)
+            projected = _sum_rows(columns, terms)
+            projected *= (batch["mass"].to_numpy()[pieces.rows] / _squared_lengths(terms, idf))[:, None]
+            _add_by_term(product, terms, projected)
+    product *= idf[:, None]
+    for number, strip in enumerate(np.array_split(product, _STRIPS)):
+        yield _packed(number, TaskContext.get().partitionId(), strip)
 
 
 def sum_strips(parts: pa.Table) -> Columns:
-    total = sum(np.frombuffer(part.as_buffer(), np.float16).astype(np.float32) for part in parts["values"])
-    return {"strip": [parts["strip"][0].as_py()], "values": [total.astype(np.float16).tobytes()]}
+    total = sum(_unpacked(scale.as_py(), part.as_buffer()) for scale, part in zip(parts["scale"], parts["values"]))
+    return _packed(parts["strip"][0].as_py(), parts["part"][0].as_py(), total)
+
+
+def _packed(strip: int, part: int, values: np.ndarray) -> Columns:
+    """A strip as shares of its greatest value, under the number of the sum that it goes into."""
+    scale = float(np.abs(values).max(initial=0)) or 1.0
+    shares = (values / scale).astype(np.float16).tobytes()
+    return {"strip": [strip], "part": [part // _PARTS_PER_SUM], "scale": [scale], "values": [shares]}
+
+
+def _unpacked(scale: float, shares: bytes) -> np.ndarray:
+    return np.frombuffer(shares, np.float16).astype(np.float32) * scale
+
+
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    counts = map_batches(texts.select("text"), count_terms, "term int, passages long").groupBy("term").sum("passages")
+    found, frequencies = counts.toArrow(), np.zeros(TERMS + 1)
+    frequencies[found[0].to_numpy()] = found[1].to_numpy()
+    return frequencies
+
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Of the TF-IDF vector of each sorted row of terms. A term's repeats add 1, 3, 5 ... times its squared weight."""
+    places = np.arange(PASSAGE_WORDS, dtype=np.int8)
+    firsts = np.maximum.accumulate((np.diff(terms, axis=1, prepend=-1) != 0) * places, axis=1)
+    return (np.square(idf).take(terms) * (2 * (places - firsts) + 1)).sum(axis=1)
+
+
+def _add_by_term(sums: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each passage's vector to the sums of all its terms. A term's vectors are summed a few at a time."""
+    rows = np.argsort(terms.ravel().astype(np.uint16), kind="stable") // PASSAGE_WORDS
+    counts = np.bincount(terms.ravel())[:TERMS]
+    present = np.flatnonzero(counts)
+    rows, counts = rows[: counts.sum()], counts[present]
+    while len(present):
+        groups = -(-counts // _ROWS_PER_SUM)
+        offsets, done = offsets_of(groups), groups == 1
+        padded = np.full(offsets[-1] * _ROWS_PER_SUM, len(vectors))
+        padded[np.repeat(offsets[:-1] * _ROWS_PER_SUM, counts) + places_within(counts)] = rows
+        vectors = _sum_rows(np.pad(vectors, ((0, 1), (0, 0))), padded.reshape(-1, _ROWS_PER_SUM))
+        sums[present[done]] += vectors[offsets[:-1][done]]
+        rows, present, counts = np.flatnonzero(np.repeat(~done, groups)), present[~done], groups[~done]
 
 
 def _terms(words: Words) -> np.ndarray:
@@ -168,20 +200,26 @@ def _sum_rows(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _randomised_svd(rows: DataFrame, idf: np.ndarray, rank: int, seed: int) -> np.ndarray:
+def _randomised_svd(rows: DataFrame, tasks: int, idf: np.ndarray, rank: int, seed: int) -> np.ndarray:
     """The leading right singular vectors of the weighted TF-IDF matrix A (Halko, Martinsson and Tropp 2011).
 
     The rows stay on the executors, which multiply a thin basis by AᵀA and sum their products, strip
-    by strip. Only that sum is collected, and its size does not depend on the data.
+    by strip and a few at a time. Only the total is collected, and its size does not depend on the data.
     """
     context, width = rows.sparkSession.sparkContext, rank + _OVERSAMPLING
 
     def times_gram(basis: Strips) -> Strips:
         shared = context.broadcast(basis)
         try:
-            products = map_batches(rows, partial(gram_product, idf=idf, basis=shared), _STRIP)
-            sums = map_groups(products.repartition(_STRIPS, "strip"), ["strip"], sum_strips, _STRIP)
-            return [np.frombuffer(values, np.float16).reshape(basis[at].shape) for at, values in sorted(sums.collect())]
+            sums = map_batches(rows.coalesce(tasks), partial(gram_product, idf=idf, basis=shared), _STRIP)
+            parts, keys = tasks, ["strip", "part"]
+            while parts > 1:
+                parts = math.ceil(parts / _PARTS_PER_SUM)
+                sums = map_groups(sums.repartition(_STRIPS * parts, *keys), keys, sum_strips, _STRIP)
+            return [
+                _unpacked(scale, shares).astype(np.float16).reshape(basis[at].shape)
+                for at, _, scale, shares in sorted(sums.collect())
+            ]
         finally:
             shared.destroy()
 
@@ -191,8 +229,8 @@ def _randomised_svd(rows: DataFrame, idf: np.ndarray, rank: int, seed: int) -> n
         basis = times_gram(basis)
         squares, directions = _leading_eigenpairs(_inner_products(basis, basis), width)
         basis = _combined(basis, directions / np.sqrt(squares))
-    _, directions = _leading_eigenpairs(_inner_products(basis, times_gram(basis)), rank)
-    return np.concatenate(_combined(basis, directions))
+    # These are the last product's singular vectors, the leading one first, so choosing needs no further pass.
+    return np.concatenate([strip[:, :rank] for strip in basis])
 
 
 def _inner_products(left: Strips, right: Strips) -> np.ndarray:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterlake.llm import queries
+from meterlake.llm import latent_space, queries
 from meterlake.llm.decontamination import Search, common_subsequence, examine, find_benchmark_items
 from meterlake.llm.latent_space import TERMS, fit_latent_space, pieces_of
 from meterlake.llm.words import ALPHANUMERIC, Words
@@ -27,7 +27,7 @@ def test_the_bit_parallel_subsequence_equals_the_plain_one(left, right):
 def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     draw = random.Random(4)
     items = [prose(draw, 30) for _ in range(120)]
-    space = fit_latent_space(documents(spark, items), benchmark_of(spark, items), rank=40, sample_passages=0)
+    space = fit_latent_space(documents(spark, items), benchmark_of(spark, items), rank=40)
     terms = pieces_of(Words(pa.array(items), ALPHANUMERIC)).terms
     matrix = np.stack([np.bincount(row, minlength=TERMS + 1) for row in terms]) * space.idf
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -35,6 +35,18 @@ def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     assert 0.9 * best <= np.square(space.project(terms) / lengths).sum() <= 1.001 * best
 
 
+@pytest.mark.parametrize("passages_per_task", [400_000, 1_000], ids=["summed at once", "summed in two steps"])
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark, monkeypatch, passages_per_task):
+    monkeypatch.setattr(latent_space, "_PASSAGES_PER_TASK", passages_per_task)
+    # Ten topics, made up for the test. One long document holds all the passages of a topic.
+    topics = [" ".join(f"t{topic}w{place}" for place in range(32)) for topic in range(10)]
+    texts = [" ".join([topic] * 4000) for topic in topics]
+    space = fit_latent_space(documents(spark, texts).repartition(40), benchmark_of(spark, topics[:1]), 16)
+    terms = pieces_of(Words(pa.array(topics), ALPHANUMERIC)).terms
+    lengths = np.linalg.norm(np.stack([np.bincount(row, minlength=TERMS + 1) for row in terms]) * space.idf, axis=1)
+    assert np.linalg.norm(space.project(terms), axis=1) / lengths == pytest.approx(np.ones(10), abs=0.01)
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_bytes=30_000)], ids=["one block", "several blocks"])
 def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark, search):
     draw = random.Random(6)
