@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 
-from meterlake import prepare
+from meterlake import prepare, workspace
 from meterlake.errors import MissingInputError, NotEnoughTripsError
 from meterlake.functions.labels import TRIP_TYPES
 from meterlake.models import kmeans, segments
@@ -96,6 +96,14 @@ def test_a_large_cohort_draws_its_starting_centres_without_a_copy_per_k(spark, t
     assert alike.centres.tolist() == [[2.0]]
 
 
+def test_more_rows_to_learn_from_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_LEARNING_TASK", 100)
+    rows = 250 * spark.sparkContext.defaultParallelism
+    with cached_for_learning(spark.range(0, rows, 1, 1)) as dealt:
+        sizes = values(dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(sizes) == rows and max(sizes) <= 100
+
+
 def test_a_few_far_points_do_not_claim_a_centre_among_very_many(spark):
     crowds = spark.range(2_000_000).selectExpr("pmod(id, 2) * 2 - 1 + randn(1) / 5 AS x", "randn(2) / 5 AS y")
     strays = spark.range(3).selectExpr("0D AS x", "7D + id AS y")
