@@ -38,8 +38,9 @@ def merge_corrections(store: TripStore, messages: DataFrame, quarantine_path: st
         incoming = prepare(winners, bounds)
         voids = winners.where(f"{is_valid(winners, bounds)} IS NOT TRUE").to(store.voids().schema)
         days = pickup_days(union_all([superseded, incoming]))
-        untouched = KeySet(superseded, "trip_id").others(store.read(days))
-        store.rewrite_days(union_all([untouched, incoming]), days, voids)
+        gone, (large, small) = KeySet(superseded, "trip_id"), store.read_by_file_size(days)
+        gathered, scattered = gone.others_in_parts(large)
+        store.rewrite_days(union_all([gone.others(small), scattered, incoming]), days, voids, gathered)
 
 
 def known_versions(store: TripStore, ids: KeySet) -> DataFrame:

@@ -1,5 +1,6 @@
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +8,15 @@ import pytest
 
 from meterlake import Bounds, TripStore, prepare
 from meterlake.errors import LayoutError, MissingInputError
+from meterlake.jobs import maintenance
 from meterlake.jobs.batch_run import update_run
 from meterlake.jobs.maintenance import compact_store, merge_corrections, reload_days
 from meterlake.jobs.reporting import RunningReport, refresh_reports
 from meterlake.operators.frames import with_columns
+from meterlake.operators.joins import MAX_BROADCAST_BYTES, KeySet
 from meterlake.operators.reports import HOURLY_DEMAND, REPORTS
 from meterlake.schema import FEED_COLUMNS
+from meterlake.sources import store as stores
 from meterlake.sources.files import Ledger, Location
 from meterlake.sources.report_files import ReportFolder
 from tests.comparison import assert_same_rows
@@ -146,6 +150,22 @@ def test_corrections_replace_move_void_and_insert(spark, store, tmp_path, batche
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "message_id") == [12]
 
 
+@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["few ids", "many ids"])
+def test_a_merge_shuffles_the_rows_of_small_files_only(spark, store, tmp_path, monkeypatch, max_bytes):
+    busy_day = [on(2, trip_id=n) for n in [None, 1, *range(500)]]
+    store.replace(enriched(spark, *busy_day, on(3, trip_id=2), on(3, trip_id=600)))
+    by_day, shuffled = stores._by_day, []
+    large_bytes = min(file.stat().st_size for file in data_files(store, "2023-01-02"))
+    monkeypatch.setattr(stores, "SMALL_FILE_BYTES", large_bytes)
+    monkeypatch.setattr(stores, "_by_day", lambda trips: shuffled.extend(values(trips, "trip_id")) or by_day(trips))
+    monkeypatch.setattr(maintenance, "KeySet", partial(KeySet, max_bytes=max_bytes))
+    messages = [message(n, "2023-02-01", pickup="2023-01-02 08:00", trip_id=n) for n in (1, 2)]
+    merge_corrections(store, frame(spark, messages, FEED_COLUMNS), str(tmp_path / "quarantine"))
+    assert shuffled == [1, 2, 600]
+    expected = [(2, n, n if n in (1, 2) else None) for n in [None, *range(500)]] + [(3, 600, None)]
+    assert stored(store, "trip_id", "message_id") == expected
+
+
 @pytest.mark.parametrize("move", [2, 3, 5, 8])
 def test_a_merge_stopped_at_any_move_is_finished_and_its_voids_hold(spark, store, tmp_path, move):
     store.replace(enriched(spark, *STORED_TRIPS))
