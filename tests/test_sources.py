@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake import load_delivery, prepare
 from meterlake.errors import DataLossError, LayoutError, MissingInputError
@@ -11,6 +12,7 @@ from meterlake.jobs import ingestion
 from meterlake.operators.csv_lines import infer_column_types, parse_trip_lines
 from meterlake.schema import PICKUP
 from meterlake.session import session_settings
+from meterlake.sources import deliveries
 from meterlake.sources.csv_files import numbered_csv_lines
 from meterlake.sources.deliveries import read_csv_delivery
 from meterlake.sources.report_files import ReportFolder, write_csv
@@ -170,3 +172,14 @@ def test_a_copy_that_changes_a_value_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingestion, "write_csv", lambda rows, path: write_csv(rows.replace("N", "Y"), path))
     with pytest.raises(DataLossError, match="csv"):
         ingestion.compare_formats(frame(spark, [trip()]), str(tmp_path))
+
+
+def test_storing_csv_files_parses_each_line_once(spark, tmp_path, monkeypatch):
+    lines = [csv_line(trip_id=1), csv_line(trip_id=2, total_amount=0), "too,short"]
+    (tmp_path / "trips.csv").write_text("\n".join([HEADER, *lines]))
+    parse, parsed = deliveries.parse_csv_files, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(deliveries, "parse_csv_files", lambda *args: parse(*args).where(counted()))
+    accounts = ingestion.store_csv_files(spark, str(tmp_path / "trips.csv"), str(tmp_path / "output"))
+    assert values(accounts, "damaged_lines", "rejected_trips", "stored_trips") == [(1, 1, 1)]
+    assert parsed.value == len(lines)
