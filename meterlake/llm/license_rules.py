@@ -84,7 +84,7 @@ gpl-3.0-or-later    gnu             gnu general public LICENSE as published by .
 gpl-1.0             1989            gnu general public LICENSE version 1 february 1989
 gpl-2.0             1991            gnu general public LICENSE version 2 june 1991
 gpl-3.0             2007            gnu general public LICENSE version 3 29 june 2007
-lgpl-2.0-or-later   gnu             library general public LICENSE as published by ... version 2 ... any later version
+lgpl-2.0-or-later   library         library general public LICENSE as published by ... version 2 ... any later version
 lgpl-2.1-or-later   lesser          lesser general public LICENSE as published by ... version 2 1 ... any later version
 lgpl-3.0-or-later   lesser          lesser general public LICENSE as published by ... version 3 ... any later version
 agpl-3.0-or-later   affero          affero general public LICENSE as published by ... version 3 ... any later version
