@@ -1,6 +1,7 @@
 """K-means over all points, for several numbers of clusters side by side."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, chain
@@ -19,7 +20,7 @@ from meterlake.models.classes import Classes, summarise
 from meterlake.operators.batches import Columns, map_batches
 from meterlake.operators.frames import project, with_columns, with_constants
 from meterlake.session import run_concurrently
-from meterlake.workspace import cached
+from meterlake.workspace import cached, cached_for_learning, learning_partitions
 
 # To draw starting centres, MLlib caches an object per point and k. Beyond this many points they crowd its memory.
 MAX_UNPACKED_POINTS = 3_000_000
@@ -77,18 +78,30 @@ def with_nearest(points: DataFrame, columns: Sequence[str], centres: Mapping[str
     return project(scored, *map(quoted, points.columns), **{name: _position_of_least(scores[name]) for name in scores})
 
 
+def cached_if_few(rows: DataFrame, size: int) -> AbstractContextManager[DataFrame]:
+    """Keep rows that MLlib will read again for each k. Of more rows, ``fit_kmeans`` needs only its packed copy."""
+    return nullcontext(rows) if size > MAX_UNPACKED_POINTS else cached_for_learning(rows, size)
+
+
 def fit_kmeans(
-    points: DataFrame, columns: Sequence[str], cluster_counts: Iterable[int], seed: int, max_iterations: int
+    points: DataFrame,
+    columns: Sequence[str],
+    cluster_counts: Iterable[int],
+    seed: int,
+    max_iterations: int,
+    size: int | None = None,
 ) -> dict[int, Clustering]:
     """Cluster standardised points for each k. Points with little variety may give fewer than k clusters.
 
     Each k starts from centres that k-means|| draws from all points. All k share one packed copy of the
-    points, every iteration over it, and the pass that measures the clusters.
+    points, every iteration over it, and the pass that measures the clusters. ``size`` may supply the number
+    of points if the caller has counted already.
     """
-    if not (size := points.count()):
+    size = points.count() if size is None else size
+    if not size:
         raise NotEnoughTripsError("No trip qualifies for the model to learn from")
     counts, numbers = list(cluster_counts), points.selectExpr(*(f"double({name}) AS {name}" for name in columns))
-    with cached(map_batches(numbers, pack_points, "points binary")) as blocks:
+    with cached(_packed(numbers, size)) as blocks:
         if size > MAX_UNPACKED_POINTS:
             starts = _shared_starts(blocks, len(columns), counts, seed)
         else:
@@ -114,8 +127,9 @@ def settle(
 
 def pack_points(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """Each batch as one value, column after column, which later passes read without any work per row."""
-    for batch in batches:
-        yield {"points": [np.stack([column.to_numpy() for column in batch.columns]).tobytes()]}
+    for number, batch in enumerate(batches):
+        points = np.stack([column.to_numpy() for column in batch.columns])
+        yield {"task": [TaskContext.get().partitionId()], "number": [number], "points": [points.tobytes()]}
 
 
 def sum_nearest(batches: Iterable[pa.RecordBatch], runs: Sequence[np.ndarray]) -> Iterator[Columns]:
@@ -140,9 +154,13 @@ def sum_nearest(batches: Iterable[pa.RecordBatch], runs: Sequence[np.ndarray]) -
 def draw_points(
     batches: Iterable[pa.RecordBatch], runs: Sequence[np.ndarray], wanted: Sequence[int], seeds: Sequence[int]
 ) -> Iterator[Columns]:
-    """Per run, a task's points with the least random keys. The further from all centres, the lower a key tends."""
-    generator, drawn = np.random.default_rng([*seeds, TaskContext.get().partitionId()]), [[] for _ in runs]
-    for block in chain.from_iterable(batch["points"] for batch in batches):
+    """Per run, a task's points with the least random keys. The further from all centres, the lower a key tends.
+
+    A block's origin seeds its keys, so they do not depend on the order in which the blocks arrive.
+    """
+    drawn = [[] for _ in runs]
+    for task, number, block in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        generator = np.random.default_rng([*seeds, task.as_py(), number.as_py()])
         points = np.frombuffer(block.as_buffer()).reshape(runs[0].shape[1], -1).T
         for centres, count, best in zip(runs, wanted, drawn):
             chances = _squared_distances(centres, points).min(axis=0) if len(centres) else 1
@@ -153,6 +171,14 @@ def draw_points(
         yield {"run": [number] * len(best), "key": [key for key, _ in best], "point": [point for _, point in best]}
 
 
+def _packed(points: DataFrame, size: int) -> DataFrame:
+    """The points in blocks. Many are dealt out evenly as whole blocks, which is far cheaper than row by row."""
+    blocks = map_batches(points, pack_points, "task int, number int, points binary")
+    if size <= MAX_UNPACKED_POINTS:
+        return blocks
+    return blocks.repartitionById(learning_partitions(points.sparkSession, size), blocks.task + blocks.number)
+
+
 def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     """One row per centre. Rounding noise around 0 becomes a tiny positive number."""
     norms = (centres**2).sum(axis=1)[:, None] + (points**2).sum(axis=1)

@@ -14,7 +14,7 @@ from meterlake.functions.labels import TRIP_TYPES
 from meterlake.functions.numbers import squared_norm
 from meterlake.functions.sql_text import first_label, literal, quoted
 from meterlake.models.classes import Classes, silhouettes, summarise
-from meterlake.models.kmeans import fit_kmeans, settle, with_nearest
+from meterlake.models.kmeans import cached_if_few, fit_kmeans, settle, with_nearest
 from meterlake.models.scaling import Scaling
 from meterlake.operators.frames import evaluate_once, project, small_table, with_columns
 from meterlake.sources.files import Location
@@ -111,15 +111,15 @@ class Segmentation:
 
 def fit_segments(trips: DataFrame, k: int = DEFAULT_SEGMENT_COUNT, seed: int = SEED) -> SegmentModel:
     """Fit ``k`` segments to the whole cohort."""
-    with _scaled_cohort(trips) as (points, scaling):
-        fit = fit_kmeans(points, SCALED, [k], seed, MAX_ITERATIONS)[k]
+    with _points_to_cluster(trips) as (points, scaling):
+        fit = fit_kmeans(points, SCALED, [k], seed, MAX_ITERATIONS, scaling.rows)[k]
     return SegmentModel(scaling, fit.centres, fit.classes.sizes)
 
 
 def sweep_segments(trips: DataFrame, counts: Iterable[int] = SEGMENT_COUNTS, seed: int = SEED) -> list[Segmentation]:
     """Fit and score a segmentation of the whole cohort for each number of segments."""
-    with _scaled_cohort(trips) as (points, scaling):
-        fits = fit_kmeans(points, SCALED, counts, seed, MAX_ITERATIONS)
+    with _points_to_cluster(trips) as (points, scaling):
+        fits = fit_kmeans(points, SCALED, counts, seed, MAX_ITERATIONS, scaling.rows)
         labelled = with_nearest(points, SCALED, {f"k{k}": fit.centres for k, fit in fits.items()})
         scores = silhouettes(labelled, SCALED, {f"k{k}": fit.classes for k, fit in fits.items()})
     sweep = [
@@ -185,6 +185,14 @@ def score_labellings(
     return small_table(trips.sparkSession, rows, "labelling string, class_count int, silhouette double, wssse double")
 
 
+@contextmanager
+def _points_to_cluster(trips: DataFrame) -> Iterator[tuple[DataFrame, Scaling]]:
+    cohort = segment_cohort(trips)
+    scaling = Scaling.fit(cohort, FEATURES)
+    with cached_if_few(cohort, scaling.rows) as rows:
+        yield with_scaled(rows, scaling).drop(*FEATURES), scaling
+
+
 @contextmanager
 def _scaled_cohort(trips: DataFrame, *kept: str) -> Iterator[tuple[DataFrame, Scaling]]:
     with cached_for_learning(segment_cohort(trips, *kept)) as cohort:
