@@ -5,9 +5,9 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 
 from meterlake.functions.sql_text import literal
-from meterlake.operators.cleaning import Bounds, is_valid, meter_times
+from meterlake.operators.cleaning import Bounds, is_valid, keep_valid, meter_times
 from meterlake.operators.enrichment import prepare
-from meterlake.operators.frames import aggregate, project, union_all
+from meterlake.operators.frames import aggregate, project, union_all, with_columns
 from meterlake.operators.joins import KeySet
 from meterlake.operators.revenue import daily_revenue
 from meterlake.operators.versions import latest_versions
@@ -18,6 +18,13 @@ from meterlake.workspace import temporary_table
 _VERSION = "struct(received_at, message_id)"
 
 
+def rebuild_store(store: TripStore, raw: DataFrame, bounds: Bounds = Bounds()) -> None:
+    """Make the raw trips, cleaned and enriched, the whole dataset. Only their raw columns are shuffled."""
+    pickup, _ = meter_times(raw)
+    dated = with_columns(keep_valid(raw, bounds), pickup_date=f"date({pickup})")
+    store.replace(dated, lambda gathered: prepare(gathered.drop("pickup_date"), bounds))
+
+
 def merge_corrections(store: TripStore, messages: DataFrame, quarantine_path: str, bounds: Bounds = Bounds()) -> None:
     """Insert, replace, move and void stored trips by the latest message about each trip id.
 

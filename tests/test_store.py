@@ -10,7 +10,7 @@ from meterlake import Bounds, TripStore, prepare
 from meterlake.errors import LayoutError, MissingInputError
 from meterlake.jobs import maintenance
 from meterlake.jobs.batch_run import update_run
-from meterlake.jobs.maintenance import compact_store, merge_corrections, reload_days
+from meterlake.jobs.maintenance import compact_store, merge_corrections, rebuild_store, reload_days
 from meterlake.jobs.reporting import RunningReport, refresh_reports
 from meterlake.operators.frames import with_columns
 from meterlake.operators.joins import MAX_BROADCAST_BYTES, KeySet
@@ -218,6 +218,16 @@ def test_reloading_touches_only_the_range_and_drops_days_without_trips(spark, st
     assert store.days() == ["2023-01-01", "2023-01-03", "2023-01-04"]
 
 
+def test_rebuilding_shuffles_no_derived_column_and_stores_the_same_trips(spark, store, monkeypatch):
+    by_day, shuffled = stores._by_day, []
+    monkeypatch.setattr(stores, "_by_day", lambda trips: shuffled.append(trips) or by_day(trips))
+    raw = frame(spark, [on(1), on(1), on(2, trip_id=None, ratecodeid=None), on(3, total_amount=200.0)])
+    rebuild_store(store, raw, Bounds(max_amount=100))
+    assert [(trips.columns, trips.count()) for trips in shuffled] == [([*raw.columns, "pickup_date"], 3)]
+    assert store.read().dtypes == prepare(raw).dtypes
+    assert_same_rows(store.read(), prepare(raw, Bounds(max_amount=100)))
+
+
 def test_compaction_leaves_the_fewest_files_and_the_same_rows(spark, tmp_path):
     store = TripStore(spark, str(tmp_path / "trip store"), rows_per_file=10)
     store.replace(enriched(spark, on(3)))
