@@ -3,7 +3,9 @@
 import pytest
 
 from meterlake.models import kmeans, segments
+from meterlake.plans.fares import model_summary
 from meterlake.sources.tables import enriched_trips
+from tests.records import values
 
 
 @pytest.fixture(autouse=True)
@@ -35,3 +37,9 @@ def test_the_sweep_scores_every_trip(spark, small_tables, cohort):
         points = ((cohort - cohort.mean()) / cohort.std()).to_numpy()
         distances = ((points[:, None] - fit.model.centres) ** 2).sum(axis=2)
         assert fit.wssse == pytest.approx(distances.min(axis=1).sum()) and fit.segments.sizes.sum() == len(cohort)
+
+
+def test_both_models_are_trained_without_a_second_copy_of_the_cohort(spark, small_tables):
+    summary = dict(values(model_summary(spark, small_tables), "model", "performance"))
+    assert list(summary) == ["K-Means Clustering", "Random Forest Reg."]
+    assert 0 < float(summary["K-Means Clustering"].removeprefix("Silhouette = ")) <= 1
