@@ -3,6 +3,7 @@
 import pytest
 
 from meterlake.models import kmeans, segments
+from meterlake.plans import segments as queries
 from meterlake.plans.fares import model_summary
 from meterlake.sources.tables import enriched_trips
 from tests.records import values
@@ -43,3 +44,9 @@ def test_both_models_are_trained_without_a_second_copy_of_the_cohort(spark, smal
     summary = dict(values(model_summary(spark, small_tables), "model", "performance"))
     assert list(summary) == ["K-Means Clustering", "Random Forest Reg."]
     assert 0 < float(summary["K-Means Clustering"].removeprefix("Silhouette = ")) <= 1
+
+
+def test_the_profiles_add_up_to_the_cohort(spark, small_tables, cohort):
+    profiles = queries.trip_segment_profiles(spark, small_tables).toPandas()
+    means = profiles["size"] @ profiles[list(segments.MEANS)] / len(cohort)
+    assert profiles["size"].sum() == len(cohort) and means.tolist() == pytest.approx(cohort.mean().tolist(), abs=0.01)
