@@ -50,3 +50,8 @@ def test_the_profiles_add_up_to_the_cohort(spark, small_tables, cohort):
     profiles = queries.trip_segment_profiles(spark, small_tables).toPandas()
     means = profiles["size"] @ profiles[list(segments.MEANS)] / len(cohort)
     assert profiles["size"].sum() == len(cohort) and means.tolist() == pytest.approx(cohort.mean().tolist(), abs=0.01)
+
+
+def test_each_chart_series_covers_the_cohort(spark, small_tables, cohort):
+    series = queries.cluster_metrics(spark, small_tables).toPandas()
+    assert series.groupby("metric")["size"].sum().tolist() == [len(cohort)] * len(segments.MEANS)
