@@ -5,6 +5,7 @@ import pytest
 from meterlake.models import kmeans, segments
 from meterlake.plans import segments as queries
 from meterlake.plans.fares import model_summary
+from meterlake.plans.streams import stream_segment_refresh
 from meterlake.sources.tables import enriched_trips
 from tests.records import values
 
@@ -55,3 +56,8 @@ def test_the_profiles_add_up_to_the_cohort(spark, small_tables, cohort):
 def test_each_chart_series_covers_the_cohort(spark, small_tables, cohort):
     series = queries.cluster_metrics(spark, small_tables).toPandas()
     assert series.groupby("metric")["size"].sum().tolist() == [len(cohort)] * len(segments.MEANS)
+
+
+def test_moving_segments_start_from_a_packed_cohort(spark, small_tables):
+    moved = stream_segment_refresh(spark, small_tables).where("weight > 0 AND centre_shift >= 0")
+    assert values(moved, "cluster") == [0, 1, 2]
