@@ -2,6 +2,7 @@
 
 import pytest
 
+from meterlake import workspace
 from meterlake.models import kmeans, segments
 from meterlake.plans import segments as queries
 from meterlake.plans.fares import model_summary
@@ -61,3 +62,19 @@ def test_each_chart_series_covers_the_cohort(spark, small_tables, cohort):
 def test_moving_segments_start_from_a_packed_cohort(spark, small_tables):
     moved = stream_segment_refresh(spark, small_tables).where("weight > 0 AND centre_shift >= 0")
     assert values(moved, "cluster") == [0, 1, 2]
+
+
+def test_one_large_input_split_is_dealt_out_in_bounded_shares(spark, monkeypatch):
+    share, tasks = 20_000, 2 * spark.sparkContext.defaultParallelism
+    converged, task_bytes = kmeans._converged, []
+
+    def measuring(blocks, *args):
+        sizes = blocks.selectExpr("spark_partition_id() AS task", "length(points) AS size").toPandas()
+        task_bytes.extend(sizes.groupby("task")["size"].sum())
+        return converged(blocks, *args)
+
+    monkeypatch.setattr(workspace, "ROWS_PER_LEARNING_TASK", share)
+    monkeypatch.setattr(kmeans, "_converged", measuring)
+    points = spark.range(0, share * tasks, 1, 1).selectExpr("double(id % 3) AS x")
+    fit = kmeans.fit_kmeans(points, ["x"], [3], seed=42, max_iterations=50)[3]
+    assert task_bytes == [8 * share] * tasks and fit.classes.sizes.sum() == share * tasks
