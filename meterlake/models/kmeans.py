@@ -24,12 +24,14 @@ from meterlake.workspace import cached, cached_for_learning, learning_partitions
 
 # To draw starting centres, MLlib caches an object per point and k. Beyond this many points they crowd its memory.
 MAX_UNPACKED_POINTS = 3_000_000
+# Beyond this many coordinates (64 MB), handing them to Python in every pass costs more than coding them once.
+MAX_UNCODED_VALUES = 8_000_000
 
 # At this share of the cost, centres move by rounding noise alone, so no point changes sides.
 _STABLE = 1e-26
 # As in MLlib, a fit ends once no centre moves further than this.
 _TOLERANCE = 1e-4
-_POINTS_PER_STEP = 2048
+_POINTS_PER_STEP = 5000
 _DRAWING_STEPS = 2
 _CANDIDATE_ITERATIONS = 30
 
@@ -125,11 +127,13 @@ def settle(
     return list(fits.values())
 
 
-def pack_points(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def pack_points(batches: Iterable[pa.RecordBatch], coded: bool = False) -> Iterator[Columns]:
     """Each batch as one value, column after column, which later passes read without any work per row."""
     for number, batch in enumerate(batches):
-        points = np.stack([column.to_numpy() for column in batch.columns])
-        yield {"task": [TaskContext.get().partitionId()], "number": [number], "points": [points.tobytes()]}
+        values = np.concatenate([column.to_numpy() for column in batch.columns])
+        points, dictionary = _coded(values) if coded else (values.tobytes(), None)
+        origin = {"task": [TaskContext.get().partitionId()], "number": [number]}
+        yield {**origin, "points": [points], "dictionary": [dictionary]}
 
 
 def sum_nearest(batches: Iterable[pa.RecordBatch], runs: Sequence[np.ndarray]) -> Iterator[Columns]:
@@ -137,17 +141,17 @@ def sum_nearest(batches: Iterable[pa.RecordBatch], runs: Sequence[np.ndarray]) -
     centres, ends = np.vstack(runs), np.cumsum([len(run) for run in runs])[:-1]
     weights = np.column_stack([-2 * centres, (centres**2).sum(axis=1)])
     sums = np.zeros(weights.shape)
-    for block in chain.from_iterable(batch["points"] for batch in batches):
-        points = np.frombuffer(block.as_buffer()).reshape(centres.shape[1], -1)
-        points = np.vstack([points, np.ones(points.shape[1])])
-        steps = [slice(first, first + _POINTS_PER_STEP) for first in range(0, points.shape[1], _POINTS_PER_STEP)]
-        scores = np.empty((len(centres), points.shape[1]))
-        for step in steps:
-            np.matmul(weights, points[:, step], out=scores[:, step])
-        for run in np.split(scores, ends):
-            _mark_least(run)
-        for step in steps:
-            sums += scores[:, step] @ points[:, step].T
+    # Every step works in the same two arrays, which therefore stay in the processor's cache.
+    point_room, score_room = np.ones((weights.shape[1], _POINTS_PER_STEP)), np.empty((len(centres), _POINTS_PER_STEP))
+    for _, block in _read_blocks(batches, centres.shape[1]):
+        for first in range(0, block.shape[1], _POINTS_PER_STEP):
+            step = block[:, first : first + _POINTS_PER_STEP]
+            points, scores = point_room[:, : step.shape[1]], score_room[:, : step.shape[1]]
+            points[:-1] = step
+            np.matmul(weights, points, out=scores)
+            for run in np.split(scores, ends):
+                _mark_least(run)
+            sums += scores @ points.T
     yield {"sums": [sums.tobytes()]}
 
 
@@ -159,9 +163,8 @@ def draw_points(
     A block's origin seeds its keys, so they do not depend on the order in which the blocks arrive.
     """
     drawn = [[] for _ in runs]
-    for task, number, block in chain.from_iterable(zip(*batch.columns) for batch in batches):
-        generator = np.random.default_rng([*seeds, task.as_py(), number.as_py()])
-        points = np.frombuffer(block.as_buffer()).reshape(runs[0].shape[1], -1).T
+    for origin, block in _read_blocks(batches, runs[0].shape[1]):
+        generator, points = np.random.default_rng([*seeds, *origin]), block.T
         for centres, count, best in zip(runs, wanted, drawn):
             chances = _squared_distances(centres, points).min(axis=0) if len(centres) else 1
             keys = generator.exponential(size=len(points)) / chances
@@ -173,12 +176,32 @@ def draw_points(
 
 def _packed(points: DataFrame, size: int) -> DataFrame:
     """The points in blocks. Many are dealt out evenly as whole blocks, which is far cheaper than row by row."""
-    blocks = map_batches(points, pack_points, "task int, number int, points binary")
+    pack = partial(pack_points, coded=size * len(points.columns) > MAX_UNCODED_VALUES)
+    blocks = map_batches(points, pack, "task int, number int, points binary, dictionary binary")
     if size <= MAX_UNPACKED_POINTS:
         return blocks
     return blocks.repartitionById(learning_partitions(points.sparkSession, size), blocks.task + blocks.number)
 
 
+def _coded(values: np.ndarray) -> tuple[bytes, bytes | None]:
+    """Two-byte codes and the dictionary that restores every bit; the plain values if too many of them differ."""
+    found = pa.array(values.view(np.int64)).dictionary_encode()
+    codes, dictionary = found.indices.to_numpy().astype(np.uint16), found.dictionary.to_numpy()
+    if len(dictionary) > 2**16 or codes.nbytes + dictionary.nbytes >= values.nbytes:
+        return values.tobytes(), None
+    return codes.tobytes(), dictionary.tobytes()
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Each block's origin, and its points with one row per coordinate."""
+    for task, number, points, dictionary in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        if dictionary.is_valid:
+            values = np.frombuffer(dictionary.as_buffer()).take(np.frombuffer(points.as_buffer(), np.uint16))
+        else:
+            values = np.frombuffer(points.as_buffer())
+        yield [task.as_py(), number.as_py()], values.reshape(width, -1)
+
+
 def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     """One row per centre. Rounding noise around 0 becomes a tiny positive number."""
     norms = (centres**2).sum(axis=1)[:, None] + (points**2).sum(axis=1)
@@ -187,11 +210,10 @@ def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 def _mark_least(scores: np.ndarray) -> None:
     """Overwrite each column with a 1 at its first least value, and 0 elsewhere."""
-    least, free = scores.min(axis=0), np.ones(scores.shape[1], bool)
-    for row in scores:
-        nearest = (row == least) & free
-        free ^= nearest
-        row[:] = nearest
+    least = scores == scores.min(axis=0)
+    if np.count_nonzero(least) > scores.shape[1]:
+        least &= least.cumsum(axis=0) == 1
+    scores[:] = least
 
 
 def _sums_per_centre(blocks: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:

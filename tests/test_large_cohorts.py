@@ -1,5 +1,6 @@
 """Segmenting cohorts that are too large to be kept on the executors row by row."""
 
+import numpy as np
 import pytest
 
 from meterlake import workspace
@@ -78,3 +79,32 @@ def test_one_large_input_split_is_dealt_out_in_bounded_shares(spark, monkeypatch
     points = spark.range(0, share * tasks, 1, 1).selectExpr("double(id % 3) AS x")
     fit = kmeans.fit_kmeans(points, ["x"], [3], seed=42, max_iterations=50)[3]
     assert task_bytes == [8 * share] * tasks and fit.classes.sizes.sum() == share * tasks
+
+
+def test_many_metered_values_are_kept_in_less_than_half_their_size(spark):
+    readings = (f"rint(exp(randn({seed})) * 100) / 100 AS x{seed}" for seed in range(6))
+    points = spark.range(1_500_000).selectExpr(*readings)
+    kept = kmeans._packed(points, 1_500_000).toArrow().nbytes
+    assert kept < 1_500_000 * 6 * 8 / 2
+
+
+def test_coded_and_plain_blocks_give_the_same_centres(spark, monkeypatch):
+    mixed = (f"IF(id < 20000, round(randn({seed}), 1), randn({seed})) AS x{seed}" for seed in range(2))
+    points = spark.range(0, 40_001, 1, 4).selectExpr(*mixed)
+    plain = kmeans.fit_kmeans(points, points.columns, [2, 5], seed=42, max_iterations=4)
+    monkeypatch.setattr(kmeans, "MAX_UNCODED_VALUES", 0)
+    assert {row.dictionary is None for row in kmeans._packed(points, 40_001).collect()} == {True, False}
+    for k, fit in kmeans.fit_kmeans(points, points.columns, [2, 5], seed=42, max_iterations=4).items():
+        np.testing.assert_allclose(fit.centres, plain[k].centres, rtol=0, atol=1e-12)
+        assert fit.classes.sizes.tolist() == plain[k].classes.sizes.tolist()
+
+
+def test_a_block_with_more_values_than_codes_stays_plain():
+    readings = np.arange(2**16 + 1, dtype=float).repeat(4)
+    assert kmeans._coded(readings) == (readings.tobytes(), None)
+
+
+def test_a_point_between_two_centres_counts_once_for_the_first(spark):
+    blocks = kmeans._packed(spark.range(3).selectExpr("double(id) AS x"), 3)
+    runs = [np.array([[0.0], [2.0]]), np.array([[1.0], [1.0], [1.0]])]
+    assert [sums[:, -1].tolist() for sums in kmeans._sums_per_centre(blocks, runs)] == [[2, 1], [3, 0, 0]]
