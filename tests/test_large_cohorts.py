@@ -108,3 +108,9 @@ def test_a_point_between_two_centres_counts_once_for_the_first(spark):
     blocks = kmeans._packed(spark.range(3).selectExpr("double(id) AS x"), 3)
     runs = [np.array([[0.0], [2.0]]), np.array([[1.0], [1.0], [1.0]])]
     assert [sums[:, -1].tolist() for sums in kmeans._sums_per_centre(blocks, runs)] == [[2, 1], [3, 0, 0]]
+
+
+def test_coding_the_cohort_changes_no_profile(spark, small_tables, monkeypatch):
+    plain = queries.trip_segment_profiles(spark, small_tables).collect()
+    monkeypatch.setattr(kmeans, "MAX_UNCODED_VALUES", 0)
+    assert queries.trip_segment_profiles(spark, small_tables).collect() == plain
