@@ -34,6 +34,8 @@ _TOLERANCE = 1e-4
 _POINTS_PER_STEP = 5000
 _DRAWING_STEPS = 2
 _CANDIDATE_ITERATIONS = 30
+# The fractions of its multiples lie evenly between 0 and 1, however many there are.
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 
 @dataclass(frozen=True)
@@ -175,12 +177,17 @@ def draw_points(
 
 
 def _packed(points: DataFrame, size: int) -> DataFrame:
-    """The points in blocks. Many are dealt out evenly as whole blocks, which is far cheaper than row by row."""
+    """The points in blocks. Many are dealt out evenly as whole blocks, which is far cheaper than row by row.
+
+    Tasks start dealing far apart, since with fewer blocks than partitions they would all fill the same ones.
+    """
     pack = partial(pack_points, coded=size * len(points.columns) > MAX_UNCODED_VALUES)
     blocks = map_batches(points, pack, "task int, number int, points binary, dictionary binary")
     if size <= MAX_UNPACKED_POINTS:
         return blocks
-    return blocks.repartitionById(learning_partitions(points.sparkSession, size), blocks.task + blocks.number)
+    partitions = learning_partitions(points.sparkSession, size)
+    first = (blocks.task * _GOLDEN_RATIO % 1 * partitions).cast("int")
+    return blocks.repartitionById(partitions, first + blocks.number)
 
 
 def _coded(values: np.ndarray) -> tuple[bytes, bytes | None]:

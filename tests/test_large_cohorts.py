@@ -8,6 +8,7 @@ from meterlake.models import kmeans, segments
 from meterlake.plans import segments as queries
 from meterlake.plans.fares import model_summary
 from meterlake.plans.streams import stream_segment_refresh
+from meterlake.session import session_settings
 from meterlake.sources.tables import enriched_trips
 from tests.records import values
 
@@ -114,3 +115,12 @@ def test_coding_the_cohort_changes_no_profile(spark, small_tables, monkeypatch):
     plain = queries.trip_segment_profiles(spark, small_tables).collect()
     monkeypatch.setattr(kmeans, "MAX_UNCODED_VALUES", 0)
     assert queries.trip_segment_profiles(spark, small_tables).collect() == plain
+
+
+def test_many_short_input_splits_do_not_crowd_the_same_tasks(spark, monkeypatch):
+    share, rows = 120, 24 * 240
+    monkeypatch.setattr(workspace, "ROWS_PER_LEARNING_TASK", share)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        blocks = kmeans._packed(spark.range(0, rows, 1, 24).selectExpr("double(id) AS x"), rows)
+        sizes = blocks.selectExpr("spark_partition_id() AS task", "length(points) / 8 AS size").toPandas()
+    assert sizes["size"].sum() == rows and sizes.groupby("task")["size"].sum().max() <= 1.25 * share
